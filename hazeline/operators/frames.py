@@ -1,0 +1,17 @@
+"""Stacking and distributing DataFrames."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, GroupedData
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name. A column that a frame lacks is null there."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def spread_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group rows for work that is heavy for its size, which adaptive execution would pack into too few tasks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys).groupBy(*keys)

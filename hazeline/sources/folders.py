@@ -1,0 +1,89 @@
+"""Where jobs keep their output and checkpoints, and small-file access on any file system that Spark reaches."""
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor reaches. Only a session on a single machine may leave it unset."""
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or current
+    if not folder:
+        if not context.master.startswith("local"):
+            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="hazeline-")
+    if not current:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
+    """The job's own folder below `output_dir`, or a new one in the shared folder if none is given.
+
+    Jobs overwrite only what they themselves keep in there, never `output_dir` or other things in it.
+    """
+    parent = output_dir or f"{shared_folder(spark)}/hazeline-{uuid.uuid4().hex}"
+    return f"{parent.rstrip('/')}/{job}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows once and keep them in the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def escape_glob(path: str) -> str:
+    """A path as a glob pattern that matches only itself."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    files, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in files.globStatus(location) or ()]
+
+
+def fingerprint(spark: SparkSession, path: str) -> list[int]:
+    """File count, total size and modification time, which tell cheaply whether an input has changed."""
+    files, location = _locate(spark, path)
+    content = files.getContentSummary(location)
+    return [content.getFileCount(), content.getLength(), files.getFileStatus(location).getModificationTime()]
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file, such as a run's settings."""
+    files, location = _locate(spark, path)
+    stream = files.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small UTF-8 file, or None if there is no such file."""
+    files, location = _locate(spark, path)
+    if not files.exists(location):
+        return None
+    stream = files.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
