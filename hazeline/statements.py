@@ -1,7 +1,8 @@
 """Plain SQL statements of the jobs' results, in DuckDB's dialect.
 
 They lie as `<name>.sql` beside the jobs. They say what a job returns in the most direct way, with no regard for size,
-and the tests hold the jobs to them. A line `-- uses: a, b` makes other statements available as tables.
+and the tests hold the jobs to them. A line `-- uses: a, b` makes other statements available as tables. `${a}` repeats
+a statement in place, where it reads whatever the input tables' names stand for at that point.
 """
 
 import re
@@ -30,4 +31,5 @@ def _prerequisites(name: str) -> list[str]:
 def statement(name: str) -> str:
     """One self-contained query over the input tables."""
     parts = [f"{part} AS MATERIALIZED (\n{indent(_texts()[part], '    ')}\n)" for part in (*_prerequisites(name), name)]
-    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+    query = "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+    return re.sub(r"\$\{(\w+)\}", lambda repeated: f"({statement(repeated[1])})", query)
