@@ -1,5 +1,6 @@
 """Small helpers for composing SQL expression text."""
 
+import re
 from collections.abc import Iterable
 from datetime import date
 
@@ -15,7 +16,8 @@ def exprs(*texts: str) -> list[Column]:
 def literal(value: str | float | date) -> str:
     """A Python string, date or number as a SQL string, date or double."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Escaping the brace keeps Spark from taking ${...} for a variable.
+        return "'" + re.sub(r"([\\'{])", r"\\\1", value) + "'"
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     return f"double('{float(value)!r}')"

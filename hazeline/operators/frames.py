@@ -11,7 +11,24 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def cores(rows: DataFrame) -> int:
+    """How many tasks the cluster runs at once."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together for work that is heavy for its size, such as fitting a model or opening a file.
+
+    Adaptive execution goes by bytes and would pack that work into too few tasks; a stated number keeps it from that.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def spread_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """Group rows for work that is heavy for its size, which adaptive execution would pack into too few tasks."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *keys).groupBy(*keys)
+    """`spread_by`, grouped by the same keys."""
+    return spread_by(rows, keys).groupBy(*keys)
+
+
+def spread_scan(scan: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a scan whose few rows unfold into many. Large scans are left unshuffled."""
+    return scan if scan.rdd.getNumPartitions() >= cores(scan) else scan.repartition(cores(scan), key)

@@ -6,12 +6,16 @@ All writes go through Spark's commit protocol and replace what the same job wrot
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from hazeline.functions.csv_text import written_date
 from hazeline.functions.localtime import LOCAL_ZONE, day_start, time_text
 from hazeline.functions.measures import export_rounded
 from hazeline.functions.sql import literal
-from hazeline.schema import DAILY_MEASURES, doubles
+from hazeline.operators.frames import cores, spread_by
+from hazeline.schema import DAILY_MEASURES, STATION_KEY, doubles
+
+ONE_FILE_ROWS = 500_000
 
 _WRITE_OPTIONS = {
     # Readers tell a finished folder by its _SUCCESS file.
@@ -62,22 +66,39 @@ def write_csv(rows: DataFrame, path: str) -> None:
     overwriting(rows).csv(path, **_CSV_OPTIONS)
 
 
-def write_csv_per(stored: DataFrame, path: str, key: str, order: Sequence[str], columns: Sequence[str]) -> None:
+def _write_sorted(arranged: DataFrame, path: str, key: str, order: Sequence[str], columns: Sequence[str]) -> None:
+    lines = arranged.sortWithinPartitions(key, *order).selectExpr(key, *columns)
+    overwriting(lines).partitionBy(key).csv(path, **_CSV_OPTIONS)
+
+
+def write_csv_per(
+    stored: DataFrame,
+    path: str,
+    key: str,
+    order: Sequence[str],
+    columns: Sequence[str],
+    split_above: int = ONE_FILE_ROWS,
+) -> None:
     """Write the `columns` expressions as headered CSV in a folder `<key>=<value>` per key, sorted by `order`.
 
-    Tasks take ranges of the sorted rows, so a very large key is shared by several, whose files follow each other in
-    the order of their names. Finding the ranges reads the rows once more: pass a written or checkpointed table.
+    A key gets one file, unless it is one of the largest and has more than `split_above` rows. Those are shared out in
+    sorted ranges, whose files follow each other in the order of their names. Any other key is smaller than a task's
+    fair share. The rows are read more than once: pass a written or checkpointed table.
     """
-    tasks = max(stored.rdd.getNumPartitions(), stored.sparkSession.sparkContext.defaultParallelism)
-    ordered = stored.repartitionByRange(tasks, key, *order).sortWithinPartitions(key, *order)
-    overwriting(ordered.selectExpr(key, *columns)).partitionBy(key).csv(path, **_CSV_OPTIONS)
+    tasks = max(stored.rdd.getNumPartitions(), cores(stored))
+    sizes = stored.groupBy(key).count().where(f"count > {split_above}")
+    largest = [row[key] for row in sizes.orderBy("count", ascending=False).take(tasks)]
+    if largest:
+        arranged = stored.repartitionByRange(tasks, key, F.when(F.col(key).isin(largest), F.struct(*order)))
+    else:
+        arranged = stored.repartition(tasks, key)
+    _write_sorted(arranged, path, key, order, columns)
 
 
 def write_json_reports(reports: DataFrame, path: str) -> None:
     """Write each `json_text` as the only file of a folder `station_id=<id>/report=<name>`."""
-    tasks = int(reports.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_station = reports.select("station_id", "report", "json_text").repartition(tasks, "station_id")
-    overwriting(by_station).partitionBy("station_id", "report").text(path)
+    documents = spread_by(reports.select("station_id", "report", "json_text"), STATION_KEY)
+    overwriting(documents).partitionBy("station_id", "report").text(path)
 
 
 def rounded_for_export(rows: DataFrame) -> DataFrame:
@@ -87,13 +108,14 @@ def rounded_for_export(rows: DataFrame) -> DataFrame:
     )
 
 
-def write_rollup(stored: DataFrame, folder: str, grain: str, zone: str = LOCAL_ZONE) -> None:
+def write_rollup(table: DataFrame, folder: str, grain: str, zone: str = LOCAL_ZONE) -> None:
     """Deliver a daily, weekly or monthly table as rounded CSV per station, its periods dated at local midnight."""
     period, schema = ROLLUP_FILES[grain]
     headers = [declaration.split()[0] for declaration in schema.split(", ")]
     columns = [f"{time_text(day_start(period, literal(zone)), zone)} AS time"]
     columns += [f"{header.lower()} AS {header}" for header in headers]
-    write_csv_per(rounded_for_export(stored), f"{folder}/{grain}", "station_id", [period], columns)
+    by_station = spread_by(rounded_for_export(table), STATION_KEY)
+    _write_sorted(by_station, f"{folder}/{grain}", "station_id", [period], columns)
 
 
 def read_rollup(spark: SparkSession, folder: str, grain: str) -> DataFrame:

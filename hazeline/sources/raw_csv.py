@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.functions.csv_text import is_missing_token, parse_number, parse_time, split_fields
 from hazeline.functions.sql import evaluated_once, literal, rows_of, total
+from hazeline.operators.frames import spread_scan
 from hazeline.schema import DATASET_MEASURES, HOURLY_MEASURES
 from hazeline.sources.folders import exists
-from hazeline.sources.tables import read_table, spread, table_path
+from hazeline.sources.tables import read_table, table_path
 
 LINE_COLUMNS = ("file_id", "line_no", "station_id", "dataset", "obs_time")
 REJECT_SCHEMA = "file_id BIGINT, station_id BIGINT, dataset STRING, line_no INT, reason STRING, line STRING"
@@ -45,7 +46,7 @@ def read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloaded files, one per row."""
     path = downloads_path(spark, data_dir)
     files = read_table(spark, data_dir, "raw_files") if path.endswith(".parquet") else read_csv_folder(spark, path)
-    return spread(files, "file_id")
+    return spread_scan(files, "file_id")
 
 
 def check_headers(files: DataFrame) -> DataFrame:

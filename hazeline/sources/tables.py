@@ -66,9 +66,3 @@ def read_holiday_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     holidays = read_table(spark, data_dir, "holidays").where("start_date <= end_date")
     days = holidays.selectExpr("*", "explode(sequence(0, datediff(end_date, start_date))) AS day_no")
     return days.selectExpr("holiday_id", "holiday_name", "date_add(start_date, day_no) AS obs_date")
-
-
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan whose few rows unfold into many. Large scans are left unshuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.functions.localtime import hours_between, local_date
 from hazeline.functions.sql import exprs, literal
 from hazeline.operators.cleaning import clean_readings
-from hazeline.operators.frames import union_all
+from hazeline.operators.frames import spread_scan, union_all
 from hazeline.rules import AIR, FEEDS, WEATHER, Feed
 from hazeline.schema import DATASET_MEASURES, HOURLY_MEASURES, READING_KEY, doubles
 from hazeline.session import run_each, run_together
 from hazeline.sources import raw_csv
 from hazeline.sources.commits import AppendTable, KeyedTable
 from hazeline.sources.folders import job_folder
-from hazeline.sources.tables import spread, stream_readings, stream_table
+from hazeline.sources.tables import stream_readings, stream_table
 from hazeline.streaming.history import History
 from hazeline.streaming.runtime import CATCH_UP, Pace, run_stream
 
@@ -51,7 +51,7 @@ def stream_raw_files(
         ledger.upsert(entries, batch_no)
 
     def take_batch(batch: DataFrame, batch_no: int) -> None:
-        landed = spread(batch, "file_id")
+        landed = spread_scan(batch, "file_id")
         run_together(spark, lambda: load(landed, batch_no), lambda: rejected.append(raw_csv.rejects(landed), batch_no))
 
     run_stream(stream_table(spark, data_dir, "raw_files", pace.files_per_batch), folder, take_batch, pace)

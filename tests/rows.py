@@ -3,6 +3,7 @@
 import csv
 import itertools
 import json
+import os
 from datetime import UTC, date, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -89,7 +90,12 @@ def add_file(folder: str | Path, table: str, rows: list[dict]) -> None:
     schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in declared)
     files = Path(folder, f"{table}.parquet")
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), files / f"part-{next(_numbers):08}.parquet")
+    number = len(list(files.iterdir()))
+    path = files / f"part-{number}.parquet"
+    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    # Streams order files by their times, which the clock alone might not tell apart.
+    landed = path.stat().st_mtime + number
+    os.utime(path, (landed, landed))
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
