@@ -25,9 +25,12 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
-_QUOTED_PART = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = literal(rf'\G,("{_QUOTED_PART}"?[^,]*+|[^,]*+)')
-_ENCLOSING_QUOTES = literal(rf'^"({_QUOTED_PART})"?')
+# A comma and the field after it, which may start with a quoted part.
+_FIELD = literal(r'\G,("[^"]*+(?:""[^"]*+)*+"?[^,]*+|[^,]*+)')
+
+# With one field per line: its opening quote, then each stretch up to a doubled or the closing quote.
+_QUOTING = literal(r'(?<=\n)"|\G([^"\n]*+)"("?)')
+
 _NUMBER = literal(r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z")
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _TIME = literal(rf"\A(?!0000)\d{{4}}-\d\d-\d\d[ T]{_HOUR_MINUTE}:[0-5]\d(?:Z|[+-]{_HOUR_MINUTE})?\z")
@@ -35,18 +38,16 @@ _TIME = literal(rf"\A(?!0000)\d{{4}}-\d\d-\d\d[ T]{_HOUR_MINUTE}:[0-5]\d(?:Z|[+-
 
 def split_fields(line: str) -> str:
     """The comma-separated fields of a line, without their enclosing double quotes."""
-    quoted = f"regexp_extract_all(concat(',', {line}), {_FIELD}, 1)"
-    unquoted = f"""replace(regexp_replace(field, {_ENCLOSING_QUOTES}, '$1'), '""', '"')"""
-    return f"""CASE
-        WHEN contains({line}, '"') THEN transform({quoted}, field -> if(startswith(field, '"'), {unquoted}, field))
-        ELSE split({line}, ',')
-    END"""
+    one_per_line = rf"regexp_replace(concat(',', {line}), {_FIELD}, '\n$1')"
+    unquoted = f"substring(regexp_replace({one_per_line}, {_QUOTING}, '$1$2'), 2)"
+    return rf"""if(contains({line}, '"'), split({unquoted}, '\n'), split({line}, ','))"""
 
 
 def parse_number(cell: str) -> str:
     """A finite decimal or exponent number, else null. A plain cast would also take `1d` and `inf`."""
-    value = f"if({cell} RLIKE {_NUMBER}, try_cast({cell} AS DOUBLE), NULL)"
-    return f"nullif(nullif({value}, double('inf')), double('-inf'))"
+    value = f"try_cast({cell} AS DOUBLE)"
+    # Fewer than five characters can't overflow, which spares most cells a second cast.
+    return f"if({cell} RLIKE {_NUMBER} AND (length({cell}) < 5 OR abs({value}) < double('inf')), {value}, NULL)"
 
 
 def is_missing_token(cell: str) -> str:

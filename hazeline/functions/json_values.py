@@ -3,14 +3,18 @@
 from hazeline.functions.sql import literal
 
 
-def parse_document(text: str) -> str:
-    """The one JSON value that a text consists of, else null.
+def parse_sealed(text: str) -> str:
+    """The array `[text, "<its own hash>"]`, parsed.
 
-    Spark's parser stops after the first value and ignores what follows. Parsing `[text, "<its own hash>"]` and
-    finding that hash in second place proves that nothing does.
+    Spark's parser stops after the first value and ignores what follows. Finding the hash in second place proves that
+    nothing does.
     """
-    wrapped = f"""try_parse_json(concat('[', {text}, ',"', md5({text}), '"]'))"""
-    return f"if(try_variant_get({wrapped}, '$[1]', 'STRING') = md5({text}), variant_get({wrapped}, '$[0]'), NULL)"
+    return f"""try_parse_json(concat('[', {text}, ',"', md5({text}), '"]'))"""
+
+
+def whole_document(sealed: str, text: str) -> str:
+    """From `parse_sealed` of a text, the one JSON value that the text consists of, else null."""
+    return f"if(try_variant_get({sealed}, '$[1]', 'STRING') = md5({text}), variant_get({sealed}, '$[0]'), NULL)"
 
 
 def field(document: str, path: str) -> str:

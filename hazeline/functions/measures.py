@@ -43,6 +43,16 @@ def is_polluted(pm2_5: str = "pm2_5_mean") -> str:
     return f"{settled(pm2_5)} > {POLLUTED_PM2_5}"
 
 
+def quantile(value: str, share: float) -> str:
+    """Aggregate: the exact quantile of a small group, interpolated linearly at the zero-based rank (n - 1) p.
+
+    For a day's values, sorting a list is much cheaper than the hash table that `percentile` builds per group.
+    """
+    rank = f"((count({value}) - 1) * {share}D)"
+    lower, upper = (f"get(sort_array(collect_list({value})), int({side}({rank})))" for side in ("floor", "ceil"))
+    return f"{lower} + ({upper} - {lower}) * ({rank} - floor({rank}))"
+
+
 def circular_mean(direction: str) -> str:
     """Aggregate: the direction of the mean unit vector in [0, 360), or null where the directions cancel out."""
     east, north = f"avg(sin(radians({direction})))", f"avg(cos(radians({direction})))"

@@ -5,23 +5,31 @@ shuffle by their number.
 """
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
-from hazeline.operators.frames import spread_groups
+from hazeline.operators.frames import Arrays, map_groups
+from hazeline.schema import STATION_KEY
 
 _DRAWS_AT_ONCE = 1_000_000
-_BAND_COLUMNS = ["station_id", "point_no", "position", "fitted", "band_low", "band_high"]
-_BAND_SCHEMA = "station_id BIGINT, point_no INT, position DOUBLE, fitted DOUBLE, band_low DOUBLE, band_high DOUBLE"
+_BAND_SCHEMA = "point_no INT, position DOUBLE, fitted DOUBLE, band_low DOUBLE, band_high DOUBLE"
 
 
-def _lines_at(grid: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """For each row of samples that defines a line, a column of the line's values on the grid."""
-    defined = np.ptp(x, axis=1) > 0
-    x_mean, y_mean = x.mean(axis=1), y.mean(axis=1)
-    centred = x - x_mean[:, None]
-    slopes = np.einsum("ij,ij->i", centred, y)[defined] / np.einsum("ij,ij->i", centred, centred)[defined]
-    return y_mean[defined] + slopes * (grid[:, None] - x_mean[defined])
+def _resampled_means(terms: np.ndarray, resamples: int, random: np.random.Generator) -> np.ndarray:
+    """The column means of `terms` in each resample of its rows."""
+    days, means = len(terms), []
+    at_once = max(_DRAWS_AT_ONCE // days, 1)
+    for done in range(0, resamples, at_once):
+        count = min(at_once, resamples - done)
+        draws = random.integers(days, size=(count, days)) + days * np.arange(count)[:, None]
+        times_drawn = np.bincount(draws.ravel(), minlength=draws.size).reshape(draws.shape)
+        means.append(times_drawn @ terms / days)
+    return np.vstack(means)
+
+
+def _lines_at(grid: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """For each row of means of x, y, x² and xy that defines a line, a column of the line's values on the grid."""
+    x, y, xx, xy = means[means[:, 2] - means[:, 0] ** 2 > 1e-12 * means[:, 2]].T
+    return y + (xy - x * y) / (xx - x * x) * (grid[:, None] - x)
 
 
 def trend_band(
@@ -40,20 +48,18 @@ def trend_band(
     and its values, so a rerun or a retried task gives the same band.
     """
 
-    def band(station: pd.DataFrame) -> pd.DataFrame:
-        station_id, x, y = (station[name].to_numpy() for name in ("station_id", feature, target))
-        if len(np.unique(x)) < max(min_distinct, 2):
-            return pd.DataFrame(columns=_BAND_COLUMNS)
-        order = np.lexsort((y, x))
-        x, y = x[order], y[order]
-        grid = np.linspace(x[0], x[-1], points)
-        random = np.random.default_rng([seed, int(station_id[0]) % 2**64])
-        at_once = max(_DRAWS_AT_ONCE // len(x), 1)
-        sizes = (min(at_once, resamples - done) for done in range(0, resamples, at_once))
-        draws = (random.integers(len(x), size=(size, len(x))) for size in sizes)
-        lines = np.hstack([_lines_at(grid, x[drawn], y[drawn]) for drawn in draws])
-        low, high = np.quantile(lines, [(1 - level) / 2, (1 + level) / 2], axis=1)
-        fitted = _lines_at(grid, x[None], y[None])[:, 0]
-        return pd.DataFrame(dict(zip(_BAND_COLUMNS, (station_id[0], np.arange(points), grid, fitted, low, high))))
-
-    return spread_groups(days.select("station_id", feature, target), ["station_id"]).applyInPandas(band, _BAND_SCHEMA)
+    def band(station: Arrays) -> Arrays | None:
+        if len(np.unique(station[feature])) < max(min_distinct, 2):
+            return None
+        order = np.lexsort((station[target], station[feature]))
+        centre = np.median(station[feature])
+        x, y = station[feature][order] - centre, station[target][order]
+        terms = np.column_stack([x, y, x * x, x * y])
+        grid = np.linspace(station[feature].min(), station[feature].max(), points)
+        random = np.random.default_rng([seed, int(station["station_id"][0]) % 2**64])
+        lines = _lines_at(grid - centre, _resampled_means(terms, resamples, random))
+        low, high = np.quantile(lines, [(1 - level) / 2, (1 + level) / 2], axis=1, overwrite_input=True)
+        fitted = _lines_at(grid - centre, terms.mean(axis=0, keepdims=True))[:, 0]
+        return {"point_no": np.arange(points), "position": grid, "fitted": fitted, "band_low": low, "band_high": high}
+
+    return map_groups(days.select("station_id", feature, target), STATION_KEY, band, _BAND_SCHEMA)

@@ -11,6 +11,7 @@ from hazeline.operators.frames import union_all
 from hazeline.operators.regression import line_of
 
 SPEED_CLASSES = 6
+CHARTED_MEASURES = ("precipitation_sum", "wind_speed_mean", "wind_direction_mean", "pm2_5_mean")
 
 _PM_SERIES = ("pm2_5_mean", "aqi_index_100")
 _DAY_COUNT_SERIES = ("rainy_days_count", "polluted_days_count")

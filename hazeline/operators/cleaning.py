@@ -40,10 +40,10 @@ def apply_rules(readings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def flag_readings(readings: DataFrame, feed: Feed) -> DataFrame:
-    """Every stored reading unchanged, with the ids of the rules it breaks in `qa_flags`."""
+    """Every stored reading unchanged, with the rules it breaks in `flag_bits` and `qa_flags`."""
     rules = (*feed.row_rules(), Rule(REPEATED, GENERAL_RULES[REPEATED], "seq > kept_seq"))
     marked = mark_repeats(readings).selectExpr("*", f"{pack_flags([rule.condition for rule in rules])} AS flag_bits")
-    return marked.selectExpr(*readings.columns, f"{flag_text('flag_bits', rule_ids(rules))} AS qa_flags")
+    return marked.drop("kept_seq").selectExpr("*", f"{flag_text('flag_bits', rule_ids(rules))} AS qa_flags")
 
 
 def clean_readings(readings: DataFrame, feed: Feed, tallies: Sequence[str] = ()) -> DataFrame:

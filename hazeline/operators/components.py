@@ -1,37 +1,61 @@
-"""Connected components of a graph held as a table of edges."""
+"""Connected components of a graph held as a table of edges between integer nodes."""
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from hazeline.functions.sql import exprs
 from hazeline.sources.folders import checkpointed
 
+# A task contracts this many Arrow batches at a time: by default a million edges.
+_BATCHES_AT_ONCE = 100
+
+
+def _lowest_reachable(count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the lowest node of each one's component."""
+    roots = np.arange(count)
+    while not np.array_equal(near := roots[sources], far := roots[targets]):
+        np.minimum.at(roots, np.maximum(near, far), np.minimum(near, far))
+        while not np.array_equal(shortcut := roots[roots], roots):
+            roots = shortcut
+    return roots
+
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    ends = "inline(array(struct(source, target), struct(target AS source, source AS target)))"
-    return edges.where("source != target").selectExpr(ends)
+def _contract(batches: Iterator[pd.DataFrame], salt: int) -> Iterator[pd.DataFrame]:
+    """For each node of a slice of the edges, the `root` of its component within that slice."""
+    for edges in map(pd.concat, batched(batches, _BATCHES_AT_ONCE)):
+        ends = edges[["source", "target"]].to_numpy().ravel()
+        nodes = pd.unique(ends)
+        nodes = nodes[np.argsort(pd.util.hash_array(nodes + salt))]
+        sources, targets = pd.Index(nodes).get_indexer(ends).reshape(-1, 2).T
+        yield pd.DataFrame({"node": nodes, "root": nodes[_lowest_reachable(len(nodes), sources, targets)]})
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` that an edge (`source`, `target`) links to another, a `component` shared by all it reaches.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of whichever of itself and its
-    neighbours hashes lowest, and the renamed graph is contracted again until no edge is left. The graph shrinks
-    geometrically however long its chains are, and no component is ever gathered in one task.
+    Each task contracts its own slice of the edges to one root per component. Roots that share a node form a smaller
+    graph, which is treated likewise until no edge is left. A slice holds whole neighbourhoods and roots are picked by
+    hash, so the graph shrinks geometrically however long its chains are, as in randomised contraction (Bögeholz,
+    Brand and Todor, 2020). No component has to fit in a task.
     """
+    both_ways = "inline(array(struct(source, target), struct(target AS source, source AS target)))"
     renamings = []
-    graph = checkpointed(_both_ways(edges).distinct())
-    while not graph.isEmpty():
-        own, other = (f"xxhash64({len(renamings)}, {end})" for end in ("source", "target"))
-        lowest = f"if(min({other}) < {own}, min_by(target, {other}), source) AS component"
-        names = checkpointed(graph.groupBy("source").agg(*exprs(lowest)).withColumnRenamed("source", "node"))
-        renamings.append(names)
-        for end in ("source", "target"):
-            renamed = graph.join(names.withColumnRenamed("node", end), end)
-            graph = renamed.drop(end).withColumnRenamed("component", end)
-        graph = checkpointed(graph.where("source != target").distinct())
+    while True:
+        slices = edges.where("source != target").distinct().selectExpr(both_ways).hint("rebalance", "source")
+        contract = partial(_contract, salt=len(renamings))
+        roots = checkpointed(slices.sortWithinPartitions("source").mapInPandas(contract, "node BIGINT, root BIGINT"))
+        if roots.isEmpty():
+            break
+        renamings.append(roots.groupBy("node").agg(*exprs("min(root) AS component")))
+        edges = roots.join(renamings[-1], "node").selectExpr("root AS source", "component AS target")
 
     # A name that drops out of the graph is a whole component. Any other is followed to its later name.
-    final = graph.selectExpr("source AS node", "target AS component").limit(0)
+    final = roots.selectExpr("node", "root AS component").limit(0)
     for names in reversed(renamings):
         later = final.selectExpr("node AS component", "component AS final")
         final = names.join(later, "component", "left").selectExpr("node", "coalesce(final, component) AS component")

@@ -1,9 +1,16 @@
 """Stacking and distributing DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, GroupedData
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+Arrays = dict[str, np.ndarray | Sequence]
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -16,19 +23,42 @@ def cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring each key's rows together for work that is heavy for its size, such as fitting a model or opening a file.
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_scan(scan: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a scan whose few rows unfold into many. Large scans are left unshuffled."""
+    return scan if scan.rdd.getNumPartitions() >= cores(scan) else scan.repartition(cores(scan), key)
+
 
-    Adaptive execution goes by bytes and would pack that work into too few tasks; a stated number keeps it from that.
+def spread_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Deal whole keys out over all tasks, for work like opening a file per key.
+
+    Adaptive execution goes by bytes and would give all that work to one task. A stated number of tasks prevents it,
+    and the hash keeps Spark from passing an earlier, merged shuffle by the same key off as this one.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_tasks(rows), F.xxhash64(key))
 
 
-def spread_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """`spread_by`, grouped by the same keys."""
-    return spread_by(rows, keys).groupBy(*keys)
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[Arrays], Arrays | None], schema: str
+) -> DataFrame:
+    """Turn each group's columns, as NumPy arrays, into the columns of `schema` or into no rows. The keys are kept.
 
+    A group has to fit in a task's memory. Null and NaN stand for each other.
+    """
+    result = StructType([*rows.select(*keys).schema, *StructType.fromDDL(schema)])
+    arrow_schema = to_arrow_schema(result)
 
-def spread_scan(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan whose few rows unfold into many. Large scans are left unshuffled."""
-    return scan if scan.rdd.getNumPartitions() >= cores(scan) else scan.repartition(cores(scan), key)
+    def apply(group: pa.Table) -> pa.Table:
+        given = {name: group[name].to_numpy() for name in group.column_names}
+        computed = compute(given)
+        if computed is None:
+            return arrow_schema.empty_table()
+        length = len(next(iter(computed.values())))
+        columns = {name: given[name][:1].repeat(length) for name in keys} | computed
+        arrays = [pa.array(columns[field.name], field.type, from_pandas=True) for field in arrow_schema]
+        return pa.table(arrays, schema=arrow_schema)
+
+    return rows.repartition(_shuffle_tasks(rows), *keys).groupBy(*keys).applyInArrow(apply, result)

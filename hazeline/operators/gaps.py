@@ -49,25 +49,25 @@ def densify(
 
 
 def _with_anchors(days: DataFrame, measures: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Add per measure its nearest known `day` and `value` on either side, as `<measure>_before` and `_after`.
+    """Add each measure's nearest known value and its date on either side: `<measure>[_day]_before` and `_after`.
 
     Both are running windows, one of them descending. A frame that reaches to the end would be rescanned for each row.
     """
     anchors = (
-        f"""last(if({name} IS NULL, NULL, struct(obs_date AS day, {name} AS value)), true) OVER (
+        f"""last({column}, true) OVER (
             PARTITION BY {", ".join(keys)} ORDER BY obs_date {direction} ROWS UNBOUNDED PRECEDING
-        ) AS {name}_{side}"""
+        ) AS {column}_{side}"""
         for side, direction in (("before", "ASC"), ("after", "DESC"))
         for name in measures
+        for column in (name, f"{name}_day")
     )
-    return days.selectExpr("*", *anchors)
+    dated = days.selectExpr("*", *(f"if({name} IS NULL, NULL, obs_date) AS {name}_day" for name in measures))
+    return dated.selectExpr("*", *anchors)
 
 
 def _filled(name: str) -> str:
-    before, after = f"{name}_before", f"{name}_after"
-    share = f"try_divide(datediff(obs_date, {before}.day), datediff({after}.day, {before}.day))"
-    line = f"{before}.value + ({after}.value - {before}.value) * {share}"
-    return f"coalesce({name}, {line}, {before}.value, {after}.value)"
+    share = f"try_divide(datediff(obs_date, {name}_day_before), datediff({name}_day_after, {name}_day_before))"
+    return f"coalesce({name}, {name}_before + ({name}_after - {name}_before) * {share}, {name}_before, {name}_after)"
 
 
 def interpolate(days: DataFrame, measures: Sequence[str], keys: Sequence[str] = STATION_KEY) -> DataFrame:
@@ -100,7 +100,7 @@ def fill_with_record(
             '{name}' AS measure_name,
             {name}_filled AS filled_value,
             {"'zero'" if name in zero_filled else method} AS method,
-            datediff(coalesce({name}_after.day, last_day + 1), coalesce({name}_before.day + 1, first_day)) AS gap_days
+            datediff(coalesce({name}_day_after, last_day + 1), coalesce({name}_day_before + 1, first_day)) AS gap_days
         ), NULL)"""
 
     series = f"OVER (PARTITION BY {', '.join(keys)})"

@@ -6,19 +6,17 @@ but not with the network: blocks of stations contribute their parts, Spark adds
 """
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from hazeline.functions.sql import exprs
-from hazeline.operators.frames import spread_groups
+from hazeline.operators.frames import Arrays, map_groups
 
 STATIONS_PER_BLOCK = 2048
 
-_TERMS_SCHEMA = "area STRING, day INT, other_day INT, weight DOUBLE, target DOUBLE"
-_LEVELS_SCHEMA = "area STRING, day INT, level DOUBLE"
+_TERMS_SCHEMA = "day INT, other_day INT, weight DOUBLE, target DOUBLE"
 
 
-def _block_terms(block: pd.DataFrame) -> pd.DataFrame:
+def _block_terms(block: Arrays) -> Arrays:
     """A block's part of the upper triangle of the equations. The diagonal also carries the right-hand side."""
     days, column = np.unique(block["day"], return_inverse=True)
     stations, row = np.unique(block["station_id"], return_inverse=True)
@@ -28,24 +26,16 @@ def _block_terms(block: pd.DataFrame) -> pd.DataFrame:
     weights = np.diag(reported.sum(axis=0)) - absorbed.T @ reported
     targets = values.sum(axis=0) - absorbed.T @ values.sum(axis=1)
     first, second = np.nonzero(np.triu(weights))
-    return pd.DataFrame(
-        {
-            "area": block["area"].iat[0],
-            "day": days[first],
-            "other_day": days[second],
-            "weight": weights[first, second],
-            "target": np.where(first == second, targets[first], 0),
-        }
-    )
+    on_diagonal = np.where(first == second, targets[first], 0)
+    return {"day": days[first], "other_day": days[second], "weight": weights[first, second], "target": on_diagonal}
 
 
-def _solve_levels(terms: pd.DataFrame) -> pd.DataFrame:
+def _solve_levels(terms: Arrays) -> Arrays:
     days, first = np.unique(terms["day"], return_inverse=True)
     second = np.searchsorted(days, terms["other_day"])
     weights = np.zeros((len(days), len(days)))
     weights[first, second] = weights[second, first] = terms["weight"]
-    levels = np.linalg.solve(weights, np.bincount(first, terms["target"]))
-    return pd.DataFrame({"area": terms["area"].iat[0], "day": days, "level": levels})
+    return {"day": days, "level": np.linalg.solve(weights, np.bincount(first, terms["target"]))}
 
 
 def common_levels(days: DataFrame, area: str, measure: str, stations_per_block: int = STATIONS_PER_BLOCK) -> DataFrame:
@@ -54,10 +44,9 @@ def common_levels(days: DataFrame, area: str, measure: str, stations_per_block:
     sizes = values.groupBy("area").agg(*exprs(f"ceil(count(DISTINCT station_id) / {stations_per_block}) AS blocks"))
     blocked = values.join(sizes, "area").selectExpr(*values.columns, "pmod(xxhash64(station_id), blocks) AS block")
     terms = (
-        spread_groups(blocked, ["area", "block"])
-        .applyInPandas(_block_terms, _TERMS_SCHEMA)
+        map_groups(blocked, ["area", "block"], _block_terms, _TERMS_SCHEMA)
         .groupBy("area", "day", "other_day")
         .agg(*exprs("sum(weight) AS weight", "sum(target) AS target"))
     )
-    levels = terms.groupBy("area").applyInPandas(_solve_levels, _LEVELS_SCHEMA)
+    levels = map_groups(terms, ["area"], _solve_levels, "day INT, level DOUBLE")
     return levels.selectExpr(f"area AS {area}", "date_from_unix_date(day) AS obs_date", "level")

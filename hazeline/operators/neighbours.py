@@ -10,7 +10,7 @@ from hazeline.functions.sql import exprs
 from hazeline.operators.components import connected_components
 from hazeline.operators.frames import union_all
 from hazeline.operators.periods import join_periods
-from hazeline.operators.places import located, site_links, sites_within
+from hazeline.operators.places import site_links, sites_within, station_sites
 from hazeline.sources.folders import checkpointed
 
 _SITE_DAY = ["site", "obs_date"]
@@ -22,11 +22,10 @@ def neighbour_medians(days: DataFrame, stations: DataFrame, measure: str, radius
     The values around a site are ranked once, its own included. Leaving one out moves the median by at most one rank,
     so the three middle values are all that each station of the site needs.
     """
-    sites = located(stations, "station_id")
-    placed = days.join(sites, "station_id")
+    placed = days.join(station_sites(stations), "station_id")
     offered = placed.selectExpr("site AS near_site", "obs_date", f"{measure} AS value")
     middles = (
-        offered.join(site_links(sites, radius_km), "near_site")
+        offered.join(site_links(stations, radius_km), "near_site")
         .selectExpr(
             *_SITE_DAY,
             "value",
@@ -52,14 +51,15 @@ def estimate_at_points(
 
     Stations rank by distance in whole metres, then by id. Distances under 100 m weigh like 100 m.
     """
-    sites = located(stations, "station_id")
     offered = (
-        days.join(sites, "station_id")
+        days.join(station_sites(stations), "station_id")
         .selectExpr("*", "row_number() OVER (PARTITION BY site, obs_date ORDER BY station_id) AS place")
         .where(f"place <= {nearest}")
         .selectExpr("site AS near_site", "obs_date", "station_id", measure)
     )
-    wanted = sites_within(located(requests, "request_id", "start_date", "end_date"), sites, radius_km)
+    wanted = sites_within(requests, stations, radius_km).select(
+        "request_id", "start_date", "end_date", "near_site", "distance_km"
+    )
     ranking = "PARTITION BY request_id, obs_date ORDER BY floor(distance_km * 1000 + 0.5D), station_id"
     return (
         join_periods(checkpointed(offered), wanted, ["near_site"])
@@ -82,8 +82,7 @@ def fill_from_neighbours(calendar: DataFrame, stations: DataFrame, measure: str,
     A gap takes the mean of its neighbours' values on that date, and passes it on in the next sweep. A gap that is
     still open had no neighbour with a value before the last sweep, so each sweep reads only what that one filled.
     """
-    sites = located(stations, "station_id")
-    placed = checkpointed(calendar.select("station_id", "obs_date", measure).join(sites, "station_id", "left"))
+    placed = checkpointed(calendar.join(station_sites(stations), "station_id", "left"))
     site_days = (
         placed.where("site IS NOT NULL")
         .groupBy(*_SITE_DAY)
@@ -91,7 +90,7 @@ def fill_from_neighbours(calendar: DataFrame, stations: DataFrame, measure: str,
     )
     waiting = site_days.where("gaps > 0").select(*_SITE_DAY, "gaps")
     offered = site_days.where("known > 0").selectExpr("site AS near_site", "obs_date", "total", "known")
-    links = checkpointed(site_links(sites, radius_km))
+    links = checkpointed(site_links(stations, radius_km))
     fills = []
     while not fills or not fills[-1].isEmpty():
         attempts = checkpointed(
@@ -114,14 +113,18 @@ def label_regional_events(days: DataFrame, stations: DataFrame, radius_km: float
     The graph's nodes are each station's unbroken spells. On each date, the spells at a site link to the site's first
     spell, and only those first spells link across sites.
     """
-    sites = located(stations, "station_id")
     in_order = "row_number() OVER (PARTITION BY station_id ORDER BY obs_date)"
-    spells = days.selectExpr("*", f"struct(station_id, unix_date(obs_date) - {in_order} AS spell_no) AS spell")
-    placed = checkpointed(spells.join(sites, "station_id", "left"))
+    # The numbers are drawn after the last shuffle and stored at once, so a retried task can't mix them up.
+    placed = checkpointed(
+        days.join(station_sites(stations), "station_id", "left")
+        .selectExpr("*", f"unix_date(obs_date) - {in_order} AS spell_no")
+        .selectExpr("*", "monotonically_increasing_id() AS day_id")
+        .selectExpr(*days.columns, "site", "min(day_id) OVER (PARTITION BY station_id, spell_no) AS spell")
+    )
     leaders = placed.where("site IS NOT NULL").groupBy(*_SITE_DAY).agg(*exprs("min(spell) AS target"))
     within_sites = placed.selectExpr(*_SITE_DAY, "spell AS source")
     across_sites = leaders.selectExpr("site AS near_site", "obs_date", "target AS source").join(
-        site_links(sites, radius_km).where("site < near_site"), "near_site"
+        site_links(stations, radius_km).where("site < near_site"), "near_site"
     )
     edges = union_all([within_sites, across_sites]).join(leaders, _SITE_DAY).select("source", "target")
     labelled = placed.join(connected_components(edges).withColumnRenamed("node", "spell"), "spell", "left")

@@ -8,21 +8,15 @@ Readings are averaged per hour first, so a station's group is at most 8,784 rows
 """
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from hazeline.functions.localtime import hour_start, local_hour, time_block
 from hazeline.functions.sql import exprs
-from hazeline.operators.frames import spread_groups
+from hazeline.operators.frames import Arrays, map_groups, union_all
 from hazeline.operators.periods import with_day_type
+from hazeline.schema import READING_KEY, STATION_KEY, WEATHER_MEASURES
 
-_CURVED = ("temp", "wspd", "pres", "rain", "recent_rain")
-_DIRECTIONS = {
-    "east": "sin(radians(wdir))",
-    "north": "cos(radians(wdir))",
-    "east_twice": "sin(2 * radians(wdir))",
-    "north_twice": "cos(2 * radians(wdir))",
-}
+_AVERAGED = ("temp", "wspd", "pres", "prcp")
 _WASHOUT_HOURS = 6
 _KNOT_QUANTILES = (0.005, 0.1, 0.3, 0.5, 0.7, 0.9, 0.97, 0.995)
 _TREND_KNOT_HOURS = 60 * 24
@@ -30,8 +24,6 @@ _TREND_KNOT_HOURS = 60 * 24
 # Draws thinly supported terms towards 0, so a station with few hours is hardly adjusted.
 _RIDGE = 1.0
 
-_SCHEMA = "station_id BIGINT, hour BIGINT, pm2_5 DOUBLE, weather_factor DOUBLE"
-
 
 def _curve_terms(values: np.ndarray, knots: np.ndarray) -> list[np.ndarray]:
     """One tent per knot. Their weighted sum is a broken line, flat beyond the outer knots."""
@@ -39,33 +31,40 @@ def _curve_terms(values: np.ndarray, knots: np.ndarray) -> list[np.ndarray]:
 
 
 def _centred(terms: list[np.ndarray]) -> np.ndarray:
-    """The terms as columns around their means; a missing value takes the mean and so has no effect."""
-    columns = np.column_stack(terms)
-    present = ~np.isnan(columns)
-    means = columns.sum(axis=0, where=present) / np.maximum(present.sum(axis=0), 1)
-    return np.where(present, columns - means, 0)
-
-
-def _weather_factors(station: pd.DataFrame) -> pd.DataFrame:
-    station = station.sort_values("hour")
-    weather_terms = [station[name].to_numpy(float) for name in _DIRECTIONS]
-    for name in _CURVED:
-        values = station[name].to_numpy(float)
+    """The terms as rows around their means; a missing value takes the mean and so has no effect."""
+    rows = np.vstack(terms, dtype=float)
+    present = ~np.isnan(rows)
+    means = rows.sum(axis=1, where=present) / np.maximum(present.sum(axis=1), 1)
+    return np.where(present, rows - means[:, None], 0)
+
+
+def _weather_terms(station: Arrays) -> np.ndarray:
+    fallen = np.concatenate([[0], np.nancumsum(station["prcp"])])
+    recent_rain = fallen[:-1] - fallen[np.searchsorted(station["hour"], station["hour"] - _WASHOUT_HOURS)]
+    east, north = station["east"], station["north"]
+    terms = [east, north, east * north, east * east]
+    for values in (station["temp"], station["wspd"], station["pres"], np.log1p(station["prcp"]), np.log1p(recent_rain)):
         if not np.isnan(values).all():
-            weather_terms += _curve_terms(values, np.unique(np.nanquantile(values, _KNOT_QUANTILES)))
-    hours = station["hour"].to_numpy(float)
-    activity_terms = _curve_terms(hours, np.arange(hours[0], hours[-1] + _TREND_KNOT_HOURS, _TREND_KNOT_HOURS))
-    for name in ("local_hour", "day_type"):
-        activity_terms.append(pd.get_dummies(station[name]).to_numpy(float))
-
-    weather = _centred(weather_terms)
-    design = np.hstack([weather, _centred(activity_terms)])
-    level = np.log1p(station["pm2_5"].to_numpy())
-    weights = np.linalg.solve(design.T @ design + _RIDGE * np.eye(design.shape[1]), design.T @ level)
-    factors = np.exp(weather @ weights[: weather.shape[1]])
-    observed = station[[*_CURVED, *_DIRECTIONS]].notna().any(axis=1)
-    relative = np.where(observed, factors / factors.mean(), np.nan)
-    return station[["station_id", "hour", "pm2_5"]].assign(weather_factor=relative)
+            terms += _curve_terms(values, np.unique(np.nanquantile(values, _KNOT_QUANTILES)))
+    return _centred(terms)
+
+
+def _activity_terms(station: Arrays) -> np.ndarray:
+    hours = station["hour"]
+    trend = _curve_terms(hours, np.arange(hours[0], hours[-1] + _TREND_KNOT_HOURS, _TREND_KNOT_HOURS))
+    return _centred([*trend, station["local_hour"] == np.arange(24)[:, None], station["weekend"], station["holiday"]])
+
+
+def _weather_factors(unsorted: Arrays) -> Arrays:
+    in_order = np.argsort(unsorted["hour"])
+    station = {name: column[in_order] for name, column in unsorted.items()}
+    weather = _weather_terms(station)
+    terms = np.vstack([weather, _activity_terms(station)])
+    weights = np.linalg.solve(terms @ terms.T + _RIDGE * np.eye(len(terms)), terms @ np.log1p(station["pm2_5"]))
+    factors = np.exp(weights[: len(weather)] @ weather)
+    unobserved = np.isnan([station[name] for name in _AVERAGED]).all(axis=0)
+    relative = np.where(unobserved, np.nan, factors / factors.mean())
+    return {"hour": station["hour"], "pm2_5": station["pm2_5"], "weather_factor": relative}
 
 
 def normalise_for_weather(pm: DataFrame, weather: DataFrame, holiday_dates: DataFrame) -> DataFrame:
@@ -74,29 +73,23 @@ def normalise_for_weather(pm: DataFrame, weather: DataFrame, holiday_dates: Data
     A factor of 1.2 says that the hour's weather raised PM2.5 a fifth above the station's average weather. It is null,
     like `normalised_pm2_5`, in hours without a weather reading.
     """
-    by_hour = exprs("station_id", f"{time_block()} AS hour")
-    directions = (f"avg({value}) FILTER (WHERE wspd > 0) AS {name}" for name, value in _DIRECTIONS.items())
-    means = ("avg(temp) AS temp", "avg(wspd) AS wspd", "avg(pres) AS pres", "avg(prcp) AS prcp")
-    before = f"PARTITION BY station_id ORDER BY hour RANGE BETWEEN {_WASHOUT_HOURS} PRECEDING AND 1 PRECEDING"
-    weather_hours = (
-        weather.groupBy(*by_hour)
-        .agg(*exprs(*means, *directions))
-        .selectExpr("*", "log1p(prcp) AS rain", f"log1p(sum(prcp) OVER ({before})) AS recent_rain")
-        .drop("prcp")
-    )
-    pm_hours = (
-        pm.groupBy(*by_hour)
-        .agg(*exprs("avg(pm2_5) AS pm2_5"))
-        .selectExpr("*", f"{hour_start('hour')} AS obs_time")
-        .transform(with_day_type, holiday_dates)
-        .selectExpr("station_id", "hour", "pm2_5", "day_type", f"{local_hour()} AS local_hour")
-    )
-    hours = pm_hours.join(weather_hours, ["station_id", "hour"], "left")
-    factors = spread_groups(hours, ["station_id"]).applyInPandas(_weather_factors, _SCHEMA)
-    return factors.selectExpr(
-        "station_id",
-        f"{hour_start('hour')} AS obs_time",
-        "pm2_5",
-        "weather_factor",
-        "pm2_5 / weather_factor AS normalised_pm2_5",
+    hours = (
+        union_all([pm, weather.select(*READING_KEY, *WEATHER_MEASURES)])
+        .selectExpr("*", f"{time_block()} AS hour")
+        .repartition("station_id", "hour")
+        .groupBy("station_id", "hour")
+        .agg(
+            *exprs(
+                *(f"avg({name}) AS {name}" for name in ("pm2_5", *_AVERAGED)),
+                "avg(sin(radians(wdir))) FILTER (WHERE wspd > 0) AS east",
+                "avg(cos(radians(wdir))) FILTER (WHERE wspd > 0) AS north",
+            )
+        )
+        .where("pm2_5 IS NOT NULL")
     )
+    calendar = (f"{local_hour()} AS local_hour", "day_type = 'weekend' AS weekend", "day_type = 'holiday' AS holiday")
+    timed = f"{hour_start('hour')} AS obs_time"
+    described = with_day_type(hours.selectExpr("*", timed), holiday_dates).selectExpr(*hours.columns, *calendar)
+    factors = map_groups(described, STATION_KEY, _weather_factors, "hour BIGINT, pm2_5 DOUBLE, weather_factor DOUBLE")
+    normalised = "pm2_5 / weather_factor AS normalised_pm2_5"
+    return factors.selectExpr("station_id", timed, "pm2_5", "weather_factor", normalised)

@@ -1,18 +1,31 @@
 """Where stations are and which places lie near each other.
 
 Distances are searched between sites, the distinct coordinates, so any number of stations at one place costs one
-point. A site is a struct of `latitude` and `longitude` in degrees.
+point. A site goes by the lowest id of its stations.
 """
 
 import math
 
 from pyspark.sql import DataFrame
 
-from hazeline.functions.sql import literal
+from hazeline.functions.sql import exprs, literal
 
 EARTH_RADIUS_KM = 6371
 UNKNOWN_AREA = "unknown"
 
+_COORDINATES = ["latitude", "longitude"]
+_IS_PLACED = "abs(latitude) < double('inf') AND abs(longitude) < double('inf')"
+
+# The point of the unit sphere for coordinates in degrees.
+_AXES = {
+    "cell_x": "cos(radians(latitude)) * cos(radians(longitude))",
+    "cell_y": "cos(radians(latitude)) * sin(radians(longitude))",
+    "cell_z": "sin(radians(latitude))",
+}
+
+_HAVERSINE = """pow(sin(radians(near_latitude - latitude) / 2), 2)
+    + cos(radians(latitude)) * cos(radians(near_latitude)) * pow(sin(radians(near_longitude - longitude) / 2), 2)"""
+
 
 def with_station_details(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """Add `station_name`, `city` and `province`; the last two are `unknown` where the station list lacks them."""
@@ -20,51 +33,39 @@ def with_station_details(rows: DataFrame, stations: DataFrame) -> DataFrame:
     return rows.join(details, "station_id", "left").fillna(UNKNOWN_AREA, ["city", "province"])
 
 
-def located(rows: DataFrame, *columns: str) -> DataFrame:
-    """The given columns and the `site` of the rows that have both coordinates."""
-    placed = rows.where("abs(latitude) < double('inf') AND abs(longitude) < double('inf')")
-    return placed.selectExpr(*columns, "struct(latitude, longitude) AS site")
+def _sites(stations: DataFrame) -> DataFrame:
+    return stations.where(_IS_PLACED).groupBy(*_COORDINATES).agg(*exprs("min(station_id) AS site"))
 
 
-def distance_km(site: str, other: str) -> str:
-    """The great-circle distance between two sites."""
-    haversine = f"""pow(sin(radians({other}.latitude - {site}.latitude) / 2), 2)
-        + cos(radians({site}.latitude)) * cos(radians({other}.latitude))
-        * pow(sin(radians({other}.longitude - {site}.longitude) / 2), 2)"""
-    return f"{2 * EARTH_RADIUS_KM} * asin(sqrt(least(1D, {haversine})))"
+def station_sites(stations: DataFrame) -> DataFrame:
+    """The `site` of every station that has both coordinates."""
+    return stations.join(_sites(stations), _COORDINATES).select("station_id", "site")
 
 
-def _on_unit_sphere(site: str) -> dict[str, str]:
-    latitude, longitude = f"radians({site}.latitude)", f"radians({site}.longitude)"
-    return {
-        "cell_x": f"cos({latitude}) * cos({longitude})",
-        "cell_y": f"cos({latitude}) * sin({longitude})",
-        "cell_z": f"sin({latitude})",
-    }
+def sites_within(origins: DataFrame, stations: DataFrame, radius_km: float) -> DataFrame:
+    """Pair each row that has coordinates with every site within the radius: `near_site` and its `distance_km`.
 
-
-def sites_within(origins: DataFrame, targets: DataFrame, radius_km: float) -> DataFrame:
-    """Pair each row of `origins` with every distinct site of `targets` within the radius: `near_site`, `distance_km`.
-
-    Sites meet in the cubes of a grid around the globe, which has no seam at the poles or the date line. A cube is as
+    They meet in the cubes of a grid around the globe, which has no seam at the poles or the date line. A cube is as
     wide as the search circle, so an origin looks into eight of them and is measured against nothing farther away.
     """
     chord = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2) + 1e-9
     reach, width = literal(chord), literal(2 * chord)
-    axes = _on_unit_sphere("site")
-    cells = (f"floor({position} / {width}) AS {cell}" for cell, position in axes.items())
-    indexed = targets.select("site").distinct().selectExpr("site AS near_site", *cells)
-    probes = origins
-    for cell, position in axes.items():
+    indexed = _sites(stations).selectExpr(
+        *(f"{name} AS near_{name}" for name in ("site", *_COORDINATES)),
+        *(f"floor({position} / {width}) AS {cell}" for cell, position in _AXES.items()),
+    )
+    probes = origins.where(_IS_PLACED)
+    for cell, position in _AXES.items():
         low, high = (f"floor(({position} {sign} {reach}) / {width})" for sign in "-+")
         probes = probes.selectExpr("*", f"explode(sequence({low}, {high})) AS {cell}")
+    distance = f"{2 * EARTH_RADIUS_KM} * asin(sqrt(least(1D, {_HAVERSINE})))"
     return (
-        probes.join(indexed, list(axes))
-        .selectExpr(*origins.columns, "near_site", f"{distance_km('site', 'near_site')} AS distance_km")
+        probes.join(indexed, list(_AXES))
+        .selectExpr(*origins.columns, "near_site", f"{distance} AS distance_km")
         .where(f"distance_km <= {literal(radius_km)}")
     )
 
 
-def site_links(placed: DataFrame, radius_km: float) -> DataFrame:
-    """Each `site` of the rows with every `near_site` within the radius, itself included, in both directions."""
-    return sites_within(placed.select("site").distinct(), placed, radius_km).select("site", "near_site")
+def site_links(stations: DataFrame, radius_km: float) -> DataFrame:
+    """Each `site` with every `near_site` within the radius, itself included, in both directions."""
+    return sites_within(_sites(stations), stations, radius_km).select("site", "near_site")

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from hazeline.functions.sql import array_of, exprs, total
-from hazeline.operators.frames import spread_groups
+from hazeline.operators.frames import Arrays, map_groups
 
 # Features count as collinear along a direction of their correlation matrix with less variance than this.
 _COLLINEAR = 1e-10
 
+_MOMENT_ARRAYS = ("means", "lows", "highs", "covariances")
+
 
 def moments(
     rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: str, tallies: Sequence[str] = ()
@@ -88,21 +90,21 @@ def fit_least_squares(rows: DataFrame, keys: Sequence[str], features: Sequence[s
     return solve(moments(rows, keys, features, target)).select(*keys, "samples", "intercept", "slopes")
 
 
-def _pool_other_folds(folds: pd.DataFrame) -> pd.DataFrame:
+def _pool_other_folds(folds: Arrays) -> Arrays | None:
     """Replace each fold's moments by those of all the other folds together."""
-    if len(folds) == 1:
-        return folds.head(0)
-    samples = folds["samples"].to_numpy()
-    means, lows, highs, covariances = (np.stack(folds[name]) for name in ("means", "lows", "highs", "covariances"))
+    samples = folds["samples"]
+    if len(samples) == 1:
+        return None
+    means, lows, highs, covariances = (np.stack(folds[name]) for name in _MOMENT_ARRAYS)
     rows, columns = np.triu_indices(means.shape[1])
     pooled = []
-    for others in ~np.eye(len(folds), dtype=bool):
+    for others in ~np.eye(len(samples), dtype=bool):
         shares = samples[others] / samples[others].sum()
         centre = shares @ means[others]
         apart = means[others] - centre
         spread = shares @ (covariances[others] + apart[:, rows] * apart[:, columns])
-        pooled.append((samples[others].sum(), centre, lows[others].min(axis=0), highs[others].max(axis=0), spread))
-    return folds.assign(**pd.DataFrame(pooled, columns=["samples", "means", "lows", "highs", "covariances"]))
+        pooled.append((centre, lows[others].min(axis=0), highs[others].max(axis=0), spread))
+    return folds | {"samples": samples.sum() - samples} | dict(zip(_MOMENT_ARRAYS, zip(*pooled)))
 
 
 def fit_without_each_fold(
@@ -114,7 +116,7 @@ def fit_without_each_fold(
     in its own model.
     """
     per_fold = moments(rows, [*keys, fold], features, target)
-    others = spread_groups(per_fold, keys).applyInPandas(_pool_other_folds, per_fold.schema)
+    others = map_groups(per_fold, keys, _pool_other_folds, per_fold.drop(*keys).schema.simpleString())
     columns = (*keys, fold, "samples", "intercept", "slopes", "element_at(means, -1) AS target_mean")
     return solve(others).selectExpr(*columns)
 

@@ -7,10 +7,10 @@ on in memory, all stations in parallel.
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
-from hazeline.operators.frames import spread_groups
+from hazeline.operators.frames import Arrays, map_groups
+from hazeline.schema import STATION_KEY
 
 _CONVERGED = 1e-14
 
@@ -52,17 +52,20 @@ def fit_huber(days: DataFrame, features: Sequence[str], target: str, threshold:
     The Huber loss is quadratic in residuals up to `threshold` and linear beyond.
     """
 
-    def fit_station(station: pd.DataFrame) -> pd.DataFrame:
-        values = station[[*features, target]].to_numpy()[np.argsort(station["day_no"].to_numpy())]
+    def fit_station(station: Arrays) -> Arrays:
+        values = np.column_stack([station[name] for name in (*features, target)])[np.argsort(station["obs_date"])]
         inputs, outcomes = values[:, :-1], values[:, -1]
-        centre = np.median(inputs, axis=0)
-        scale = np.where(np.ptp(inputs, axis=0) > 0, np.ptp(inputs, axis=0), 1)
+        centre, extent = np.median(inputs, axis=0), np.ptp(inputs, axis=0)
+        scale = np.where(extent > 0, extent, 1)
         design = np.column_stack([np.ones(len(inputs)), (inputs - centre) / scale])
         fit = _minimise_huber(design, outcomes, threshold)
         slopes = fit[1:] / scale
-        loss = _mean_loss(outcomes - design @ fit, threshold)
-        return pd.DataFrame([(station["station_id"].iat[0], len(inputs), loss, fit[0] - slopes @ centre, slopes)])
-
-    schema = "station_id BIGINT, samples BIGINT, mean_loss DOUBLE, intercept DOUBLE, slopes ARRAY<DOUBLE>"
-    narrow = days.selectExpr("station_id", "unix_date(obs_date) AS day_no", *features, target)
-    return spread_groups(narrow, ["station_id"]).applyInPandas(fit_station, schema)
+        return {
+            "samples": [len(inputs)],
+            "mean_loss": [_mean_loss(outcomes - design @ fit, threshold)],
+            "intercept": [fit[0] - slopes @ centre],
+            "slopes": [slopes],
+        }
+
+    schema = "samples BIGINT, mean_loss DOUBLE, intercept DOUBLE, slopes ARRAY<DOUBLE>"
+    return map_groups(days.select("station_id", "obs_date", *features, target), STATION_KEY, fit_station, schema)

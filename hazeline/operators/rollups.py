@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hazeline.functions.flags import combine_flags, flag_text, union_flags
 from hazeline.functions.localtime import local_date, month_start, week_end
-from hazeline.functions.measures import is_polluted, is_rainy, percentage
+from hazeline.functions.measures import is_polluted, is_rainy, percentage, quantile
 from hazeline.functions.sql import exprs
 from hazeline.operators.cleaning import rule_ids, rules_for
 from hazeline.operators.gaps import densify, interpolate
@@ -25,13 +25,26 @@ _EMPTY_PERIOD = {
     "qa_flags": "''",
 }
 
+# The monthly columns, each with the daily column that it comes from and how.
+_MONTHLY = (
+    ("temperature_mean", "temperature_mean", "avg(temperature_mean)"),
+    ("temperature_p50", "temperature_p50", quantile("temperature_p50", 0.5)),
+    ("temperature_p95", "temperature_p95", quantile("temperature_p95", 0.95)),
+    ("precipitation_total", "precipitation_sum", "coalesce(sum(precipitation_sum), 0D)"),
+    ("rainy_days_count", "precipitation_sum", f"count_if({is_rainy()})"),
+    ("wind_speed_mean", "wind_speed_mean", "avg(wind_speed_mean)"),
+    ("pm2_5_mean", "pm2_5_mean", "avg(pm2_5_mean)"),
+    ("polluted_days_count", "pm2_5_mean", f"count_if({is_polluted()})"),
+    ("qa_flags", "qa_flags", union_flags()),
+)
+
 
 def day_statistics(clean: DataFrame, feed: Feed, tallies: Sequence[str] = ()) -> DataFrame:
     """The feed's statistics, flags and any further `tallies` for each station and local day with a clean reading.
 
-    Without repeats the clock bounds a station's day, so even the busiest station spreads over the calendar. Removing
-    them scatters each day over all tasks, where a partial percentile would be larger than the row it stands for; the
-    plain rows are therefore brought together first.
+    Without repeats the clock bounds a station's day, to 86,400 rows if it logs every second, so even the busiest
+    station spreads over the calendar. Exact quantiles need every value, so the plain rows are shuffled: partial
+    aggregates would only be larger.
     """
     dated = clean.selectExpr("*", f"{local_date(zone=feed.zone)} AS obs_date")
     flags = flag_text("bit_or(flag_bits)", rule_ids(rules_for(clean, feed)), sort=True)
@@ -75,23 +88,13 @@ def weekly_table(daily: DataFrame) -> DataFrame:
 
 
 def monthly_table(daily: DataFrame) -> DataFrame:
-    """Temperature, rain, wind and PM2.5 per calendar month.
+    """Temperature, rain, wind and PM2.5 per calendar month, as far as the daily table has those columns.
 
     `aqi_index_100` compares a month's PM2.5 with the plain mean of the station's months. It is no health index.
     """
+    available = daily.columns
+    statistics = (f"{aggregate} AS {name}" for name, source, aggregate in _MONTHLY if source in available)
     dated = daily.selectExpr("*", f"{month_start()} AS month_start").repartition("station_id")
-    months = dated.groupBy("station_id", "month_start").agg(
-        *exprs(
-            "avg(temperature_mean) AS temperature_mean",
-            "percentile(temperature_p50, 0.5D) AS temperature_p50",
-            "percentile(temperature_p95, 0.95D) AS temperature_p95",
-            "coalesce(sum(precipitation_sum), 0D) AS precipitation_total",
-            f"count_if({is_rainy()}) AS rainy_days_count",
-            "avg(wind_speed_mean) AS wind_speed_mean",
-            "avg(pm2_5_mean) AS pm2_5_mean",
-            f"count_if({is_polluted()}) AS polluted_days_count",
-            f"{union_flags()} AS qa_flags",
-        )
-    )
+    months = dated.groupBy("station_id", "month_start").agg(*exprs(*statistics))
     index = percentage("pm2_5_mean", "avg(pm2_5_mean) OVER (PARTITION BY station_id)")
     return densify(months, "month_start", "month", _EMPTY_PERIOD).selectExpr("*", f"{index} AS aqi_index_100")

@@ -8,6 +8,7 @@ from hazeline.operators import charts
 from hazeline.operators.bootstrap import trend_band
 from hazeline.operators.places import with_station_details
 from hazeline.operators.rollups import monthly_table
+from hazeline.schema import DAY_KEY
 from hazeline.session import run_each
 from hazeline.sources.exports import write_table
 from hazeline.sources.folders import checkpointed, job_folder
@@ -26,7 +27,7 @@ def chart_datasets(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes `pm_trend`, `day_counts`, `heatmap`, `wind_rose`, `rain_trend` and the scatter's `rain_points`.
     """
-    daily = checkpointed(read_archive(spark, data_dir))
+    daily = checkpointed(read_archive(spark, data_dir).select(*DAY_KEY, *charts.CHARTED_MEASURES))
     folder = job_folder(spark, output_dir, "chart_datasets")
     return charts.plotted_values(write_charts(daily, monthly_table(daily), folder))
 

@@ -35,7 +35,8 @@ def air_store(spark: SparkSession, path: str) -> KeyedTable:
 def merge_files(store: AppendTable, files: DataFrame) -> None:
     """Add the first downloaded weather reading of every station and time that the store lacks."""
     lines = parse_readings(files, WEATHER.dataset).drop("dataset", "text_cells")
-    new = keep_first(lines, order=arrival_order(lines)).join(store.read(), READING_KEY, "left_anti")
+    # Stations and times compress so well that the store's file size would talk Spark into broadcasting them.
+    new = keep_first(lines, order=arrival_order(lines)).join(store.read().hint("merge"), READING_KEY, "left_anti")
     store.append(new.selectExpr("*", "'file' AS origin"), store.next_commit())
 
 

@@ -21,7 +21,7 @@ from hazeline.sources.tables import per_feed, read_readings
 
 
 def _per_flag(flagged: DataFrame) -> DataFrame:
-    raised = flagged.where("qa_flags != ''")
+    raised = flagged.where("flag_bits != 0")
     return raised.selectExpr("seq", *READING_KEY, f"explode({flag_ids('qa_flags')}) AS rule_id")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.functions.sql import exprs
+from hazeline.operators.frames import spread_scan
 from hazeline.session import run_together
 from hazeline.sources.exports import write_csv, write_csv_per
 from hazeline.sources.folders import checkpointed, job_folder
@@ -12,8 +13,12 @@ from hazeline.sources.tables import read_table
 _ROW_KEY = ("file_id", "report_id", "run_id", "station_id")
 
 
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_scan(read_table(spark, data_dir, "report_files"), "file_id")
+
+
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_reports(read_table(spark, data_dir, "report_files"))
+    return parse_reports(_files(spark, data_dir))
 
 
 def _all_rows(parsed: DataFrame) -> DataFrame:
@@ -52,8 +57,7 @@ def consolidate_qa_reports(spark: SparkSession, data_dir: str, output_dir: str |
 
     Writes CSV per run, sorted by id, to `merged`, and the skipped files with their reasons to `skipped`.
     """
-    folder = job_folder(spark, output_dir, "consolidate_qa_reports")
-    return merge_reports(read_table(spark, data_dir, "report_files"), folder)
+    return merge_reports(_files(spark, data_dir), job_folder(spark, output_dir, "consolidate_qa_reports"))
 
 
 def skipped_report_files(spark: SparkSession, data_dir: str) -> DataFrame:

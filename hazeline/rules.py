@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from hazeline.functions.localtime import LOCAL_ZONE, local_hour
-from hazeline.functions.measures import circular_mean, null_cells
+from hazeline.functions.measures import circular_mean, null_cells, quantile
 from hazeline.functions.sql import any_of, literal
 from hazeline.schema import AIR_MEASURES, WEATHER_MEASURES
 
@@ -109,11 +109,10 @@ def weather_feed(limits: Limits = STANDARD_LIMITS, zone: str = LOCAL_ZONE) -> Fe
         _range_rule("W-BOUND-2", "Wind direction in degrees", "wdir", limits.wdir),
         Rule("W-LOGIC-1", "The direction of still air is not 0.", "wspd = 0 AND NOT wdir <=> 0", zeroes=("wdir",)),
     )
-    temp_quantiles = "percentile(temp, array(0.5D, 0.95D))"
     daily = {
         "temperature_mean": "avg(temp)",
-        "temperature_p50": f"{temp_quantiles}[0]",
-        "temperature_p95": f"{temp_quantiles}[1]",
+        "temperature_p50": quantile("temp", 0.5),
+        "temperature_p95": quantile("temp", 0.95),
         "precipitation_sum": "coalesce(sum(prcp), 0D)",
         "wind_speed_mean": "avg(wspd)",
         "wind_direction_mean": circular_mean("wdir"),
@@ -133,9 +132,9 @@ def air_feed(limits: Limits = STANDARD_LIMITS, zone: str = LOCAL_ZONE) -> Feed:
     )
     daily = {
         "pm10_mean": "avg(pm10)",
-        "pm10_p95": "percentile(pm10, 0.95D)",
+        "pm10_p95": quantile("pm10", 0.95),
         "pm2_5_mean": "avg(pm2_5)",
-        "pm2_5_p95": "percentile(pm2_5, 0.95D)",
+        "pm2_5_p95": quantile("pm2_5", 0.95),
         "uv_index_max": "max(uv_index)",
         "ozone_mean": "avg(ozone)",
         "carbon_monoxide_mean": "avg(carbon_monoxide)",

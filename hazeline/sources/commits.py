@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from hazeline.functions.sql import any_of
@@ -56,36 +55,49 @@ class AppendTable:
 
 
 class KeyedTable:
-    """A table with one row per key, whose commits hold only the rows that changed or went.
+    """A table with one row per key, most of whose commits hold only the rows that changed or went.
 
-    A change costs as much as it is large, however large the table is. Reading lets the latest commit of a key count.
+    A change therefore costs as much as it is large, however large the table is. Every `snapshot_every`-th commit holds
+    the whole table, so reading never merges more commits than that, and those before the latest snapshot are unused.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]):
-        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.columns = fields.names
+    snapshot_every = 32
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+        self.changes = AppendTable(spark, path, f"{schema}, withdrawn BOOLEAN")
+        self.columns = self.changes.schema.names[:-1]
         self.key = list(key)
-        self.changes = AppendTable(spark, path, StructType([*fields, StructField("withdrawn", BooleanType())]))
+
+    def _overlaid(self, table: DataFrame, changes: DataFrame) -> DataFrame:
+        staying = changes.where("NOT withdrawn").select(*self.columns)
+        return table.join(changes, self.key, "left_anti").select(*self.columns).unionByName(staying)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a commit. Filters on key columns reach the files."""
         commits = self.changes.commits(before)
-        rows = self.changes.scan(commits[:1])
-        if commits[1:]:
-            # The first commit is the bulk load. It only loses keys, so it is spared the sort by commit.
-            later = self.changes.scan(commits[1:])
+        snapshot = [number for number in commits if number % self.snapshot_every == 0][-1:]
+        table = self.changes.scan(snapshot).select(*self.columns)
+        later = [number for number in commits if number > max(snapshot, default=-1)]
+        if not later:
+            return table
+        changes = self.changes.scan(later)
+        if len(later) > 1:
             age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY commit DESC) AS age"
-            latest = later.selectExpr("*", age).where("age = 1").drop("age")
-            rows = rows.join(later.select(*self.key), self.key, "left_anti").unionByName(latest)
-        return rows.where("NOT withdrawn").select(*self.columns)
+            changes = changes.selectExpr("*", age).where("age = 1")
+        return self._overlaid(table, changes)
 
     def matching(self, scope: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of `read` that agree with a row of `scope` in all of its columns."""
         return self.read(before).join(scope.distinct(), scope.columns, "left_semi")
 
+    def _commit(self, changes: DataFrame, commit: int) -> None:
+        if commit % self.snapshot_every == 0:
+            changes = self._overlaid(self.read(before=commit), changes).selectExpr("*", "false AS withdrawn")
+        self.changes.append(changes, commit)
+
     def upsert(self, rows: DataFrame, commit: int) -> None:
         """Insert rows, replacing those with the same keys."""
-        self.changes.append(rows.selectExpr("*", "false AS withdrawn"), commit)
+        self._commit(rows.selectExpr("*", "false AS withdrawn"), commit)
 
     def revise(self, old: DataFrame, new: DataFrame, commit: int) -> None:
         """Replace `old`, a part of the table, by `new`. Only the differences are written."""
@@ -93,4 +105,4 @@ class KeyedTable:
         was = old.selectExpr(*self.key, f"struct({', '.join(values)}) AS was")
         both = new.selectExpr("*", "true AS stays").join(was, self.key, "full")
         differs = any_of(["stays IS NULL", "was IS NULL", *(f"NOT {name} <=> was.{name}" for name in values)])
-        self.changes.append(both.where(differs).withColumn("withdrawn", F.isnull("stays")), commit)
+        self._commit(both.where(differs).selectExpr("*", "stays IS NULL AS withdrawn"), commit)

@@ -12,8 +12,8 @@ from hazeline.functions.csv_text import written_date
 from hazeline.functions.localtime import LOCAL_ZONE, day_start, time_text
 from hazeline.functions.measures import export_rounded
 from hazeline.functions.sql import literal
-from hazeline.operators.frames import cores, spread_by
-from hazeline.schema import DAILY_MEASURES, STATION_KEY, doubles
+from hazeline.operators.frames import cores, spread_keys
+from hazeline.schema import DAILY_MEASURES, doubles
 
 ONE_FILE_ROWS = 500_000
 
@@ -97,7 +97,7 @@ def write_csv_per(
 
 def write_json_reports(reports: DataFrame, path: str) -> None:
     """Write each `json_text` as the only file of a folder `station_id=<id>/report=<name>`."""
-    documents = spread_by(reports.select("station_id", "report", "json_text"), STATION_KEY)
+    documents = spread_keys(reports.select("station_id", "report", "json_text"), "station_id")
     overwriting(documents).partitionBy("station_id", "report").text(path)
 
 
@@ -114,7 +114,7 @@ def write_rollup(table: DataFrame, folder: str, grain: str, zone: str = LOCAL_ZO
     headers = [declaration.split()[0] for declaration in schema.split(", ")]
     columns = [f"{time_text(day_start(period, literal(zone)), zone)} AS time"]
     columns += [f"{header.lower()} AS {header}" for header in headers]
-    by_station = spread_by(rounded_for_export(table), STATION_KEY)
+    by_station = spread_keys(rounded_for_export(table), "station_id")
     _write_sorted(by_station, f"{folder}/{grain}", "station_id", [period], columns)
 
 

@@ -4,7 +4,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.functions.json_values import as_integer, as_number, as_string, field, is_object, members, parse_document
+from hazeline.functions.json_values import (
+    as_integer,
+    as_number,
+    as_string,
+    field,
+    is_object,
+    members,
+    parse_sealed,
+    whole_document,
+)
 from hazeline.functions.sql import array_of, evaluated_once, exprs, literal
 
 SUMMARY_NAME = "qa_summary"
@@ -116,7 +125,8 @@ def parse_reports(files: DataFrame) -> DataFrame:
         END AS kind""",
     )
     entries_are_objects = f"forall(map_values({members('document')}), entry -> {is_object('entry')})"
-    return classified.selectExpr("*", evaluated_once(f"{parse_document('json_text')} AS document")).selectExpr(
+    sealed = classified.selectExpr("*", f"{parse_sealed('json_text')} AS sealed")
+    return sealed.selectExpr("*", evaluated_once(f"{whole_document('sealed', 'json_text')} AS document")).selectExpr(
         *FILE_COLUMNS,
         "file_path",
         "kind",

@@ -4,12 +4,14 @@ Every file has its own header and each line must keep its number, which Spark's
 resolved once per file and lines are parsed with built-in expressions, without a shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.functions.csv_text import is_missing_token, parse_number, parse_time, split_fields
 from hazeline.functions.sql import evaluated_once, literal, rows_of, total
 from hazeline.operators.frames import spread_scan
-from hazeline.schema import DATASET_MEASURES, HOURLY_MEASURES
+from hazeline.schema import DATASET_MEASURES
 from hazeline.sources.folders import exists
 from hazeline.sources.tables import read_table, table_path
 
@@ -51,7 +53,7 @@ def read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_headers(files: DataFrame) -> DataFrame:
     """Add each file's `header` fields, the `time_field` number, and a `problem` if the file can't be used."""
-    first_line = r"substring_index(substring_index(csv_text, '\r\n', 1), '\n', 1)"
+    first_line = r"trim(TRAILING '\r' FROM substring_index(csv_text, '\n', 1))"
     complete = " ".join(
         f"WHEN {literal(dataset)} THEN " + " AND ".join(f"array_contains(header, '{name}')" for name in measures)
         for dataset, measures in DATASET_MEASURES.items()
@@ -74,11 +76,11 @@ def check_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def split_lines(files: DataFrame) -> DataFrame:
+def split_lines(files: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
     """The non-empty data lines of the usable files.
 
-    Each has its `line_no` (the header is 1), its `time_text` and `obs_time`, a trimmed `<measure>_text` for every
-    measure, and a `problem` if it has surplus fields or an unreadable time.
+    Each has its `line_no` (the header is 1), its `time_text` and `obs_time`, a trimmed `<measure>_text` for each of
+    the `measures`, and a `problem` if it has surplus fields or an unreadable time.
     """
 
     def cell(number: str) -> str:
@@ -92,7 +94,7 @@ def split_lines(files: DataFrame) -> DataFrame:
         "csv_text",
         "time_field",
         "size(header) AS width",
-        *(f"array_position(header, '{name}') AS {name}_field" for name in HOURLY_MEASURES),
+        *(f"array_position(header, '{name}') AS {name}_field" for name in measures),
     )
     return (
         layouts.selectExpr("*", r"posexplode(split(replace(csv_text, '\r\n', '\n'), '\n')) AS (position, line)")
@@ -105,20 +107,20 @@ def split_lines(files: DataFrame) -> DataFrame:
             "line",
             "time_text",
             "CASE WHEN size(fields) > width THEN 'long_line' WHEN obs_time IS NULL THEN 'bad_time' END AS problem",
-            *(f"trim({cell(name + '_field')}) AS {name}_text" for name in HOURLY_MEASURES),
+            *(f"trim({cell(name + '_field')}) AS {name}_text" for name in measures),
         )
     )
 
 
-def accepted_lines(files: DataFrame) -> DataFrame:
+def accepted_lines(files: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
     """The lines that give a reading."""
-    return split_lines(files).where("problem IS NULL")
+    return split_lines(files, measures).where("problem IS NULL")
 
 
 def _with_values(files: DataFrame, dataset: str) -> DataFrame:
-    lines = accepted_lines(files.where(f"dataset = {literal(dataset)}"))
-    values = (f"{parse_number(name + '_text')} AS {name}" for name in DATASET_MEASURES[dataset])
-    return lines.selectExpr("*", evaluated_once(*values))
+    measures = DATASET_MEASURES[dataset]
+    lines = accepted_lines(files.where(f"dataset = {literal(dataset)}"), measures)
+    return lines.selectExpr("*", evaluated_once(*(f"{parse_number(name + '_text')} AS {name}" for name in measures)))
 
 
 def _holds_text(measure: str) -> str:

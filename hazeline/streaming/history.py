@@ -56,7 +56,7 @@ class History:
     def append(self, readings: DataFrame, batch_no: int) -> DataFrame:
         """Add a batch's readings and return them as stored."""
         dated = readings.selectExpr("*", f"{local_date()} AS obs_date", f"{local_month()} AS month_start")
-        arranged = dated.hint("rebalance", "month_start").sortWithinPartitions("month_start", "obs_date")
+        arranged = dated.sortWithinPartitions("month_start", "obs_date")
         return self.table.append(arranged, batch_no).drop(*_LAYOUT_COLUMNS)
 
     def admit(self, firsts: DataFrame, batch_no: int) -> DataFrame:

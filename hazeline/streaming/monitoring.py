@@ -12,11 +12,15 @@ from hazeline.operators.repeats import keep_first
 from hazeline.operators.sequences import merge_spans
 from hazeline.rules import AIR, FEEDS, WEATHER
 from hazeline.schema import READING_KEY, STATION_KEY
+from hazeline.session import run_together
 from hazeline.sources.commits import KeyedTable
-from hazeline.sources.folders import job_folder
+from hazeline.sources.folders import checkpointed, job_folder
 from hazeline.sources.tables import stream_readings
 from hazeline.streaming.runtime import CATCH_UP, Pace, run_stream
 
+# Every state partition writes files in every batch, and the hourly counters are few.
+_COUNTER_PARTITIONS = 4
+
 
 def stream_rule_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
@@ -45,12 +49,13 @@ def stream_rule_counts(
     hours = flagged.groupBy("dataset", "hour_start").agg(*exprs("count(*) AS row_count", f"{hits} AS hits"))
     ids = " ".join(f"WHEN '{feed.dataset}' THEN {array_of(map(literal, rule_ids(feed.row_rules())))}" for feed in FEEDS)
 
-    def take_batch(changed_hours: DataFrame, batch_no: int) -> None:
-        per_rule = changed_hours.selectExpr("*", f"posexplode(CASE dataset {ids} END) AS (position, rule_id)")
+    def take_batch(changed: DataFrame, batch_no: int) -> None:
+        # Spark saves the counters as the batch is read, so read it even if a replay finds its commit finished.
+        per_rule = checkpointed(changed).selectExpr("*", f"posexplode(CASE dataset {ids} END) AS (position, rule_id)")
         share = f"{percentage('hits[position]', 'row_count')} AS percentage"
         counts.upsert(per_rule.selectExpr("*", "hits[position] AS hit_count", share), batch_no)
 
-    run_stream(hours, folder, take_batch, pace, mode="update")
+    run_stream(hours, folder, take_batch, pace, mode="update", state_partitions=_COUNTER_PARTITIONS)
     return counts.read()
 
 
@@ -90,6 +95,19 @@ def stream_outages(
     return outages.read().where("resumed_at IS NOT NULL").drop("working_since")
 
 
+def _frontier(values: DataFrame) -> DataFrame:
+    """Per station and measure, the latest reading with a valid value and the invalid ones measured after it."""
+    series = ["station_id", "measure_name"]
+    # All valid readings of a series fall into one group, while each invalid one stays a group of its own.
+    thinned = checkpointed(
+        keep_first(values, [*series, "obs_time"])
+        .groupBy(*series, *exprs("if(value IS NULL, obs_time, NULL) AS invalid_time"))
+        .agg(*exprs("max(obs_time) AS obs_time", "max_by(seq, obs_time) AS seq", "max_by(value, obs_time) AS value"))
+    )
+    latest = thinned.where("value IS NOT NULL").selectExpr(*series, "obs_time AS latest")
+    return thinned.join(latest, series, "left").where("latest IS NULL OR obs_time >= latest").select(*values.columns)
+
+
 def stream_latest_conditions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -100,12 +118,11 @@ def stream_latest_conditions(
     """
     folder = job_folder(spark, output_dir, "stream_latest_conditions")
     shown = {"temp": (WEATHER, "temp_time"), "pm2_5": (AIR, "pm_time")}
-    series = ["station_id", "measure_name"]
     frontier = KeyedTable(
         spark,
         f"{folder}/frontier",
         "station_id BIGINT, measure_name STRING, obs_time TIMESTAMP, seq BIGINT, value DOUBLE",
-        [*series, "obs_time"],
+        ["station_id", "measure_name", "obs_time"],
     )
     conditions = KeyedTable(
         spark,
@@ -113,21 +130,17 @@ def stream_latest_conditions(
         "station_id BIGINT, temp_time TIMESTAMP, temp DOUBLE, pm_time TIMESTAMP, pm2_5 DOUBLE",
         STATION_KEY,
     )
+    side_by_side = [
+        f"max({column}) FILTER (WHERE measure_name = '{measure}') AS {name}"
+        for measure, (_, time_name) in shown.items()
+        for column, name in (("obs_time", time_name), ("value", measure))
+    ]
 
     def take_batch(batch: DataFrame, batch_no: int) -> None:
-        stations = batch.select("station_id")
-        old = frontier.matching(stations, before=batch_no)
-        firsts = keep_first(old.unionByName(batch), frontier.key)
-        latest = firsts.groupBy(*series).agg(*exprs("max(obs_time) FILTER (WHERE value IS NOT NULL) AS latest"))
-        frontier.revise(old, firsts.join(latest, series).where("latest IS NULL OR obs_time >= latest"), batch_no)
-
-        columns = (
-            f"max({column}) FILTER (WHERE measure_name = '{measure}') AS {name}"
-            for measure, (_, time_name) in shown.items()
-            for column, name in (("obs_time", time_name), ("value", measure))
-        )
-        valid = frontier.matching(stations, before=batch_no + 1).where("value IS NOT NULL")
-        conditions.upsert(valid.groupBy("station_id").agg(*exprs(*columns)), batch_no)
+        old = frontier.matching(batch.select("station_id"), before=batch_no)
+        new = _frontier(old.unionByName(batch))
+        current = new.where("value IS NOT NULL").groupBy("station_id").agg(*exprs(*side_by_side))
+        run_together(spark, lambda: frontier.revise(old, new, batch_no), lambda: conditions.upsert(current, batch_no))
 
     values = union_all(
         stream_readings(spark, data_dir, feed, pace.files_per_batch).selectExpr(

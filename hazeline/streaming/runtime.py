@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -26,12 +28,24 @@ CATCH_UP = Pace()
 
 
 def run_stream(
-    stream: DataFrame, folder: str, take_batch: Callable[[DataFrame, int], None], pace: Pace, mode: str = "append"
+    stream: DataFrame,
+    folder: str,
+    take_batch: Callable[[DataFrame, int], None],
+    pace: Pace,
+    mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Hand each micro-batch and its number to `take_batch`, resuming from the checkpoint below `folder`."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
-    query = writer.foreachBatch(take_batch).trigger(**trigger).start()
+    settings = stream.sparkSession.conf
+    usual = settings.get(_PARTITIONS_SETTING)
+    # A stream copies the session's settings as it starts.
+    settings.set(_PARTITIONS_SETTING, state_partitions or usual)
+    try:
+        query = writer.foreachBatch(take_batch).trigger(**trigger).start()
+    finally:
+        settings.set(_PARTITIONS_SETTING, usual)
     try:
         query.awaitTermination()
     finally:

@@ -13,14 +13,15 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_at_commit(table_name: str, number: int) -> Iterator[None]:
-    """Let a table's commit write all its files but never get marked finished."""
+def stopping_at_commit(table_name: str, number: int, finished: bool = False) -> Iterator[None]:
+    """Stop once a table's commit has written all its files, just before or just after it is marked finished."""
     append = AppendTable.append
 
     def interrupted(table, rows, commit):
         stored = append(table, rows, commit)
         if Path(table.path).name == table_name and commit == number:
-            Path(table.path, f"commit={commit}", "_SUCCESS").unlink()
+            if not finished:
+                Path(table.path, f"commit={commit}", "_SUCCESS").unlink()
             raise Stopped(f"Stopped in commit {commit} of {table_name}")
         return stored
 

@@ -8,7 +8,7 @@ import pytest
 
 from hazeline import plans
 from hazeline.operators.components import connected_components
-from hazeline.operators.places import located, sites_within
+from hazeline.operators.places import sites_within
 from hazeline.sources.tables import read_table
 from tests.compare import assert_same, frame, stated, values
 from tests.rows import archived, station
@@ -20,11 +20,10 @@ def test_the_grid_finds_what_measuring_every_pair_finds(spark, tables, radius_km
     centres = [(0, 0), (10, 180), (89.8, 20), (-60, -90)]
     places = [(lat + random.uniform(-0.2, 0.2), lon + random.uniform(-0.3, 0.3)) for lat, lon in centres * 25]
     data_dir = tables(stations=[station(key, lat, (lon + 180) % 360 - 180) for key, (lat, lon) in enumerate(places)])
-    sites = located(read_table(spark, data_dir, "stations"), "station_id")
-    others = sites.selectExpr("site AS near_site", "station_id AS neighbour_id")
-    pairs = sites_within(sites, sites, radius_km).join(others, "near_site").where("station_id != neighbour_id")
+    stations = read_table(spark, data_dir, "stations")
+    pairs = sites_within(stations, stations, radius_km).where("station_id != near_site")
     expected = stated("station_distances", data_dir).query(f"km <= {radius_km}")
-    assert_same(pairs.selectExpr("station_id", "neighbour_id", "distance_km AS km"), expected)
+    assert_same(pairs.selectExpr("station_id", "near_site AS neighbour_id", "distance_km AS km"), expected)
 
 
 def test_components_span_long_chains_and_large_stars(spark):

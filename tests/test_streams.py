@@ -44,10 +44,12 @@ def pieces_dir(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_small_batches_and_a_stop_within_one_change_nothing(spark, pieces_dir, output_dir, name):
+def test_small_batches_and_stops_within_them_change_nothing(spark, pieces_dir, output_dir, name):
     job = getattr(streaming, name)
-    with stopping_at_commit(STREAMS[name], 1), pytest.raises(StreamingQueryException, match="Stopped in commit 1"):
-        job(spark, pieces_dir, output_dir, ONE_FILE)
+    for batch_no, finished in ((1, True), (2, False)):
+        stop = stopping_at_commit(STREAMS[name], batch_no, finished)
+        with stop, pytest.raises(StreamingQueryException, match=f"Stopped in commit {batch_no}"):
+            job(spark, pieces_dir, output_dir, ONE_FILE)
     assert_same(job(spark, pieces_dir, output_dir, ONE_FILE), stated(name, pieces_dir))
 
 
