@@ -1,7 +1,5 @@
 """Loading and inspecting downloaded CSV files."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.functions.csv_text import written_date, written_offset
@@ -9,11 +7,9 @@ from hazeline.functions.localtime import LOCAL_ZONE, local_date, local_hour
 from hazeline.functions.measures import percentage
 from hazeline.functions.sql import exprs, literal
 from hazeline.operators.frames import union_all
-from hazeline.schema import DATASET_MEASURES
-from hazeline.session import run_together
+from hazeline.schema import HOURLY_MEASURES
 from hazeline.sources import raw_csv
-from hazeline.sources.exports import write_table
-from hazeline.sources.folders import job_folder
+from hazeline.sources.folders import checkpointed, job_folder
 
 
 def load_raw_files(
@@ -21,27 +17,18 @@ def load_raw_files(
 ) -> DataFrame:
     """Read downloaded CSV files into typed readings in local time, repeats included.
 
-    Writes the tables `weather` and `air_quality`, and `rejected` with the files and lines that were set aside.
+    Below `loaded` it writes one table per dataset, and one of the files and lines set aside, with their reasons.
     """
-    folder = job_folder(spark, output_dir, "load_raw_files")
-    files = raw_csv.read_downloads(spark, data_dir)
-
-    def load(dataset: str) -> DataFrame:
-        local_time = (f"{local_date(zone=zone)} AS local_date", f"{local_hour(zone=zone)} AS local_hour")
-        columns = (*raw_csv.LINE_COLUMNS, *local_time, *DATASET_MEASURES[dataset])
-        return write_table(raw_csv.parse_readings(files, dataset).selectExpr(*columns), f"{folder}/{dataset}")
-
-    *tables, _ = run_together(
-        spark,
-        *(partial(load, dataset) for dataset in DATASET_MEASURES),
-        lambda: write_table(raw_csv.rejects(files), f"{folder}/rejected"),
-    )
-    return union_all(tables)
+    path = f"{job_folder(spark, output_dir, 'load_raw_files')}/loaded"
+    loaded = raw_csv.load_lines(raw_csv.read_downloads(spark, data_dir), path)
+    readings = union_all(rows.selectExpr("*", f"{literal(dataset)} AS dataset") for dataset, rows in loaded.items())
+    local_time = (f"{local_date(zone=zone)} AS local_date", f"{local_hour(zone=zone)} AS local_hour")
+    return readings.selectExpr(*raw_csv.LINE_COLUMNS, *local_time, *HOURLY_MEASURES)
 
 
 def rejected_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the downloaded files and lines that can't be loaded, each with its reason and text."""
-    return raw_csv.rejects(raw_csv.read_downloads(spark, data_dir))
+    return raw_csv.rejects_of(raw_csv.judge_lines(raw_csv.read_downloads(spark, data_dir)))
 
 
 def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,14 +40,14 @@ def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     files = raw_csv.read_downloads(spark, data_dir)
     counts = ("accepted_lines", "long_lines", "bad_time_lines", "repeated_times")
     contents = (
-        raw_csv.split_lines(files)
-        .selectExpr("file_id", "problem", "if(problem IS NULL, obs_time, NULL) AS obs_time")
+        raw_csv.judge_lines(files)
+        .selectExpr("file_id", "reason", "if(reason IS NULL, obs_time, NULL) AS obs_time")
         .groupBy("file_id")
         .agg(
             *exprs(
                 "count(obs_time) AS accepted_lines",
-                "count_if(problem = 'long_line') AS long_lines",
-                "count_if(problem = 'bad_time') AS bad_time_lines",
+                "count_if(reason = 'long_line') AS long_lines",
+                "count_if(reason = 'bad_time') AS bad_time_lines",
                 "count(obs_time) - count(DISTINCT obs_time) AS repeated_times",
                 "min(obs_time) AS first_time",
                 "max(obs_time) AS last_time",
@@ -68,11 +55,12 @@ def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     same_text = ["station_id", "dataset", "digest"]
-    headers = raw_csv.check_headers(files).selectExpr("*", "sha2(coalesce(csv_text, ''), 256) AS digest")
+    digested = raw_csv.check_headers(files).selectExpr("*", "sha2(coalesce(csv_text, ''), 256) AS digest")
+    headers = checkpointed(digested.select("file_id", "reason", *same_text))
     originals = headers.groupBy(*same_text).agg(*exprs("min(file_id) AS original"))
     status = """CASE
-        WHEN problem = 'empty' THEN 'empty'
-        WHEN problem IS NOT NULL THEN 'bad_header'
+        WHEN reason = 'empty' THEN 'empty'
+        WHEN reason IS NOT NULL THEN 'bad_header'
         WHEN accepted_lines > 0 THEN 'ok'
         ELSE 'no_rows'
     END"""
@@ -97,7 +85,7 @@ def raw_timezone_check(spark: SparkSession, data_dir: str, offset: str = LOCAL_Z
 
     `shifted_lines` counts the lines whose written date isn't their local date.
     """
-    lines = raw_csv.accepted_lines(raw_csv.read_downloads(spark, data_dir))
+    lines = raw_csv.judge_lines(raw_csv.read_downloads(spark, data_dir)).where("reason IS NULL")
     offset_text = f"coalesce(nullif({written_offset('time_text')}, ''), 'none') AS offset_text"
     shifted = f"{written_date('time_text')} != {local_date(zone=offset)}"
     return (
@@ -117,6 +105,5 @@ def raw_timezone_check(spark: SparkSession, data_dir: str, offset: str = LOCAL_Z
 
 def non_numeric_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the downloaded cells that hold text where a number belongs, missing-value tokens apart."""
-    files = raw_csv.read_downloads(spark, data_dir)
-    cells = union_all(raw_csv.text_cells(files, dataset) for dataset in DATASET_MEASURES)
+    cells = raw_csv.text_cells(raw_csv.read_downloads(spark, data_dir))
     return cells.select("file_id", "line_no", "measure_name", "station_id", "obs_time", "cell_text")

@@ -14,7 +14,7 @@ from hazeline.session import run_together
 from hazeline.sources.commits import AppendTable, KeyedTable
 from hazeline.sources.exports import write_table
 from hazeline.sources.folders import job_folder
-from hazeline.sources.raw_csv import parse_readings, read_downloads
+from hazeline.sources.raw_csv import parse_lines, read_downloads, readings_of
 from hazeline.sources.responses import NEWEST_FIRST, expand_responses, invalid_responses
 from hazeline.sources.tables import read_readings, read_table
 
@@ -34,7 +34,7 @@ def air_store(spark: SparkSession, path: str) -> KeyedTable:
 
 def merge_files(store: AppendTable, files: DataFrame) -> None:
     """Add the first downloaded weather reading of every station and time that the store lacks."""
-    lines = parse_readings(files, WEATHER.dataset).drop("dataset", "text_cells")
+    lines = readings_of(parse_lines(files), WEATHER.dataset).drop("text_cells")
     # Stations and times compress so well that the store's file size would talk Spark into broadcasting them.
     new = keep_first(lines, order=arrival_order(lines)).join(store.read().hint("merge"), READING_KEY, "left_anti")
     store.append(new.selectExpr("*", "'file' AS origin"), store.next_commit())

@@ -6,41 +6,38 @@ from hazeline.functions.localtime import LOCAL_ZONE, REPORT_YEAR
 from hazeline.operators.audit import audited_days, impact_table, rule_summary
 from hazeline.operators.frames import union_all
 from hazeline.operators.rollups import DAILY_COLUMNS, merge_days, monthly_table, weekly_table
-from hazeline.rules import STANDARD_LIMITS, Feed, Limits, both_feeds
+from hazeline.rules import STANDARD_LIMITS, Limits, both_feeds
 from hazeline.session import run_each, run_together
-from hazeline.sources.exports import rounded_for_export, write_json_reports, write_rollup, write_table
+from hazeline.sources.exports import rounded_for_export, write_json_reports, write_rollup
 from hazeline.sources.folders import checkpointed, job_folder
 from hazeline.sources.json_reports import impact_documents, summary_documents
-from hazeline.sources.raw_csv import parse_readings, read_downloads, rejects
+from hazeline.sources.raw_csv import load_lines, read_downloads
 
 
 def process_files(files: DataFrame, folder: str, year: int, zone: str, limits: Limits) -> DataFrame:
-    """Write `daily`, `weekly`, `monthly`, `reports` and `rejected` below a folder. Returns the unrounded days.
+    """Write `loaded`, `daily`, `weekly`, `monthly` and `reports` below a folder. Returns the unrounded days.
 
-    The readings are cleaned and rolled up once. All tables and reports derive from their day statistics.
+    The files are parsed, cleaned and rolled up once. All tables and reports derive from their day statistics.
     """
     spark = files.sparkSession
     feeds = both_feeds(limits, zone)
+    readings = load_lines(files, f"{folder}/loaded")
+    days = run_each(spark, lambda feed: checkpointed(audited_days(readings[feed.dataset], feed, year)), feeds)
+    daily = checkpointed(merge_days(*days))
 
-    def roll_up(feed: Feed) -> DataFrame:
-        return checkpointed(audited_days(parse_readings(files, feed.dataset).drop("dataset"), feed, year))
-
-    def deliver() -> DataFrame:
-        days = run_each(spark, roll_up, feeds)
-        daily = checkpointed(merge_days(*days))
+    def write_reports() -> None:
         summary = union_all(rule_summary(audited, feed, year) for audited, feed in zip(days, feeds))
         reports = summary_documents(summary).unionByName(impact_documents(impact_table(*days, daily)))
-        run_together(
-            spark,
-            lambda: write_json_reports(reports, f"{folder}/reports"),
-            lambda: write_rollup(daily, folder, "daily", zone),
-            lambda: write_rollup(weekly_table(daily), folder, "weekly", zone),
-            lambda: write_rollup(monthly_table(daily), folder, "monthly", zone),
-        )
-        return daily.select(*DAILY_COLUMNS)
+        write_json_reports(reports, f"{folder}/reports")
 
-    delivered, _ = run_together(spark, deliver, lambda: write_table(rejects(files), f"{folder}/rejected"))
-    return delivered
+    run_together(
+        spark,
+        write_reports,
+        lambda: write_rollup(daily, folder, "daily", zone),
+        lambda: write_rollup(weekly_table(daily), folder, "weekly", zone),
+        lambda: write_rollup(monthly_table(daily), folder, "monthly", zone),
+    )
+    return daily.select(*DAILY_COLUMNS)
 
 
 def process_raw_files(
@@ -53,8 +50,8 @@ def process_raw_files(
 ) -> DataFrame:
     """The main job: load downloaded CSV files, flag, repair, roll up and fill, and deliver the result per station.
 
-    Writes CSV to `daily`, `weekly` and `monthly`, JSON rule summaries and impact reports to `reports`, and unusable
-    files and lines to `rejected`. Returns the daily table as written, rounded to two decimals.
+    Writes CSV to `daily`, `weekly` and `monthly`, JSON rule summaries and impact reports to `reports`, and the parsed
+    and the rejected lines to `loaded`. Returns the daily table as written, rounded to two decimals.
     """
     folder = job_folder(spark, output_dir, "process_raw_files")
     return rounded_for_export(process_files(read_downloads(spark, data_dir), folder, year, zone, limits))

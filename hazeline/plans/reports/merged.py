@@ -7,7 +7,7 @@ from hazeline.operators.frames import spread_scan
 from hazeline.session import run_together
 from hazeline.sources.exports import write_csv, write_csv_per
 from hazeline.sources.folders import checkpointed, job_folder
-from hazeline.sources.json_reports import impact_rows, parse_reports, skipped_reports, summary_rows
+from hazeline.sources.json_reports import parse_reports, report_rows, skipped_reports
 from hazeline.sources.tables import read_table
 
 _ROW_KEY = ("file_id", "report_id", "run_id", "station_id")
@@ -22,8 +22,11 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_rows(parsed: DataFrame) -> DataFrame:
-    rows = summary_rows(parsed).unionByName(impact_rows(parsed))
-    return rows.select(*_ROW_KEY, "kind", "dataset", "description", "hit_count", "percentage")
+    return report_rows(parsed).select(*_ROW_KEY, "kind", "dataset", "description", "hit_count", "percentage")
+
+
+def _rows_of_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    return report_rows(_parsed(spark, data_dir)).where(f"kind = '{kind}'")
 
 
 def merge_reports(files: DataFrame, folder: str) -> DataFrame:
@@ -44,12 +47,12 @@ def merge_reports(files: DataFrame, folder: str) -> DataFrame:
 
 def flatten_rule_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn stored rule summaries into one row per file and rule. Absent fields become `N/A` and 0."""
-    return summary_rows(_parsed(spark, data_dir)).select(*_ROW_KEY, "description", "hit_count", "percentage")
+    return _rows_of_kind(spark, data_dir, "summary").select(*_ROW_KEY, "description", "hit_count", "percentage")
 
 
 def flatten_impact_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn stored impact reports into one row per file and counter. An absent counter is 0."""
-    return impact_rows(_parsed(spark, data_dir)).select(*_ROW_KEY, "hit_count")
+    return _rows_of_kind(spark, data_dir, "impact").select(*_ROW_KEY, "hit_count")
 
 
 def consolidate_qa_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,7 +80,7 @@ def qa_report_preview(spark: SparkSession, data_dir: str, lines: int = 15) -> Da
 
 def qa_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each station's latest cleaning run with the one before: which rules fire more or less often."""
-    rows = summary_rows(_parsed(spark, data_dir))
+    rows = checkpointed(_rows_of_kind(spark, data_dir, "summary").select(*_ROW_KEY, "written_at", "hit_count"))
     newest_first = "OVER (PARTITION BY station_id ORDER BY written_at DESC, run_id DESC)"
     compared = (
         rows.groupBy("station_id", "run_id")

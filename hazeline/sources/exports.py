@@ -55,9 +55,9 @@ def overwriting(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").options(**_WRITE_OPTIONS)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return it as stored, so that further use doesn't compute it again."""
-    overwriting(rows).parquet(path)
+    overwriting(rows).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

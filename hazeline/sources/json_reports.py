@@ -111,7 +111,7 @@ def read_report_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_reports(files: DataFrame) -> DataFrame:
-    """Classify report files by name and parse them: `kind`, `dataset`, `document`, and a `problem` if unusable.
+    """Classify report files by name and parse them: `kind`, `dataset`, `document`, and a `reason` if unusable.
 
     Switches the session to letting the last of repeated JSON keys count; by default Spark rejects such documents.
     """
@@ -140,13 +140,13 @@ def parse_reports(files: DataFrame) -> DataFrame:
             WHEN json_text IS NULL OR json_text = '' THEN 'empty'
             WHEN document IS NULL THEN 'malformed'
             WHEN kind = 'summary' AND NOT coalesce({entries_are_objects}, false) THEN 'wrong_shape'
-        END AS problem""",
+        END AS reason""",
     )
 
 
 def skipped_reports(parsed: DataFrame) -> DataFrame:
     """The files that give no rows, with the `reason`."""
-    return parsed.where("problem IS NOT NULL").selectExpr(*FILE_COLUMNS, "file_path", "problem AS reason")
+    return parsed.where("reason IS NOT NULL").select(*FILE_COLUMNS, "file_path", "reason")
 
 
 def _or_default(value: str, typed: Callable[[str], str], default: str) -> str:
@@ -154,43 +154,37 @@ def _or_default(value: str, typed: Callable[[str], str], default: str) -> str:
     return f"if({value} IS NULL, {default}, {typed(value)})"
 
 
-def summary_rows(parsed: DataFrame) -> DataFrame:
-    """One row per entry of each usable rule summary."""
-    usable = parsed.where("kind = 'summary' AND problem IS NULL")
-    return usable.selectExpr("*", f"explode({members('document')}) AS (report_id, entry)").selectExpr(
-        *FILE_COLUMNS,
-        "kind",
-        "dataset",
-        "report_id",
-        f"{_or_default(field('entry', 'description'), as_string, literal('N/A'))} AS description",
-        f"{_or_default(field('entry', 'count'), as_integer, '0L')} AS hit_count",
-        f"{_or_default(field('entry', 'percentage'), as_number, '0D')} AS percentage",
-    )
+def _summary_lines() -> str:
+    return f"""transform(map_entries({members("document")}), entry -> struct(
+        entry.key AS report_id,
+        {_or_default(field("entry.value", "description"), as_string, "'N/A'")} AS description,
+        {_or_default(field("entry.value", "count"), as_integer, "0L")} AS hit_count,
+        {_or_default(field("entry.value", "percentage"), as_number, "0D")} AS percentage
+    ))"""
 
 
-def impact_rows(parsed: DataFrame) -> DataFrame:
-    """One row per counter of each usable impact report: the fixed ones, and one per rule that corrected cells."""
-
-    def counter(label: str, description: str, *paths: str) -> str:
-        value = f"coalesce({', '.join(field('document', path) for path in paths)})"
-        return f"struct({literal(label)} AS label, {literal(description)} AS description, {value} AS value)"
-
-    fixed = array_of(counter(*definition) for definition in IMPACT_COUNTERS)
-    corrections = f"""transform(
-        map_entries({members(field("document", _CORRECTED))}),
-        entry -> struct(
-            concat('CLEAN-CORRECT-', entry.key) AS label,
-            concat('Cells corrected by ', entry.key) AS description,
-            entry.value AS value
-        )
-    )"""
-    usable = parsed.where("kind = 'impact' AND problem IS NULL")
-    return usable.selectExpr("*", f"inline(concat({fixed}, coalesce({corrections}, array())))").selectExpr(
-        *FILE_COLUMNS,
-        "kind",
-        "dataset",
-        "concat('IMPACT-', label) AS report_id",
-        "description",
-        f"{_or_default('value', as_integer, '0L')} AS hit_count",
-        "double(NULL) AS percentage",
+def _impact_lines() -> str:
+    def line(label: str, description: str, value: str) -> str:
+        return f"""struct(
+            'IMPACT-' || {label} AS report_id,
+            {description} AS description,
+            {_or_default(value, as_integer, "0L")} AS hit_count,
+            double(NULL) AS percentage
+        )"""
+
+    fixed = array_of(
+        line(literal(label), literal(description), f"coalesce({', '.join(field('document', path) for path in paths)})")
+        for label, description, *paths in IMPACT_COUNTERS
     )
+    correction = line("'CLEAN-CORRECT-' || entry.key", "'Cells corrected by ' || entry.key", "entry.value")
+    corrections = f"transform(map_entries({members(field('document', _CORRECTED))}), entry -> {correction})"
+    return f"concat({fixed}, coalesce({corrections}, array()))"
+
+
+def report_rows(parsed: DataFrame) -> DataFrame:
+    """One row per entry of a usable rule summary, and per counter of a usable impact report.
+
+    An impact report gives its fixed counters, and one more for each rule that corrected cells.
+    """
+    lines = f"inline(if(kind = 'summary', {_summary_lines()}, {_impact_lines()}))"
+    return parsed.where("reason IS NULL").selectExpr(*FILE_COLUMNS, "kind", "dataset", lines)

@@ -4,14 +4,13 @@ Every file has its own header and each line must keep its number, which Spark's
 resolved once per file and lines are parsed with built-in expressions, without a shuffle.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.functions.csv_text import is_missing_token, parse_number, parse_time, split_fields
-from hazeline.functions.sql import evaluated_once, literal, rows_of, total
+from hazeline.functions.sql import any_of, array_of, evaluated_once, literal, total
 from hazeline.operators.frames import spread_scan
 from hazeline.schema import DATASET_MEASURES
+from hazeline.sources.exports import write_table
 from hazeline.sources.folders import exists
 from hazeline.sources.tables import read_table, table_path
 
@@ -20,6 +19,12 @@ REJECT_SCHEMA = "file_id BIGINT, station_id BIGINT, dataset STRING, line_no INT,
 
 _BYTE_ORDER_MARK = literal("\N{BYTE ORDER MARK}")
 
+# The measures of a file's dataset. Both datasets go through the same expressions, one slot per measure.
+_MEASURE_NAMES = "CASE dataset {} END".format(
+    " ".join(f"WHEN '{dataset}' THEN {array_of(map(literal, names))}" for dataset, names in DATASET_MEASURES.items())
+)
+_SLOTS = range(5)
+
 
 def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     """CSV files that lie in `<station_id>/<dataset>/` below a folder, in the shape of the table `raw_files`.
@@ -52,100 +57,114 @@ def read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_headers(files: DataFrame) -> DataFrame:
-    """Add each file's `header` fields, the `time_field` number, and a `problem` if the file can't be used."""
+    """Add each file's `header` fields, where its time and measures stand in them, and a `reason` if it is unusable."""
     first_line = r"trim(TRAILING '\r' FROM substring_index(csv_text, '\n', 1))"
-    complete = " ".join(
-        f"WHEN {literal(dataset)} THEN " + " AND ".join(f"array_contains(header, '{name}')" for name in measures)
-        for dataset, measures in DATASET_MEASURES.items()
-    )
     unmarked = f"if(startswith(first_line, {_BYTE_ORDER_MARK}), substring(first_line, 2), first_line)"
     return (
-        files.selectExpr("*", evaluated_once(f"{first_line} AS first_line"))
+        files.selectExpr("*", f"{first_line} AS first_line", f"{_MEASURE_NAMES} AS measure_names")
         .selectExpr("*", evaluated_once(f"{split_fields(unmarked)} AS header"))
-        .selectExpr("*", "array_position(header, if(array_contains(header, 'time'), 'time', 'date')) AS time_field")
         .selectExpr(
             "*",
+            "size(header) AS width",
+            "array_position(header, if(array_contains(header, 'time'), 'time', 'date')) AS time_field",
+            *(f"array_position(header, measure_names[{slot}]) AS field_{slot}" for slot in _SLOTS),
             f"""CASE
                 WHEN csv_text IS NULL OR csv_text = '' THEN 'empty'
                 WHEN station_id IS NULL THEN 'unknown_station'
-                WHEN dataset NOT IN ({", ".join(map(literal, DATASET_MEASURES))}) THEN 'unknown_dataset'
+                WHEN measure_names IS NULL THEN 'unknown_dataset'
                 WHEN time_field = 0 THEN 'no_time_column'
-                WHEN NOT CASE dataset {complete} END THEN 'missing_measure_column'
-            END AS problem""",
+                WHEN {any_of(f"field_{slot} = 0" for slot in _SLOTS)} THEN 'missing_measure_column'
+            END AS reason""",
         )
     )
 
 
-def split_lines(files: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
-    """The non-empty data lines of the usable files.
+def judge_lines(files: DataFrame) -> DataFrame:
+    """One row per non-empty data line of a usable file, and one without a `line_no` per unusable file.
 
-    Each has its `line_no` (the header is 1), its `time_text` and `obs_time`, a trimmed `<measure>_text` for each of
-    the `measures`, and a `problem` if it has surplus fields or an unreadable time.
+    A row has a `reason` if it is rejected, and otherwise its `time_text`, `obs_time` and the trimmed `text_<n>` of its
+    dataset's n-th measure. The header is line 1.
     """
 
     def cell(number: str) -> str:
         return f"coalesce(get(fields, int({number}) - 1), '')"
 
-    usable = check_headers(files).where("problem IS NULL")
-    layouts = usable.selectExpr(
-        "file_id",
-        "station_id",
-        "dataset",
-        "csv_text",
-        "time_field",
-        "size(header) AS width",
-        *(f"array_position(header, '{name}') AS {name}_field" for name in measures),
-    )
+    lines = r"if(reason IS NULL, split(replace(csv_text, '\r\n', '\n'), '\n'), array(first_line))"
+    line_reason = "CASE WHEN size(fields) > width THEN 'long_line' WHEN obs_time IS NULL THEN 'bad_time' END"
     return (
-        layouts.selectExpr("*", r"posexplode(split(replace(csv_text, '\r\n', '\n'), '\n')) AS (position, line)")
-        .where("position > 0 AND line != ''")
-        .selectExpr("*", evaluated_once(f"{split_fields('line')} AS fields"))
-        .selectExpr("*", "position + 1 AS line_no", f"{cell('time_field')} AS time_text")
+        check_headers(files)
+        .selectExpr("*", f"posexplode({lines}) AS (position, line)")
+        .where("reason IS NOT NULL OR position > 0 AND line != ''")
+        .selectExpr("*", f"{split_fields('line')} AS fields", f"{cell('time_field')} AS time_text")
         .selectExpr("*", evaluated_once(f"{parse_time('time_text')} AS obs_time"))
         .selectExpr(
-            *LINE_COLUMNS,
-            "line",
+            "file_id",
+            "if(reason IS NULL, position + 1, NULL) AS line_no",
+            "station_id",
+            "dataset",
+            "obs_time",
             "time_text",
-            "CASE WHEN size(fields) > width THEN 'long_line' WHEN obs_time IS NULL THEN 'bad_time' END AS problem",
-            *(f"trim({cell(name + '_field')}) AS {name}_text" for name in measures),
+            "line",
+            f"coalesce(reason, {line_reason}) AS reason",
+            *(f"trim({cell(f'field_{slot}')}) AS text_{slot}" for slot in _SLOTS),
         )
     )
 
 
-def accepted_lines(files: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
-    """The lines that give a reading."""
-    return split_lines(files, measures).where("problem IS NULL")
+def _with_values(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("*", *(f"{parse_number(f'text_{slot}')} AS value_{slot}" for slot in _SLOTS))
 
 
-def _with_values(files: DataFrame, dataset: str) -> DataFrame:
-    measures = DATASET_MEASURES[dataset]
-    lines = accepted_lines(files.where(f"dataset = {literal(dataset)}"), measures)
-    return lines.selectExpr("*", evaluated_once(*(f"{parse_number(name + '_text')} AS {name}" for name in measures)))
+def _holds_text(slot: int) -> str:
+    return f"(value_{slot} IS NULL AND NOT {is_missing_token(f'text_{slot}')})"
 
 
-def _holds_text(measure: str) -> str:
-    return f"({measure} IS NULL AND NOT {is_missing_token(measure + '_text')})"
+def parse_lines(files: DataFrame) -> DataFrame:
+    """`judge_lines` with the measures of both datasets as numbers, and the text `line` only where it is rejected.
+
+    `text_cells` counts a line's measures that are null because they held something other than a number.
+    """
+    measures = (
+        f"if(dataset = {literal(dataset)} AND reason IS NULL, value_{slot}, NULL) AS {name}"
+        for dataset, names in DATASET_MEASURES.items()
+        for slot, name in enumerate(names)
+    )
+    return _with_values(judge_lines(files)).selectExpr(
+        *LINE_COLUMNS,
+        *measures,
+        f"{total(f'int({_holds_text(slot)})' for slot in _SLOTS)} AS text_cells",
+        "reason",
+        "if(reason IS NULL, NULL, line) AS line",
+    )
+
+
+def readings_of(lines: DataFrame, dataset: str) -> DataFrame:
+    """A dataset's accepted readings among `parse_lines`."""
+    accepted = lines.where(f"dataset = {literal(dataset)} AND reason IS NULL")
+    return accepted.select(*LINE_COLUMNS, *DATASET_MEASURES[dataset], "text_cells").drop("dataset")
 
 
-def parse_readings(files: DataFrame, dataset: str) -> DataFrame:
-    """One typed reading per accepted line of a dataset. `text_cells` counts its measures that held other text."""
-    measures = DATASET_MEASURES[dataset]
-    text_cells = total(f"int({_holds_text(name)})" for name in measures)
-    return _with_values(files, dataset).selectExpr(*LINE_COLUMNS, *measures, f"{text_cells} AS text_cells")
+def rejects_of(lines: DataFrame) -> DataFrame:
+    """The rejected files and lines among `judge_lines` or `parse_lines`."""
+    return lines.where("reason IS NOT NULL").select("file_id", "station_id", "dataset", "line_no", "reason", "line")
 
 
-def text_cells(files: DataFrame, dataset: str) -> DataFrame:
-    """One row per measure cell of a dataset that holds neither a number nor a missing-value token."""
-    cells = rows_of(
-        f"'{name}' AS measure_name, if({_holds_text(name)}, {name}_text, NULL) AS cell_text"
-        for name in DATASET_MEASURES[dataset]
+def text_cells(files: DataFrame) -> DataFrame:
+    """One row per measure cell of an accepted line that holds neither a number nor a missing-value token."""
+    texts = array_of(f"if({_holds_text(slot)}, text_{slot}, NULL)" for slot in _SLOTS)
+    return (
+        _with_values(judge_lines(files).where("reason IS NULL"))
+        .selectExpr(*LINE_COLUMNS, f"posexplode({texts}) AS (slot, cell_text)")
+        .where("cell_text IS NOT NULL")
+        .selectExpr(*LINE_COLUMNS, f"get({_MEASURE_NAMES}, slot) AS measure_name", "cell_text")
     )
-    return _with_values(files, dataset).selectExpr(*LINE_COLUMNS, cells).where("cell_text IS NOT NULL")
 
 
-def rejects(files: DataFrame) -> DataFrame:
-    """What is set aside, with the `reason`: single lines, and whole files, which have no `line_no`."""
-    identity = ("file_id", "station_id", "dataset")
-    whole = check_headers(files).selectExpr(*identity, "int(NULL) AS line_no", "problem", "first_line AS line")
-    single = split_lines(files).select(*identity, "line_no", "problem", "line")
-    return whole.unionByName(single).where("problem IS NOT NULL").withColumnRenamed("problem", "reason")
+def load_lines(files: DataFrame, path: str) -> dict[str, DataFrame]:
+    """Parse files in one pass into the tables `table=weather`, `table=air_quality` and `table=rejected` below a path.
+
+    Returns each dataset's readings as stored.
+    """
+    lines = parse_lines(files).selectExpr("*", "if(reason IS NULL, dataset, 'rejected') AS table")
+    stored = write_table(lines, path, partition_by=["table"])
+    return {dataset: readings_of(stored.where(f"table = {literal(dataset)}"), dataset) for dataset in DATASET_MEASURES}

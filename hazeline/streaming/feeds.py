@@ -7,11 +7,11 @@ from hazeline.functions.sql import exprs, literal
 from hazeline.operators.cleaning import clean_readings
 from hazeline.operators.frames import spread_scan, union_all
 from hazeline.rules import AIR, FEEDS, WEATHER, Feed
-from hazeline.schema import DATASET_MEASURES, HOURLY_MEASURES, READING_KEY, doubles
+from hazeline.schema import HOURLY_MEASURES, READING_KEY, doubles
 from hazeline.session import run_each, run_together
 from hazeline.sources import raw_csv
 from hazeline.sources.commits import AppendTable, KeyedTable
-from hazeline.sources.folders import job_folder
+from hazeline.sources.folders import checkpointed, job_folder
 from hazeline.sources.tables import stream_readings, stream_table
 from hazeline.streaming.history import History
 from hazeline.streaming.runtime import CATCH_UP, Pace, run_stream
@@ -36,8 +36,8 @@ def stream_raw_files(
         ["station_id", "dataset", "obs_date"],
     )
 
-    def load(batch: DataFrame, batch_no: int) -> None:
-        new = readings.append(union_all(raw_csv.parse_readings(batch, name) for name in DATASET_MEASURES), batch_no)
+    def load(accepted: DataFrame, batch_no: int) -> None:
+        new = readings.append(accepted, batch_no)
         lines = readings.whole_days(new, batch_no).selectExpr("*", f"{local_date()} AS obs_date")
         entries = lines.groupBy(*ledger.key).agg(
             *exprs(
@@ -51,8 +51,12 @@ def stream_raw_files(
         ledger.upsert(entries, batch_no)
 
     def take_batch(batch: DataFrame, batch_no: int) -> None:
-        landed = spread_scan(batch, "file_id")
-        run_together(spark, lambda: load(landed, batch_no), lambda: rejected.append(raw_csv.rejects(landed), batch_no))
+        lines = checkpointed(raw_csv.parse_lines(spread_scan(batch, "file_id")))
+        run_together(
+            spark,
+            lambda: load(lines.where("reason IS NULL"), batch_no),
+            lambda: rejected.append(raw_csv.rejects_of(lines), batch_no),
+        )
 
     run_stream(stream_table(spark, data_dir, "raw_files", pace.files_per_batch), folder, take_batch, pace)
     return ledger.read()

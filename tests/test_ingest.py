@@ -21,7 +21,7 @@ def test_lines_keep_their_numbers_and_rejects_their_reasons(spark, tables, outpu
     loaded = plans.load_raw_files(spark, tables(raw_files=files), output_dir)
     columns = ("line_no", "local_date", "local_hour", "temp", "prcp", "pres")
     assert values(loaded, *columns) == [(3, date(2024, 1, 2), 0, 21.5, None, None)]
-    rejected = spark.read.parquet(f"{output_dir}/load_raw_files/rejected")
+    rejected = spark.read.parquet(f"{output_dir}/load_raw_files/loaded/table=rejected")
     expected = [(1, 4, "long_line"), (1, 5, "bad_time"), (2, None, "no_time_column")]
     assert values(rejected, "file_id", "line_no", "reason") == expected
 
