@@ -50,11 +50,12 @@ def join_latest(readings: DataFrame, others: DataFrame, reach_hours: int, time_n
         PARTITION BY station_id, block ORDER BY obs_time, offer IS NULL ROWS UNBOUNDED PRECEDING
     )"""
     fresh = f"{hours_between(f'latest.{time_name}', 'obs_time')} <= {reach_hours}"
+    matched = (f"if({fresh}, latest.{name}, NULL) AS {name}" for name in (time_name, *values))
     return (
         union_all([readings.selectExpr("*", f"{_HOME_BLOCK} AS block"), offers])
         .selectExpr("*", f"{latest} AS latest")
         .where("offer IS NULL")
-        .selectExpr(*readings.columns, *(f"if({fresh}, latest.{name}, NULL) AS {name}" for name in (time_name, *values)))
+        .selectExpr(*readings.columns, *matched)
     )
 
 

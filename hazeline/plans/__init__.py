@@ -43,6 +43,7 @@ from hazeline.plans.network.nearby import (
     neighbour_temperature_check,
     point_daily_temperature,
     regional_pollution_events,
+    thermometer_shifts,
 )
 from hazeline.plans.network.provinces import (
     adjusted_province_pm,
@@ -50,7 +51,7 @@ from hazeline.plans.network.provinces import (
     most_polluted_stations,
     province_monthly_rollup,
 )
-from hazeline.plans.pollution.daily import pollution_episodes, weather_air_correlations
+from hazeline.plans.pollution.daily import health_category_days, pollution_episodes, weather_air_correlations
 from hazeline.plans.pollution.hourly import (
     air_with_latest_weather,
     diurnal_profile,
@@ -67,8 +68,15 @@ from hazeline.plans.quality.audit import (
     flag_lineage,
     flagged_review_sample,
     qa_rule_summary,
+    station_quality_report,
+)
+from hazeline.plans.quality.coverage import (
+    approx_network_coverage,
+    arrival_delays,
+    missing_hours,
+    refetch_periods,
+    station_completeness,
 )
-from hazeline.plans.quality.coverage import approx_network_coverage, missing_hours, station_completeness
 from hazeline.plans.quality.readings import (
     apply_custom_rules,
     clean_air_readings,
@@ -78,7 +86,12 @@ from hazeline.plans.quality.readings import (
     flag_weather_readings,
     reprocess_with_new_limits,
 )
-from hazeline.plans.quality.sensors import frequent_fault_values, stuck_sensor_runs, temperature_spikes
+from hazeline.plans.quality.sensors import (
+    frequent_fault_values,
+    response_station_agreement,
+    stuck_sensor_runs,
+    temperature_spikes,
+)
 from hazeline.plans.reports.merged import (
     consolidate_qa_reports,
     flatten_impact_reports,
@@ -104,6 +117,7 @@ __all__ = [
     "apply_custom_rules",
     "approx_network_coverage",
     "approx_pm_quantiles",
+    "arrival_delays",
     "build_daily_table",
     "build_monthly_table",
     "build_weekly_table",
@@ -129,6 +143,7 @@ __all__ = [
     "flatten_rule_summaries",
     "frequent_fault_values",
     "gap_fill_backtest",
+    "health_category_days",
     "holiday_calendar_effects",
     "holiday_counterfactual",
     "holiday_effect_analysis",
@@ -164,16 +179,20 @@ __all__ = [
     "rainy_vs_polluted_days",
     "raw_file_audit",
     "raw_timezone_check",
+    "refetch_periods",
     "refresh_after_late_readings",
     "regional_pollution_events",
     "rejected_raw_lines",
     "reprocess_with_new_limits",
+    "response_station_agreement",
     "robust_pm_model",
     "run_all_stages",
     "skipped_report_files",
     "station_completeness",
+    "station_quality_report",
     "stuck_sensor_runs",
     "temperature_spikes",
+    "thermometer_shifts",
     "upsert_air_responses",
     "weather_air_correlations",
     "weather_normalised_pm",

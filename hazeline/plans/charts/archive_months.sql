@@ -2,7 +2,9 @@
 -- uses: archive_days
 SELECT *, strftime(month_start, '%m/%Y') AS month_label
 FROM (
-    SELECT station_id, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT
+        station_id,
+        unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
     FROM archive_days
     GROUP BY station_id
 )

@@ -36,6 +36,36 @@ def neighbour_temperature_check(
     )
 
 
+def thermometer_shifts(spark: SparkSession, data_dir: str, radius_km: float = 10, min_days: int = 3) -> DataFrame:
+    """Date the most likely step in each thermometer's bias against its neighbours, as after a move or a repair.
+
+    Every split with `min_days` on either side is tried, as in the standard normal homogeneity test (Alexandersson,
+    1986). `explained_share` is how much of the bias's variance the best one accounts for: near 1 for a clean step.
+    """
+    so_far, overall = "OVER (PARTITION BY station_id ORDER BY obs_date)", "OVER (PARTITION BY station_id)"
+    between_parts = "days_before * days_after * pow((bias_after - bias_before) / (days_before + days_after), 2)"
+    best_first = f"PARTITION BY station_id ORDER BY {settled('explained_share')} DESC, shift_date"
+    return (
+        neighbour_temperature_check(spark, data_dir, radius_km)
+        .selectExpr(*DAY_KEY, f"{settled('temperature_mean - neighbour_median')} AS bias")
+        .selectExpr(
+            "station_id",
+            "obs_date AS shift_date",
+            f"count(*) {so_far} - 1 AS days_before",
+            f"count(*) {overall} - count(*) {so_far} + 1 AS days_after",
+            f"sum(bias) {so_far} - bias AS sum_before",
+            f"sum(bias) {overall} - sum(bias) {so_far} + bias AS sum_after",
+            f"var_pop(bias) {overall} AS variance",
+        )
+        .where(f"least(days_before, days_after) >= {max(min_days, 1)} AND variance > 0")
+        .selectExpr("*", "sum_before / days_before AS bias_before", "sum_after / days_after AS bias_after")
+        .selectExpr("*", f"{between_parts} / variance AS explained_share")
+        .selectExpr("*", f"row_number() OVER ({best_first}) AS place")
+        .where("place = 1")
+        .drop("sum_before", "sum_after", "variance", "place")
+    )
+
+
 def point_daily_temperature(spark: SparkSession, data_dir: str, radius_km: float = 35, nearest: int = 4) -> DataFrame:
     """Estimate the daily temperature at each requested map point from the nearest stations that reported."""
     requests, stations = (read_table(spark, data_dir, name) for name in ("extract_requests", "stations"))

@@ -4,6 +4,9 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.functions.health import health_category, health_index
+from hazeline.functions.localtime import month_start
+from hazeline.functions.measures import percentage
 from hazeline.functions.sql import exprs, rows_of
 from hazeline.operators.gaps import densify
 from hazeline.operators.holidays import FEATURES
@@ -39,6 +42,21 @@ def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def health_category_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each station's days per month in the health categories of the US Air Quality Index for particles.
+
+    Unlike `aqi_index_100`, which compares a station with itself, this can be compared between stations. The worse of
+    PM2.5 and PM10 decides a day.
+    """
+    days = read_archive(spark, data_dir).selectExpr("*", f"{health_index()} AS aqi").where("aqi IS NOT NULL")
+    share = percentage("day_count", "sum(day_count) OVER (PARTITION BY station_id, month_start)")
+    return (
+        days.groupBy("station_id", *exprs(f"{month_start()} AS month_start", f"{health_category('aqi')} AS category"))
+        .agg(*exprs("count(*) AS day_count", "max(aqi) AS aqi_max"))
+        .selectExpr("*", f"{share} AS percentage")
+    )
+
+
 def weather_air_correlations(spark: SparkSession, data_dir: str, max_lag_days: int = 3) -> DataFrame:
     """Correlate each weather feature with each pollutant per station, on the same day and some days later.
 

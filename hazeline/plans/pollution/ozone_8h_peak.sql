@@ -1,7 +1,10 @@
 -- The highest eight-hour mean of ozone per day.
 -- uses: clean_air_readings
 WITH hours AS (
-    SELECT station_id, date_trunc('hour', make_timestamp(epoch_us(obs_time))) + INTERVAL 7 HOUR AS hour, avg(ozone) AS mean
+    SELECT
+        station_id,
+        date_trunc('hour', make_timestamp(epoch_us(obs_time))) + INTERVAL 7 HOUR AS hour,
+        avg(ozone) AS mean
     FROM clean_air_readings
     WHERE ozone IS NOT NULL
     GROUP BY ALL

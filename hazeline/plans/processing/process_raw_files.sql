@@ -20,7 +20,7 @@ SELECT
     station_id, obs_date,
     round_even(round(COLUMNS(* EXCLUDE (station_id, obs_date, qa_flags, causes)), 9) * 100, 0) / 100,
     array_to_string(
-        list_sort(list_concat(list_filter(string_split(qa_flags, '; '), lambda id: id NOT IN ('', 'MISSING-1')), causes)),
+        list_sort(list_concat([id FOR id IN string_split(qa_flags, '; ') IF id NOT IN ('', 'MISSING-1')], causes)),
         '; '
     ) AS qa_flags
 FROM days LEFT JOIN empty_cells USING (station_id, obs_date)

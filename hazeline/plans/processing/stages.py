@@ -14,6 +14,7 @@ from hazeline.plans.models.holidays import analyse_holiday
 from hazeline.plans.processing.files import process_files
 from hazeline.plans.reports.merged import merge_reports
 from hazeline.rules import STANDARD_LIMITS, Limits
+from hazeline.session import run_each
 from hazeline.sources.exports import ROLLUP_FILES, read_rollup, write_table
 from hazeline.sources.folders import checkpointed, exists, fingerprint, job_folder, read_note, write_note
 from hazeline.sources.json_reports import read_report_folder
@@ -61,10 +62,14 @@ class StagedRun:
         return path
 
     def _rollup(self, stage: str, grain: str) -> DataFrame:
-        """A delivered rollup, its many files listed and parsed once for all stages."""
-        self._written(stage, f"processed/{grain}")
-        if grain not in self._rollups:
-            self._rollups[grain] = checkpointed(read_rollup(self.spark, f"{self.folder}/processed", grain))
+        """A delivered rollup. The many files of all three are listed and parsed once, for all stages."""
+
+        def read_back(name: str) -> DataFrame:
+            self._written(stage, f"processed/{name}")
+            return checkpointed(read_rollup(self.spark, f"{self.folder}/processed", name))
+
+        if not self._rollups:
+            self._rollups = dict(zip(ROLLUP_FILES, run_each(self.spark, read_back, ROLLUP_FILES)))
         return self._rollups[grain]
 
     def process(self) -> None:

@@ -7,7 +7,8 @@ SELECT
     CASE WHEN bool_or(remedy = 'zero') THEN 0 WHEN bool_or(remedy = 'blank') THEN NULL ELSE old_value END AS new_value
 FROM hourly_cells AS cell
 JOIN custom_rules USING (measure_name)
-LEFT JOIN hourly_cells AS other ON (other.dataset, other.seq, other.measure_name) = (cell.dataset, cell.seq, max_measure)
+LEFT JOIN hourly_cells AS other
+    ON (other.dataset, other.seq, other.measure_name) = (cell.dataset, cell.seq, max_measure)
 WHERE (cell.value < min_value AND NOT isnan(min_value) OR cell.value > max_value OR cell.value > other.value)
     AND CASE
         WHEN hour_from <= hour_to THEN hour(cell.local_time) BETWEEN hour_from AND hour_to

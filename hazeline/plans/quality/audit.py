@@ -11,12 +11,13 @@ from hazeline.operators.cleaning import clean_readings, flag_readings, repaired
 from hazeline.operators.frames import union_all
 from hazeline.operators.repeats import keep_first
 from hazeline.operators.rollups import merge_days
-from hazeline.rules import AIR, FEEDS
+from hazeline.plans.reports.merged import merge_reports
+from hazeline.rules import AIR, FEEDS, Feed
 from hazeline.schema import READING_KEY
 from hazeline.session import run_each
 from hazeline.sources.exports import write_json_reports
 from hazeline.sources.folders import checkpointed, job_folder
-from hazeline.sources.json_reports import impact_documents, summary_documents
+from hazeline.sources.json_reports import as_report_files, impact_documents, summary_documents
 from hazeline.sources.tables import per_feed, read_readings
 
 
@@ -25,6 +26,13 @@ def _per_flag(flagged: DataFrame) -> DataFrame:
     return raised.selectExpr("seq", *READING_KEY, f"explode({flag_ids('qa_flags')}) AS rule_id")
 
 
+def _audited_days(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> list[DataFrame]:
+    def audit(feed: Feed) -> DataFrame:
+        return checkpointed(audited_days(read_readings(spark, data_dir, feed), feed, year))
+
+    return run_each(spark, audit, FEEDS)
+
+
 def qa_rule_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = REPORT_YEAR
 ) -> DataFrame:
@@ -47,12 +55,27 @@ def cleaning_impact_report(spark: SparkSession, data_dir: str, output_dir: str |
 
     Writes one nested JSON report per station to `reports`.
     """
-    days = run_each(spark, lambda feed: checkpointed(audited_days(read_readings(spark, data_dir, feed), feed)), FEEDS)
+    days = _audited_days(spark, data_dir)
     impact = checkpointed(impact_table(*days, merge_days(*days)))
     write_json_reports(impact_documents(impact), f"{job_folder(spark, output_dir, 'cleaning_impact_report')}/reports")
     return impact
 
 
+def station_quality_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = REPORT_YEAR
+) -> DataFrame:
+    """Give each station of the hourly tables one merged report: every rule's hits and every impact counter.
+
+    Both halves come from one pass over the readings. Writes CSV per station, sorted by id, to `merged`.
+    """
+    days = _audited_days(spark, data_dir, year)
+    summary = union_all(rule_summary(audited, feed, year) for audited, feed in zip(days, FEEDS))
+    documents = summary_documents(summary).unionByName(impact_documents(impact_table(*days, merge_days(*days))))
+    folder = job_folder(spark, output_dir, "station_quality_report")
+    merged = merge_reports(checkpointed(as_report_files(documents)), folder)
+    return merged.select("station_id", "report_id", "dataset", "description", "hit_count", "percentage")
+
+
 def flag_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each flag of a station's month back to the kept readings that raised it."""
     flags = per_feed(spark, data_dir, lambda readings, feed: _per_flag(clean_readings(readings, feed)))

@@ -3,7 +3,9 @@
 WITH days AS (
     SELECT *, date_trunc('month', obs_date)::DATE AS month_start FROM build_daily_table
 ), months AS (
-    SELECT station_id, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT
+        station_id,
+        unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
     FROM days
     GROUP BY station_id
 )

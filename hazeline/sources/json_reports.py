@@ -97,19 +97,24 @@ def impact_documents(impact: DataFrame) -> DataFrame:
     return impact.selectExpr("station_id", f"'{IMPACT_NAME}' AS report", f"{document} AS json_text")
 
 
-def read_report_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Written JSON reports in the shape of the table `report_files`. Each station's reports form one run."""
-    files = spark.read.schema("value STRING, station_id BIGINT, report STRING").text(path, wholetext=True)
-    return files.selectExpr(
+def as_report_files(documents: DataFrame, written_at: str = "current_timestamp()") -> DataFrame:
+    """Summary and impact documents in the shape of the table `report_files`. Each station's form one run."""
+    return documents.selectExpr(
         "xxhash64(station_id, report) AS file_id",
         "station_id AS run_id",
         "station_id",
-        "_metadata.file_modification_time AS written_at",
+        f"{written_at} AS written_at",
         "concat(station_id, '/', report, '.json') AS file_path",
-        "value AS json_text",
+        "json_text",
     )
 
 
+def read_report_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The JSON reports written to a folder, `as_report_files`."""
+    files = spark.read.schema("json_text STRING, station_id BIGINT, report STRING").text(path, wholetext=True)
+    return as_report_files(files, written_at="_metadata.file_modification_time")
+
+
 def parse_reports(files: DataFrame) -> DataFrame:
     """Classify report files by name and parse them: `kind`, `dataset`, `document`, and a `reason` if unusable.
 

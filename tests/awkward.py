@@ -73,7 +73,8 @@ def _readings(random: Random, make, measures: tuple[str, ...], station_ids: list
 
 
 def _downloads(random: Random) -> list[dict]:
-    odd_cells = ["", "N/A", " nan ", "none", "Error", "inf", "1e999", "1d", '"12,5"', '" 7.5 "', "+.5", "5.", "1E1", "٣"]
+    odd_cells = ["", "N/A", " nan ", "none", "Error", "inf", "1e999", "1d", '"12,5"', "٣"]
+    odd_cells += ['" 7.5 "', "+.5", "5.", "1E1"]
     odd_times = ["2024-02-30 10:00:00", "2024-03-10 24:00:00", "2024-03-10", " 2024-03-10 10:00:00", "time", ""]
     files = [download(csv_text=text) for text in (None, "", "\n", "\N{BYTE ORDER MARK}", "<html>Busy</html>")]
     for _ in range(40):

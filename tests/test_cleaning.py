@@ -12,7 +12,7 @@ from hazeline.operators.cleaning import clean_readings
 from hazeline.rules import WEATHER, Limits, Rule
 from hazeline.schema import AIR_MEASURES, WEATHER_MEASURES
 from hazeline.sources.tables import read_readings
-from tests.compare import frame, values
+from tests.compare import assert_same, frame, stated, values
 from tests.rows import HOUR, NAN, air, at, csv_rows, json_report, weather
 
 # Changes to a sound reading, the flags that they raise, and the values that cleaning then sets.
@@ -126,3 +126,13 @@ def test_reprocessing_keeps_every_version_with_its_settings(spark, tables, outpu
     versions = spark.read.parquet(str(folder / "readings"))
     assert values(versions, "commit", "temp", "pres") == [(0, None, None), (1, 40, 960)]
     assert json.loads((folder / "settings/1.json").read_text(encoding="utf-8"))["limits"]["temp"] == [0, 41]
+
+
+def test_the_station_report_unites_rule_hits_and_impact(spark, awkward_dir):
+    merged = frame(plans.station_quality_report(spark, awkward_dir)).rename(columns={"report_id": "rule_id"})
+    assert_same(merged[merged.dataset.notna()], stated("qa_rule_summary", awkward_dir)[merged.columns])
+    counters = merged[merged.dataset.isna()].pivot(index="station_id", columns="rule_id", values="hit_count")
+    impact = stated("cleaning_impact_report", awkward_dir).set_index("station_id")
+    assert counters.shape == (len(impact), 15)
+    assert counters["IMPACT-FILL-INTERP-AIR"].to_dict() == impact.air_interpolated.to_dict()
+    assert counters["IMPACT-CLEAN-CORRECT-W-LOGIC-1 (wdir=0)"].to_dict() == impact.weather_corrected.to_dict()

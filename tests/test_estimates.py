@@ -169,10 +169,11 @@ def test_normalising_recovers_planted_activity(spark, tables):
     activity = 30 * np.where(np.isin(hours % 24, [7, 8, 17, 18]), 1.6, 1) * np.where(hours // 24 == 40, 0.5, 1)
     influence = (0.4 + 3 / (1 + wind)) * np.exp(0.3 * np.cos(np.radians(direction - 40))) / (1 + 0.2 * rain)
     times = [at("2024-01-01 00:00") + int(hour) * HOUR for hour in hours]
+    without_weather = air(times[-1] + DAY)
     holiday = {"holiday_id": 1, "holiday_name": "Rest", "start_date": date(2024, 2, 10), "end_date": date(2024, 2, 10)}
     data_dir = tables(
         weather_hourly=[weather(times[hour], wspd=wind[hour], wdir=direction[hour], prcp=rain[hour]) for hour in hours],
-        air_hourly=[air(time, pm2_5=level) for time, level in zip([*times, times[-1] + DAY], [*activity * influence, 9])],
+        air_hourly=[air(time, pm2_5=level) for time, level in zip(times, activity * influence)] + [without_weather],
         holidays=[holiday],
     )
     found = frame(plans.weather_normalised_pm(spark, data_dir)).sort_values("obs_time").normalised_pm2_5.to_numpy()

@@ -7,6 +7,7 @@ import pytest
 from hazeline.functions import localtime
 from hazeline.functions.csv_text import parse_number, parse_time, split_fields
 from hazeline.functions.flags import combine_flags, flag_text, pack_flags
+from hazeline.functions.health import health_index
 from hazeline.functions.measures import circular_mean, export_rounded, wind_sector
 from hazeline.functions.sql import literal
 from tests.rows import at
@@ -96,3 +97,10 @@ def test_flags_read_in_rule_order_or_sorted(spark):
 def test_too_many_rules_are_refused():
     with pytest.raises(ValueError, match="at most 63"):
         pack_flags(["true"] * 64)
+
+
+def test_the_worse_pollutant_decides_the_health_index(spark):
+    cases = {(9.09, None): 50, (9.1, 10.0): 51, (35.9, 54.0): 102, (5.0, 255.0): 151}
+    cases |= {(400.0, -1.0): 649, (-1.0, None): None}
+    days = spark.createDataFrame(list(cases), "pm2_5_mean DOUBLE, pm10_mean DOUBLE")
+    assert [row[0] for row in days.selectExpr(health_index()).collect()] == list(cases.values())

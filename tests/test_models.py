@@ -63,9 +63,9 @@ def test_holiday_effects(spark, any_dir, days):
 
 def test_a_planted_holiday_is_recovered_and_its_series_written(spark, tables, output_dir):
     holiday, analysis = Period(date(2024, 6, 10), date(2024, 6, 12)), Period(date(2024, 6, 1), date(2024, 6, 30))
-    year = [
-        day | {TARGET: day[TARGET] - 5 * (holiday.first <= day["obs_date"] <= holiday.last)} for day in planted_days(366)
-    ]
+    year = planted_days(366)
+    for day in year:
+        day[TARGET] -= 5 * (holiday.first <= day["obs_date"] <= holiday.last)
     found = plans.holiday_effect_analysis(spark, tables(daily_archive=year), output_dir, holiday, analysis)
     assert_rows(found, [(1, 363, -0.4, 30, 15 / 30, 3, 5.0)])
     series = csv_rows(output_dir, "holiday_effect_analysis/series")

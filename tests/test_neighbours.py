@@ -1,5 +1,6 @@
 """Distances, connected events and filling from neighbours."""
 
+from datetime import date
 from random import Random
 from statistics import mean
 
@@ -11,7 +12,7 @@ from hazeline.operators.components import connected_components
 from hazeline.operators.places import sites_within
 from hazeline.sources.tables import read_table
 from tests.compare import assert_same, frame, stated, values
-from tests.rows import archived, station
+from tests.rows import archived, station, weather
 
 
 @pytest.mark.parametrize("radius_km", [5, 35, 30_000])
@@ -63,3 +64,14 @@ def test_a_value_travels_along_a_line_of_stations(spark, tables):
         (5, 30, 3, 1),
         (6, None, None, None),
     ]
+
+
+def test_a_step_in_one_thermometer_is_dated(spark, tables):
+    readings = [
+        weather(f"2024-05-{day:02} 12:00", station_id=key, temp=20 + day % 7 + (2 if key == 1 and day >= 12 else 0))
+        for key in range(1, 5)
+        for day in range(1, 21)
+    ]
+    data_dir = tables(weather_hourly=readings, stations=[station(key, 0, key / 100) for key in range(1, 5)])
+    (shift,) = plans.thermometer_shifts(spark, data_dir).collect()
+    assert tuple(shift) == (1, date(2024, 5, 12), 11, 9, 0, 2, pytest.approx(1))

@@ -15,7 +15,7 @@ from hazeline.plans.rollups.refresh import PublishedDays
 from hazeline.sources.exports import read_rollup, rounded_for_export
 from tests.compare import assert_same, stated, values
 from tests.faults import Stopped, stopping_at_commit
-from tests.rows import DAY, air, archived, csv_rows, weather
+from tests.rows import DAY, air, archived, weather
 
 FEW_EXAMPLES = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 NUMBERS = st.floats(-1e6, 1e6) | st.sampled_from([0.0, 1.0, 1.001])
