@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from hazeline.functions.sql import exprs
+from hazeline.operators.frames import join_summary
 from hazeline.sources.folders import checkpointed
 
 # A task contracts this many Arrow batches at a time: by default a million edges.
@@ -58,5 +59,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     final = roots.selectExpr("node", "root AS component").limit(0)
     for names in reversed(renamings):
         later = final.selectExpr("node AS component", "component AS final")
-        final = names.join(later, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
+        followed = join_summary(names, later, ["component"], "left")
+        final = followed.selectExpr("node", "coalesce(final, component) AS component")
     return final

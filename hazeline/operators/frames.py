@@ -1,4 +1,4 @@
-"""Stacking and distributing DataFrames."""
+"""Stacking, joining and distributing DataFrames."""
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
@@ -18,6 +18,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by the same keys, such that a key with very many rows is split over several tasks.
+
+    Adaptive execution splits a skewed join only if both sides end in a shuffle made for it. With the plain keys the
+    summary would keep the shuffle of its aggregation; one more key, their hash, gets it its own.
+    """
+    left, right = (side.selectExpr("*", f"hash({', '.join(keys)}) AS key_hash") for side in (rows, summary))
+    return left.join(right, ["key_hash", *keys], how).drop("key_hash")
+
+
 def cores(rows: DataFrame) -> int:
     """How many tasks the cluster runs at once."""
     return rows.sparkSession.sparkContext.defaultParallelism

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from hazeline.functions.sql import exprs
-from hazeline.operators.frames import Arrays, map_groups
+from hazeline.operators.frames import Arrays, join_summary, map_groups
 
 STATIONS_PER_BLOCK = 2048
 
@@ -42,7 +42,8 @@ def common_levels(days: DataFrame, area: str, measure: str, stations_per_block:
     """The `level` per area and `obs_date`, from one value per station and day."""
     values = days.selectExpr(f"{area} AS area", "station_id", "unix_date(obs_date) AS day", f"{measure} AS value")
     sizes = values.groupBy("area").agg(*exprs(f"ceil(count(DISTINCT station_id) / {stations_per_block}) AS blocks"))
-    blocked = values.join(sizes, "area").selectExpr(*values.columns, "pmod(xxhash64(station_id), blocks) AS block")
+    block = "pmod(xxhash64(station_id), blocks) AS block"
+    blocked = join_summary(values, sizes, ["area"]).selectExpr(*values.columns, block)
     terms = (
         map_groups(blocked, ["area", "block"], _block_terms, _TERMS_SCHEMA)
         .groupBy("area", "day", "other_day")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from hazeline.functions.localtime import local_date
 from hazeline.functions.sql import exprs
+from hazeline.operators.frames import join_summary
 
 _BLOCK_DAYS = 8
 
@@ -23,7 +24,7 @@ def join_periods(rows: DataFrame, periods: DataFrame, keys: Sequence[str]) -> Da
     spans = rows.groupBy(*keys).agg(*exprs("min(obs_date) AS first_date", "max(obs_date) AS last_date"))
     first, last = _block("greatest(start_date, first_date)"), _block("least(end_date, last_date)")
     pieces = (
-        periods.join(spans, list(keys))
+        join_summary(periods, spans, keys)
         .where("start_date <= end_date AND start_date <= last_date AND end_date >= first_date")
         .selectExpr(*periods.columns, f"explode(sequence({first}, {last})) AS block")
     )

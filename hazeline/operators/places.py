@@ -9,6 +9,7 @@ import math
 from pyspark.sql import DataFrame
 
 from hazeline.functions.sql import exprs, literal
+from hazeline.operators.frames import join_summary
 
 EARTH_RADIUS_KM = 6371
 UNKNOWN_AREA = "unknown"
@@ -39,7 +40,7 @@ def _sites(stations: DataFrame) -> DataFrame:
 
 def station_sites(stations: DataFrame) -> DataFrame:
     """The `site` of every station that has both coordinates."""
-    return stations.join(_sites(stations), _COORDINATES).select("station_id", "site")
+    return join_summary(stations, _sites(stations), _COORDINATES).select("station_id", "site")
 
 
 def sites_within(origins: DataFrame, stations: DataFrame, radius_km: float) -> DataFrame:

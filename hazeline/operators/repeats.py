@@ -7,10 +7,10 @@ one reading repeated a billion times is no heavier than any other.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hazeline.functions.flags import SEPARATOR
 from hazeline.functions.sql import exprs, total
+from hazeline.operators.frames import join_summary
 from hazeline.schema import READING_KEY
 
 
@@ -32,13 +32,7 @@ def keep_first(
 def mark_repeats(readings: DataFrame) -> DataFrame:
     """All readings with `kept_seq`: the lowest `seq` of their station and time if that has several rows, else null."""
     instants = readings.groupBy(*READING_KEY).agg(*exprs("min(seq) AS kept_seq", "count(*) AS copies"))
-    # The join key differs from the grouping key so that both sides end in a shuffle of their own. Only then can
-    # adaptive execution split the copies of one reading over many tasks.
-    repeated = instants.where("copies > 1").selectExpr(
-        "station_id AS repeated_station", "unix_micros(obs_time) AS repeated_micros", "kept_seq"
-    )
-    same = F.expr("station_id = repeated_station AND unix_micros(obs_time) = repeated_micros")
-    return readings.join(repeated, same, "left").drop("repeated_station", "repeated_micros")
+    return join_summary(readings, instants.where("copies > 1").drop("copies"), READING_KEY, "left")
 
 
 def compare_copies(readings: DataFrame, measures: Sequence[str]) -> DataFrame:

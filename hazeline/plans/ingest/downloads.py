@@ -6,7 +6,7 @@ from hazeline.functions.csv_text import written_date, written_offset
 from hazeline.functions.localtime import LOCAL_ZONE, local_date, local_hour
 from hazeline.functions.measures import percentage
 from hazeline.functions.sql import exprs, literal
-from hazeline.operators.frames import union_all
+from hazeline.operators.frames import join_summary, union_all
 from hazeline.schema import HOURLY_MEASURES
 from hazeline.sources import raw_csv
 from hazeline.sources.folders import checkpointed, job_folder
@@ -65,7 +65,7 @@ def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         ELSE 'no_rows'
     END"""
     return (
-        headers.join(originals, same_text, "left")
+        join_summary(headers, originals, same_text, "left")
         .join(contents, "file_id", "left")
         .selectExpr(
             "file_id",

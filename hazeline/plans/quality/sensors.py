@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.functions.measures import settled
 from hazeline.functions.sql import any_of, exprs, literal, rows_of
 from hazeline.operators.cleaning import apply_rules, clean_readings, valid_values
+from hazeline.operators.frames import join_summary
 from hazeline.operators.repeats import keep_first
 from hazeline.operators.sequences import constant_runs, with_adjacent_values
 from hazeline.rules import AIR, STANDARD_LIMITS, WEATHER, Feed, Limits, negative, outside
@@ -52,7 +53,8 @@ def frequent_fault_values(
     faults = per_feed(spark, data_dir, faults_of)
     counts = faults.groupBy("measure_name", "fault_value").agg(*exprs("count(*) AS occurrences"))
     totals = counts.groupBy("measure_name").agg(*exprs("sum(occurrences) AS fault_total"))
-    return counts.join(totals, "measure_name").where(f"100D * occurrences >= {literal(min_percent)} * fault_total")
+    frequent = f"100D * occurrences >= {literal(min_percent)} * fault_total"
+    return join_summary(counts, totals, ["measure_name"]).where(frequent)
 
 
 def response_station_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

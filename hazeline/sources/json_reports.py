@@ -111,8 +111,15 @@ def as_report_files(documents: DataFrame, written_at: str = "current_timestamp()
 
 def read_report_folder(spark: SparkSession, path: str) -> DataFrame:
     """The JSON reports written to a folder, `as_report_files`."""
-    files = spark.read.schema("json_text STRING, station_id BIGINT, report STRING").text(path, wholetext=True)
-    return as_report_files(files, written_at="_metadata.file_modification_time")
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    folders = "regexp_extract(_metadata.file_path, '/station_id=([^/]+)/report=([^/]+)/[^/]+$', {})"
+    documents = files.selectExpr(
+        f"bigint({folders.format(1)}) AS station_id",
+        f"{folders.format(2)} AS report",
+        "value AS json_text",
+        "_metadata.file_modification_time",
+    )
+    return as_report_files(documents, written_at="file_modification_time")
 
 
 def parse_reports(files: DataFrame) -> DataFrame:

@@ -29,17 +29,18 @@ _SLOTS = range(5)
 def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     """CSV files that lie in `<station_id>/<dataset>/` below a folder, in the shape of the table `raw_files`.
 
-    `file_id` follows the second in which a file was written, so the earlier download of a reading counts. A hash of
-    the path tells apart the files of one second without sorting all files in one place.
+    `file_id` follows the second in which a file was written and then its path, so the earlier download of a reading
+    counts. Only the listing is numbered, not the texts. Spark passes over files of no bytes at all.
     """
-    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    written = "unix_seconds(_metadata.file_modification_time)"
-    return files.selectExpr(
-        f"shiftleft({written}, 30) + pmod(xxhash64(_metadata.file_path), {2**30}) AS file_id",
-        "try_cast(split_part(_metadata.file_path, '/', -3) AS BIGINT) AS station_id",
-        "split_part(_metadata.file_path, '/', -2) AS dataset",
-        "_metadata.file_name",
-        "value AS csv_text",
+    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    second = "unix_seconds(modificationTime)"
+    file_id = f"shiftleft({second}, 30) + row_number() OVER (PARTITION BY {second} ORDER BY path)"
+    return files.join(files.selectExpr("path", f"{file_id} AS file_id"), "path", "left").selectExpr(
+        "file_id",
+        "try_cast(split_part(path, '/', -3) AS BIGINT) AS station_id",
+        "split_part(path, '/', -2) AS dataset",
+        "split_part(path, '/', -1) AS file_name",
+        "make_valid_utf8(string(content)) AS csv_text",
     )
 
 

@@ -9,6 +9,7 @@ from hazeline.functions.sql import literal
 from hazeline.operators.frames import union_all
 from hazeline.rules import FEEDS, Feed
 from hazeline.schema import DAILY_MEASURES, DAY_KEY, TABLE_SCHEMAS
+from hazeline.sources.folders import exists
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,6 +24,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table's files as a stream, oldest first, under its declared schema."""
+    if not exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(f"There is no table at {table_path(data_dir, name)}")
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

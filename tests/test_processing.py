@@ -94,3 +94,7 @@ def test_a_stage_names_its_absent_input(spark, tmp_path, stage):
     run = StagedRun(spark, str(tmp_path), RunSettings(str(tmp_path)))
     with pytest.raises(MissingInput, match=f"Stage '{stage}' needs {tmp_path}/"):
         getattr(run, stage)()
+
+
+def test_a_run_without_a_usable_download_ends_empty(spark, tables):
+    assert plans.run_all_stages(spark, tables(raw_files=[download("Not found")])).isEmpty()

@@ -97,3 +97,8 @@ def test_readings_that_come_too_late_to_pair_are_set_aside(spark, tables, output
     data_dir = tables(weather_hourly=[weather(time, received_at=time + 4 * DAY)], air_hourly=[air(time)])
     assert streaming.stream_weather_air_pairs(spark, data_dir, output_dir).isEmpty()
     assert values(spark.read.parquet(f"{output_dir}/stream_weather_air_pairs/too_late"), "dataset") == ["weather"]
+
+
+def test_a_stream_does_not_wait_for_a_table_that_is_not_there(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="weather_hourly"):
+        streaming.stream_outages(spark, str(tmp_path))
