@@ -9,11 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from hazeline import plans, streaming
+from hazeline.folders import job_folder
 from hazeline.operators.holidays import Period
 from hazeline.rules import Limits
 from hazeline.session import build_session
 from hazeline.sources.exports import write_table
-from hazeline.sources.folders import job_folder
 from hazeline.streaming.runtime import Pace
 
 

@@ -6,12 +6,12 @@ Spark drops the aggregates that a particular report doesn't use.
 
 from pyspark.sql import DataFrame
 
+from hazeline.frames import union_all
 from hazeline.functions.flags import has_flag
 from hazeline.functions.localtime import REPORT_YEAR, hour_position, year_hours
 from hazeline.functions.measures import null_cells, percentage
 from hazeline.functions.sql import any_of, exprs, literal, rows_of
 from hazeline.operators.cleaning import clean_readings, rules_for
-from hazeline.operators.frames import union_all
 from hazeline.operators.rollups import day_statistics
 from hazeline.rules import GENERAL_RULES, MISSING_HOUR, REPEATED, Feed
 from hazeline.schema import DAILY_MEASURES

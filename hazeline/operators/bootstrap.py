@@ -7,7 +7,7 @@ shuffle by their number.
 import numpy as np
 from pyspark.sql import DataFrame
 
-from hazeline.operators.frames import Arrays, map_groups
+from hazeline.frames import Arrays, map_groups
 from hazeline.schema import STATION_KEY
 
 _DRAWS_AT_ONCE = 1_000_000

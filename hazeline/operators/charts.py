@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from hazeline.frames import union_all
 from hazeline.functions.localtime import WEEKDAYS, month_label
 from hazeline.functions.measures import WIND_SECTORS, percentage, settled, wind_sector
 from hazeline.functions.sql import exprs, rows_of
-from hazeline.operators.frames import union_all
 from hazeline.operators.regression import line_of
 
 SPEED_CLASSES = 6

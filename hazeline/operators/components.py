@@ -8,9 +8,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from hazeline.folders import checkpointed
+from hazeline.frames import join_summary
 from hazeline.functions.sql import exprs
-from hazeline.operators.frames import join_summary
-from hazeline.sources.folders import checkpointed
 
 # A task contracts this many Arrow batches at a time: by default a million edges.
 _BATCHES_AT_ONCE = 100

@@ -10,12 +10,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from hazeline.folders import checkpointed
 from hazeline.functions.measures import settled
 from hazeline.functions.sql import literal, total
 from hazeline.operators.holidays import FEATURES, TARGET
 from hazeline.operators.regression import moments, solve
 from hazeline.schema import DAY_KEY, POLLUTED_PM2_5
-from hazeline.sources.folders import checkpointed
 
 _PREDICTORS = {
     "wetness": "asinh(precipitation_sum)",

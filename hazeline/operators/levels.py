@@ -8,8 +8,8 @@ but not with the network: blocks of stations contribute their parts, Spark adds
 import numpy as np
 from pyspark.sql import DataFrame
 
+from hazeline.frames import Arrays, join_summary, map_groups
 from hazeline.functions.sql import exprs
-from hazeline.operators.frames import Arrays, join_summary, map_groups
 
 STATIONS_PER_BLOCK = 2048
 

@@ -6,12 +6,12 @@ follows the links between sites. A crowded site therefore never turns into pairs
 
 from pyspark.sql import DataFrame
 
+from hazeline.folders import checkpointed
+from hazeline.frames import union_all
 from hazeline.functions.sql import exprs
 from hazeline.operators.components import connected_components
-from hazeline.operators.frames import union_all
 from hazeline.operators.periods import join_periods
 from hazeline.operators.places import site_links, sites_within, station_sites
-from hazeline.sources.folders import checkpointed
 
 _SITE_DAY = ["site", "obs_date"]
 

@@ -1,8 +1,8 @@
 """Hourly PM2.5 with the influence of the weather taken out.
 
-Each station gets an additive model of the logarithm of PM2.5: a bendable curve per weather measure, next to terms for
-the hour of the day, the kind of day and a slow trend. Those calendar terms stand for human activity. They are fitted
-so that the weather isn't credited with rush hours, and they stay in the result.
+Each station gets an additive model of the logarithm of PM2.5: a bendable curve per measure of the present and the
+recent weather, next to terms for the hour of the day, the kind of day and a slow trend. Those calendar terms stand for
+human activity. They are fitted so that the weather isn't credited with rush hours, and they stay in the result.
 
 Readings are averaged per hour first, so a station's group is at most 8,784 rows a year however often it reports.
 """
@@ -10,16 +10,21 @@ Readings are averaged per hour first, so a station's group is at most 8,784 rows
 import numpy as np
 from pyspark.sql import DataFrame
 
+from hazeline.frames import Arrays, map_groups, union_all
 from hazeline.functions.localtime import hour_start, local_hour, time_block
 from hazeline.functions.sql import exprs
-from hazeline.operators.frames import Arrays, map_groups, union_all
 from hazeline.operators.periods import with_day_type
 from hazeline.schema import READING_KEY, STATION_KEY, WEATHER_MEASURES
 
 _AVERAGED = ("temp", "wspd", "pres", "prcp")
-_WASHOUT_HOURS = 6
+
+# The air keeps the effect of earlier weather: these measures also count as means over so many hours before.
+_MEMORIES = (("prcp", 4), ("prcp", 18), ("wspd", 6), ("wspd", 24), ("pres", 24))
+
 _KNOT_QUANTILES = (0.005, 0.1, 0.3, 0.5, 0.7, 0.9, 0.97, 0.995)
-_TREND_KNOT_HOURS = 60 * 24
+
+# The trend bends once a year at most. A quicker one would take the seasons' weather for activity.
+_TREND_KNOT_HOURS = 366 * 24
 
 # Draws thinly supported terms towards 0, so a station with few hours is hardly adjusted.
 _RIDGE = 1.0
@@ -38,12 +43,20 @@ def _centred(terms: list[np.ndarray]) -> np.ndarray:
     return np.where(present, rows - means[:, None], 0)
 
 
+def _mean_before(hours: np.ndarray, values: np.ndarray, span: int) -> np.ndarray:
+    """For each of some sorted hours, the mean of the values in the `span` hours before it."""
+    starts = np.searchsorted(hours, hours - span)
+    sums, counts = (np.concatenate([[0], np.nancumsum(column)]) for column in (values, ~np.isnan(values)))
+    known = counts[:-1] - counts[starts]
+    return np.round((sums[:-1] - sums[starts]) / np.where(known > 0, known, np.nan), 6)
+
+
 def _weather_terms(station: Arrays) -> np.ndarray:
-    fallen = np.concatenate([[0], np.nancumsum(station["prcp"])])
-    recent_rain = fallen[:-1] - fallen[np.searchsorted(station["hour"], station["hour"] - _WASHOUT_HOURS)]
+    measures = {name: station[name] for name in _AVERAGED} | {"prcp": np.log1p(station["prcp"])}
+    memories = (_mean_before(station["hour"], measures[name], span) for name, span in _MEMORIES)
     east, north = station["east"], station["north"]
     terms = [east, north, east * north, east * east]
-    for values in (station["temp"], station["wspd"], station["pres"], np.log1p(station["prcp"]), np.log1p(recent_rain)):
+    for values in (*measures.values(), *memories):
         if not np.isnan(values).all():
             terms += _curve_terms(values, np.unique(np.nanquantile(values, _KNOT_QUANTILES)))
     return _centred(terms)

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from hazeline.frames import join_summary
 from hazeline.functions.localtime import local_date
 from hazeline.functions.sql import exprs
-from hazeline.operators.frames import join_summary
 
 _BLOCK_DAYS = 8
 

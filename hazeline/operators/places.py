@@ -8,8 +8,8 @@ import math
 
 from pyspark.sql import DataFrame
 
+from hazeline.frames import join_summary
 from hazeline.functions.sql import exprs, literal
-from hazeline.operators.frames import join_summary
 
 EARTH_RADIUS_KM = 6371
 UNKNOWN_AREA = "unknown"

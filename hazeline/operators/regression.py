@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from hazeline.frames import Arrays, map_groups
 from hazeline.functions.sql import array_of, exprs, total
-from hazeline.operators.frames import Arrays, map_groups
 
 # Features count as collinear along a direction of their correlation matrix with less variance than this.
 _COLLINEAR = 1e-10

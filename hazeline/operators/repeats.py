@@ -8,9 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from hazeline.frames import join_summary
 from hazeline.functions.flags import SEPARATOR
 from hazeline.functions.sql import exprs, total
-from hazeline.operators.frames import join_summary
 from hazeline.schema import READING_KEY
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from hazeline.operators.frames import Arrays, map_groups
+from hazeline.frames import Arrays, map_groups
 from hazeline.schema import STATION_KEY
 
 _CONVERGED = 1e-14

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from hazeline.frames import union_all
 from hazeline.functions.localtime import hours_between, plus_hours, time_block
 from hazeline.functions.sql import exprs, rows_of
-from hazeline.operators.frames import union_all
 
 _BLOCK_HOURS = 24
 _HOME_BLOCK = time_block("obs_time", _BLOCK_HOURS)

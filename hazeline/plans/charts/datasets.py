@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.folders import checkpointed, job_folder
 from hazeline.functions.measures import percentage
 from hazeline.functions.sql import exprs
 from hazeline.operators import charts
@@ -11,7 +12,6 @@ from hazeline.operators.rollups import monthly_table
 from hazeline.schema import DAY_KEY
 from hazeline.session import run_each
 from hazeline.sources.exports import write_table
-from hazeline.sources.folders import checkpointed, job_folder
 from hazeline.sources.tables import read_archive, read_table
 
 

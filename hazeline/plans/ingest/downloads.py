@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.folders import checkpointed, job_folder
+from hazeline.frames import join_summary, union_all
 from hazeline.functions.csv_text import written_date, written_offset
 from hazeline.functions.localtime import LOCAL_ZONE, local_date, local_hour
 from hazeline.functions.measures import percentage
 from hazeline.functions.sql import exprs, literal
-from hazeline.operators.frames import join_summary, union_all
 from hazeline.schema import HOURLY_MEASURES
 from hazeline.sources import raw_csv
-from hazeline.sources.folders import checkpointed, job_folder
 
 
 def load_raw_files(

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.folders import checkpointed, job_folder
 from hazeline.functions.localtime import LOCAL_ZONE, local_date, time_text
 from hazeline.operators.periods import join_periods
 from hazeline.rules import AIR, WEATHER
 from hazeline.schema import STATION_KEY
 from hazeline.session import run_together
 from hazeline.sources.exports import write_csv_per, write_table
-from hazeline.sources.folders import checkpointed, job_folder
 from hazeline.sources.responses import NEWEST_FIRST, expand_responses, invalid_responses
 from hazeline.sources.tables import read_readings, read_table
 

@@ -6,6 +6,7 @@ whole or not at all.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.folders import job_folder
 from hazeline.operators.cleaning import arrival_order
 from hazeline.operators.repeats import keep_first
 from hazeline.rules import AIR, WEATHER
@@ -13,7 +14,6 @@ from hazeline.schema import READING_KEY, doubles
 from hazeline.session import run_together
 from hazeline.sources.commits import AppendTable, KeyedTable
 from hazeline.sources.exports import write_table
-from hazeline.sources.folders import job_folder
 from hazeline.sources.raw_csv import parse_lines, read_downloads, readings_of
 from hazeline.sources.responses import NEWEST_FIRST, expand_responses, invalid_responses
 from hazeline.sources.tables import read_readings, read_table

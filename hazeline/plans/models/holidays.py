@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.folders import checkpointed, job_folder
 from hazeline.functions.measures import settled
 from hazeline.functions.sql import exprs
 from hazeline.operators.holidays import (
@@ -19,7 +20,6 @@ from hazeline.operators.holidays import (
 )
 from hazeline.schema import DAY_KEY
 from hazeline.sources.exports import write_csv
-from hazeline.sources.folders import checkpointed, job_folder
 from hazeline.sources.tables import read_archive, read_holiday_dates
 
 

@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.folders import job_folder
 from hazeline.functions.measures import percentage
 from hazeline.operators.forecasting import next_day_forecasts, pollution_chances
 from hazeline.sources.exports import write_csv, write_table
-from hazeline.sources.folders import job_folder
 from hazeline.sources.tables import read_archive
 
 CUTOFF = date(2024, 10, 1)

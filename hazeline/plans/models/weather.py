@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.folders import checkpointed, job_folder
 from hazeline.functions.localtime import month_start
 from hazeline.functions.sql import array_of, exprs
 from hazeline.operators.cleaning import clean_readings, valid_values
@@ -24,7 +25,6 @@ from hazeline.operators.robust import fit_huber
 from hazeline.rules import AIR, Limits, weather_feed
 from hazeline.schema import DAY_KEY, STATION_KEY
 from hazeline.sources.exports import write_csv, write_table
-from hazeline.sources.folders import checkpointed, job_folder
 from hazeline.sources.tables import read_archive, read_holiday_dates, read_readings
 
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.folders import checkpointed
 from hazeline.functions.localtime import local_month, month_start
 from hazeline.functions.measures import settled
 from hazeline.functions.sql import array_of, exprs, rows_of
@@ -13,7 +14,6 @@ from hazeline.operators.places import with_station_details
 from hazeline.operators.quantiles import exact_quantiles
 from hazeline.rules import AIR
 from hazeline.schema import DAY_KEY, POLLUTED_PM2_5
-from hazeline.sources.folders import checkpointed
 from hazeline.sources.tables import read_archive, read_readings, read_table
 
 # Ranks are off by at most one part in this many.

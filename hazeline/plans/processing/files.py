@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.folders import checkpointed, job_folder
+from hazeline.frames import union_all
 from hazeline.functions.localtime import LOCAL_ZONE, REPORT_YEAR
 from hazeline.operators.audit import audited_days, impact_table, rule_summary
-from hazeline.operators.frames import union_all
 from hazeline.operators.rollups import DAILY_COLUMNS, merge_days, monthly_table, weekly_table
 from hazeline.rules import STANDARD_LIMITS, Limits, both_feeds
 from hazeline.session import run_each, run_together
 from hazeline.sources.exports import rounded_for_export, write_json_reports, write_rollup
-from hazeline.sources.folders import checkpointed, job_folder
 from hazeline.sources.json_reports import impact_documents, summary_documents
 from hazeline.sources.raw_csv import load_lines, read_downloads
 

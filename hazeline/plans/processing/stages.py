@@ -5,9 +5,10 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.folders import checkpointed, exists, fingerprint, job_folder, read_note, write_note
+from hazeline.frames import union_all
 from hazeline.functions.localtime import LOCAL_ZONE, REPORT_YEAR
 from hazeline.functions.sql import exprs
-from hazeline.operators.frames import union_all
 from hazeline.operators.holidays import ANALYSIS, HOLIDAY, Period
 from hazeline.plans.charts.datasets import write_charts
 from hazeline.plans.models.holidays import analyse_holiday
@@ -16,7 +17,6 @@ from hazeline.plans.reports.merged import merge_reports
 from hazeline.rules import STANDARD_LIMITS, Limits
 from hazeline.session import run_each
 from hazeline.sources.exports import ROLLUP_FILES, read_rollup, write_table
-from hazeline.sources.folders import checkpointed, exists, fingerprint, job_folder, read_note, write_note
 from hazeline.sources.json_reports import read_report_folder
 from hazeline.sources.raw_csv import downloads_path, read_downloads
 

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.folders import checkpointed, job_folder
+from hazeline.frames import union_all
 from hazeline.functions.flags import flag_ids
 from hazeline.functions.localtime import REPORT_YEAR, local_date, local_month, month_start
 from hazeline.functions.measures import is_polluted
 from hazeline.functions.sql import exprs
 from hazeline.operators.audit import audited_days, audited_stations, impact_table, rule_summary
 from hazeline.operators.cleaning import clean_readings, flag_readings, repaired
-from hazeline.operators.frames import union_all
 from hazeline.operators.repeats import keep_first
 from hazeline.operators.rollups import merge_days
 from hazeline.plans.reports.merged import merge_reports
@@ -16,7 +17,6 @@ from hazeline.rules import AIR, FEEDS, Feed
 from hazeline.schema import READING_KEY
 from hazeline.session import run_each
 from hazeline.sources.exports import write_json_reports
-from hazeline.sources.folders import checkpointed, job_folder
 from hazeline.sources.json_reports import as_report_files, impact_documents, summary_documents
 from hazeline.sources.tables import per_feed, read_readings
 

@@ -5,6 +5,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.folders import job_folder, write_note
 from hazeline.functions.localtime import local_month
 from hazeline.functions.sql import exprs
 from hazeline.operators.cleaning import clean_readings, flag_readings, repaired
@@ -14,7 +15,6 @@ from hazeline.rules import AIR, FEEDS, STANDARD_LIMITS, WEATHER, Feed, Limits, w
 from hazeline.schema import READING_KEY
 from hazeline.sources.commits import AppendTable
 from hazeline.sources.exports import write_csv
-from hazeline.sources.folders import job_folder, write_note
 from hazeline.sources.tables import per_feed, read_readings, read_table
 
 TIGHTER_LIMITS = Limits(temp=(18, 38), pres=(980, 1040), repair_pres=True)

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.frames import join_summary
 from hazeline.functions.measures import settled
 from hazeline.functions.sql import any_of, exprs, literal, rows_of
 from hazeline.operators.cleaning import apply_rules, clean_readings, valid_values
-from hazeline.operators.frames import join_summary
 from hazeline.operators.repeats import keep_first
 from hazeline.operators.sequences import constant_runs, with_adjacent_values
 from hazeline.rules import AIR, STANDARD_LIMITS, WEATHER, Feed, Limits, negative, outside

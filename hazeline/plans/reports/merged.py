@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.folders import checkpointed, job_folder
+from hazeline.frames import spread_scan
 from hazeline.functions.sql import exprs
-from hazeline.operators.frames import spread_scan
 from hazeline.session import run_together
 from hazeline.sources.exports import write_csv, write_csv_per
-from hazeline.sources.folders import checkpointed, job_folder
 from hazeline.sources.json_reports import parse_reports, report_rows, skipped_reports
 from hazeline.sources.tables import read_table
 

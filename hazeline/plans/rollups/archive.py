@@ -5,11 +5,11 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.folders import job_folder
 from hazeline.functions.sql import exprs, rows_of
 from hazeline.operators.gaps import densify, fill_with_record
 from hazeline.schema import DAILY_MEASURES, DAY_KEY
 from hazeline.sources.exports import write_table
-from hazeline.sources.folders import job_folder
 from hazeline.sources.tables import read_archive
 
 BACKTEST_MEASURES = ("temperature_mean", "wind_speed_mean", "air_pressure", "pm2_5_mean")

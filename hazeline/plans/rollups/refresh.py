@@ -4,16 +4,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.folders import checkpointed, job_folder
+from hazeline.frames import union_all
 from hazeline.functions.localtime import hours_between, local_date
 from hazeline.functions.sql import any_of
 from hazeline.operators.cleaning import clean_readings
-from hazeline.operators.frames import union_all
 from hazeline.operators.rollups import day_statistics, merge_days
 from hazeline.rules import FEEDS, Feed
 from hazeline.schema import DAILY_MEASURES, DAY_KEY, doubles
 from hazeline.session import run_each
 from hazeline.sources.commits import KeyedTable
-from hazeline.sources.folders import checkpointed, job_folder
 from hazeline.sources.tables import read_readings
 
 _SMALLEST_CHANGE = "1e-6"

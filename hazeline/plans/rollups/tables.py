@@ -4,6 +4,7 @@ from zoneinfo import available_timezones
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.folders import checkpointed, job_folder
 from hazeline.functions.localtime import LOCAL_ZONE, LOCAL_ZONE_NAME, date_in_zone, day_start, hours_between
 from hazeline.functions.sql import exprs, literal
 from hazeline.operators.cleaning import clean_readings, valid_values
@@ -17,7 +18,6 @@ from hazeline.operators.rollups import (
 )
 from hazeline.rules import WEATHER, Feed, air_feed, both_feeds, weather_feed
 from hazeline.sources.exports import write_rollup
-from hazeline.sources.folders import checkpointed, job_folder
 from hazeline.sources.tables import read_readings, read_table
 
 

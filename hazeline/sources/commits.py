@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
+from hazeline.folders import escape_glob, matching_paths
 from hazeline.functions.sql import any_of
 from hazeline.sources.exports import overwriting
-from hazeline.sources.folders import escape_glob, matching_paths
 
 
 class AppendTable:

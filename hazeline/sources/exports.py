@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.frames import cores, spread_keys
 from hazeline.functions.csv_text import written_date
 from hazeline.functions.localtime import LOCAL_ZONE, day_start, time_text
 from hazeline.functions.measures import export_rounded
 from hazeline.functions.sql import literal
-from hazeline.operators.frames import cores, spread_keys
 from hazeline.schema import DAILY_MEASURES, doubles
 
 ONE_FILE_ROWS = 500_000

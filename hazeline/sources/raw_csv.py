@@ -6,12 +6,12 @@ resolved once per file and lines are parsed with built-in expressions, without a
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.folders import exists
+from hazeline.frames import spread_scan
 from hazeline.functions.csv_text import is_missing_token, parse_number, parse_time, split_fields
 from hazeline.functions.sql import any_of, array_of, evaluated_once, literal, total
-from hazeline.operators.frames import spread_scan
 from hazeline.schema import DATASET_MEASURES
 from hazeline.sources.exports import write_table
-from hazeline.sources.folders import exists
 from hazeline.sources.tables import read_table, table_path
 
 LINE_COLUMNS = ("file_id", "line_no", "station_id", "dataset", "obs_time")

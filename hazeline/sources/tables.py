@@ -4,12 +4,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.folders import exists
+from hazeline.frames import union_all
 from hazeline.functions.measures import nan_to_null
 from hazeline.functions.sql import literal
-from hazeline.operators.frames import union_all
 from hazeline.rules import FEEDS, Feed
 from hazeline.schema import DAILY_MEASURES, DAY_KEY, TABLE_SCHEMAS
-from hazeline.sources.folders import exists
 
 
 def table_path(data_dir: str, name: str) -> str:

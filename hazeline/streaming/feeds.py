@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.folders import checkpointed, job_folder
+from hazeline.frames import spread_scan, union_all
 from hazeline.functions.localtime import hours_between, local_date
 from hazeline.functions.sql import exprs, literal
 from hazeline.operators.cleaning import clean_readings
-from hazeline.operators.frames import spread_scan, union_all
 from hazeline.rules import AIR, FEEDS, WEATHER, Feed
 from hazeline.schema import HOURLY_MEASURES, READING_KEY, doubles
 from hazeline.session import run_each, run_together
 from hazeline.sources import raw_csv
 from hazeline.sources.commits import AppendTable, KeyedTable
-from hazeline.sources.folders import checkpointed, job_folder
 from hazeline.sources.tables import stream_readings, stream_table
 from hazeline.streaming.history import History
 from hazeline.streaming.runtime import CATCH_UP, Pace, run_stream

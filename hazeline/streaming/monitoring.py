@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.folders import checkpointed, job_folder
+from hazeline.frames import union_all
 from hazeline.functions.flags import pack_flags
 from hazeline.functions.localtime import hour_start, hours_between, time_block
 from hazeline.functions.measures import percentage
 from hazeline.functions.sql import array_of, exprs, literal
 from hazeline.operators.cleaning import repaired, rule_ids
-from hazeline.operators.frames import union_all
 from hazeline.operators.repeats import keep_first
 from hazeline.operators.sequences import merge_spans
 from hazeline.rules import AIR, FEEDS, WEATHER
 from hazeline.schema import READING_KEY, STATION_KEY
 from hazeline.session import run_together
 from hazeline.sources.commits import KeyedTable
-from hazeline.sources.folders import checkpointed, job_folder
 from hazeline.sources.tables import stream_readings
 from hazeline.streaming.runtime import CATCH_UP, Pace, run_stream
 

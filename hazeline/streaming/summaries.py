@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.folders import job_folder
 from hazeline.functions.localtime import hour_start, local_date, time_block
 from hazeline.functions.measures import is_polluted
 from hazeline.functions.sql import exprs
@@ -11,7 +12,6 @@ from hazeline.operators.rollups import day_statistics
 from hazeline.rules import AIR, WEATHER
 from hazeline.schema import DAY_KEY, doubles
 from hazeline.sources.commits import KeyedTable
-from hazeline.sources.folders import job_folder
 from hazeline.sources.tables import stream_readings
 from hazeline.streaming.history import History, station_days
 from hazeline.streaming.runtime import CATCH_UP, Pace, run_stream

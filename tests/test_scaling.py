@@ -9,10 +9,10 @@ from types import SimpleNamespace
 import pytest
 
 from hazeline import plans
+from hazeline.folders import CHECKPOINT_SETTING, job_folder, shared_folder
 from hazeline.operators.repeats import mark_repeats
 from hazeline.sources.commits import KeyedTable
 from hazeline.sources.exports import write_csv_per
-from hazeline.sources.folders import CHECKPOINT_SETTING, job_folder, shared_folder
 from hazeline.streaming.history import History
 from tests.compare import values
 from tests.rows import at, csv_rows
