@@ -49,25 +49,25 @@ def densify(
 
 
 def _with_anchors(days: DataFrame, measures: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Add each measure's nearest known value and its date on either side: `<measure>[_day]_before` and `_after`.
+    """Add what lies `_before` and `_after` each day, itself included.
 
-    Both are running windows, one of them descending. A frame that reaches to the end would be rescanned for each row.
+    That is each measure's nearest known value, that value's `<measure>_day`, and the date at the series' `edge`. Both
+    sides are running windows, one of them descending: a frame that reaches to the end is rescanned for each row.
     """
-    anchors = (
-        f"""last({column}, true) OVER (
-            PARTITION BY {", ".join(keys)} ORDER BY obs_date {direction} ROWS UNBOUNDED PRECEDING
-        ) AS {column}_{side}"""
-        for side, direction in (("before", "ASC"), ("after", "DESC"))
-        for name in measures
-        for column in (name, f"{name}_day")
-    )
+    anchors = []
+    for side, direction in (("before", "ASC"), ("after", "DESC")):
+        so_far = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY obs_date {direction} ROWS UNBOUNDED PRECEDING)"
+        anchors.append(f"first(obs_date) {so_far} AS edge_{side}")
+        for name in measures:
+            anchors += [f"last({column}, true) {so_far} AS {column}_{side}" for column in (name, f"{name}_day")]
     dated = days.selectExpr("*", *(f"if({name} IS NULL, NULL, obs_date) AS {name}_day" for name in measures))
     return dated.selectExpr("*", *anchors)
 
 
 def _filled(name: str) -> str:
+    """The line between both anchors, or else the one there is. A known day is its own anchor."""
     share = f"try_divide(datediff(obs_date, {name}_day_before), datediff({name}_day_after, {name}_day_before))"
-    return f"coalesce({name}, {name}_before + ({name}_after - {name}_before) * {share}, {name}_before, {name}_after)"
+    return f"coalesce({name}_before + ({name}_after - {name}_before) * {share}, {name}_before, {name}_after)"
 
 
 def interpolate(days: DataFrame, measures: Sequence[str], keys: Sequence[str] = STATION_KEY) -> DataFrame:
@@ -96,17 +96,16 @@ def fill_with_record(
 
     def record(name: str) -> str:
         method = f"if({name}_after IS NULL, 'forward', if({name}_before IS NULL, 'backward', 'linear'))"
+        gap_start, gap_end = f"nvl({name}_day_before + 1, edge_before)", f"nvl({name}_day_after - 1, edge_after)"
         return f"""if({name} IS NULL AND {name}_filled IS NOT NULL, struct(
             '{name}' AS measure_name,
             {name}_filled AS filled_value,
             {"'zero'" if name in zero_filled else method} AS method,
-            datediff(coalesce({name}_day_after, last_day + 1), coalesce({name}_day_before + 1, first_day)) AS gap_days
+            datediff({gap_end}, {gap_start}) + 1 AS gap_days
         ), NULL)"""
 
-    series = f"OVER (PARTITION BY {', '.join(keys)})"
-    spanned = calendar.selectExpr("*", f"min(obs_date) {series} AS first_day", f"max(obs_date) {series} AS last_day")
     return (
-        _with_anchors(spanned, measures, keys)
+        _with_anchors(calendar, measures, keys)
         .selectExpr("*", *(f"{value(name)} AS {name}_filled" for name in measures))
         .selectExpr(
             *(f"{name}_filled AS {name}" if name in measures else name for name in calendar.columns),

@@ -22,7 +22,8 @@ def neighbour_medians(days: DataFrame, stations: DataFrame, measure: str, radius
     The values around a site are ranked once, its own included. Leaving one out moves the median by at most one rank,
     so the three middle values are all that each station of the site needs.
     """
-    placed = days.join(station_sites(stations), "station_id")
+    # A station must recognise its own value to the last bit, which a mean computed twice wouldn't guarantee.
+    placed = checkpointed(days.join(station_sites(stations), "station_id"))
     offered = placed.selectExpr("site AS near_site", "obs_date", f"{measure} AS value")
     middles = (
         offered.join(site_links(stations, radius_km), "near_site")

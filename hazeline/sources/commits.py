@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from hazeline.folders import escape_glob, matching_paths
+from hazeline.folders import checkpointed, escape_glob, matching_paths
 from hazeline.functions.sql import any_of
 from hazeline.sources.exports import overwriting
 
@@ -91,8 +91,9 @@ class KeyedTable:
         return self.read(before).join(scope.distinct(), scope.columns, "left_semi")
 
     def _commit(self, changes: DataFrame, commit: int) -> None:
-        if commit % self.snapshot_every == 0:
-            changes = self._overlaid(self.read(before=commit), changes).selectExpr("*", "false AS withdrawn")
+        if commit > 0 and commit % self.snapshot_every == 0:
+            whole = self._overlaid(self.read(before=commit), checkpointed(changes))
+            changes = whole.selectExpr("*", "false AS withdrawn")
         self.changes.append(changes, commit)
 
     def upsert(self, rows: DataFrame, commit: int) -> None:
