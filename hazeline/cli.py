@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -65,6 +66,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = jobs()[name]
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output_dir
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("hazeline").setLevel(logging.INFO)
     spark = build_session()
     path = f"{job_folder(spark, output_dir, name)}/result"
     write_table(job(spark, data_dir, **options), path).show()

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# No hidden checksum file beside each file on a mounted disk. Other file systems ignore these options.
+PLAIN_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor reaches. Only a session on a single machine may leave it unset."""
@@ -44,8 +47,12 @@ def escape_glob(path: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects. PySpark has no public way to them."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    for name, value in PLAIN_FILES.items():
+        settings.set(name, value)
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    return location.getFileSystem(settings), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:

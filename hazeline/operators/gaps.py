@@ -97,18 +97,14 @@ def fill_with_record(
     def record(name: str) -> str:
         method = f"if({name}_after IS NULL, 'forward', if({name}_before IS NULL, 'backward', 'linear'))"
         gap_start, gap_end = f"nvl({name}_day_before + 1, edge_before)", f"nvl({name}_day_after - 1, edge_after)"
-        return f"""if({name} IS NULL AND {name}_filled IS NOT NULL, struct(
+        return f"""if({name} IS NULL AND {value(name)} IS NOT NULL, struct(
             '{name}' AS measure_name,
-            {name}_filled AS filled_value,
+            {value(name)} AS filled_value,
             {"'zero'" if name in zero_filled else method} AS method,
             datediff({gap_end}, {gap_start}) + 1 AS gap_days
         ), NULL)"""
 
-    return (
-        _with_anchors(calendar, measures, keys)
-        .selectExpr("*", *(f"{value(name)} AS {name}_filled" for name in measures))
-        .selectExpr(
-            *(f"{name}_filled AS {name}" if name in measures else name for name in calendar.columns),
-            f"array_compact({array_of(map(record, measures))}) AS fills",
-        )
+    return _with_anchors(calendar, measures, keys).selectExpr(
+        *(f"{value(name)} AS {name}" if name in measures else name for name in calendar.columns),
+        f"array_compact({array_of(map(record, measures))}) AS fills",
     )

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.folders import checkpointed, job_folder
-from hazeline.frames import union_all
 from hazeline.functions.localtime import LOCAL_ZONE, REPORT_YEAR
-from hazeline.operators.audit import audited_days, impact_table, rule_summary
+from hazeline.operators.audit import audited_days
 from hazeline.operators.rollups import DAILY_COLUMNS, merge_days, monthly_table, weekly_table
+from hazeline.plans.quality.audit import audit_documents
 from hazeline.rules import STANDARD_LIMITS, Limits, both_feeds
 from hazeline.session import run_each, run_together
 from hazeline.sources.exports import rounded_for_export, write_json_reports, write_rollup
-from hazeline.sources.json_reports import impact_documents, summary_documents
 from hazeline.sources.raw_csv import load_lines, read_downloads
 
 
@@ -24,15 +23,9 @@ def process_files(files: DataFrame, folder: str, year: int, zone: str, limits: L
     readings = load_lines(files, f"{folder}/loaded")
     days = run_each(spark, lambda feed: checkpointed(audited_days(readings[feed.dataset], feed, year)), feeds)
     daily = checkpointed(merge_days(*days))
-
-    def write_reports() -> None:
-        summary = union_all(rule_summary(audited, feed, year) for audited, feed in zip(days, feeds))
-        reports = summary_documents(summary).unionByName(impact_documents(impact_table(*days, daily)))
-        write_json_reports(reports, f"{folder}/reports")
-
     run_together(
         spark,
-        write_reports,
+        lambda: write_json_reports(audit_documents(days, daily, feeds, year), f"{folder}/reports"),
         lambda: write_rollup(daily, folder, "daily", zone),
         lambda: write_rollup(weekly_table(daily), folder, "weekly", zone),
         lambda: write_rollup(monthly_table(daily), folder, "monthly", zone),

@@ -1,6 +1,7 @@
 """Processing, report merging, chart data and holiday analysis as one run that can be restarted."""
 
 import json
+import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from hazeline.sources.exports import ROLLUP_FILES, read_rollup, write_table
 from hazeline.sources.json_reports import read_report_folder
 from hazeline.sources.raw_csv import downloads_path, read_downloads
 
+log = logging.getLogger(__name__)
+
 
 class MissingInput(FileNotFoundError):
     """A stage can't run because what it reads isn't there."""
@@ -109,9 +112,12 @@ class StagedRun:
         ]
         recorded = read_note(self.spark, note)
         finished = milestones.index(recorded) if resume and recorded in milestones else 0
-        if not finished:
+        if finished:
+            log.info("Skipping the finished stages: %s", ", ".join(names[:finished]))
+        else:
             write_note(self.spark, note, milestones[0])
         for stage, milestone in zip(stages[finished:], milestones[finished + 1 :]):
+            log.info("Running stage %s in %s", stage.__name__, self.folder)
             stage()
             write_note(self.spark, note, milestone)
         return names[finished:]

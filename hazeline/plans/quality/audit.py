@@ -1,5 +1,7 @@
 """Reports on what the rules found and what cleaning did to the data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.folders import checkpointed, job_folder
@@ -33,6 +35,12 @@ def _audited_days(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -
     return run_each(spark, audit, FEEDS)
 
 
+def audit_documents(days: Sequence[DataFrame], daily: DataFrame, feeds: Sequence[Feed], year: int) -> DataFrame:
+    """Every station's rule summaries and impact report, from both feeds' audited days and their merged table."""
+    summary = union_all(rule_summary(audited, feed, year) for audited, feed in zip(days, feeds))
+    return union_all([summary_documents(summary, feeds), impact_documents(impact_table(*days, daily))])
+
+
 def qa_rule_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = REPORT_YEAR
 ) -> DataFrame:
@@ -46,7 +54,8 @@ def qa_rule_summary(
             for feed in FEEDS
         )
     )
-    write_json_reports(summary_documents(summary), f"{job_folder(spark, output_dir, 'qa_rule_summary')}/reports")
+    folder = job_folder(spark, output_dir, "qa_rule_summary")
+    write_json_reports(summary_documents(summary, FEEDS), f"{folder}/reports")
     return summary
 
 
@@ -69,8 +78,7 @@ def station_quality_report(
     Both halves come from one pass over the readings. Writes CSV per station, sorted by id, to `merged`.
     """
     days = _audited_days(spark, data_dir, year)
-    summary = union_all(rule_summary(audited, feed, year) for audited, feed in zip(days, FEEDS))
-    documents = summary_documents(summary).unionByName(impact_documents(impact_table(*days, merge_days(*days))))
+    documents = audit_documents(days, merge_days(*days), FEEDS, year)
     folder = job_folder(spark, output_dir, "station_quality_report")
     merged = merge_reports(checkpointed(as_report_files(documents)), folder)
     return merged.select("station_id", "report_id", "dataset", "description", "hit_count", "percentage")

@@ -1,5 +1,6 @@
 """Parquet tables that grow and change by numbered commits, for merges and streams."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from hazeline.folders import checkpointed, escape_glob, matching_paths
 from hazeline.functions.sql import any_of
 from hazeline.sources.exports import overwriting
 
+log = logging.getLogger(__name__)
+
 
 class AppendTable:
     """A table with one folder `commit=<n>` per change.
@@ -51,6 +54,7 @@ class AppendTable:
         if commit not in self.commits():
             writer = overwriting(rows.select(*self.schema.names)).partitionBy(*self.partition_by)
             writer.parquet(f"{self.path}/commit={commit}")
+            log.info("Finished commit %d of %s", commit, self.path)
         return self.scan([commit]).drop("commit")
 
 

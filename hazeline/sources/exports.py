@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.folders import PLAIN_FILES
 from hazeline.frames import cores, spread_keys
 from hazeline.functions.csv_text import written_date
 from hazeline.functions.localtime import LOCAL_ZONE, day_start, time_text
@@ -22,9 +23,7 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     # A rerun also withdraws the files of stations that are no longer there.
     "partitionOverwriteMode": "static",
-    # No hidden checksum file beside each file on a mounted disk. Other file systems ignore these two.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
+    **PLAIN_FILES,
 }
 
 # Standard CSV: quotes are doubled, text is kept as it is, and both null and empty text give an empty field.
@@ -95,10 +94,10 @@ def write_csv_per(
     _write_sorted(arranged, path, key, order, columns)
 
 
-def write_json_reports(reports: DataFrame, path: str) -> None:
-    """Write each `json_text` as the only file of a folder `station_id=<id>/report=<name>`."""
-    documents = spread_keys(reports.select("station_id", "report", "json_text"), "station_id")
-    overwriting(documents).partitionBy("station_id", "report").text(path)
+def write_json_reports(documents: DataFrame, path: str) -> None:
+    """Write each row's non-null columns as the only JSON file of a folder `station_id=<id>/report=<name>`."""
+    writer = overwriting(spread_keys(documents, "station_id")).partitionBy("station_id", "report")
+    writer.json(path, ignoreNullFields=True)
 
 
 def rounded_for_export(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The JSON form of rule summaries and impact reports: building the documents and reading them as rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,7 @@ from hazeline.functions.json_values import (
     whole_document,
 )
 from hazeline.functions.sql import array_of, evaluated_once, exprs, literal
+from hazeline.rules import GENERAL_RULES, Feed
 
 SUMMARY_NAME = "qa_summary"
 IMPACT_NAME = "qa_impact_report"
@@ -75,51 +76,50 @@ IMPACT_COUNTERS = (
 )
 
 
-def summary_documents(summary: DataFrame) -> DataFrame:
-    """One JSON document per station, dataset and rule group of a rule summary table."""
-    entry = "struct(rule_id, struct(description, hit_count AS count, percentage))"
-    documents = summary.groupBy("station_id", "dataset", "rule_group").agg(
-        *exprs(f"to_json(map_from_entries(sort_array(collect_list({entry})))) AS json_text")
-    )
-    name = f"concat_ws('_', '{SUMMARY_NAME}', dataset, rule_group)"
-    return documents.selectExpr("station_id", f"{name} AS report", "json_text")
+def summary_documents(summary: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """One row per station and `report`, a dataset and rule group, with a column for each rule that it may list."""
+    rule_ids = [*(rule.rule_id for feed in feeds for rule in feed.rules), *GENERAL_RULES]
+    reports = summary.groupBy("station_id", *exprs(f"concat_ws('_', '{SUMMARY_NAME}', dataset, rule_group) AS report"))
+    return reports.pivot("rule_id", rule_ids).agg(*exprs("first(struct(description, hit_count AS count, percentage))"))
 
 
 def impact_documents(impact: DataFrame) -> DataFrame:
-    """One nested JSON document per row of an impact table."""
+    """Each row of an impact table as a `report`, its counters nested in a column per section."""
 
-    def nested(layout: dict | str) -> str:
-        if isinstance(layout, str):
-            return layout
-        return "named_struct(" + ", ".join(f"{literal(key)}, {nested(part)}" for key, part in layout.items()) + ")"
+    def fields(layout: dict) -> list[str]:
+        values = (part if isinstance(part, str) else f"struct({', '.join(fields(part))})" for part in layout.values())
+        return [f"{value} AS `{key}`" for key, value in zip(layout, values)]
 
-    document = f"to_json({nested(IMPACT_LAYOUT)})"
-    return impact.selectExpr("station_id", f"'{IMPACT_NAME}' AS report", f"{document} AS json_text")
+    return impact.selectExpr("station_id", f"'{IMPACT_NAME}' AS report", *fields(IMPACT_LAYOUT))
 
 
-def as_report_files(documents: DataFrame, written_at: str = "current_timestamp()") -> DataFrame:
-    """Summary and impact documents in the shape of the table `report_files`. Each station's form one run."""
-    return documents.selectExpr(
+def _report_files(reports: DataFrame, json_text: str, written_at: str) -> DataFrame:
+    return reports.selectExpr(
         "xxhash64(station_id, report) AS file_id",
         "station_id AS run_id",
         "station_id",
         f"{written_at} AS written_at",
         "concat(station_id, '/', report, '.json') AS file_path",
-        "json_text",
+        f"{json_text} AS json_text",
     )
 
 
+def as_report_files(documents: DataFrame) -> DataFrame:
+    """Summary and impact documents in the shape of the table `report_files`. Each station's form one run."""
+    json_text = "to_json(struct(* EXCEPT (station_id, report)), map('ignoreNullFields', 'true'))"
+    return _report_files(documents, json_text, written_at="current_timestamp()")
+
+
 def read_report_folder(spark: SparkSession, path: str) -> DataFrame:
     """The JSON reports written to a folder, `as_report_files`."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     folders = "regexp_extract(_metadata.file_path, '/station_id=([^/]+)/report=([^/]+)/[^/]+$', {})"
-    documents = files.selectExpr(
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).selectExpr(
+        "value",
+        "_metadata.file_modification_time",
         f"bigint({folders.format(1)}) AS station_id",
         f"{folders.format(2)} AS report",
-        "value AS json_text",
-        "_metadata.file_modification_time",
     )
-    return as_report_files(documents, written_at="file_modification_time")
+    return _report_files(files, "value", written_at="file_modification_time")
 
 
 def parse_reports(files: DataFrame) -> DataFrame:

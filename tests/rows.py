@@ -116,5 +116,5 @@ def csv_rows(*folder: str) -> list[dict]:
 
 def json_report(folder: str, station_id: int, name: str) -> dict:
     """A station's one JSON report of a name."""
-    (path,) = Path(folder, f"station_id={station_id}", f"report={name}").iterdir()
+    (path,) = Path(folder, f"station_id={station_id}", f"report={name}").glob("*.json")
     return json.loads(path.read_text(encoding="utf-8"))
