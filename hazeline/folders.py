@@ -41,6 +41,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def set_down(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, for the state of a loop: the rows are written as a table in the shared folder.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies, so that after some twenty steps Spark
+    spends all its time on that number. A written table starts from its true size.
+    """
+    path = job_folder(rows.sparkSession, None, "step")
+    rows.write.options(**PLAIN_FILES).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def escape_glob(path: str) -> str:
     """A path as a glob pattern that matches only itself."""
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)

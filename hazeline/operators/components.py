@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from hazeline.folders import checkpointed
+from hazeline.folders import set_down
 from hazeline.frames import join_summary
 from hazeline.functions.sql import exprs
 
@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         slices = edges.where("source != target").distinct().selectExpr(both_ways).hint("rebalance", "source")
         contract = partial(_contract, salt=len(renamings))
-        roots = checkpointed(slices.sortWithinPartitions("source").mapInPandas(contract, "node BIGINT, root BIGINT"))
+        roots = set_down(slices.sortWithinPartitions("source").mapInPandas(contract, "node BIGINT, root BIGINT"))
         if roots.isEmpty():
             break
         renamings.append(roots.groupBy("node").agg(*exprs("min(root) AS component")))

@@ -3,16 +3,20 @@
 The model is value = level of the day + offset of the station, with a penalty on squared offsets. Each offset can be
 written in terms of the levels, which leaves one equation per day. That system grows with the square of the calendar
 but not with the network: blocks of stations contribute their parts, Spark adds them up, and one task per area solves.
+An area whose calendar is too long for that is solved by iteration instead, which gathers nothing but takes many passes.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from hazeline.folders import checkpointed, set_down
 from hazeline.frames import Arrays, join_summary, map_groups
-from hazeline.functions.sql import exprs
+from hazeline.functions.sql import exprs, literal
 
 STATIONS_PER_BLOCK = 2048
+DIRECT_DAYS = 1500
 
+_CONVERGED = 1e-22
 _TERMS_SCHEMA = "day INT, other_day INT, weight DOUBLE, target DOUBLE"
 
 
@@ -38,16 +42,60 @@ def _solve_levels(terms: Arrays) -> Arrays:
     return {"day": days, "level": np.linalg.solve(weights, np.bincount(first, terms["target"]))}
 
 
-def common_levels(days: DataFrame, area: str, measure: str, stations_per_block: int = STATIONS_PER_BLOCK) -> DataFrame:
-    """The `level` per area and `obs_date`, from one value per station and day."""
-    values = days.selectExpr(f"{area} AS area", "station_id", "unix_date(obs_date) AS day", f"{measure} AS value")
-    sizes = values.groupBy("area").agg(*exprs(f"ceil(count(DISTINCT station_id) / {stations_per_block}) AS blocks"))
-    block = "pmod(xxhash64(station_id), blocks) AS block"
-    blocked = join_summary(values, sizes, ["area"]).selectExpr(*values.columns, block)
+def _direct_levels(values: DataFrame, stations_per_block: int) -> DataFrame:
+    block = f"pmod(xxhash64(station_id), ceil(stations / {stations_per_block})) AS block"
+    blocked = values.selectExpr("area", "station_id", "day", "value", block)
     terms = (
         map_groups(blocked, ["area", "block"], _block_terms, _TERMS_SCHEMA)
         .groupBy("area", "day", "other_day")
         .agg(*exprs("sum(weight) AS weight", "sum(target) AS target"))
     )
-    levels = map_groups(terms, ["area"], _solve_levels, "day INT, level DOUBLE")
+    return map_groups(terms, ["area"], _solve_levels, "day INT, level DOUBLE")
+
+
+def _excess(cells: DataFrame, column: str) -> DataFrame:
+    """Per station, its number of `days` and by how much it exceeds its area's daily means over all of them."""
+    means = cells.groupBy("area", "day").agg(*exprs(f"avg({column}) AS day_mean"))
+    compared = join_summary(cells, means, ["area", "day"]).groupBy("station_id")
+    return compared.agg(*exprs("count(*) AS days", f"sum({column} - day_mean) AS excess"))
+
+
+def _iterated_levels(values: DataFrame) -> DataFrame:
+    """Find the offsets by conjugate gradients, preconditioned by each station's number of days."""
+    state = _excess(values, "value").selectExpr("*", "0D AS offset", "excess AS residual", "0D AS direction")
+    errors = []
+    while True:
+        (error,) = state.selectExpr("sum(residual * residual / (days + 1))").first()
+        keep = error / errors[-1] if errors else 0
+        errors.append(error)
+        if not error > _CONVERGED * errors[0]:
+            break
+        direction = f"residual / (days + 1) + {literal(keep)} * direction AS direction"
+        turned = state.selectExpr("station_id", "offset", "residual", direction)
+        state = set_down(turned.join(_excess(values.join(turned, "station_id"), "direction"), "station_id"))
+        (curvature,) = state.selectExpr("sum(direction * (direction + excess))").first()
+        step = literal(error / curvature)
+        moved = (f"offset + {step} * direction AS offset", f"residual - {step} * (direction + excess) AS residual")
+        state = state.selectExpr("station_id", "days", "direction", *moved)
+    return values.join(state, "station_id").groupBy("area", "day").agg(*exprs("avg(value - offset) AS level"))
+
+
+def common_levels(
+    stored: DataFrame,
+    area: str,
+    measure: str,
+    stations_per_block: int = STATIONS_PER_BLOCK,
+    direct_days: int = DIRECT_DAYS,
+) -> DataFrame:
+    """The `level` per area and `obs_date`, from one value per station and day. A station lies in one area.
+
+    The rows are read several times: pass a written or checkpointed table.
+    """
+    values = stored.selectExpr(f"{area} AS area", "station_id", "unix_date(obs_date) AS day", f"{measure} AS value")
+    extents = exprs("count(DISTINCT station_id) AS stations", f"count(DISTINCT day) <= {direct_days} AS is_short")
+    sizes = checkpointed(values.groupBy("area").agg(*extents))
+    sized = values.join(sizes, "area")
+    levels = _direct_levels(sized.where("is_short"), stations_per_block)
+    if not sizes.where("NOT is_short").isEmpty():
+        levels = levels.unionByName(_iterated_levels(checkpointed(sized.where("NOT is_short"))))
     return levels.selectExpr(f"area AS {area}", "date_from_unix_date(day) AS obs_date", "level")

@@ -6,7 +6,7 @@ follows the links between sites. A crowded site therefore never turns into pairs
 
 from pyspark.sql import DataFrame
 
-from hazeline.folders import checkpointed
+from hazeline.folders import checkpointed, set_down
 from hazeline.frames import union_all
 from hazeline.functions.sql import exprs
 from hazeline.operators.components import connected_components
@@ -25,8 +25,9 @@ def neighbour_medians(days: DataFrame, stations: DataFrame, measure: str, radius
     # A station must recognise its own value to the last bit, which a mean computed twice wouldn't guarantee.
     placed = checkpointed(days.join(station_sites(stations), "station_id"))
     offered = placed.selectExpr("site AS near_site", "obs_date", f"{measure} AS value")
+    links = site_links(stations, radius_km).join(placed.select("site").distinct(), "site", "left_semi")
     middles = (
-        offered.join(site_links(stations, radius_km), "near_site")
+        offered.join(links, "near_site")
         .selectExpr(
             *_SITE_DAY,
             "value",
@@ -91,10 +92,10 @@ def fill_from_neighbours(calendar: DataFrame, stations: DataFrame, measure: str,
     )
     waiting = site_days.where("gaps > 0").select(*_SITE_DAY, "gaps")
     offered = site_days.where("known > 0").selectExpr("site AS near_site", "obs_date", "total", "known")
-    links = checkpointed(site_links(stations, radius_km))
+    links = set_down(site_links(stations, radius_km))
     fills = []
     while not fills or not fills[-1].isEmpty():
-        attempts = checkpointed(
+        attempts = set_down(
             waiting.join(links, "site")
             .join(offered, ["near_site", "obs_date"], "left")
             .groupBy(*_SITE_DAY, "gaps")

@@ -18,8 +18,6 @@ from hazeline.functions.sql import array_of, exprs, total
 # Features count as collinear along a direction of their correlation matrix with less variance than this.
 _COLLINEAR = 1e-10
 
-_MOMENT_ARRAYS = ("means", "lows", "highs", "covariances")
-
 
 def moments(
     rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: str, tallies: Sequence[str] = ()
@@ -90,21 +88,30 @@ def fit_least_squares(rows: DataFrame, keys: Sequence[str], features: Sequence[s
     return solve(moments(rows, keys, features, target)).select(*keys, "samples", "intercept", "slopes")
 
 
+def _over_others(combine: np.ufunc, rows: np.ndarray) -> np.ndarray:
+    """For each of at least two rows, all the others combined: those before it with those after it."""
+    before, after = combine.accumulate(rows), combine.accumulate(rows[::-1])[::-1]
+    return np.vstack([after[1], combine(before[:-2], after[2:]), before[-2]])
+
+
 def _pool_other_folds(folds: Arrays) -> Arrays | None:
     """Replace each fold's moments by those of all the other folds together."""
-    samples = folds["samples"]
+    samples = folds["samples"][:, None]
     if len(samples) == 1:
         return None
-    means, lows, highs, covariances = (np.stack(folds[name]) for name in _MOMENT_ARRAYS)
+    means, lows, highs, covariances = (np.stack(folds[name]) for name in ("means", "lows", "highs", "covariances"))
     rows, columns = np.triu_indices(means.shape[1])
-    pooled = []
-    for others in ~np.eye(len(samples), dtype=bool):
-        shares = samples[others] / samples[others].sum()
-        centre = shares @ means[others]
-        apart = means[others] - centre
-        spread = shares @ (covariances[others] + apart[:, rows] * apart[:, columns])
-        pooled.append((centre, lows[others].min(axis=0), highs[others].max(axis=0), spread))
-    return folds | {"samples": samples.sum() - samples} | dict(zip(_MOMENT_ARRAYS, zip(*pooled)))
+    centre, others = np.median(means, axis=0), samples.sum() - samples
+    apart = means - centre
+    shifts = _over_others(np.add, samples * apart) / others
+    products = _over_others(np.add, samples * (covariances + apart[:, rows] * apart[:, columns])) / others
+    return folds | {
+        "samples": others[:, 0],
+        "means": list(centre + shifts),
+        "lows": list(_over_others(np.minimum, lows)),
+        "highs": list(_over_others(np.maximum, highs)),
+        "covariances": list(products - shifts[:, rows] * shifts[:, columns]),
+    }
 
 
 def fit_without_each_fold(
@@ -112,8 +119,8 @@ def fit_without_each_fold(
 ) -> DataFrame:
     """Per group and fold, the model, `samples` and `target_mean` of the group's other folds.
 
-    The rows are read once. Only the folds' moments are combined, and never by subtraction, so a fold leaves no trace
-    in its own model.
+    The rows are read once. A fold's moments are left out of the others' sum, not subtracted from the total, so even an
+    extreme fold doesn't disturb its own model.
     """
     per_fold = moments(rows, [*keys, fold], features, target)
     others = map_groups(per_fold, keys, _pool_other_folds, per_fold.drop(*keys).schema.simpleString())

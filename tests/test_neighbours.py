@@ -52,18 +52,14 @@ def test_filling_matches_sweeping_over_every_gap(spark, any_dir):
     assert_same(found, pd.DataFrame([(*gap, *fill) for gap, fill in gaps.items()], columns=found.columns))
 
 
-def test_a_value_travels_along_a_line_of_stations(spark, tables):
-    steps = {1: 0, 2: 1, 3: 1, 4: 2, 5: 3, 6: 9}
+def test_a_value_travels_along_a_long_line_of_stations(spark, tables):
+    steps = {key: key for key in range(26)} | {-1: 1, 99: 99}
     stations = [station(key, 0, 0.04 * step) for key, step in steps.items()]
-    days = [archived("2024-05-01", station_id=key, pm2_5_mean=30 if key == 1 else None) for key in steps]
+    days = [archived("2024-05-01", station_id=key, pm2_5_mean=None if key else 30) for key in steps]
     found = plans.neighbour_gap_fill(spark, tables(stations=stations, daily_archive=days))
-    assert values(found, "station_id", "filled_value", "round_no", "donors") == [
-        (2, 30, 1, 1),
-        (3, 30, 1, 1),
-        (4, 30, 2, 2),
-        (5, 30, 3, 1),
-        (6, None, None, None),
-    ]
+    reached = [(key, 30, key, 2 if key == 2 else 1) for key in range(1, 26)]
+    expected = [(-1, 30, 1, 1), *reached, (99, None, None, None)]
+    assert values(found, "station_id", "filled_value", "round_no", "donors") == expected
 
 
 def test_a_step_in_one_thermometer_is_dated(spark, tables):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hazeline import streaming
+from hazeline.sources.commits import KeyedTable
 from hazeline.streaming.runtime import Pace
 from tests.awkward import awkward_tables
 from tests.compare import assert_same, stated, values
@@ -44,7 +45,8 @@ def pieces_dir(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_small_batches_and_stops_within_them_change_nothing(spark, pieces_dir, output_dir, name):
+def test_small_batches_and_stops_within_them_change_nothing(spark, pieces_dir, output_dir, name, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "snapshot_every", 2)
     job = getattr(streaming, name)
     for batch_no, finished in ((1, True), (2, False)):
         stop = stopping_at_commit(STREAMS[name], batch_no, finished)
