@@ -42,13 +42,13 @@ def spread_scan(scan: DataFrame, key: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores(scan) else scan.repartition(cores(scan), key)
 
 
-def spread_keys(rows: DataFrame, key: str) -> DataFrame:
+def spread_keys(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal whole keys out over all tasks, for work that is heavy for its size, like opening a file per key.
 
     Adaptive execution goes by bytes and would give all that work to one task. A stated number of tasks prevents it,
     and the hash keeps Spark from passing an earlier, merged shuffle by the same key off as this one.
     """
-    return rows.repartition(_shuffle_tasks(rows), F.xxhash64(key))
+    return rows.repartition(_shuffle_tasks(rows), F.xxhash64(*keys))
 
 
 def map_groups(

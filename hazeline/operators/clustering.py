@@ -21,6 +21,8 @@ _MAX_FEATURES = 4
 _STARTS = 20
 _SETTLED_SHARE = 0.01
 
+Centres = list[list[float]]
+
 
 def _standardised(rows: DataFrame, features: Sequence[str], axes: Sequence[str]) -> DataFrame:
     spreads = (f"array(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0D))" for name in features)
@@ -64,43 +66,48 @@ def _one_start(cells: np.ndarray, sizes: np.ndarray, clusters: int, seed: int) -
         centres = weights @ cells / weights.sum(axis=1, keepdims=True)
 
 
-def _squared_distances(axes: Sequence[str], centres: Sequence[Sequence[float]]) -> str:
+def _squared_distances(axes: Sequence[str], centres: Centres) -> str:
     def squared(axis: str, value: float) -> str:
         return f"({axis} - {literal(value)}) * ({axis} - {literal(value)})"
 
     return array_of(total(map(squared, axes, centre)) for centre in centres)
 
 
-def _with_nearest(points: DataFrame, axes: Sequence[str], centres: Sequence[Sequence[float]], name: str) -> DataFrame:
+def _with_nearest(points: DataFrame, axes: Sequence[str], centres: Centres, name: str) -> DataFrame:
     measured = points.selectExpr("*", f"{_squared_distances(axes, centres)} AS squares")
     return measured.selectExpr(*points.columns, f"int(array_position(squares, array_min(squares)) - 1) AS {name}")
 
 
-def _farthest_point(points: DataFrame, axes: Sequence[str], centres: Sequence[Sequence[float]]) -> list[float] | None:
+def _farthest_point(points: DataFrame, axes: Sequence[str], centres: Centres) -> list[float] | None:
     apart = points.selectExpr(f"array_min({_squared_distances(axes, centres)}) AS gap", f"{array_of(axes)} AS point")
     farthest = apart.where("gap > 1e-16").orderBy(["gap", "point"], ascending=False).first()
     return farthest and farthest.point
 
 
-def _refine(points: DataFrame, axes: Sequence[str], centres: list, clusters: int) -> tuple[list, list]:
+def _cluster_means(points: DataFrame, axes: Sequence[str], centres: Centres) -> Centres:
+    """The means of the rows nearest to each centre, in order. A centre without rows drops out."""
+    clusters = _with_nearest(points, axes, centres, "cluster").groupBy("cluster")
+    return [mean for _, mean in sorted(clusters.agg(*exprs(_means(axes))).collect())]
+
+
+def _share_moved(points: DataFrame, axes: Sequence[str], old: Centres, new: Centres) -> float:
+    both = _with_nearest(_with_nearest(points, axes, old, "old_cluster"), axes, new, "new_cluster")
+    return both.selectExpr("avg(double(old_cluster != new_cluster))").first()[0]
+
+
+def _refine(points: DataFrame, axes: Sequence[str], centres: Centres, clusters: int) -> tuple[Centres, Centres]:
     """Lloyd's steps on all rows, until nearly every row is nearest to the mean of its own cluster.
 
     Returns the centres that assign the rows and the means of the clusters that they form.
     """
-    previous = None
     while True:
-        assigned = _with_nearest(_with_nearest(points, axes, centres, "cluster"), axes, previous or centres, "before")
-        step = assigned.groupBy("cluster").agg(
-            *exprs(f"{_means(axes)} AS mean", "count(*) AS size", "count_if(cluster != before) AS moved")
-        )
-        found = sorted(step.collect())
-        if previous and sum(row.moved for row in found) <= _SETTLED_SHARE * sum(row.size for row in found):
-            return previous, centres
-        means = [row.mean for row in found]
+        means = _cluster_means(points, axes, centres)
         if len(means) < clusters and (spare := _farthest_point(points, axes, means)):
-            previous, centres = None, [*means, spare]
+            centres = [*means, spare]
+        elif len(means) < len(centres) or _share_moved(points, axes, centres, means) > _SETTLED_SHARE:
+            centres = means
         else:
-            previous, centres = centres if len(means) == len(centres) else None, means
+            return centres, means
 
 
 def kmeans(stored: DataFrame, features: Sequence[str], clusters: int, seed: int = 0) -> DataFrame:

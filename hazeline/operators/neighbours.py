@@ -7,7 +7,7 @@ follows the links between sites. A crowded site therefore never turns into pairs
 from pyspark.sql import DataFrame
 
 from hazeline.folders import checkpointed, set_down
-from hazeline.frames import union_all
+from hazeline.frames import spread_keys, union_all
 from hazeline.functions.sql import exprs
 from hazeline.operators.components import connected_components
 from hazeline.operators.periods import join_periods
@@ -16,6 +16,15 @@ from hazeline.operators.places import site_links, sites_within, station_sites
 _SITE_DAY = ["site", "obs_date"]
 
 
+def _along_links(offered: DataFrame, links: DataFrame) -> DataFrame:
+    """Hand each row of a `near_site` to every `site` linked to it.
+
+    In a crowded city few rows become many. Both sides are dealt out over all tasks first, so that this happens in
+    parallel whichever of them is small enough for Spark to broadcast.
+    """
+    return spread_keys(offered, "near_site", "obs_date").join(spread_keys(links, "site", "near_site"), "near_site")
+
+
 def neighbour_medians(days: DataFrame, stations: DataFrame, measure: str, radius_km: float) -> DataFrame:
     """Add to each located station's day the number of other stations within the radius and their values' median.
 
@@ -27,7 +36,7 @@ def neighbour_medians(days: DataFrame, stations: DataFrame, measure: str, radius
     offered = placed.selectExpr("site AS near_site", "obs_date", f"{measure} AS value")
     links = site_links(stations, radius_km).join(placed.select("site").distinct(), "site", "left_semi")
     middles = (
-        offered.join(links, "near_site")
+        _along_links(offered, links)
         .selectExpr(
             *_SITE_DAY,
             "value",
@@ -125,8 +134,9 @@ def label_regional_events(days: DataFrame, stations: DataFrame, radius_km: float
     )
     leaders = placed.where("site IS NOT NULL").groupBy(*_SITE_DAY).agg(*exprs("min(spell) AS target"))
     within_sites = placed.selectExpr(*_SITE_DAY, "spell AS source")
-    across_sites = leaders.selectExpr("site AS near_site", "obs_date", "target AS source").join(
-        site_links(stations, radius_km).where("site < near_site"), "near_site"
+    across_sites = _along_links(
+        leaders.selectExpr("site AS near_site", "obs_date", "target AS source"),
+        site_links(stations, radius_km).where("site < near_site"),
     )
     edges = union_all([within_sites, across_sites]).join(leaders, _SITE_DAY).select("source", "target")
     labelled = placed.join(connected_components(edges).withColumnRenamed("node", "spell"), "spell", "left")

@@ -91,11 +91,12 @@ def add_file(folder: str | Path, table: str, rows: list[dict]) -> None:
     files = Path(folder, f"{table}.parquet")
     files.mkdir(parents=True, exist_ok=True)
     number = len(list(files.iterdir()))
-    path = files / f"part-{number}.parquet"
+    path = files / "_landing.parquet"
     pq.write_table(pa.Table.from_pylist(rows, schema), path)
     # Streams order files by their times, which the clock alone might not tell apart.
     landed = path.stat().st_mtime + number
     os.utime(path, (landed, landed))
+    path.rename(files / f"part-{number}.parquet")
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

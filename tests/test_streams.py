@@ -1,5 +1,6 @@
 """Streams end with the same tables whatever their batches and restarts."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from hazeline.streaming.runtime import Pace
 from tests.awkward import awkward_tables
 from tests.compare import assert_same, stated, values
 from tests.faults import stopping_at_commit
-from tests.rows import DAY, HOUR, add_file, air, at, weather
+from tests.rows import DAY, HOUR, WEATHER_HEADER, add_file, air, at, download, weather
 
 ONE_FILE = Pace(files_per_batch=1)
 
@@ -104,3 +105,30 @@ def test_readings_that_come_too_late_to_pair_are_set_aside(spark, tables, output
 def test_a_stream_does_not_wait_for_a_table_that_is_not_there(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="weather_hourly"):
         streaming.stream_outages(spark, str(tmp_path))
+
+
+def test_files_that_land_between_runs_are_loaded_once_and_bad_ones_set_aside(spark, tmp_path):
+    # The unreadable time is made up for the test.
+    lines = (WEATHER_HEADER, "2024-05-01 10:00:00,20,0,1,2,1000", "soon,20,0,1,2,1000")
+    landings = [download(*lines)], [download(*lines), download(csv_text=None)], []
+    ledgers = after_each_landing(spark, tmp_path, streaming.stream_raw_files, "raw_files", *landings)
+    counts = [values(ledger, "file_count", "line_count", "reading_count") for ledger in ledgers]
+    assert counts == [[(1, 1, 1)], [(2, 2, 1)], [(2, 2, 1)]]
+    rejected = spark.read.parquet(str(tmp_path / "output/stream_raw_files/rejected"))
+    assert values(rejected, "reason") == ["bad_time", "bad_time", "empty"]
+
+
+def test_with_an_interval_a_stream_keeps_running_until_it_is_stopped(spark, tmp_path):
+    add_file(tmp_path, "weather_hourly", [weather("2024-05-01 10:00")])
+    with ThreadPoolExecutor(1) as background:
+        job = background.submit(streaming.stream_clean_weather, spark, str(tmp_path), None, Pace(interval="1 second"))
+        while not (spark.streams.active or job.done()):
+            wait([job], timeout=0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(tmp_path, "weather_hourly", [weather("2024-05-01 11:00")])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert job.result().count() == 2
