@@ -35,6 +35,7 @@ _OPTION_STYLES = {
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[str]: {"nargs": "+"},
     Period: {"type": _period, "metavar": "FIRST..LAST"},
     Limits: {"type": lambda text: Limits(**json.loads(text)), "metavar": "JSON"},
     Pace: {"type": lambda text: Pace(**json.loads(text)), "metavar": "JSON"},

@@ -30,6 +30,10 @@ class Period:
     first: date
     last: date
 
+    def __post_init__(self) -> None:
+        if self.last < self.first:
+            raise ValueError(f"A period can't end on {self.last}, before it starts on {self.first}")
+
     def covers(self, day: str = "obs_date") -> str:
         """Condition: a date lies in the period."""
         return f"({day} >= {literal(self.first)} AND {day} <= {literal(self.last)})"

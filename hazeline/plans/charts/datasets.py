@@ -1,8 +1,11 @@
 """Chart data for every station of the daily archive. Nothing is drawn here."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.folders import checkpointed, job_folder
+from hazeline.functions.localtime import WEEKDAYS
 from hazeline.functions.measures import percentage
 from hazeline.functions.sql import exprs
 from hazeline.operators import charts
@@ -42,9 +45,9 @@ def rainy_vs_polluted_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.day_counts(monthly_table(read_archive(spark, data_dir)))
 
 
-def month_weekday_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_weekday_heatmap(spark: SparkSession, data_dir: str, weekday_labels: Sequence[str] = WEEKDAYS) -> DataFrame:
     """Each station's mean PM2.5 as a matrix of months and weekdays."""
-    return charts.heatmap(read_archive(spark, data_dir))
+    return charts.heatmap(read_archive(spark, data_dir), weekday_labels)
 
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,12 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.folders import job_folder, write_note
-from hazeline.functions.localtime import local_month
+from hazeline.functions.localtime import LOCAL_ZONE, local_month
 from hazeline.functions.sql import exprs
 from hazeline.operators.cleaning import clean_readings, flag_readings, repaired
 from hazeline.operators.custom_rules import broken_cells, unknown_measures
 from hazeline.operators.repeats import compare_copies
-from hazeline.rules import AIR, FEEDS, STANDARD_LIMITS, WEATHER, Feed, Limits, weather_feed
+from hazeline.rules import FEEDS, STANDARD_LIMITS, Feed, Limits, air_feed, weather_feed
 from hazeline.schema import READING_KEY
 from hazeline.sources.commits import AppendTable
 from hazeline.sources.exports import write_csv
@@ -30,24 +30,28 @@ def _cleaned(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return clean.select(*READING_KEY, "seq", *feed.measures, "qa_flags")
 
 
-def flag_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_weather_readings(spark: SparkSession, data_dir: str, limits: Limits = STANDARD_LIMITS) -> DataFrame:
     """Mark every weather reading with the rules it breaks. Nothing is dropped or repaired."""
-    return _flagged(spark, data_dir, WEATHER)
+    return _flagged(spark, data_dir, weather_feed(limits))
 
 
-def flag_air_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_air_readings(
+    spark: SparkSession, data_dir: str, limits: Limits = STANDARD_LIMITS, zone: str = LOCAL_ZONE
+) -> DataFrame:
     """Mark every air-quality reading with the rules it breaks. Nothing is dropped or repaired."""
-    return _flagged(spark, data_dir, AIR)
+    return _flagged(spark, data_dir, air_feed(limits, zone))
 
 
-def clean_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_weather_readings(spark: SparkSession, data_dir: str, limits: Limits = STANDARD_LIMITS) -> DataFrame:
     """Keep the first weather reading of each station and time, repaired, with the flags that explain each change."""
-    return _cleaned(spark, data_dir, WEATHER)
+    return _cleaned(spark, data_dir, weather_feed(limits))
 
 
-def clean_air_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_air_readings(
+    spark: SparkSession, data_dir: str, limits: Limits = STANDARD_LIMITS, zone: str = LOCAL_ZONE
+) -> DataFrame:
     """Keep the first air reading of each station and time, repaired, with the flags that explain each change."""
-    return _cleaned(spark, data_dir, AIR)
+    return _cleaned(spark, data_dir, air_feed(limits, zone))
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,8 @@ def gap_fill_backtest(spark: SparkSession, data_dir: str, gap_lengths: Sequence[
 
     The straight line is compared with carrying the earlier value forward.
     """
+    if any(length < 1 or length % 2 == 0 for length in gap_lengths):
+        raise ValueError(f"Only a gap of an odd length has a middle day: {list(gap_lengths)}")
     trials = {f"{name}_{length}": (name, length) for name, length in product(BACKTEST_MEASURES, gap_lengths)}
     in_order = "OVER (PARTITION BY station_id ORDER BY obs_date)"
     errors, scores = [], []

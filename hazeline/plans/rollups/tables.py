@@ -16,7 +16,7 @@ from hazeline.operators.rollups import (
     monthly_table,
     weekly_table,
 )
-from hazeline.rules import WEATHER, Feed, air_feed, both_feeds, weather_feed
+from hazeline.rules import STANDARD_LIMITS, WEATHER, Feed, Limits, air_feed, both_feeds, weather_feed
 from hazeline.sources.exports import write_rollup
 from hazeline.sources.tables import read_readings, read_table
 
@@ -25,8 +25,8 @@ def _days(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return day_statistics(clean_readings(read_readings(spark, data_dir, feed), feed), feed)
 
 
-def _daily(spark: SparkSession, data_dir: str, zone: str) -> DataFrame:
-    return merge_days(*(_days(spark, data_dir, feed) for feed in both_feeds(zone=zone))).select(*DAILY_COLUMNS)
+def _daily(spark: SparkSession, data_dir: str, zone: str, limits: Limits) -> DataFrame:
+    return merge_days(*(_days(spark, data_dir, feed) for feed in both_feeds(limits, zone))).select(*DAILY_COLUMNS)
 
 
 def _delivered(table: DataFrame, output_dir: str | None, grain: str, zone: str) -> DataFrame:
@@ -46,33 +46,45 @@ def daily_air_stats(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE)
 
 
 def build_daily_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, zone: str = LOCAL_ZONE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    zone: str = LOCAL_ZONE,
+    limits: Limits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Clean both feeds, roll them up to days, fill the gaps and merge them.
 
     Writes rounded CSV per station to `daily`; the returned values are unrounded.
     """
-    return _delivered(_daily(spark, data_dir, zone), output_dir, "daily", zone)
+    return _delivered(_daily(spark, data_dir, zone, limits), output_dir, "daily", zone)
 
 
 def build_weekly_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, zone: str = LOCAL_ZONE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    zone: str = LOCAL_ZONE,
+    limits: Limits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Roll the daily table up to weekly pressure level and variability, with the flags behind each week.
 
     Writes rounded CSV per station to `weekly`; the returned values are unrounded.
     """
-    return _delivered(weekly_table(_daily(spark, data_dir, zone)), output_dir, "weekly", zone)
+    return _delivered(weekly_table(_daily(spark, data_dir, zone, limits)), output_dir, "weekly", zone)
 
 
 def build_monthly_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, zone: str = LOCAL_ZONE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    zone: str = LOCAL_ZONE,
+    limits: Limits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Roll the daily table up to monthly temperature, rain, wind, PM2.5, day counts and the PM2.5 index.
 
     Writes rounded CSV per station to `monthly`; the returned values are unrounded.
     """
-    return _delivered(monthly_table(_daily(spark, data_dir, zone)), output_dir, "monthly", zone)
+    return _delivered(monthly_table(_daily(spark, data_dir, zone, limits)), output_dir, "monthly", zone)
 
 
 def daily_in_report_zone(spark: SparkSession, data_dir: str, fallback_zone: str = LOCAL_ZONE_NAME) -> DataFrame:

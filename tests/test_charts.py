@@ -3,8 +3,6 @@
 from pathlib import Path
 
 from hazeline import plans
-from hazeline.operators.charts import heatmap
-from hazeline.sources.tables import read_archive
 from tests.compare import values
 from tests.rows import archived
 
@@ -24,8 +22,8 @@ def test_the_top_speed_class_starts_at_the_highest_speed(spark, tables):
 
 def test_weekdays_take_labels_in_any_language(spark, tables):
     labels = ["lun.", "mar.", "mié.", "jue.", "vie.", "sáb.", "dom."]
-    daily = read_archive(spark, tables(daily_archive=[archived("2024-05-04", pm2_5_mean=12)]))
-    assert heatmap(daily, labels).first()["sáb."] == 12
+    data_dir = tables(daily_archive=[archived("2024-05-04", pm2_5_mean=12)])
+    assert plans.month_weekday_heatmap(spark, data_dir, labels).first()["sáb."] == 12
 
 
 def test_a_rerun_replaces_every_chart_and_leaves_other_files_alone(spark, tables, output_dir):
