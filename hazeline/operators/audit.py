@@ -4,6 +4,9 @@ The counters ride along with the daily rollup, so the tables and all their repor
 Spark drops the aggregates that a particular report doesn't use.
 """
 
+import re
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from hazeline.frames import union_all
@@ -23,7 +26,7 @@ def _hits(rule_id: str) -> str:
     return f"hits {rule_id}"
 
 
-def tallied_readings(readings: DataFrame, feed: Feed, year: int = REPORT_YEAR) -> tuple[DataFrame, list[str]]:
+def _tallied_readings(readings: DataFrame, feed: Feed, year: int = REPORT_YEAR) -> tuple[DataFrame, list[str]]:
     """Clean readings that also count what all their copies held, and the aggregates that add those counts up."""
     rules = rules_for(readings, feed)
     fired = {rule: has_flag("flag_bits", position) for position, rule in enumerate(rules)}
@@ -44,13 +47,21 @@ def tallied_readings(readings: DataFrame, feed: Feed, year: int = REPORT_YEAR) -
 
 def audited_days(readings: DataFrame, feed: Feed, year: int = REPORT_YEAR) -> DataFrame:
     """Day statistics of the cleaned readings, with the counters for `rule_summary` and `impact_table`."""
-    clean, counters = tallied_readings(readings, feed, year)
+    clean, counters = _tallied_readings(readings, feed, year)
     return day_statistics(clean, feed, counters)
 
 
+def for_counting(feed: Feed) -> Feed:
+    """The feed with each daily quantile replaced by its mean, which is missing on the same days but needs no sort.
+
+    For audits that count the daily table's cells without delivering it.
+    """
+    return replace(feed, daily={name: feed.daily[re.sub(r"_p\d+$", "_mean", name)] for name in feed.daily})
+
+
 def audited_stations(readings: DataFrame, feed: Feed, year: int = REPORT_YEAR) -> DataFrame:
     """The same counters per station, for when no days are wanted."""
-    clean, counters = tallied_readings(readings, feed, year)
+    clean, counters = _tallied_readings(readings, feed, year)
     return clean.groupBy("station_id").agg(*exprs("count(*) AS readings", *counters))
 
 

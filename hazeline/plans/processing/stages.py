@@ -84,7 +84,8 @@ class StagedRun:
 
     def report(self) -> None:
         """Merge the written JSON reports into one per station, in `report`."""
-        files = checkpointed(read_report_folder(self.spark, self._written("report", "processed/reports")))
+        small_files = read_report_folder(self.spark, self._written("report", "processed/reports"))
+        files = checkpointed(small_files.repartition("file_id"))
         write_table(merge_reports(files, f"{self.folder}/report"), f"{self.folder}/report/rows")
 
     def chart(self) -> None:

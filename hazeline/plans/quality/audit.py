@@ -10,7 +10,7 @@ from hazeline.functions.flags import flag_ids
 from hazeline.functions.localtime import REPORT_YEAR, local_date, local_month, month_start
 from hazeline.functions.measures import is_polluted
 from hazeline.functions.sql import exprs
-from hazeline.operators.audit import audited_days, audited_stations, impact_table, rule_summary
+from hazeline.operators.audit import audited_days, audited_stations, for_counting, impact_table, rule_summary
 from hazeline.operators.cleaning import clean_readings, flag_readings, repaired
 from hazeline.operators.repeats import keep_first
 from hazeline.operators.rollups import merge_days
@@ -30,7 +30,7 @@ def _per_flag(flagged: DataFrame) -> DataFrame:
 
 def _audited_days(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> list[DataFrame]:
     def audit(feed: Feed) -> DataFrame:
-        return checkpointed(audited_days(read_readings(spark, data_dir, feed), feed, year))
+        return checkpointed(audited_days(read_readings(spark, data_dir, feed), for_counting(feed), year))
 
     return run_each(spark, audit, FEEDS)
 
