@@ -77,7 +77,8 @@ def refresh_after_late_readings(
 ) -> DataFrame:
     """Publish the daily table from the readings that came in time, add the late ones, and list the changed days.
 
-    The table `daily` then equals a full rebuild. Repeating or restarting the job leaves it the same.
+    The table `daily` then equals a full rebuild. Repeating or restarting the job leaves it the same. A folder is
+    published only once; to take in further readings of any kind, call `PublishedDays.refresh` with `seq > <last>`.
     """
     is_late = f"{hours_between('obs_time', 'received_at')} > {late_hours}"
     published = PublishedDays(spark, job_folder(spark, output_dir, "refresh_after_late_readings"))

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from hazeline.folders import escape_glob, exists, matching_paths
+
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
@@ -36,16 +38,18 @@ def run_stream(
     state_partitions: int | None = None,
 ) -> None:
     """Hand each micro-batch and its number to `take_batch`, resuming from the checkpoint below `folder`."""
+    spark, checkpoint = stream.sparkSession, f"{folder}/checkpoint"
+    if not exists(spark, checkpoint) and matching_paths(spark, f"{escape_glob(folder)}/*/commit=*"):
+        raise FileNotFoundError(f"{checkpoint} is gone, so new batches would be taken for finished ones")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
-    settings = stream.sparkSession.conf
-    usual = settings.get(_PARTITIONS_SETTING)
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    usual = spark.conf.get(_PARTITIONS_SETTING)
     # A stream copies the session's settings as it starts.
-    settings.set(_PARTITIONS_SETTING, state_partitions or usual)
+    spark.conf.set(_PARTITIONS_SETTING, state_partitions or usual)
     try:
         query = writer.foreachBatch(take_batch).trigger(**trigger).start()
     finally:
-        settings.set(_PARTITIONS_SETTING, usual)
+        spark.conf.set(_PARTITIONS_SETTING, usual)
     try:
         query.awaitTermination()
     finally:

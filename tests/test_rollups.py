@@ -13,6 +13,7 @@ from hazeline.operators.gaps import interpolate
 from hazeline.operators.quantiles import exact_quantiles
 from hazeline.plans.rollups.refresh import PublishedDays
 from hazeline.sources.exports import read_rollup, rounded_for_export
+from hazeline.sources.tables import read_readings
 from tests.compare import assert_same, stated, values
 from tests.faults import Stopped, stopping_at_commit
 from tests.rows import DAY, air, archived, weather
@@ -107,3 +108,10 @@ def test_a_stopped_and_repeated_refresh_equals_a_rebuild(spark, awkward_dir, out
 def test_without_late_readings_no_day_changes(spark, tables):
     data_dir = tables(weather_hourly=[weather("2024-05-01 10:00")], air_hourly=[air("2024-05-01 10:00")])
     assert plans.refresh_after_late_readings(spark, data_dir).isEmpty()
+
+
+def test_a_published_table_takes_in_whatever_arrived_since(spark, awkward_dir, output_dir):
+    published = PublishedDays(spark, output_dir)
+    published.publish(lambda feed: read_readings(spark, awkward_dir, feed).where("seq <= 9000"))
+    published.refresh(lambda feed: read_readings(spark, awkward_dir, feed), "seq > 9000")
+    assert_same(published.daily.read().drop("outcome"), stated("build_daily_table", awkward_dir), tolerance=1e-6)

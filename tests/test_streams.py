@@ -132,3 +132,9 @@ def test_with_an_interval_a_stream_keeps_running_until_it_is_stopped(spark, tmp_
         finally:
             query.stop()
     assert job.result().count() == 2
+
+
+def test_a_stream_refuses_tables_that_have_lost_their_checkpoint(spark, awkward_dir, output_dir):
+    Path(output_dir, "stream_outages/outages/commit=0").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        streaming.stream_outages(spark, awkward_dir, output_dir)
