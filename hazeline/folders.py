@@ -1,11 +1,14 @@
 """Where jobs keep their output and checkpoints, and small-file access on any file system that Spark reaches."""
 
+import logging
 import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # No hidden checksum file beside each file on a mounted disk. Other file systems ignore these options.
@@ -27,12 +30,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    """The job's own folder below `output_dir`, or a new one in the shared folder if none is given.
+    """The job's own folder below `output_dir`, or a new one in the shared folder, which is logged, if none is given.
 
     Jobs overwrite only what they themselves keep in there, never `output_dir` or other things in it.
     """
-    parent = output_dir or f"{shared_folder(spark)}/hazeline-{uuid.uuid4().hex}"
-    return f"{parent.rstrip('/')}/{job}"
+    if output_dir:
+        return f"{output_dir.rstrip('/')}/{job}"
+    folder = f"{shared_folder(spark)}/hazeline-output/{uuid.uuid4().hex}/{job}"
+    log.warning("%s was given no output folder and writes to %s", job, folder)
+    return folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -45,11 +51,15 @@ def set_down(rows: DataFrame) -> DataFrame:
     """Like `checkpointed`, for the state of a loop: the rows are written as a table in the shared folder.
 
     A checkpoint inherits its plan's size estimate, which every join multiplies, so that after some twenty steps Spark
-    spends all its time on that number. A written table starts from its true size.
+    spends all its time on that number. A written table starts from its true size, and can be read column by column.
+    The table gets a new folder, which is removed when the application ends.
     """
-    path = job_folder(rows.sparkSession, None, "step")
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/hazeline-scratch/{uuid.uuid4().hex}"
     rows.write.options(**PLAIN_FILES).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def escape_glob(path: str) -> str:

@@ -28,6 +28,14 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
+def join_large(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`join_summary` for two sides that both grow with the data, so that neither may ever be broadcast.
+
+    Spark judges a side by its compressed bytes, and ids and times compress to almost nothing.
+    """
+    return join_summary(rows, other.hint("merge"), keys, how)
+
+
 def cores(rows: DataFrame) -> int:
     """How many tasks the cluster runs at once."""
     return rows.sparkSession.sparkContext.defaultParallelism

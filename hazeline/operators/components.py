@@ -9,14 +9,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from hazeline.folders import set_down
-from hazeline.frames import join_summary
+from hazeline.frames import join_large
 from hazeline.functions.sql import exprs
 
 # A task contracts this many Arrow batches at a time: by default a million edges.
 _BATCHES_AT_ONCE = 100
 
 
-def _lowest_reachable(count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def lowest_reachable(count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0, the lowest node of each one's component."""
     roots = np.arange(count)
     while not np.array_equal(near := roots[sources], far := roots[targets]):
@@ -33,7 +33,7 @@ def _contract(batches: Iterator[pd.DataFrame], salt: int) -> Iterator[pd.DataFra
         nodes = pd.unique(ends)
         nodes = nodes[np.argsort(pd.util.hash_array(nodes + salt))]
         sources, targets = pd.Index(nodes).get_indexer(ends).reshape(-1, 2).T
-        yield pd.DataFrame({"node": nodes, "root": nodes[_lowest_reachable(len(nodes), sources, targets)]})
+        yield pd.DataFrame({"node": nodes, "root": nodes[lowest_reachable(len(nodes), sources, targets)]})
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -53,12 +53,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if roots.isEmpty():
             break
         renamings.append(roots.groupBy("node").agg(*exprs("min(root) AS component")))
-        edges = roots.join(renamings[-1], "node").selectExpr("root AS source", "component AS target")
+        edges = roots.join(renamings[-1].hint("merge"), "node").selectExpr("root AS source", "component AS target")
 
     # A name that drops out of the graph is a whole component. Any other is followed to its later name.
     final = roots.selectExpr("node", "root AS component").limit(0)
     for names in reversed(renamings):
         later = final.selectExpr("node AS component", "component AS final")
-        followed = join_summary(names, later, ["component"], "left")
+        followed = join_large(names, later, ["component"], "left")
         final = followed.selectExpr("node", "coalesce(final, component) AS component")
     return final
