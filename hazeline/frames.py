@@ -5,7 +5,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -59,6 +59,11 @@ def spread_keys(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_shuffle_tasks(rows), F.xxhash64(*keys))
 
 
+def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group rows for work that is heavy for its size, keeping adaptive execution from merging the tasks."""
+    return rows.repartition(_shuffle_tasks(rows), *keys).groupBy(*keys)
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], compute: Callable[[Arrays], Arrays | None], schema: str
 ) -> DataFrame:
@@ -79,4 +84,4 @@ def map_groups(
         arrays = [pa.array(columns[field.name], field.type, from_pandas=True) for field in arrow_schema]
         return pa.table(arrays, schema=arrow_schema)
 
-    return rows.repartition(_shuffle_tasks(rows), *keys).groupBy(*keys).applyInArrow(apply, result)
+    return spread_groups(rows, *keys).applyInArrow(apply, result)
