@@ -47,6 +47,11 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each row of a ragged array of integers, wrapping around at 64 bits."""
+    return np.diff(offsets_of(values)[offsets])
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Strings or binaries without nulls as a ragged array of bytes."""
     wide = texts.cast(pa.large_binary())
@@ -119,4 +124,4 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     position = np.repeat(starts - 8 * offsets[:-1], lanes) + np.arange(0, 8 * offsets[-1], 8)
     remaining = (np.repeat(ends, lanes) - position).view(np.uint64)
     own_bytes = eight_at[position] << (64 - 8 * np.minimum(remaining, 8))
-    return np.diff(offsets_of(mix(mix(own_bytes) + remaining).view(np.int64))[offsets]).view(np.uint64)
+    return row_sums(mix(mix(own_bytes) + remaining).view(np.int64), offsets).view(np.uint64)

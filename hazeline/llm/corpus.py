@@ -21,6 +21,11 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `doc_id` of the documents that the table `labels` marks as good."""
+    return read_corpus(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+
+
 def tokenizer_file(name: str, path: str | None = None) -> bytes:
     """The file at `path`, by default `name` in the folder `TOKENIZER_DIR`. It travels to executors with the tasks."""
     return (Path(path) if path else Path(os.environ["TOKENIZER_DIR"], name)).read_bytes()
@@ -40,18 +45,28 @@ class IdSet:
 
     def __init__(self, ids: DataFrame) -> None:
         stored = set_down(ids.toDF("chosen_id").dropna().distinct())
-        self._ids = stored.hint("broadcast" if stored.count() <= BROADCAST_IDS else "merge").alias("chosen")
+        self.size = stored.count()
+        self._ids = stored.hint("broadcast" if self.size <= BROADCAST_IDS else "merge").alias("chosen")
 
     def _join(self, rows: DataFrame, column: str, how: str) -> DataFrame:
         return rows.alias("given").join(self._ids, F.expr(f"given.{column} = chosen.chosen_id"), how)
 
     def keep(self, rows: DataFrame, column: str = "doc_id") -> DataFrame:
         """The rows whose id is in the set."""
-        return self._join(rows, column, "left_semi")
+        return self._join(rows, column, "left_semi") if self.size else rows.limit(0)
 
     def drop(self, rows: DataFrame, column: str = "doc_id") -> DataFrame:
         """The other rows, including those without an id."""
-        return self._join(rows, column, "left_anti")
+        return self._join(rows, column, "left_anti") if self.size else rows
+
+
+def one_per_id(rows: DataFrame) -> DataFrame:
+    """Of rows that begin with an id, one for each non-null id: the greatest. Only repeated ids' rows are shuffled."""
+    key = rows.columns[0]
+    named = rows.dropna(subset=key)
+    repeated = IdSet(named.groupBy(key).count().where("count > 1").select(key))
+    chosen = repeated.keep(named, key).groupBy(key).agg(*exprs("max(struct(*)) AS row")).select("row.*")
+    return repeated.drop(named, key).union(chosen)
 
 
 def smallest_reachable(links: DataFrame, id_column: str) -> DataFrame:

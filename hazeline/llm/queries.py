@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.folders import set_down
-from hazeline.llm.corpus import read_corpus
+from hazeline.llm.corpus import read_corpus, read_trusted_ids
+from hazeline.llm.embedding_dedup import near_duplicate_vectors
 from hazeline.llm.exact_dedup import exact_duplicates
+from hazeline.llm.main_text import extract_main_text, fit_potentials
+from hazeline.llm.masked_lm import fit_masked_model, pseudo_likelihoods
+from hazeline.llm.minhash import Similarity, near_duplicates
 from hazeline.llm.packing import pack_sequences
+from hazeline.llm.piece_sampling import PieceModel, sample_pieces
+from hazeline.llm.quality import classify_quality
 from hazeline.llm.secret_scan import BASE_DETECTORS, find_secrets
 from hazeline.llm.sharding import assign_shards, keyed_records
 
@@ -48,3 +54,36 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which one stays of those that have the same text apart from white space."""
     return exact_duplicates(read_corpus(spark, data_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of four-word shingles overlap by 80%, and tell which one of each group stays."""
+    return near_duplicates(read_corpus(spark, data_dir), Similarity(shingle_words=4))
+
+
+def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings that a cosine of 0.9 links, and tell which one of each group stays."""
+    return near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"))
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document as a reproducible random SentencePiece segmentation, and check that it decodes back."""
+    sampled = sample_pieces(read_corpus(spark, data_dir), PieceModel())
+    return sampled.selectExpr("doc_id", "BIGINT(size(piece_ids)) AS n_pieces", "lossless", "piece_ids")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its perplexity under a model of those labelled good, and tell whether it is kept."""
+    return classify_quality(read_corpus(spark, data_dir), read_trusted_ids(spark, data_dir))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every page's article, with a model learned from the pages whose markup declares theirs."""
+    pages = read_corpus(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_potentials(pages))
+
+
+def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a masked window network on all documents, and score each by how well its words are predicted."""
+    docs = read_corpus(spark, data_dir)
+    return pseudo_likelihoods(docs, fit_masked_model(docs))
