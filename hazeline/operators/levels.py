@@ -1,101 +1,56 @@
 """A common daily level for an area whose stations come and go.
 
-The model is value = level of the day + offset of the station, with a penalty on squared offsets. Each offset can be
-written in terms of the levels, which leaves one equation per day. That system grows with the square of the calendar
-but not with the network: blocks of stations contribute their parts, Spark adds them up, and one task per area solves.
-An area whose calendar is too long for that is solved by iteration instead, which gathers nothing but takes many passes.
+The model is value = level of the day + offset of the station, with a penalty on squared offsets. Each level can be
+written in terms of the offsets, which leaves one equation per station. Conjugate gradients solve those with one pass
+over the station-days per step, so neither an area's stations nor its calendar has to fit in a task.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 
-from hazeline.folders import checkpointed, set_down
-from hazeline.frames import Arrays, join_summary, map_groups
+from hazeline.folders import set_down
+from hazeline.frames import join_summary
 from hazeline.functions.sql import exprs, literal
 
-STATIONS_PER_BLOCK = 2048
-DIRECT_DAYS = 1500
-
+# The squared error at which to stop, as a share of the first.
 _CONVERGED = 1e-22
-_TERMS_SCHEMA = "day INT, other_day INT, weight DOUBLE, target DOUBLE"
-
-
-def _block_terms(block: Arrays) -> Arrays:
-    """A block's part of the upper triangle of the equations. The diagonal also carries the right-hand side."""
-    days, column = np.unique(block["day"], return_inverse=True)
-    stations, row = np.unique(block["station_id"], return_inverse=True)
-    reported, values = np.zeros((2, len(stations), len(days)))
-    reported[row, column], values[row, column] = 1, block["value"]
-    absorbed = reported / (reported.sum(axis=1, keepdims=True) + 1)
-    weights = np.diag(reported.sum(axis=0)) - absorbed.T @ reported
-    targets = values.sum(axis=0) - absorbed.T @ values.sum(axis=1)
-    first, second = np.nonzero(np.triu(weights))
-    on_diagonal = np.where(first == second, targets[first], 0)
-    return {"day": days[first], "other_day": days[second], "weight": weights[first, second], "target": on_diagonal}
-
-
-def _solve_levels(terms: Arrays) -> Arrays:
-    days, first = np.unique(terms["day"], return_inverse=True)
-    second = np.searchsorted(days, terms["other_day"])
-    weights = np.zeros((len(days), len(days)))
-    weights[first, second] = weights[second, first] = terms["weight"]
-    return {"day": days, "level": np.linalg.solve(weights, np.bincount(first, terms["target"]))}
-
-
-def _direct_levels(values: DataFrame, stations_per_block: int) -> DataFrame:
-    block = f"pmod(xxhash64(station_id), ceil(stations / {stations_per_block})) AS block"
-    blocked = values.selectExpr("area", "station_id", "day", "value", block)
-    terms = (
-        map_groups(blocked, ["area", "block"], _block_terms, _TERMS_SCHEMA)
-        .groupBy("area", "day", "other_day")
-        .agg(*exprs("sum(weight) AS weight", "sum(target) AS target"))
-    )
-    return map_groups(terms, ["area"], _solve_levels, "day INT, level DOUBLE")
 
 
-def _excess(cells: DataFrame, column: str) -> DataFrame:
+def _excess(cells: DataFrame, column: str, *carried: str) -> DataFrame:
     """Per station, its number of `days` and by how much it exceeds its area's daily means over all of them."""
-    means = cells.groupBy("area", "day").agg(*exprs(f"avg({column}) AS day_mean"))
-    compared = join_summary(cells, means, ["area", "day"]).groupBy("station_id")
+    means = cells.groupBy("area", "obs_date").agg(*exprs(f"avg({column}) AS day_mean"))
+    compared = join_summary(cells, means, ["area", "obs_date"]).groupBy("area", "station_id", *carried)
     return compared.agg(*exprs("count(*) AS days", f"sum({column} - day_mean) AS excess"))
 
 
-def _iterated_levels(values: DataFrame) -> DataFrame:
-    """Find the offsets by conjugate gradients, preconditioned by each station's number of days."""
-    state = _excess(values, "value").selectExpr("*", "0D AS offset", "excess AS residual", "0D AS direction")
-    errors = []
-    while True:
-        (error,) = state.selectExpr("sum(residual * residual / (days + 1))").first()
+def _offsets(values: DataFrame, max_steps: int) -> DataFrame:
+    """Steps are scaled by each station's number of days, and sum to 0 per area as the offsets must."""
+    state = set_down(_excess(values, "value")).selectExpr("*", "0D AS offset", "excess AS residual", "0D AS direction")
+    calendar, errors = values.select("station_id", "obs_date"), []
+    for _ in range(max_steps):
+        error = state.selectExpr("sum(residual * residual / (days + 1))").first()[0] or 0
         keep = error / errors[-1] if errors else 0
         errors.append(error)
-        if not error > _CONVERGED * errors[0]:
-            break
-        direction = f"residual / (days + 1) + {literal(keep)} * direction AS direction"
-        turned = state.selectExpr("station_id", "offset", "residual", direction)
-        state = set_down(turned.join(_excess(values.join(turned, "station_id"), "direction"), "station_id"))
+        if error <= _CONVERGED * max(errors[0], 1):
+            return state
+        centres = state.groupBy("area").agg(*exprs("avg(residual / (days + 1)) AS centre"))
+        direction = f"residual / (days + 1) - centre + {literal(keep)} * direction AS direction"
+        turned = join_summary(state, centres, ["area"]).selectExpr(
+            "area", "station_id", "offset", "residual", direction
+        )
+        state = set_down(_excess(calendar.join(turned, "station_id"), "direction", "offset", "residual", "direction"))
         (curvature,) = state.selectExpr("sum(direction * (direction + excess))").first()
         step = literal(error / curvature)
         moved = (f"offset + {step} * direction AS offset", f"residual - {step} * (direction + excess) AS residual")
-        state = state.selectExpr("station_id", "days", "direction", *moved)
-    return values.join(state, "station_id").groupBy("area", "day").agg(*exprs("avg(value - offset) AS level"))
+        state = state.selectExpr("area", "station_id", "days", "direction", *moved)
+    raise ArithmeticError(f"The stations' offsets didn't converge in {max_steps} steps")
 
 
-def common_levels(
-    stored: DataFrame,
-    area: str,
-    measure: str,
-    stations_per_block: int = STATIONS_PER_BLOCK,
-    direct_days: int = DIRECT_DAYS,
-) -> DataFrame:
+def common_levels(stored: DataFrame, area: str, measure: str, max_steps: int = 1000) -> DataFrame:
     """The `level` per area and `obs_date`, from one value per station and day. A station lies in one area.
 
     The rows are read several times: pass a written or checkpointed table.
     """
-    values = stored.selectExpr(f"{area} AS area", "station_id", "unix_date(obs_date) AS day", f"{measure} AS value")
-    extents = exprs("count(DISTINCT station_id) AS stations", f"count(DISTINCT day) <= {direct_days} AS is_short")
-    sizes = checkpointed(values.groupBy("area").agg(*extents))
-    sized = values.join(sizes, "area")
-    levels = _direct_levels(sized.where("is_short"), stations_per_block)
-    if not sizes.where("NOT is_short").isEmpty():
-        levels = levels.unionByName(_iterated_levels(checkpointed(sized.where("NOT is_short"))))
-    return levels.selectExpr(f"area AS {area}", "date_from_unix_date(day) AS obs_date", "level")
+    values = stored.selectExpr(f"{area} AS area", "station_id", "obs_date", f"{measure} AS value")
+    offsets = _offsets(values, max_steps).select("station_id", "offset")
+    levels = values.join(offsets, "station_id").groupBy("area", "obs_date").agg(*exprs("avg(value - offset) AS level"))
+    return levels.withColumnRenamed("area", area)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from hazeline.frames import Arrays, map_groups, union_all
 from hazeline.functions.localtime import hour_start, local_hour, time_block
+from hazeline.functions.measures import settled
 from hazeline.functions.sql import exprs
 from hazeline.operators.periods import with_day_type
 from hazeline.schema import READING_KEY, STATION_KEY, WEATHER_MEASURES
@@ -43,17 +44,9 @@ def _centred(terms: list[np.ndarray]) -> np.ndarray:
     return np.where(present, rows - means[:, None], 0)
 
 
-def _mean_before(hours: np.ndarray, values: np.ndarray, span: int) -> np.ndarray:
-    """For each of some sorted hours, the mean of the values in the `span` hours before it."""
-    starts = np.searchsorted(hours, hours - span)
-    sums, counts = (np.concatenate([[0], np.nancumsum(column)]) for column in (values, ~np.isnan(values)))
-    known = counts[:-1] - counts[starts]
-    return np.round((sums[:-1] - sums[starts]) / np.where(known > 0, known, np.nan), 6)
-
-
 def _weather_terms(station: Arrays) -> np.ndarray:
     measures = {name: station[name] for name in _AVERAGED} | {"prcp": np.log1p(station["prcp"])}
-    memories = (_mean_before(station["hour"], measures[name], span) for name, span in _MEMORIES)
+    memories = (station[f"{name}_{span}h"] for name, span in _MEMORIES)
     east, north = station["east"], station["north"]
     terms = [east, north, east * north, east * east]
     for values in (*measures.values(), *memories):
@@ -73,18 +66,31 @@ def _weather_factors(unsorted: Arrays) -> Arrays:
     station = {name: column[in_order] for name, column in unsorted.items()}
     weather = _weather_terms(station)
     terms = np.vstack([weather, _activity_terms(station)])
-    weights = np.linalg.solve(terms @ terms.T + _RIDGE * np.eye(len(terms)), terms @ np.log1p(station["pm2_5"]))
-    factors = np.exp(weights[: len(weather)] @ weather)
-    unobserved = np.isnan([station[name] for name in _AVERAGED]).all(axis=0)
-    relative = np.where(unobserved, np.nan, factors / factors.mean())
-    return {"hour": station["hour"], "pm2_5": station["pm2_5"], "weather_factor": relative}
+    (target,) = _centred([np.log1p(station["pm2_5"])])
+    weights = np.linalg.solve(terms @ terms.T + _RIDGE * np.eye(len(terms)), terms @ target)
+    factors, error = np.exp(weights[: len(weather)] @ weather), target - weights @ terms
+    unobserved = np.isnan([station[name] for name in (*_AVERAGED, "prcp_4h")]).all(axis=0)
+    explained = 1 - error.var() / target.var() if np.ptp(target) else np.nan
+    return {
+        "hour": station["hour"],
+        "pm2_5": station["pm2_5"],
+        "weather_factor": np.where(unobserved, np.nan, factors / factors.mean()),
+        "explained_share": np.full(len(factors), explained),
+    }
+
+
+def _memory(name: str, span: int) -> str:
+    value = "log1p(prcp)" if name == "prcp" else name
+    before = f"PARTITION BY station_id ORDER BY hour RANGE BETWEEN {span} PRECEDING AND 1 PRECEDING"
+    return f"{settled(f'avg({value}) OVER ({before})', 6)} AS {name}_{span}h"
 
 
 def normalise_for_weather(pm: DataFrame, weather: DataFrame, holiday_dates: DataFrame) -> DataFrame:
     """Per station and hour with valid PM2.5: its mean, the `weather_factor`, and the mean divided by that factor.
 
     A factor of 1.2 says that the hour's weather raised PM2.5 a fifth above the station's average weather. It is null,
-    like `normalised_pm2_5`, in hours without a weather reading.
+    like `normalised_pm2_5`, if nothing is known of the weather of that hour or the rain just before. Earlier weather
+    counts whether or not PM2.5 was measured then. `explained_share` is the fit (R²) of the station's model.
     """
     hours = (
         union_all([pm, weather.select(*READING_KEY, *WEATHER_MEASURES)])
@@ -98,11 +104,13 @@ def normalise_for_weather(pm: DataFrame, weather: DataFrame, holiday_dates: Data
                 "avg(cos(radians(wdir))) FILTER (WHERE wspd > 0) AS north",
             )
         )
+        .selectExpr("*", *(_memory(name, span) for name, span in _MEMORIES))
         .where("pm2_5 IS NOT NULL")
     )
     calendar = (f"{local_hour()} AS local_hour", "day_type = 'weekend' AS weekend", "day_type = 'holiday' AS holiday")
     timed = f"{hour_start('hour')} AS obs_time"
     described = with_day_type(hours.selectExpr("*", timed), holiday_dates).selectExpr(*hours.columns, *calendar)
-    factors = map_groups(described, STATION_KEY, _weather_factors, "hour BIGINT, pm2_5 DOUBLE, weather_factor DOUBLE")
+    schema = "hour BIGINT, pm2_5 DOUBLE, weather_factor DOUBLE, explained_share DOUBLE"
+    factors = map_groups(described, STATION_KEY, _weather_factors, schema)
     normalised = "pm2_5 / weather_factor AS normalised_pm2_5"
-    return factors.selectExpr("station_id", timed, "pm2_5", "weather_factor", normalised)
+    return factors.selectExpr("station_id", timed, "pm2_5", "weather_factor", normalised, "explained_share")

@@ -180,3 +180,17 @@ def test_normalising_recovers_planted_activity(spark, tables):
     assert np.isnan(found[-1])
     truth = activity * influence.mean()
     assert np.abs(found[:-1] - truth).mean() < 0.1 * np.abs(activity * influence - truth).mean()
+
+
+def test_rain_in_hours_without_pm_still_explains_the_washout(spark, tables):
+    wet = np.random.default_rng(4).random(60 * 24) < 0.03
+    washed = np.convolve(wet, [0, 1, 1, 1, 1])[: len(wet)] > 0
+    times = [at("2024-01-01 00:00") + hour * HOUR for hour in range(len(wet))]
+    data_dir = tables(
+        weather_hourly=[weather(time, prcp=20 * rains) for time, rains in zip(times, wet)],
+        air_hourly=[air(times[hour], pm2_5=15 if washed[hour] else 40) for hour in np.flatnonzero(~wet)],
+        holidays=[],
+    )
+    found = frame(plans.weather_normalised_pm(spark, data_dir))
+    means = found.groupby("pm2_5").normalised_pm2_5.mean()
+    assert means[15] == pytest.approx(means[40], rel=0.1) and found.explained_share.min() > 0.9

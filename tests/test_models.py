@@ -149,8 +149,7 @@ def test_province_levels_minimise_the_penalised_squares(spark, any_dir):
     assert_rows(plans.adjusted_province_pm(spark, any_dir), expected)
 
 
-@pytest.mark.parametrize("way", [{"stations_per_block": 2}, {"direct_days": 100}])
-def test_large_and_long_provinces_get_the_same_levels(spark, awkward_dir, way):
-    measured = read_archive(spark, awkward_dir).where("pm2_5_mean IS NOT NULL")
-    days = measured.selectExpr("*", "if(station_id IN (2, 4), 'short', 'long') AS province")
-    assert_same(common_levels(days, "province", TARGET, **way), common_levels(days, "province", TARGET))
+def test_levels_that_have_not_converged_are_refused(spark, awkward_dir):
+    days = read_archive(spark, awkward_dir).where("pm2_5_mean IS NOT NULL").selectExpr("*", "'all' AS province")
+    with pytest.raises(ArithmeticError, match="converge"):
+        common_levels(days, "province", TARGET, max_steps=1)
