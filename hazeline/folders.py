@@ -4,6 +4,7 @@ import logging
 import re
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PLAIN_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
+class MissingInput(FileNotFoundError):
+    """A stage can't run because what it reads isn't there."""
+
+    def __init__(self, stage: str, path: str):
+        super().__init__(f"Stage '{stage}' needs {path}, which is absent or unfinished")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor reaches. Only a session on a single machine may leave it unset."""
     context = spark.sparkContext
@@ -54,9 +62,16 @@ def set_down(rows: DataFrame) -> DataFrame:
     spends all its time on that number. A written table starts from its true size, and can be read column by column.
     The table gets a new folder, which is removed when the application ends.
     """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/hazeline-scratch/{uuid.uuid4().hex}"
-    rows.write.options(**PLAIN_FILES).parquet(path)
+    return set_down_all([rows])
+
+
+def set_down_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """`set_down` for one or more parts of a table, which are made and written one after the other."""
+    name = uuid.uuid4().hex
+    for rows in parts:
+        spark = rows.sparkSession
+        path = f"{shared_folder(spark)}/hazeline-scratch/{name}"
+        rows.write.options(**PLAIN_FILES).parquet(path, mode="append")
     made = spark._jvm.org.apache.hadoop.fs.Path(path)
     made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
     return spark.read.schema(rows.schema).parquet(path)
@@ -88,11 +103,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in files.globStatus(location) or ()]
 
 
-def fingerprint(spark: SparkSession, path: str) -> list[int]:
-    """File count, total size and modification time, which tell cheaply whether an input has changed."""
-    files, location = _locate(spark, path)
-    content = files.getContentSummary(location)
-    return [content.getFileCount(), content.getLength(), files.getFileStatus(location).getModificationTime()]
+def entries(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths directly below a folder, fetched page by page. A file gives itself."""
+    files, location = _locate(spark, folder)
+    statuses = files.listStatusIterator(location)
+    while statuses.hasNext():
+        yield statuses.next().getPath().toString()
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

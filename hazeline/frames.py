@@ -41,7 +41,7 @@ def cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
+def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -56,12 +56,12 @@ def spread_keys(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution goes by bytes and would give all that work to one task. A stated number of tasks prevents it,
     and the hash keeps Spark from passing an earlier, merged shuffle by the same key off as this one.
     """
-    return rows.repartition(_shuffle_tasks(rows), F.xxhash64(*keys))
+    return rows.repartition(shuffle_tasks(rows), F.xxhash64(*keys))
 
 
 def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
     """Group rows for work that is heavy for its size, keeping adaptive execution from merging the tasks."""
-    return rows.repartition(_shuffle_tasks(rows), *keys).groupBy(*keys)
+    return rows.repartition(shuffle_tasks(rows), *keys).groupBy(*keys)
 
 
 def map_groups(

@@ -21,7 +21,8 @@ def join_periods(rows: DataFrame, periods: DataFrame, keys: Sequence[str]) -> Da
     The join is on key and a block of some days. A busy key is thereby split over the calendar, and its rows meet only
     the periods near them. Periods are first cut to their key's dates, so an open-ended one costs nothing extra.
     """
-    spans = rows.groupBy(*keys).agg(*exprs("min(obs_date) AS first_date", "max(obs_date) AS last_date"))
+    asked_for = rows.join(periods.select(*keys).distinct(), list(keys), "left_semi")
+    spans = asked_for.groupBy(*keys).agg(*exprs("min(obs_date) AS first_date", "max(obs_date) AS last_date"))
     first, last = _block("greatest(start_date, first_date)"), _block("least(end_date, last_date)")
     pieces = (
         join_summary(periods, spans, keys)

@@ -13,14 +13,16 @@ from hazeline.sources.exports import rounded_for_export, write_json_reports, wri
 from hazeline.sources.raw_csv import load_lines, read_downloads
 
 
-def process_files(files: DataFrame, folder: str, year: int, zone: str, limits: Limits) -> DataFrame:
-    """Write `loaded`, `daily`, `weekly`, `monthly` and `reports` below a folder. Returns the unrounded days.
+def publish(
+    readings: dict[str, DataFrame], folder: str, year: int, zone: str, limits: Limits
+) -> tuple[list[DataFrame], DataFrame]:
+    """Write `daily`, `weekly`, `monthly` and `reports` below a folder, from the readings of each dataset.
 
-    The files are parsed, cleaned and rolled up once. All tables and reports derive from their day statistics.
+    The readings are cleaned and rolled up once, and all tables and reports derive from their day statistics. Returns
+    those statistics per feed, and the merged daily table.
     """
-    spark = files.sparkSession
     feeds = both_feeds(limits, zone)
-    readings = load_lines(files, f"{folder}/loaded")
+    spark = readings[feeds[0].dataset].sparkSession
     days = run_each(spark, lambda feed: checkpointed(audited_days(readings[feed.dataset], feed, year)), feeds)
     daily = checkpointed(merge_days(*days))
     run_together(
@@ -30,6 +32,12 @@ def process_files(files: DataFrame, folder: str, year: int, zone: str, limits: L
         lambda: write_rollup(weekly_table(daily), folder, "weekly", zone),
         lambda: write_rollup(monthly_table(daily), folder, "monthly", zone),
     )
+    return days, daily
+
+
+def process_files(files: DataFrame, folder: str, year: int, zone: str, limits: Limits) -> DataFrame:
+    """Parse files into `loaded` below a folder and `publish` their readings there. Returns the unrounded days."""
+    _, daily = publish(load_lines(files, f"{folder}/loaded"), folder, year, zone, limits)
     return daily.select(*DAILY_COLUMNS)
 
 

@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.folders import checkpointed, exists, fingerprint, job_folder, read_note, write_note
+from hazeline.folders import MissingInput, exists, job_folder, read_note, write_note
 from hazeline.frames import union_all
 from hazeline.functions.localtime import LOCAL_ZONE, REPORT_YEAR
 from hazeline.functions.sql import exprs
@@ -18,19 +18,13 @@ from hazeline.plans.reports.merged import merge_reports
 from hazeline.rules import STANDARD_LIMITS, Limits
 from hazeline.session import run_each
 from hazeline.sources.exports import ROLLUP_FILES, read_rollup, write_table
+from hazeline.sources.files import fingerprint
 from hazeline.sources.json_reports import read_report_folder
 from hazeline.sources.raw_csv import downloads_path, read_downloads
 
 log = logging.getLogger(__name__)
 
 
-class MissingInput(FileNotFoundError):
-    """A stage can't run because what it reads isn't there."""
-
-    def __init__(self, stage: str, path: str):
-        super().__init__(f"Stage '{stage}' needs {path}, which is absent or unfinished")
-
-
 @dataclass(frozen=True)
 class RunSettings:
     """Everything that decides what a run writes."""
@@ -69,7 +63,7 @@ class StagedRun:
 
         def read_back(name: str) -> DataFrame:
             self._written(stage, f"processed/{name}")
-            return checkpointed(read_rollup(self.spark, f"{self.folder}/processed", name))
+            return read_rollup(self.spark, f"{self.folder}/processed", name)
 
         if not self._rollups:
             self._rollups = dict(zip(ROLLUP_FILES, run_each(self.spark, read_back, ROLLUP_FILES)))
@@ -84,8 +78,7 @@ class StagedRun:
 
     def report(self) -> None:
         """Merge the written JSON reports into one per station, in `report`."""
-        small_files = read_report_folder(self.spark, self._written("report", "processed/reports"))
-        files = checkpointed(small_files.repartition("file_id"))
+        files = read_report_folder(self.spark, self._written("report", "processed/reports"))
         write_table(merge_reports(files, f"{self.folder}/report"), f"{self.folder}/report/rows")
 
     def chart(self) -> None:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.folders import checkpointed, job_folder
-from hazeline.frames import union_all
+from hazeline.frames import shuffle_tasks, union_all
 from hazeline.functions.flags import flag_ids
 from hazeline.functions.localtime import REPORT_YEAR, local_date, local_month, month_start
 from hazeline.functions.measures import is_polluted
@@ -14,12 +14,12 @@ from hazeline.operators.audit import audited_days, audited_stations, for_countin
 from hazeline.operators.cleaning import clean_readings, flag_readings, repaired
 from hazeline.operators.repeats import keep_first
 from hazeline.operators.rollups import merge_days
-from hazeline.plans.reports.merged import merge_reports
+from hazeline.plans.reports.merged import MERGED_COLUMNS
 from hazeline.rules import AIR, FEEDS, Feed
 from hazeline.schema import READING_KEY
 from hazeline.session import run_each
-from hazeline.sources.exports import write_json_reports
-from hazeline.sources.json_reports import as_report_files, impact_documents, summary_documents
+from hazeline.sources.exports import write_csv_per, write_json_reports
+from hazeline.sources.json_reports import impact_documents, summary_documents
 from hazeline.sources.tables import per_feed, read_readings
 
 
@@ -78,10 +78,17 @@ def station_quality_report(
     Both halves come from one pass over the readings. Writes CSV per station, sorted by id, to `merged`.
     """
     days = _audited_days(spark, data_dir, year)
-    documents = audit_documents(days, merge_days(*days), FEEDS, year)
+    summaries = (rule_summary(audited, feed, year) for audited, feed in zip(days, FEEDS))
+    halves = [
+        union_all(summaries).withColumnRenamed("rule_id", "report_id"),
+        impact_rows(impact_table(*days, merge_days(*days))),
+    ]
+    merged = checkpointed(
+        union_all(halves).select("station_id", "report_id", "dataset", "description", "hit_count", "percentage")
+    )
     folder = job_folder(spark, output_dir, "station_quality_report")
-    merged = merge_reports(checkpointed(as_report_files(documents)), folder)
-    return merged.select("station_id", "report_id", "dataset", "description", "hit_count", "percentage")
+    write_csv_per(merged, f"{folder}/merged", "station_id", ["report_id", "dataset"], MERGED_COLUMNS)
+    return merged
 
 
 def flag_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,15 +133,18 @@ def cleaning_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 def flagged_review_sample(spark: SparkSession, data_dir: str, size: int = 100, seed: int = 0) -> DataFrame:
     """Draw a repeatable random sample of the readings flagged by each rule, for people to review.
 
-    The readings whose `seq` hashes lowest are drawn, so row order plays no part. Each task passes on only its own
-    `size` best of a rule.
+    The readings whose `seq` hashes lowest are drawn, so row order plays no part. A rule's readings are first dealt
+    over all tasks, each of which passes on only its own `size` best.
     """
     flags = checkpointed(per_feed(spark, data_dir, lambda readings, feed: _per_flag(flag_readings(readings, feed))))
     populations = flags.groupBy("dataset", "rule_id").agg(*exprs("count(*) AS population"))
     stratum = "PARTITION BY dataset, rule_id"
     lot = f"xxhash64({seed}, dataset, rule_id, seq)"
+    heat = f"{stratum}, pmod(xxhash64(seq), {shuffle_tasks(flags)})"
     return (
-        flags.selectExpr("*", f"row_number() OVER ({stratum} ORDER BY {lot}, seq) AS place")
+        flags.selectExpr("*", f"row_number() OVER ({heat} ORDER BY {lot}, seq) AS heat_place")
+        .where(f"heat_place <= {size}")
+        .selectExpr("*", f"row_number() OVER ({stratum} ORDER BY {lot}, seq) AS place")
         .where(f"place <= {size}")
         .selectExpr("*", f"row_number() OVER ({stratum} ORDER BY seq) AS draw_no")
         .join(populations, ["dataset", "rule_id"])

@@ -10,6 +10,8 @@ from hazeline.sources.exports import write_csv, write_csv_per
 from hazeline.sources.json_reports import parse_reports, report_rows, skipped_reports
 from hazeline.sources.tables import read_table
 
+MERGED_COLUMNS = ("report_id AS id", "description", "hit_count AS count", "percentage", "dataset")
+
 _ROW_KEY = ("file_id", "report_id", "run_id", "station_id")
 
 
@@ -35,8 +37,7 @@ def merge_reports(files: DataFrame, folder: str) -> DataFrame:
 
     def deliver() -> DataFrame:
         rows = checkpointed(_all_rows(parsed))
-        columns = ["report_id AS id", "description", "hit_count AS count", "percentage", "dataset"]
-        write_csv_per(rows, f"{folder}/merged", "run_id", ["report_id", "file_id"], columns)
+        write_csv_per(rows, f"{folder}/merged", "run_id", ["report_id", "file_id"], MERGED_COLUMNS)
         return rows
 
     merged, _ = run_together(

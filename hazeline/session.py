@@ -1,8 +1,10 @@
 """Session set-up for the command line, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
+from threading import RLock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,6 +19,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_CHANGING_SETTINGS = RLock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs also run on any session of the caller's own."""
@@ -24,6 +28,21 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the actions within, and then leave the session as it was."""
+    with _CHANGING_SETTINGS:
+        usual = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            if usual is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, usual)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so that one's last tasks don't leave the cluster idle.
 

@@ -6,17 +6,18 @@ All writes go through Spark's commit protocol and replace what the same job wrot
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from hazeline.folders import PLAIN_FILES
-from hazeline.frames import cores, spread_keys
+from hazeline.frames import shuffle_tasks, spread_keys
 from hazeline.functions.csv_text import written_date
 from hazeline.functions.localtime import LOCAL_ZONE, day_start, time_text
 from hazeline.functions.measures import export_rounded
 from hazeline.functions.sql import literal
 from hazeline.schema import DAILY_MEASURES, doubles
+from hazeline.sources.files import read_in_slices
 
-ONE_FILE_ROWS = 500_000
+# Fewer lines than this aren't worth a task of their own.
+_TASK_LINES = 1000
 
 _WRITE_OPTIONS = {
     # Readers tell a finished folder by its _SUCCESS file.
@@ -70,28 +71,14 @@ def _write_sorted(arranged: DataFrame, path: str, key: str, order: Sequence[str]
     overwriting(lines).partitionBy(key).csv(path, **_CSV_OPTIONS)
 
 
-def write_csv_per(
-    stored: DataFrame,
-    path: str,
-    key: str,
-    order: Sequence[str],
-    columns: Sequence[str],
-    split_above: int = ONE_FILE_ROWS,
-) -> None:
+def write_csv_per(stored: DataFrame, path: str, key: str, order: Sequence[str], columns: Sequence[str]) -> None:
     """Write the `columns` expressions as headered CSV in a folder `<key>=<value>` per key, sorted by `order`.
 
-    A key gets one file, unless it is one of the largest and has more than `split_above` rows. Those are shared out in
-    sorted ranges, whose files follow each other in the order of their names. Any other key is smaller than a task's
-    fair share. The rows are read more than once: pass a written or checkpointed table.
+    Tasks take equal ranges of the sorted lines. A key that reaches into several has a file from each, and those follow
+    each other in the order of their names. The rows are read more than once: pass a written or checkpointed table.
     """
-    tasks = max(stored.rdd.getNumPartitions(), cores(stored))
-    sizes = stored.groupBy(key).count().where(f"count > {split_above}")
-    largest = [row[key] for row in sizes.orderBy("count", ascending=False).take(tasks)]
-    if largest:
-        arranged = stored.repartitionByRange(tasks, key, F.when(F.col(key).isin(largest), F.struct(*order)))
-    else:
-        arranged = stored.repartition(tasks, key)
-    _write_sorted(arranged, path, key, order, columns)
+    tasks = min(stored.count() // _TASK_LINES + 1, shuffle_tasks(stored))
+    _write_sorted(stored.repartitionByRange(tasks, key, *order), path, key, order, columns)
 
 
 def write_json_reports(documents: DataFrame, path: str) -> None:
@@ -100,6 +87,12 @@ def write_json_reports(documents: DataFrame, path: str) -> None:
     writer.json(path, ignoreNullFields=True)
 
 
+def write_json_texts(documents: DataFrame, path: str) -> None:
+    """Like `write_json_reports` for a finished `json_text`, whose keys need not be known beforehand."""
+    texts = spread_keys(documents.select("station_id", "report", "json_text"), "station_id")
+    overwriting(texts).partitionBy("station_id", "report").text(path)
+
+
 def rounded_for_export(rows: DataFrame) -> DataFrame:
     """Every measure to two decimals."""
     return rows.selectExpr(
@@ -120,8 +113,8 @@ def write_rollup(table: DataFrame, folder: str, grain: str, zone: str = LOCAL_ZO
 def read_rollup(spark: SparkSession, folder: str, grain: str) -> DataFrame:
     """Read back what `write_rollup` delivered. A file with other headers or unreadable values fails the job."""
     period, schema = ROLLUP_FILES[grain]
-    files = spark.read.schema(f"time STRING, {schema}, station_id BIGINT").csv(
-        f"{folder}/{grain}", header=True, escape='"', enforceSchema=False, mode="FAILFAST"
-    )
+    path, strict = f"{folder}/{grain}", {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+    reader = spark.read.schema(f"time STRING, {schema}, station_id BIGINT").options(basePath=path, **strict)
+    files = read_in_slices(spark, path, reader.csv)
     values = [f"{header} AS {header.lower()}" for header in files.columns if header not in ("time", "station_id")]
     return files.selectExpr("station_id", f"{written_date('time')} AS {period}", *values).fillna({"qa_flags": ""})

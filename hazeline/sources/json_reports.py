@@ -1,9 +1,11 @@
 """The JSON form of rule summaries and impact reports: building the documents and reading them as rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.folders import checkpointed
 from hazeline.functions.json_values import (
     as_integer,
     as_number,
@@ -14,8 +16,9 @@ from hazeline.functions.json_values import (
     parse_sealed,
     whole_document,
 )
-from hazeline.functions.sql import array_of, evaluated_once, exprs, literal
+from hazeline.functions.sql import array_of, evaluated_once, exprs, literal, rows_of
 from hazeline.rules import GENERAL_RULES, Feed
+from hazeline.session import setting
 
 SUMMARY_NAME = "qa_summary"
 IMPACT_NAME = "qa_impact_report"
@@ -93,41 +96,50 @@ def impact_documents(impact: DataFrame) -> DataFrame:
     return impact.selectExpr("station_id", f"'{IMPACT_NAME}' AS report", *fields(IMPACT_LAYOUT))
 
 
-def _report_files(reports: DataFrame, json_text: str, written_at: str) -> DataFrame:
-    return reports.selectExpr(
-        "xxhash64(station_id, report) AS file_id",
-        "station_id AS run_id",
-        "station_id",
-        f"{written_at} AS written_at",
-        "concat(station_id, '/', report, '.json') AS file_path",
-        f"{json_text} AS json_text",
-    )
+def impact_rows(impact: DataFrame) -> DataFrame:
+    """An impact table as the rows that its reports would give when merged."""
 
+    def column(path: str) -> str | dict:
+        return reduce(dict.get, path.split("."), IMPACT_LAYOUT)
 
-def as_report_files(documents: DataFrame) -> DataFrame:
-    """Summary and impact documents in the shape of the table `report_files`. Each station's form one run."""
-    json_text = "to_json(struct(* EXCEPT (station_id, report)), map('ignoreNullFields', 'true'))"
-    return _report_files(documents, json_text, written_at="current_timestamp()")
+    counters = [(label, description, column(paths[-1])) for label, description, *paths in IMPACT_COUNTERS]
+    counters += [
+        (f"CLEAN-CORRECT-{key}", f"Cells corrected by {key}", name) for key, name in column(_CORRECTED).items()
+    ]
+    lines = rows_of(
+        f"{literal(f'IMPACT-{label}')} AS report_id, {literal(description)} AS description, {name} AS hit_count"
+        for label, description, name in counters
+    )
+    return impact.selectExpr("station_id", lines)
 
 
 def read_report_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The JSON reports written to a folder, `as_report_files`."""
+    """The JSON reports written to a folder, in the shape of the table `report_files`. Each station's form one run."""
     folders = "regexp_extract(_metadata.file_path, '/station_id=([^/]+)/report=([^/]+)/[^/]+$', {})"
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).selectExpr(
-        "value",
-        "_metadata.file_modification_time",
-        f"bigint({folders.format(1)}) AS station_id",
-        f"{folders.format(2)} AS report",
-    )
-    return _report_files(files, "value", written_at="file_modification_time")
+
+    def read(paths: list[str]) -> DataFrame:
+        return spark.read.text(paths, wholetext=True, recursiveFileLookup=True).selectExpr(
+            f"bigint({folders.format(1)}) AS station_id",
+            "station_id AS run_id",
+            f"concat(station_id, '/', {folders.format(2)}, '.json') AS file_path",
+            "xxhash64(file_path) AS file_id",
+            "_metadata.file_modification_time AS written_at",
+            "value AS json_text",
+        )
+
+    return read_in_slices(spark, path, lambda paths: read(paths).hint("rebalance"))
 
 
 def parse_reports(files: DataFrame) -> DataFrame:
-    """Classify report files by name and parse them: `kind`, `dataset`, `document`, and a `reason` if unusable.
+    """Classify report files by name and parse them, once: `kind`, `dataset`, `document`, and a `reason` if unusable.
 
-    Switches the session to letting the last of repeated JSON keys count; by default Spark rejects such documents.
+    The last of repeated JSON keys counts. By default Spark rejects such documents.
     """
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    with setting(files.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return checkpointed(_parsed(files))
+
+
+def _parsed(files: DataFrame) -> DataFrame:
     name = "substring_index(file_path, '/', -1)"
     classified = files.selectExpr(
         "*",

@@ -12,6 +12,7 @@ from hazeline.functions.csv_text import is_missing_token, parse_number, parse_ti
 from hazeline.functions.sql import any_of, array_of, evaluated_once, literal, total
 from hazeline.schema import DATASET_MEASURES
 from hazeline.sources.exports import write_table
+from hazeline.sources.files import read_files
 from hazeline.sources.tables import read_table, table_path
 
 LINE_COLUMNS = ("file_id", "line_no", "station_id", "dataset", "obs_time")
@@ -29,18 +30,15 @@ _SLOTS = range(5)
 def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     """CSV files that lie in `<station_id>/<dataset>/` below a folder, in the shape of the table `raw_files`.
 
-    `file_id` follows the second in which a file was written and then its path, so the earlier download of a reading
-    counts. Only the listing is numbered, not the texts. Spark passes over files of no bytes at all.
+    Every file gets a row, whatever its name and even if it is empty. A station's `file_id` follows the time of writing
+    and then the path, so the earlier download of a reading counts.
     """
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    second = "unix_seconds(modificationTime)"
-    file_id = f"shiftleft({second}, 30) + row_number() OVER (PARTITION BY {second} ORDER BY path)"
-    return files.join(files.selectExpr("path", f"{file_id} AS file_id"), "path", "left").selectExpr(
+    return read_files(spark, path).selectExpr(
         "file_id",
         "try_cast(split_part(path, '/', -3) AS BIGINT) AS station_id",
         "split_part(path, '/', -2) AS dataset",
         "split_part(path, '/', -1) AS file_name",
-        "make_valid_utf8(string(content)) AS csv_text",
+        "text AS csv_text",
     )
 
 

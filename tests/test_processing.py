@@ -98,3 +98,13 @@ def test_a_stage_names_its_absent_input(spark, tmp_path, stage):
 
 def test_a_run_without_a_usable_download_ends_empty(spark, tables):
     assert plans.run_all_stages(spark, tables(raw_files=[download("Not found")])).isEmpty()
+
+
+def test_a_correction_of_the_same_length_reaches_the_output(spark, tmp_path, output_dir):
+    path = tmp_path / "raw_files/1/weather/2024.csv"
+    path.parent.mkdir(parents=True)
+    for temp in ("21.0", "31.0"):
+        path.write_text(f"{WEATHER_HEADER}\n2024-05-01 10:00:00,{temp},0,1,2,1000")
+        with patch.multiple(StagedRun, **dict.fromkeys(["report", "chart", "analyse"], lambda _: None)):
+            StagedRun(spark, output_dir, RunSettings(str(tmp_path))).run()
+        assert csv_rows(output_dir, "processed/daily/station_id=1")[0]["temperature_mean"] == temp
