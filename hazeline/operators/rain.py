@@ -1,8 +1,11 @@
 """Rain events: wet readings that follow each other closely."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from hazeline.operators.sequences import merge_spans
+from hazeline.schema import STATION_KEY
 
 EVENT_GAP_HOURS = 3
 
@@ -19,6 +22,6 @@ def wet_spans(clean: DataFrame) -> DataFrame:
     )
 
 
-def rain_events(spans: DataFrame, gap_hours: int = EVENT_GAP_HOURS) -> DataFrame:
+def rain_events(spans: DataFrame, gap_hours: int = EVENT_GAP_HOURS, keys: Sequence[str] = STATION_KEY) -> DataFrame:
     """Unite `wet_spans` or earlier events that are at most `gap_hours` apart. Dry readings between don't matter."""
-    return merge_spans(spans, gap_hours, {"wet_readings": "sum", "rain_total": "sum", "rain_peak": "max"})
+    return merge_spans(spans, gap_hours, {"wet_readings": "sum", "rain_total": "sum", "rain_peak": "max"}, keys)

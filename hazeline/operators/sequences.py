@@ -117,8 +117,10 @@ def constant_runs(readings: DataFrame, measures: Sequence[str], min_hours: int,
     )
 
 
-def merge_spans(spans: DataFrame, gap_hours: int, combine: dict[str, str] | None = None) -> DataFrame:
-    """Unite a station's spans, `start_time` to `end_time`, that overlap or are at most `gap_hours` apart.
+def merge_spans(
+    spans: DataFrame, gap_hours: int, combine: dict[str, str] | None = None, keys: Sequence[str] = ("station_id",)
+) -> DataFrame:
+    """Unite each key's spans, `start_time` to `end_time`, that overlap or are at most `gap_hours` apart.
 
     `combine` names the aggregate, such as `sum` or `max`, for each further column. A single reading is a span of no
     length, and the result can be merged again with later spans. Spans that start in the same block of `gap_hours`
@@ -126,14 +128,14 @@ def merge_spans(spans: DataFrame, gap_hours: int, combine: dict[str, str] | None
     """
     combined = {"start_time": "min", "end_time": "max", **(combine or {})}
     aggregates = exprs(*(f"{aggregate}({name}) AS {name}" for name, aggregate in combined.items()))
-    in_order = "PARTITION BY station_id ORDER BY start_time"
+    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY start_time"
     reached = f"max(end_time) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        spans.groupBy("station_id", *exprs(f"{time_block('start_time', gap_hours)} AS block"))
+        spans.groupBy(*keys, *exprs(f"{time_block('start_time', gap_hours)} AS block"))
         .agg(*aggregates)
         .selectExpr("*", f"{hours_between(reached, 'start_time')} > {gap_hours} AS after_gap")
         .selectExpr("*", f"count_if(after_gap) OVER ({in_order}) AS span_no")
-        .groupBy("station_id", "span_no")
+        .groupBy(*keys, "span_no")
         .agg(*aggregates)
         .drop("span_no")
     )

@@ -1,12 +1,14 @@
 """Bringing downloads into stores that hold one reading per station and time.
 
-A merge is one commit with only the rows that it adds or replaces, so it never rewrites the store, and it takes effect
-whole or not at all.
+A merge is one commit with only the rows that it adds or replaces, so it never rewrites the store, reads only the months
+that it touches, and takes effect whole or not at all.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.folders import job_folder
+from hazeline.folders import checkpointed, job_folder
+from hazeline.frames import join_large, union_all
+from hazeline.functions.localtime import local_month
 from hazeline.operators.cleaning import arrival_order
 from hazeline.operators.repeats import keep_first
 from hazeline.rules import AIR, WEATHER
@@ -22,44 +24,59 @@ from hazeline.sources.tables import read_readings, read_table
 def weather_store(spark: SparkSession, path: str) -> AppendTable:
     """The weather store, in which the first reading of a station and time stays for good."""
     schema = f"station_id BIGINT, obs_time TIMESTAMP, origin STRING, file_id BIGINT, {doubles(WEATHER.measures)}"
-    return AppendTable(spark, path, schema)
+    return AppendTable(spark, path, schema, part=local_month())
 
 
 def air_store(spark: SparkSession, path: str) -> KeyedTable:
     """The air-quality store, in which the newest download of a station and time counts."""
     source = "outcome STRING, response_id BIGINT, fetched_at TIMESTAMP"
     schema = f"station_id BIGINT, obs_time TIMESTAMP, {source}, {doubles(AIR.measures)}"
-    return KeyedTable(spark, path, schema, READING_KEY)
+    return KeyedTable(spark, path, schema, READING_KEY, part=local_month())
+
+
+def _add_unknown(store: AppendTable, readings: DataFrame) -> None:
+    offered = checkpointed(readings)
+    store.append(join_large(offered, store.read(near=offered), READING_KEY, "left_anti"), store.next_commit())
+
+
+def merge_readings(store: AppendTable, readings: DataFrame) -> None:
+    """Add the first of a station's own weather readings for every time that the store lacks."""
+    _add_unknown(store, keep_first(readings).selectExpr("*", "'store' AS origin", "bigint(NULL) AS file_id"))
 
 
 def merge_files(store: AppendTable, files: DataFrame) -> None:
     """Add the first downloaded weather reading of every station and time that the store lacks."""
     lines = readings_of(parse_lines(files), WEATHER.dataset).drop("text_cells")
-    # Stations and times compress so well that the store's file size would talk Spark into broadcasting them.
-    new = keep_first(lines, order=arrival_order(lines)).join(store.read().hint("merge"), READING_KEY, "left_anti")
-    store.append(new.selectExpr("*", "'file' AS origin"), store.next_commit())
+    _add_unknown(store, keep_first(lines, order=arrival_order(lines)).selectExpr("*", "'file' AS origin"))
+
+
+def upsert_readings(store: KeyedTable, readings: DataFrame) -> None:
+    """Add the stations' own air readings that the store lacks. A download that came before one has then updated it."""
+    held, firsts = store.read(near=readings), keep_first(readings)
+    new = join_large(firsts, held, READING_KEY, "left_anti").selectExpr("*", "'kept' AS outcome")
+    covered = join_large(held.where("outcome = 'inserted'").drop("outcome"), firsts, READING_KEY, "left_semi")
+    store.upsert(union_all([new, covered.selectExpr("*", "'updated' AS outcome")]), store.next_commit())
 
 
 def upsert_responses(store: KeyedTable, responses: DataFrame) -> None:
     """Let valid responses replace or add readings, unless the store already holds a newer download of them."""
-    held = store.read().selectExpr(*READING_KEY, "struct(outcome, fetched_at, response_id) AS held")
+    offered = checkpointed(keep_first(expand_responses(responses), order=NEWEST_FIRST))
+    held = store.read(near=offered).selectExpr(*READING_KEY, "struct(outcome, fetched_at, response_id) AS held")
     winners = (
-        keep_first(expand_responses(responses), order=NEWEST_FIRST)
-        .join(held, READING_KEY, "left")
+        join_large(offered, held, READING_KEY, "left")
         .where("held.response_id IS NULL OR (fetched_at, response_id) > (held.fetched_at, held.response_id)")
         .selectExpr("*", "if(held.outcome IN ('kept', 'updated'), 'updated', 'inserted') AS outcome")
     )
-    store.upsert(winners, store.changes.next_commit())
+    store.upsert(winners, store.next_commit())
 
 
 def merge_files_into_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge downloaded weather files into the stored readings, adding only the times that aren't there yet.
 
-    The table `store` starts from the hourly table on the first run. Returns all of it.
+    Every run first brings the table `store` up to date with the hourly table. Returns all of it.
     """
     store = weather_store(spark, f"{job_folder(spark, output_dir, 'merge_files_into_store')}/store")
-    stored = keep_first(read_readings(spark, data_dir, WEATHER))
-    store.append(stored.selectExpr("*", "'store' AS origin", "bigint(NULL) AS file_id"), commit=0)
+    merge_readings(store, read_readings(spark, data_dir, WEATHER))
     merge_files(store, read_downloads(spark, data_dir))
     return store.read()
 
@@ -67,18 +84,15 @@ def merge_files_into_store(spark: SparkSession, data_dir: str, output_dir: str |
 def upsert_air_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert air-quality responses into the stored readings; the newest download of each time wins.
 
-    The table `store` starts from the hourly table on the first run, and unusable responses go to `invalid`. Returns
-    the whole store, each row marked `kept`, `updated` or `inserted`.
+    Every run first brings the table `store` up to date with the hourly table. Unusable responses go to `invalid`.
+    Returns the whole store, each row marked `kept`, `updated` or `inserted`.
     """
     folder = job_folder(spark, output_dir, "upsert_air_responses")
     store = air_store(spark, f"{folder}/store")
     responses = read_table(spark, data_dir, "air_responses")
-    stored = keep_first(read_readings(spark, data_dir, AIR)).selectExpr(
-        "*", "'kept' AS outcome", "bigint(NULL) AS response_id", "timestamp(NULL) AS fetched_at"
-    )
     run_together(
         spark,
-        lambda: store.upsert(stored, commit=0),
+        lambda: upsert_readings(store, read_readings(spark, data_dir, AIR)),
         lambda: write_table(invalid_responses(responses), f"{folder}/invalid"),
     )
     upsert_responses(store, responses)

@@ -4,10 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.folders import checkpointed, job_folder
-from hazeline.frames import union_all
-from hazeline.functions.localtime import hours_between, local_date
-from hazeline.functions.sql import any_of
+from hazeline.folders import job_folder
+from hazeline.frames import join_large, union_all
+from hazeline.functions.localtime import hours_between, local_date, month_start
+from hazeline.functions.sql import any_of, exprs
 from hazeline.operators.cleaning import clean_readings
 from hazeline.operators.rollups import day_statistics, merge_days
 from hazeline.rules import FEEDS, Feed
@@ -19,57 +19,74 @@ from hazeline.sources.tables import read_readings
 _SMALLEST_CHANGE = "1e-6"
 
 
+def _day_statistics(readings: DataFrame, feed: Feed) -> DataFrame:
+    """Each day's statistics with what they were made from: the number of rows `received`, and their `last_seq`."""
+    clean = clean_readings(readings, feed, ["count(*) AS received", "max(seq) AS last_seq"])
+    return day_statistics(clean, feed, ["sum(received) AS received", "max(last_seq) AS last_seq"])
+
+
 class PublishedDays:
     """A daily table, kept together with each feed's unfilled day statistics.
 
-    With those at hand, new readings cause only their own days to be rolled up again. Filling can carry a change to
-    any day of a station, so that much smaller step is repeated for the whole of each affected station.
+    Those record which readings each day was made from, so only days that have gained some are rolled up again. Filling
+    can carry a change to any day of a station, so that much smaller step is repeated for all of each affected station.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         def table(name: str, columns: str) -> KeyedTable:
             schema = f"station_id BIGINT, obs_date DATE, {columns}, qa_flags STRING"
-            return KeyedTable(spark, f"{folder}/{name}", schema, DAY_KEY)
+            return KeyedTable(spark, f"{folder}/{name}", schema, DAY_KEY, part=month_start())
 
         self.spark = spark
         self.daily = table("daily", f"outcome STRING, {doubles(DAILY_MEASURES)}")
-        self.unfilled = {feed.dataset: table(f"{feed.dataset}_days", doubles(feed.daily)) for feed in FEEDS}
+        self.unfilled = {
+            feed.dataset: table(f"{feed.dataset}_days", f"received BIGINT, last_seq BIGINT, {doubles(feed.daily)}")
+            for feed in FEEDS
+        }
 
     def publish(self, readings: Callable[[Feed], DataFrame]) -> None:
         """Build the table from each feed's readings, unless that has been done."""
 
         def roll_up(feed: Feed) -> DataFrame:
-            days = self.unfilled[feed.dataset]
-            days.upsert(day_statistics(clean_readings(readings(feed), feed), feed), commit=0)
-            return days.read()
+            return self.unfilled[feed.dataset].upsert(_day_statistics(readings(feed), feed), commit=0)
 
         daily = merge_days(*run_each(self.spark, roll_up, FEEDS))
         self.daily.upsert(daily.selectExpr("*", "'published' AS outcome"), commit=0)
 
-    def refresh(self, readings: Callable[[Feed], DataFrame], is_new: str) -> None:
-        """Take in the readings that meet the condition `is_new`, marking the days that change in `outcome`."""
+    def refresh(self, readings: Callable[[Feed], DataFrame]) -> None:
+        """Take in whatever the feeds have gained, marking the days that change in `outcome`."""
+        commit = self.daily.next_commit()
+        # A refresh that was stopped is finished first, since it can't see what has arrived meanwhile.
+        if any(days.next_commit() > commit for days in self.unfilled.values()):
+            self._take_in(readings, commit)
+            commit += 1
+        self._take_in(readings, commit)
 
+    def _take_in(self, readings: Callable[[Feed], DataFrame], commit: int) -> None:
         def roll_up(feed: Feed) -> DataFrame:
-            dated = readings(feed).selectExpr("*", f"{local_date()} AS obs_date")
-            touched = checkpointed(dated.where(is_new).select(*DAY_KEY).distinct())
-            affected = dated.join(touched, DAY_KEY, "left_semi").drop("obs_date")
-            days = self.unfilled[feed.dataset]
-            days.upsert(day_statistics(clean_readings(affected, feed), feed), days.changes.next_commit())
-            return touched
-
-        stations = union_all(run_each(self.spark, roll_up, FEEDS)).select("station_id")
-        old = self.daily.matching(stations).selectExpr(*DAY_KEY, "struct(*) AS old")
+            days, dated = self.unfilled[feed.dataset], readings(feed).selectExpr("*", f"{local_date()} AS obs_date")
+            present = dated.groupBy(*DAY_KEY).agg(*exprs("count(*) AS received", "max(seq) AS last_seq"))
+            touched = join_large(present, days.read(before=commit), present.columns, "left_anti")
+            affected = join_large(dated, touched, DAY_KEY, "left_semi").drop("obs_date")
+            return days.upsert(_day_statistics(affected, feed), commit).select("station_id")
+
+        stations = union_all(run_each(self.spark, roll_up, FEEDS)).distinct()
+
+        def of_stations(table: KeyedTable) -> DataFrame:
+            return join_large(table.read(), stations, ["station_id"], "left_semi")
+
+        old = of_stations(self.daily).selectExpr(*DAY_KEY, "struct(*) AS old")
         moved = (
             f"({name} IS NULL) != (old.{name} IS NULL) OR abs({name} - old.{name}) > {_SMALLEST_CHANGE}"
             for name in DAILY_MEASURES
         )
         changes = (
-            merge_days(*(days.matching(stations) for days in self.unfilled.values()))
-            .join(old, DAY_KEY, "left")
+            merge_days(*map(of_stations, self.unfilled.values()))
+            .join(old.hint("merge"), DAY_KEY, "left")
             .where(any_of(["old IS NULL", "qa_flags != old.qa_flags", *moved]))
             .selectExpr("*", "if(old IS NULL, 'inserted', 'updated') AS outcome")
         )
-        self.daily.upsert(changes, self.daily.changes.next_commit())
+        self.daily.upsert(changes, commit)
 
 
 def refresh_after_late_readings(
@@ -77,11 +94,11 @@ def refresh_after_late_readings(
 ) -> DataFrame:
     """Publish the daily table from the readings that came in time, add the late ones, and list the changed days.
 
-    The table `daily` then equals a full rebuild. Repeating or restarting the job leaves it the same. A folder is
-    published only once; to take in further readings of any kind, call `PublishedDays.refresh` with `seq > <last>`.
+    The table `daily` then equals a full rebuild. Repeating or restarting the job leaves it the same. A later run
+    into the same folder takes in all that has arrived since, late or not, and lists the days changed since the first.
     """
     is_late = f"{hours_between('obs_time', 'received_at')} > {late_hours}"
     published = PublishedDays(spark, job_folder(spark, output_dir, "refresh_after_late_readings"))
     published.publish(lambda feed: read_readings(spark, data_dir, feed).where(f"NOT {is_late}"))
-    published.refresh(lambda feed: read_readings(spark, data_dir, feed), is_late)
+    published.refresh(lambda feed: read_readings(spark, data_dir, feed))
     return published.daily.read().where("outcome != 'published'")

@@ -27,6 +27,7 @@ DAILY_MEASURES = (
 STATION_KEY = ["station_id"]
 READING_KEY = ["station_id", "obs_time"]
 DAY_KEY = ["station_id", "obs_date"]
+MONTH_KEY = ["station_id", "month_start"]
 
 # A day is rainy from this many millimetres on, and polluted above this much PM2.5 in µg/m³.
 RAINY_DAY_MM = 1

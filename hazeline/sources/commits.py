@@ -1,108 +1,132 @@
 """Parquet tables that grow and change by numbered commits, for merges and streams."""
 
+import json
 import logging
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from hazeline.folders import checkpointed, escape_glob, matching_paths
+from hazeline.folders import escape_glob, matching_paths, read_note, write_note
+from hazeline.frames import join_large
 from hazeline.functions.sql import any_of
 from hazeline.sources.exports import overwriting
 
 log = logging.getLogger(__name__)
 
+ONE_PART = "0"
+
 
 class AppendTable:
-    """A table with one folder `commit=<n>` per change.
+    """A table with one folder `commit=<n>` per change, numbered from 0, and within it one folder per `part`.
+
+    `part` is an expression with few values, usually a row's month. A commit counts once its `_SUCCESS` file lists the
+    folders that make up every part from then on. A write that stops halfway is therefore invisible and is replaced by
+    the next attempt, and repeating a finished commit does nothing. One writer at a time is assumed.
 
-    A commit counts once Spark has marked its folder finished. A write that stops halfway is therefore invisible and
-    is replaced by the next attempt, and repeating a finished commit does nothing. One writer at a time is assumed.
+    Every `fan_in` folders of a part are merged into one below `_merged`, and every `fan_in` of those again. So both
+    the folders read and the times that a row is rewritten follow the logarithm of that part's own commits.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()):
+    fan_in = 8
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, part: str = ONE_PART):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition_by = partition_by
-
-    def commits(self, before: int | None = None) -> list[int]:
-        """The numbers of the finished commits, in order."""
-        marks = matching_paths(self.spark, f"{escape_glob(self.path)}/commit=*/_SUCCESS")
-        numbers = (int(mark.split("/")[-2].removeprefix("commit=")) for mark in marks)
-        return sorted(number for number in numbers if before is None or number < before)
+        self.part = f"string({part}) AS part"
+
+    def _listing(self, commit: int) -> dict[str, list[list]] | None:
+        """Per part its folders, oldest first, each with how often it was merged. None unless the commit finished."""
+        try:
+            return json.loads(read_note(self.spark, f"{self.path}/commit={commit}/_SUCCESS") or "")
+        except json.JSONDecodeError:
+            return None
+
+    def _before(self, commit: int | None) -> dict[str, list[list]]:
+        last = (self.next_commit() if commit is None else commit) - 1
+        listing = self._listing(last) if last >= 0 else {}
+        if listing is None:
+            raise FileNotFoundError(f"Commit {last} of {self.path} is absent or unfinished")
+        return listing
 
     def next_commit(self) -> int:
-        """The number that follows the last finished commit."""
-        return max(self.commits(), default=-1) + 1
-
-    def scan(self, commits: Sequence[int]) -> DataFrame:
-        """The rows of the given commits, each with its `commit`."""
-        schema = StructType([*self.schema, StructField("commit", LongType())])
-        if not commits:
+        """The number that follows the last finished commit, found by bisection instead of listing them all."""
+        beyond = 1
+        while self._listing(beyond) is not None:
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=lambda commit: self._listing(commit) is None)
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("commit_no", LongType())])
+        paths = [f"{escape_glob(self.path)}/{folder}" for folder in folders]
+        if not paths:
             # Spark knows that nothing passes a limit of 0, and removes joins and unions with it from the plan.
             return self.spark.createDataFrame([], schema).limit(0)
-        folders = (f"{escape_glob(self.path)}/commit={number}" for number in commits)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def versions(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """`read` with each row's `commit_no`."""
+        listing = self._before(before)
+        parts = listing
+        if listing and near is not None:
+            parts = [part for (part,) in near.selectExpr(self.part).distinct().collect()]
+        return self._scan(folder for part in parts for folder, _ in listing.get(part, []))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before a commit."""
-        return self.scan(self.commits(before)).drop("commit")
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as it stands or stood before a commit; only the parts that rows of `near` fall in, if given."""
+        return self.versions(before, near).drop("commit_no")
+
+    def _condensed(self, versions: DataFrame, whole_part: bool) -> DataFrame:
+        return versions.hint("rebalance")
 
     def append(self, rows: DataFrame, commit: int) -> DataFrame:
         """Add rows as a commit unless it is finished already, and return that commit's rows as stored."""
-        if commit not in self.commits():
-            writer = overwriting(rows.select(*self.schema.names)).partitionBy(*self.partition_by)
-            writer.parquet(f"{self.path}/commit={commit}")
+        own = f"commit={commit}"
+        if self._listing(commit) is None:
+            listing = self._before(commit)
+            marked = rows.selectExpr(*self.schema.names, f"{commit}L AS commit_no", self.part)
+            overwriting(marked).partitionBy("part").parquet(f"{self.path}/{own}")
+            for written in matching_paths(self.spark, f"{escape_glob(self.path)}/{own}/part=*"):
+                part = written.rpartition("=")[2]
+                folders, merged, level = listing.setdefault(part, []), [f"{own}/part={part}"], 0
+                while [times for _, times in folders[1 - self.fan_in :]] == [level] * (self.fan_in - 1):
+                    merged += [folders.pop()[0] for _ in range(self.fan_in - 1)]
+                    level += 1
+                target = f"_merged/{merged[0]}" if level else merged[0]
+                if level:
+                    overwriting(self._condensed(self._scan(merged), not folders)).parquet(f"{self.path}/{target}")
+                folders.append([target, level])
+            write_note(self.spark, f"{self.path}/{own}/_SUCCESS", json.dumps(listing))
             log.info("Finished commit %d of %s", commit, self.path)
-        return self.scan([commit]).drop("commit")
-
-
-class KeyedTable:
-    """A table with one row per key, most of whose commits hold only the rows that changed or went.
+        return self._scan([own]).drop("commit_no")
 
-    A change therefore costs as much as it is large, however large the table is. Every `snapshot_every`-th commit holds
-    the whole table, so reading never merges more commits than that, and those before the latest snapshot are unused.
-    """
 
-    snapshot_every = 32
+class KeyedTable(AppendTable):
+    """A table with one row per key, whose commits hold only the rows that changed or went. The key decides the part."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        self.changes = AppendTable(spark, path, f"{schema}, withdrawn BOOLEAN")
-        self.columns = self.changes.schema.names[:-1]
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], part: str = ONE_PART):
+        super().__init__(spark, path, f"{schema}, withdrawn BOOLEAN", part)
+        self.columns = self.schema.names[:-1]
         self.key = list(key)
 
-    def _overlaid(self, table: DataFrame, changes: DataFrame) -> DataFrame:
-        staying = changes.where("NOT withdrawn").select(*self.columns)
-        return table.join(changes, self.key, "left_anti").select(*self.columns).unionByName(staying)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before a commit. Filters on key columns reach the files."""
-        commits = self.changes.commits(before)
-        snapshot = [number for number in commits if number % self.snapshot_every == 0][-1:]
-        table = self.changes.scan(snapshot).select(*self.columns)
-        later = [number for number in commits if number > max(snapshot, default=-1)]
-        if not later:
-            return table
-        changes = self.changes.scan(later)
-        if len(later) > 1:
-            age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY commit DESC) AS age"
-            changes = changes.selectExpr("*", age).where("age = 1")
-        return self._overlaid(table, changes)
+    def _condensed(self, versions: DataFrame, whole_part: bool) -> DataFrame:
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY commit_no DESC) AS age"
+        latest = versions.selectExpr("*", age).where("age = 1").drop("age")
+        return latest.where("NOT withdrawn") if whole_part else latest
 
-    def matching(self, scope: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of `read` that agree with a row of `scope` in all of its columns."""
-        return self.read(before).join(scope.distinct(), scope.columns, "left_semi")
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """Each key's latest row, as `AppendTable.read` chooses them. Filters on key columns reach the files."""
+        return self._condensed(self.versions(before, near), whole_part=True).select(*self.columns)
 
-    def _commit(self, changes: DataFrame, commit: int) -> None:
-        if commit > 0 and commit % self.snapshot_every == 0:
-            whole = self._overlaid(self.read(before=commit), checkpointed(changes))
-            changes = whole.selectExpr("*", "false AS withdrawn")
-        self.changes.append(changes, commit)
+    def matching(self, scope: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of `read` that agree with a row of `scope` in all of its columns, which must decide the part."""
+        return join_large(self.read(before, scope), scope.distinct(), scope.columns, "left_semi")
 
-    def upsert(self, rows: DataFrame, commit: int) -> None:
-        """Insert rows, replacing those with the same keys."""
-        self._commit(rows.selectExpr("*", "false AS withdrawn"), commit)
+    def upsert(self, rows: DataFrame, commit: int) -> DataFrame:
+        """Insert rows, replacing those with the same keys. Returns them as stored."""
+        return self.append(rows.selectExpr("*", "false AS withdrawn"), commit).drop("withdrawn")
 
     def revise(self, old: DataFrame, new: DataFrame, commit: int) -> None:
         """Replace `old`, a part of the table, by `new`. Only the differences are written."""
@@ -110,4 +134,4 @@ class KeyedTable:
         was = old.selectExpr(*self.key, f"struct({', '.join(values)}) AS was")
         both = new.selectExpr("*", "true AS stays").join(was, self.key, "full")
         differs = any_of(["stays IS NULL", "was IS NULL", *(f"NOT {name} <=> was.{name}" for name in values)])
-        self._commit(both.where(differs).selectExpr("*", "stays IS NULL AS withdrawn"), commit)
+        self.append(both.where(differs).selectExpr("*", "stays IS NULL AS withdrawn"), commit)

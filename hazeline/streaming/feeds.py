@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.folders import checkpointed, job_folder
-from hazeline.frames import spread_scan, union_all
-from hazeline.functions.localtime import hours_between, local_date
+from hazeline.frames import join_large, spread_scan, union_all
+from hazeline.functions.localtime import hours_between, local_date, month_start
 from hazeline.functions.sql import exprs, literal
 from hazeline.operators.cleaning import clean_readings
 from hazeline.rules import AIR, FEEDS, WEATHER, Feed
@@ -34,6 +34,7 @@ def stream_raw_files(
         "station_id BIGINT, dataset STRING, obs_date DATE, file_count BIGINT, line_count BIGINT, reading_count BIGINT, "
         "first_time TIMESTAMP, last_time TIMESTAMP",
         ["station_id", "dataset", "obs_date"],
+        part=month_start(),
     )
 
     def load(accepted: DataFrame, batch_no: int) -> None:
@@ -94,7 +95,8 @@ def stream_weather_air_pairs(
     pairs = History(spark, f"{folder}/pairs", f"paired_at TIMESTAMP, {doubles(HOURLY_MEASURES)}")
 
     def waiting(feed: Feed) -> History:
-        return History(spark, f"{folder}/{feed.dataset}", f"{feed.dataset}_at TIMESTAMP, {doubles(feed.measures)}")
+        columns = f"seq BIGINT, {feed.dataset}_at TIMESTAMP, {doubles(feed.measures)}"
+        return History(spark, f"{folder}/{feed.dataset}", columns)
 
     def pair(batch: DataFrame, batch_no: int) -> None:
         def admit(feed: Feed) -> DataFrame:
@@ -105,7 +107,8 @@ def stream_weather_air_pairs(
         # A pair arises in the batch that brings its second half, or both halves.
         all_air = waiting(AIR).around(new_weather, batch_no).unionByName(new_air)
         earlier_weather = waiting(WEATHER).around(new_air, batch_no)
-        joined = new_weather.join(all_air, READING_KEY).unionByName(earlier_weather.join(new_air, READING_KEY))
+        halves = (new_weather, all_air), (earlier_weather, new_air)
+        joined = union_all(join_large(weather, air.drop("seq"), READING_KEY) for weather, air in halves)
         pairs.append(joined.selectExpr("*", "greatest(weather_at, air_quality_at) AS paired_at"), batch_no)
 
     def take_batch(batch: DataFrame, batch_no: int) -> None:

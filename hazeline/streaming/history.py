@@ -1,19 +1,22 @@
 """The readings that a stream has seen.
 
 A repeat has to be recognised however late it comes, so no watermark could ever release it from Spark's state store.
-The memory is a table instead, partitioned by month and sorted by day, of which a batch reads only the days it touches.
+The memory is a table instead, of which a batch opens only the months and keeps only the days that it touches.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.functions.localtime import local_date, local_month
+from hazeline.frames import join_large
+from hazeline.functions.localtime import local_date, month_start
 from hazeline.functions.sql import array_of, literal
 from hazeline.schema import DAY_KEY, READING_KEY
 from hazeline.sources.commits import AppendTable
 
-_LAYOUT_COLUMNS = ("obs_date", "month_start")
+_OUT_OF_ORDER = """raise_error(format_string(
+    'Files landed out of order: reading %d came after its repeat %d. Replay them in order into a new folder.',
+    seq, admitted_seq))"""
 
 
 def _days(readings: DataFrame, keys: Sequence[str], shifts: Sequence[int]) -> DataFrame:
@@ -26,39 +29,53 @@ def station_days(readings: DataFrame, shifts: Sequence[int] = (0,)) -> DataFrame
     return _days(readings, ["station_id"], shifts)
 
 
+class _ByDay(AppendTable):
+    """Merged folders are sorted by day, so that a filter on dates skips most of their row groups."""
+
+    def _condensed(self, versions: DataFrame, whole_part: bool) -> DataFrame:
+        return versions.orderBy("obs_date", *READING_KEY)
+
+
 class History:
     """Readings with the given further columns, appended batch by batch."""
 
     def __init__(self, spark: SparkSession, path: str, columns: str):
-        schema = f"station_id BIGINT, obs_time TIMESTAMP, {columns}, obs_date DATE, month_start DATE"
-        self.table = AppendTable(spark, path, schema, partition_by=["month_start"])
+        schema = f"station_id BIGINT, obs_time TIMESTAMP, {columns}, obs_date DATE"
+        self.table = _ByDay(spark, path, schema, part=month_start())
 
     def _earlier(self, readings: DataFrame, batch_no: int, shifts: Sequence[int]) -> DataFrame:
-        # The calendar bounds this list, and as literals the dates prune folders, row groups and pages.
-        dates = [day for (day,) in _days(readings, [], shifts).collect()] if batch_no else []
-        days = ", ".join(map(literal, dates)) or "NULL"
-        months = ", ".join({literal(day.replace(day=1)) for day in dates}) or "NULL"
-        return self.table.read(before=batch_no).where(f"month_start IN ({months}) AND obs_date IN ({days})")
+        # The calendar bounds this list, and as literals the dates prune files, row groups and pages.
+        dates = [literal(day) for (day,) in _days(readings, [], shifts).collect()] if batch_no else []
+        days = ", ".join(dates) or "date(NULL)"
+        near = self.table.spark.sql(f"SELECT explode(array({days})) AS obs_date")
+        return self.table.read(batch_no, near).where(f"obs_date IN ({days})")
 
     def read(self) -> DataFrame:
         """All readings."""
-        return self.table.read().drop(*_LAYOUT_COLUMNS)
+        return self.table.read().drop("obs_date")
 
     def around(self, readings: DataFrame, batch_no: int) -> DataFrame:
         """What came before a batch, at any station, on the dates of the given readings."""
-        return self._earlier(readings, batch_no, (0,)).drop(*_LAYOUT_COLUMNS)
+        return self._earlier(readings, batch_no, (0,)).drop("obs_date")
 
     def whole_days(self, new: DataFrame, batch_no: int, shifts: Sequence[int] = (0,)) -> DataFrame:
         """A batch's stored readings together with all earlier ones of their `station_days`."""
-        earlier = self._earlier(new, batch_no, shifts).join(station_days(new, shifts), DAY_KEY, "left_semi")
-        return new.unionByName(earlier.drop(*_LAYOUT_COLUMNS))
+        earlier = join_large(self._earlier(new, batch_no, shifts), station_days(new, shifts), DAY_KEY, "left_semi")
+        return new.unionByName(earlier.drop("obs_date"))
 
     def append(self, readings: DataFrame, batch_no: int) -> DataFrame:
         """Add a batch's readings and return them as stored."""
-        dated = readings.selectExpr("*", f"{local_date()} AS obs_date", f"{local_month()} AS month_start")
-        arranged = dated.sortWithinPartitions("month_start", "obs_date")
-        return self.table.append(arranged, batch_no).drop(*_LAYOUT_COLUMNS)
+        return self.table.append(readings.selectExpr("*", f"{local_date()} AS obs_date"), batch_no).drop("obs_date")
+
+    def unseen(self, firsts: DataFrame, batch_no: int) -> DataFrame:
+        """Of readings with distinct stations and times, those that no earlier batch brought.
+
+        The lowest `seq` counts. If it turns up after a higher one has been passed on, the batch fails.
+        """
+        seen = self.around(firsts, batch_no).selectExpr(*READING_KEY, "seq AS admitted_seq")
+        is_new = f"if(seq < admitted_seq, {_OUT_OF_ORDER}, admitted_seq IS NULL)"
+        return join_large(firsts, seen, READING_KEY, "left").where(is_new).drop("admitted_seq")
 
     def admit(self, firsts: DataFrame, batch_no: int) -> DataFrame:
-        """Of readings with distinct stations and times, add and return those that no earlier batch brought."""
-        return self.append(firsts.join(self.around(firsts, batch_no), READING_KEY, "left_anti"), batch_no)
+        """Add the `unseen` readings and return them as stored."""
+        return self.append(self.unseen(firsts, batch_no), batch_no)

@@ -5,29 +5,27 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.folders import checkpointed, job_folder
 from hazeline.frames import union_all
 from hazeline.functions.flags import pack_flags
-from hazeline.functions.localtime import hour_start, hours_between, time_block
+from hazeline.functions.localtime import hour_start, hours_between, local_month, time_block
 from hazeline.functions.measures import percentage
 from hazeline.functions.sql import array_of, exprs, literal
 from hazeline.operators.cleaning import repaired, rule_ids
 from hazeline.operators.repeats import keep_first
 from hazeline.operators.sequences import merge_spans
 from hazeline.rules import AIR, FEEDS, WEATHER
-from hazeline.schema import READING_KEY, STATION_KEY
-from hazeline.session import run_together
+from hazeline.schema import MONTH_KEY, READING_KEY, STATION_KEY
+from hazeline.session import run_each
 from hazeline.sources.commits import KeyedTable
 from hazeline.sources.tables import stream_readings
+from hazeline.streaming.history import History
 from hazeline.streaming.runtime import CATCH_UP, Pace, run_stream
 
-# Every state partition writes files in every batch, and the hourly counters are few.
-_COUNTER_PARTITIONS = 4
-
 
 def stream_rule_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count how many incoming readings break each rule, per feed and hour of arrival. Returns the table `counts`.
 
-    The stream's state is one row of counters per feed and hour, whatever the size of the network.
+    That table is all the memory needed: a batch adds its own counts to those of the hours that it touches.
     """
     folder = job_folder(spark, output_dir, "stream_rule_counts")
     counts = KeyedTable(
@@ -35,6 +33,7 @@ def stream_rule_counts(
         f"{folder}/counts",
         "dataset STRING, hour_start TIMESTAMP, rule_id STRING, row_count BIGINT, hit_count BIGINT, percentage DOUBLE",
         ["dataset", "hour_start", "rule_id"],
+        part=local_month("hour_start"),
     )
     flagged = union_all(
         stream_readings(spark, data_dir, feed, pace.files_per_batch).selectExpr(
@@ -46,16 +45,17 @@ def stream_rule_counts(
     )
     positions = range(max(len(feed.row_rules()) for feed in FEEDS))
     hits = array_of(f"sum(getbit(flag_bits, {position}))" for position in positions)
-    hours = flagged.groupBy("dataset", "hour_start").agg(*exprs("count(*) AS row_count", f"{hits} AS hits"))
     ids = " ".join(f"WHEN '{feed.dataset}' THEN {array_of(map(literal, rule_ids(feed.row_rules())))}" for feed in FEEDS)
 
-    def take_batch(changed: DataFrame, batch_no: int) -> None:
-        # Spark saves the counters as the batch is read, so read it even if a replay finds its commit finished.
-        per_rule = checkpointed(changed).selectExpr("*", f"posexplode(CASE dataset {ids} END) AS (position, rule_id)")
-        share = f"{percentage('hits[position]', 'row_count')} AS percentage"
-        counts.upsert(per_rule.selectExpr("*", "hits[position] AS hit_count", share), batch_no)
-
-    run_stream(hours, folder, take_batch, pace, mode="update", state_partitions=_COUNTER_PARTITIONS)
+    def take_batch(batch: DataFrame, batch_no: int) -> None:
+        hours = batch.groupBy("dataset", "hour_start").agg(*exprs("count(*) AS row_count", f"{hits} AS hits"))
+        per_rule = checkpointed(hours).selectExpr("*", f"posexplode(CASE dataset {ids} END) AS (position, rule_id)")
+        new = per_rule.selectExpr(*counts.key, "row_count", "hits[position] AS hit_count")
+        both = union_all([new, counts.matching(new.select(*counts.key), before=batch_no)]).groupBy(*counts.key)
+        totals = both.agg(*exprs("sum(row_count) AS row_count", "sum(hit_count) AS hit_count"))
+        counts.upsert(totals.selectExpr("*", f"{percentage('hit_count', 'row_count')} AS percentage"), batch_no)
+
+    run_stream(flagged, folder, take_batch, pace)
     return counts.read()
 
 
@@ -64,48 +64,41 @@ def stream_outages(
 ) -> DataFrame:
     """Keep a live list of the times at which a weather station fell silent for more than `silence_hours`.
 
-    The table `outages` holds each unbroken stretch of work, `working_since` to `last_seen`, with the outage that
-    follows it, if any. That is all the memory needed: late readings extend, add or unite stretches, and so shrink,
-    split or withdraw outages.
+    The table `outages` holds each month's unbroken stretches of work, `working_since` to `last_seen`, with the time at
+    which work resumed in that month. That is all the memory needed: late readings extend, add or unite the stretches of
+    their own month, and so shrink, split or withdraw outages. Returns them with those across the turn of a month.
     """
     folder = job_folder(spark, output_dir, "stream_outages")
     outages = KeyedTable(
         spark,
         f"{folder}/outages",
-        "station_id BIGINT, working_since TIMESTAMP, last_seen TIMESTAMP, resumed_at TIMESTAMP, silent_hours DOUBLE",
-        ["station_id", "working_since"],
+        "station_id BIGINT, month_start DATE, working_since TIMESTAMP, last_seen TIMESTAMP, resumed_at TIMESTAMP",
+        [*MONTH_KEY, "working_since"],
+        part="month_start",
     )
 
     def take_batch(batch: DataFrame, batch_no: int) -> None:
-        old = outages.matching(batch.select("station_id"), before=batch_no)
-        known = old.selectExpr("station_id", "working_since AS start_time", "last_seen AS end_time")
-        resumed = "lead(start_time) OVER (PARTITION BY station_id ORDER BY start_time)"
-        new = merge_spans(known.unionByName(batch), silence_hours).selectExpr(
-            "station_id",
+        old = outages.matching(batch.select(*MONTH_KEY), before=batch_no)
+        known = old.selectExpr(*MONTH_KEY, "working_since AS start_time", "last_seen AS end_time")
+        new = merge_spans(known.unionByName(batch), silence_hours, keys=MONTH_KEY).selectExpr(
+            *MONTH_KEY,
             "start_time AS working_since",
             "end_time AS last_seen",
-            f"{resumed} AS resumed_at",
-            f"{hours_between('end_time', resumed)} AS silent_hours",
+            "lead(start_time) OVER (PARTITION BY station_id, month_start ORDER BY start_time) AS resumed_at",
         )
         outages.revise(old, new, batch_no)
 
-    readings = stream_readings(spark, data_dir, WEATHER, pace.files_per_batch)
-    signs_of_life = readings.selectExpr("station_id", "obs_time AS start_time", "obs_time AS end_time")
+    signs_of_life = stream_readings(spark, data_dir, WEATHER, pace.files_per_batch).selectExpr(
+        "station_id", f"{local_month()} AS month_start", "obs_time AS start_time", "obs_time AS end_time"
+    )
     run_stream(signs_of_life, folder, take_batch, pace)
-    return outages.read().where("resumed_at IS NOT NULL").drop("working_since")
-
-
-def _frontier(values: DataFrame) -> DataFrame:
-    """Per station and measure, the latest reading with a valid value and the invalid ones measured after it."""
-    series = ["station_id", "measure_name"]
-    # All valid readings of a series fall into one group, while each invalid one stays a group of its own.
-    thinned = checkpointed(
-        keep_first(values, [*series, "obs_time"])
-        .groupBy(*series, *exprs("if(value IS NULL, obs_time, NULL) AS invalid_time"))
-        .agg(*exprs("max(obs_time) AS obs_time", "max_by(seq, obs_time) AS seq", "max_by(value, obs_time) AS value"))
+    resumed = "coalesce(resumed_at, lead(working_since) OVER (PARTITION BY station_id ORDER BY working_since))"
+    return (
+        outages.read()
+        .selectExpr("station_id", "last_seen", f"{resumed} AS resumed_at")
+        .selectExpr("*", f"{hours_between('last_seen', 'resumed_at')} AS silent_hours")
+        .where(f"silent_hours > {silence_hours}")
     )
-    latest = thinned.where("value IS NOT NULL").selectExpr(*series, "obs_time AS latest")
-    return thinned.join(latest, series, "left").where("latest IS NULL OR obs_time >= latest").select(*values.columns)
 
 
 def stream_latest_conditions(
@@ -113,34 +106,31 @@ def stream_latest_conditions(
 ) -> DataFrame:
     """Keep each station's most recent valid temperature and PM2.5 in the table `conditions`, and return it.
 
-    Nothing measured before the latest valid value can matter again. The table `frontier` therefore remembers only that
-    value and the invalid readings after it, whose valid repeats must not count.
+    A table per measure remembers the readings seen, so that the valid repeat of an invalid one never counts.
     """
     folder = job_folder(spark, output_dir, "stream_latest_conditions")
     shown = {"temp": (WEATHER, "temp_time"), "pm2_5": (AIR, "pm_time")}
-    frontier = KeyedTable(
-        spark,
-        f"{folder}/frontier",
-        "station_id BIGINT, measure_name STRING, obs_time TIMESTAMP, seq BIGINT, value DOUBLE",
-        ["station_id", "measure_name", "obs_time"],
-    )
     conditions = KeyedTable(
         spark,
         f"{folder}/conditions",
         "station_id BIGINT, temp_time TIMESTAMP, temp DOUBLE, pm_time TIMESTAMP, pm2_5 DOUBLE",
         STATION_KEY,
     )
-    side_by_side = [
-        f"max({column}) FILTER (WHERE measure_name = '{measure}') AS {name}"
-        for measure, (_, time_name) in shown.items()
-        for column, name in (("obs_time", time_name), ("value", measure))
+    latest = [
+        aggregate
+        for measure, (_, time) in shown.items()
+        for aggregate in (f"max({time}) AS {time}", f"max_by({measure}, {time}) AS {measure}")
     ]
 
     def take_batch(batch: DataFrame, batch_no: int) -> None:
-        old = frontier.matching(batch.select("station_id"), before=batch_no)
-        new = _frontier(old.unionByName(batch))
-        current = new.where("value IS NOT NULL").groupBy("station_id").agg(*exprs(*side_by_side))
-        run_together(spark, lambda: frontier.revise(old, new, batch_no), lambda: conditions.upsert(current, batch_no))
+        def valid(measure: str) -> DataFrame:
+            seen = History(spark, f"{folder}/{measure}", "seq BIGINT, value DOUBLE")
+            new = seen.admit(keep_first(batch.where(f"measure_name = '{measure}'")), batch_no).dropna(subset="value")
+            return new.selectExpr("station_id", f"obs_time AS {shown[measure][1]}", f"value AS {measure}")
+
+        new = union_all(run_each(spark, valid, shown))
+        both = union_all([new, conditions.matching(new.select("station_id"), before=batch_no)])
+        conditions.upsert(both.groupBy("station_id").agg(*exprs(*latest)), batch_no)
 
     values = union_all(
         stream_readings(spark, data_dir, feed, pace.files_per_batch).selectExpr(

@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame
 
 from hazeline.folders import escape_glob, exists, matching_paths
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -29,27 +27,13 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run_stream(
-    stream: DataFrame,
-    folder: str,
-    take_batch: Callable[[DataFrame, int], None],
-    pace: Pace,
-    mode: str = "append",
-    state_partitions: int | None = None,
-) -> None:
+def run_stream(stream: DataFrame, folder: str, take_batch: Callable[[DataFrame, int], None], pace: Pace) -> None:
     """Hand each micro-batch and its number to `take_batch`, resuming from the checkpoint below `folder`."""
     spark, checkpoint = stream.sparkSession, f"{folder}/checkpoint"
-    if not exists(spark, checkpoint) and matching_paths(spark, f"{escape_glob(folder)}/*/commit=*"):
+    if not exists(spark, checkpoint) and matching_paths(spark, f"{escape_glob(folder)}/*/commit=0"):
         raise FileNotFoundError(f"{checkpoint} is gone, so new batches would be taken for finished ones")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    usual = spark.conf.get(_PARTITIONS_SETTING)
-    # A stream copies the session's settings as it starts.
-    spark.conf.set(_PARTITIONS_SETTING, state_partitions or usual)
-    try:
-        query = writer.foreachBatch(take_batch).trigger(**trigger).start()
-    finally:
-        spark.conf.set(_PARTITIONS_SETTING, usual)
+    query = stream.writeStream.foreachBatch(take_batch).trigger(**trigger).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.folders import job_folder
-from hazeline.functions.localtime import hour_start, local_date, time_block
+from hazeline.functions.localtime import hour_start, local_date, local_month, month_start, time_block
 from hazeline.functions.measures import is_polluted
 from hazeline.functions.sql import exprs
 from hazeline.operators.cleaning import clean_readings
 from hazeline.operators.rain import rain_events, wet_spans
 from hazeline.operators.rollups import day_statistics
 from hazeline.rules import AIR, WEATHER
-from hazeline.schema import DAY_KEY, doubles
+from hazeline.schema import DAY_KEY, MONTH_KEY, doubles
 from hazeline.sources.commits import KeyedTable
 from hazeline.sources.tables import stream_readings
 from hazeline.streaming.history import History, station_days
@@ -28,9 +28,9 @@ def stream_daily_air(
     table `clean`.
     """
     folder = job_folder(spark, output_dir, "stream_daily_air")
-    clean = History(spark, f"{folder}/clean", f"{doubles(AIR.measures)}, flag_bits BIGINT")
+    clean = History(spark, f"{folder}/clean", f"seq BIGINT, {doubles(AIR.measures)}, flag_bits BIGINT")
     schema = f"station_id BIGINT, obs_date DATE, readings BIGINT, {doubles(AIR.daily)}, qa_flags STRING"
-    daily = KeyedTable(spark, f"{folder}/daily", schema, DAY_KEY)
+    daily = KeyedTable(spark, f"{folder}/daily", schema, DAY_KEY, part=month_start())
 
     def take_batch(batch: DataFrame, batch_no: int) -> None:
         new = clean.admit(clean_readings(batch, AIR), batch_no)
@@ -73,13 +73,14 @@ def stream_pm_alerts(
     Late readings can change, raise or withdraw the alerts around them. Returns the table `alerts`.
     """
     folder = job_folder(spark, output_dir, "stream_pm_alerts")
-    clean = History(spark, f"{folder}/clean", "pm2_5 DOUBLE")
+    clean = History(spark, f"{folder}/clean", "seq BIGINT, pm2_5 DOUBLE")
     alerts = KeyedTable(
         spark,
         f"{folder}/alerts",
         "station_id BIGINT, obs_date DATE, window_start TIMESTAMP, "
         "readings BIGINT, pm2_5_mean DOUBLE, pm2_5_max DOUBLE",
         [*DAY_KEY, "window_start"],
+        part=month_start(),
     )
 
     def take_batch(batch: DataFrame, batch_no: int) -> None:
@@ -90,7 +91,7 @@ def stream_pm_alerts(
             _sliding_windows(clean.whole_days(new, batch_no, shifts=(-1, 0, 1)))
             .where(f"readings >= {min_readings} AND {is_polluted()}")
             .selectExpr("*", f"{local_date('window_start')} AS obs_date")
-            .join(start_days, DAY_KEY, "left_semi")
+            .join(start_days.hint("merge"), DAY_KEY, "left_semi")
         )
         alerts.revise(alerts.matching(start_days, before=batch_no), raised, batch_no)
 
@@ -103,22 +104,25 @@ def stream_rain_events(
 ) -> DataFrame:
     """Group arriving wet readings into rain events, uniting events that a late reading bridges.
 
-    New readings are merged into the stored events, not recomputed from old readings. Returns the table `events`.
+    New readings are merged into the stored events, not recomputed from old readings. The table `events` cuts them at
+    the turn of a month, so that a batch revises only the months that it touches. Returns them with those cuts closed.
     """
     folder = job_folder(spark, output_dir, "stream_rain_events")
-    clean = History(spark, f"{folder}/clean", "prcp DOUBLE")
+    clean = History(spark, f"{folder}/clean", "seq BIGINT, prcp DOUBLE")
     events = KeyedTable(
         spark,
         f"{folder}/events",
-        "station_id BIGINT, start_time TIMESTAMP, end_time TIMESTAMP, "
+        "station_id BIGINT, month_start DATE, start_time TIMESTAMP, end_time TIMESTAMP, "
         "wet_readings BIGINT, rain_total DOUBLE, rain_peak DOUBLE",
-        ["station_id", "start_time"],
+        [*MONTH_KEY, "start_time"],
+        part="month_start",
     )
 
     def take_batch(batch: DataFrame, batch_no: int) -> None:
         wet = wet_spans(clean.admit(clean_readings(batch, WEATHER), batch_no))
-        old = events.matching(wet.select("station_id"), before=batch_no)
-        events.revise(old, rain_events(old.unionByName(wet)), batch_no)
+        dated = wet.selectExpr("*", f"{local_month('start_time')} AS month_start")
+        old = events.matching(dated.select(*MONTH_KEY), before=batch_no)
+        events.revise(old, rain_events(old.unionByName(dated), keys=MONTH_KEY), batch_no)
 
     run_stream(stream_readings(spark, data_dir, WEATHER, pace.files_per_batch), folder, take_batch, pace)
-    return events.read()
+    return rain_events(events.read())

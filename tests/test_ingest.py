@@ -11,7 +11,7 @@ from hazeline.plans.ingest.store import air_store, upsert_responses
 from hazeline.sources.tables import read_table
 from tests.compare import assert_same, stated, values
 from tests.faults import Stopped, stopping_at_commit
-from tests.rows import NAN, WEATHER_HEADER, at, csv_rows, download, response, weather
+from tests.rows import NAN, WEATHER_HEADER, add_file, air, at, csv_rows, download, response, weather
 
 
 def test_lines_keep_their_numbers_and_rejects_their_reasons(spark, tables, output_dir):
@@ -78,3 +78,16 @@ def test_the_order_of_upserts_does_not_matter(spark, awkward_dir, tmp_path):
         for half in order:
             upsert_responses(store, half)
     assert_same(*(store.read() for store in stores))
+
+
+def test_a_later_run_takes_new_hourly_readings_into_both_stores(spark, tables, output_dir):
+    first, second, third = (f"2024-05-01 0{hour}:00" for hour in range(3))
+    data_dir = tables(
+        weather_hourly=[weather(first)], air_hourly=[air(first)], raw_files=[], air_responses=[response(second, [1])]
+    )
+    jobs = (plans.merge_files_into_store, plans.upsert_air_responses)
+    assert [job(spark, data_dir, output_dir).count() for job in jobs] == [1, 2]
+    add_file(data_dir, "weather_hourly", [weather(second), weather(first, temp=1)])
+    add_file(data_dir, "air_hourly", [air(second), air(third)])
+    for job in jobs:
+        assert_same(job(spark, data_dir, output_dir), stated(job.__name__, data_dir))

@@ -1,5 +1,6 @@
 """Days, weeks and months: filling, labelling, delivering and refreshing them."""
 
+from contextlib import suppress
 from datetime import date
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from hazeline.sources.exports import read_rollup, rounded_for_export
 from hazeline.sources.tables import read_readings
 from tests.compare import assert_same, stated, values
 from tests.faults import Stopped, stopping_at_commit
-from tests.rows import DAY, air, archived, weather
+from tests.rows import DAY, add_file, air, archived, at, weather
 
 FEW_EXAMPLES = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 NUMBERS = st.floats(-1e6, 1e6) | st.sampled_from([0.0, 1.0, 1.001])
@@ -113,5 +114,17 @@ def test_without_late_readings_no_day_changes(spark, tables):
 def test_a_published_table_takes_in_whatever_arrived_since(spark, awkward_dir, output_dir):
     published = PublishedDays(spark, output_dir)
     published.publish(lambda feed: read_readings(spark, awkward_dir, feed).where("seq <= 9000"))
-    published.refresh(lambda feed: read_readings(spark, awkward_dir, feed), "seq > 9000")
+    published.refresh(lambda feed: read_readings(spark, awkward_dir, feed))
     assert_same(published.daily.read().drop("outcome"), stated("build_daily_table", awkward_dir), tolerance=1e-6)
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_a_second_run_takes_in_timely_and_late_readings(spark, tables, output_dir, stopped):
+    data_dir = tables(weather_hourly=[weather("2024-05-01 10:00", temp=20)], air_hourly=[air("2024-05-01 10:00")])
+    with stopping_at_commit("daily", 1 if stopped else 9), suppress(Stopped):
+        plans.refresh_after_late_readings(spark, data_dir, output_dir)
+    late = weather("2024-06-03 10:00", temp=32, received_at=at("2024-06-09 10:00"))
+    add_file(data_dir, "weather_hourly", [weather("2024-05-02 10:00", temp=40), weather("2024-05-01 11:00"), late])
+    plans.refresh_after_late_readings(spark, data_dir, output_dir)
+    table = PublishedDays(spark, f"{output_dir}/refresh_after_late_readings").daily.read()
+    assert_same(table.drop("outcome"), stated("build_daily_table", data_dir))

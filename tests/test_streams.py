@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hazeline import streaming
-from hazeline.sources.commits import KeyedTable
+from hazeline.sources.commits import AppendTable
 from hazeline.streaming.runtime import Pace
 from tests.awkward import awkward_tables
 from tests.compare import assert_same, stated, values
@@ -47,7 +47,7 @@ def pieces_dir(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_small_batches_and_stops_within_them_change_nothing(spark, pieces_dir, output_dir, name, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "snapshot_every", 2)
+    monkeypatch.setattr(AppendTable, "fan_in", 2)
     job = getattr(streaming, name)
     for batch_no, finished in ((1, True), (2, False)):
         stop = stopping_at_commit(STREAMS[name], batch_no, finished)
@@ -138,3 +138,11 @@ def test_a_stream_refuses_tables_that_have_lost_their_checkpoint(spark, awkward_
     Path(output_dir, "stream_outages/outages/commit=0").mkdir(parents=True)
     with pytest.raises(FileNotFoundError, match="checkpoint"):
         streaming.stream_outages(spark, awkward_dir, output_dir)
+
+
+def test_a_reading_that_lands_after_its_repeat_fails_the_stream(spark, tmp_path):
+    for seq in (2, 1):
+        add_file(tmp_path, "weather_hourly", [weather("2024-05-01 10:00", seq=seq)])
+    assert values(streaming.stream_clean_weather(spark, str(tmp_path)), "seq") == [1]
+    with pytest.raises(StreamingQueryException, match="reading 1 came after its repeat 2"):
+        streaming.stream_clean_weather(spark, str(tmp_path), None, ONE_FILE)
