@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if roots.isEmpty():
             break
         renamings.append(roots.groupBy("node").agg(*exprs("min(root) AS component")))
-        edges = roots.join(renamings[-1].hint("merge"), "node").selectExpr("root AS source", "component AS target")
+        edges = join_large(roots, renamings[-1], ["node"]).selectExpr("root AS source", "component AS target")
 
     # A name that drops out of the graph is a whole component. Any other is followed to its later name.
     final = roots.selectExpr("node", "root AS component").limit(0)

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from hazeline.frames import union_all
 from hazeline.functions.flags import combine_flags, flag_text, union_flags
 from hazeline.functions.localtime import local_date, month_start, week_end
-from hazeline.functions.measures import is_polluted, is_rainy, percentage, quantile
+from hazeline.functions.measures import is_polluted, is_rainy, null_cells, percentage, quantile
 from hazeline.functions.sql import exprs
 from hazeline.operators.cleaning import rule_ids, rules_for
 from hazeline.operators.gaps import densify, interpolate
@@ -62,16 +63,27 @@ def merge_days(weather_days: DataFrame, air_days: DataFrame) -> DataFrame:
     """The daily table: each side's day statistics filled within its own span, then put side by side.
 
     Beyond `DAILY_COLUMNS` it has `weather_filled` and `air_filled`: the cells filled that day, null outside the span.
+    Both sides are shuffled once, by station, and weeks and months can be taken from the result without another shuffle.
     """
-
-    def filled(days: DataFrame, feed: Feed, side: str) -> DataFrame:
-        calendar = day_calendar(days.select(*DAY_KEY, *feed.daily, "qa_flags"))
-        names = {"qa_flags": f"{side}_flags", "filled_cells": f"{side}_filled"}
-        return interpolate(calendar, list(feed.daily)).withColumnsRenamed(names)
-
-    both = filled(weather_days, WEATHER, "weather").join(filled(air_days, AIR, "air"), DAY_KEY, "full")
-    flags = combine_flags("weather_flags", "air_flags")
-    return both.selectExpr(*DAY_KEY, *DAILY_MEASURES, f"{flags} AS qa_flags", "weather_filled", "air_filled")
+    sides = {"weather": list(WEATHER.daily), "air": list(AIR.daily)}
+    stacked = union_all(
+        days.selectExpr(*DAY_KEY, *sides[side], f"qa_flags AS {side}_flags")
+        for side, days in zip(sides, (weather_days, air_days))
+    )
+    paired = stacked.repartition("station_id").groupBy(*DAY_KEY)
+    both = paired.agg(*exprs(*(f"max({name}) AS {name}" for name in stacked.columns[len(DAY_KEY) :])))
+    # Null outside a side's span, and within it the number of its cells that are missing before filling.
+    gaps = []
+    for side, measures in sides.items():
+        edge = f"(if({side}_flags IS NULL, NULL, obs_date)) OVER (PARTITION BY station_id)"
+        gaps.append(f"if(obs_date >= min{edge} AND obs_date <= max{edge}, {null_cells(measures)}, NULL) AS {side}_gaps")
+    calendar = densify(both).fillna({"precipitation_sum": 0}).selectExpr("*", *gaps)
+    return interpolate(calendar.where("coalesce(weather_gaps, air_gaps) IS NOT NULL"), DAILY_MEASURES).selectExpr(
+        *DAY_KEY,
+        *(f"if({side}_gaps IS NULL, NULL, {name}) AS {name}" for side, measures in sides.items() for name in measures),
+        f"{combine_flags('weather_flags', 'air_flags')} AS qa_flags",
+        *(f"{side}_gaps - {null_cells(measures)} AS {side}_filled" for side, measures in sides.items()),
+    )
 
 
 def weekly_table(daily: DataFrame) -> DataFrame:

@@ -10,9 +10,14 @@ import pytest
 
 from hazeline import plans
 from hazeline.folders import CHECKPOINT_SETTING, job_folder, shared_folder
+from hazeline.operators.cleaning import clean_readings
+from hazeline.operators.components import connected_components
 from hazeline.operators.repeats import mark_repeats
+from hazeline.operators.rollups import day_statistics, merge_days, monthly_table, weekly_table
+from hazeline.rules import FEEDS
 from hazeline.sources.commits import KeyedTable
 from hazeline.sources.exports import write_csv_per
+from hazeline.sources.tables import read_readings
 from hazeline.streaming.history import History
 from tests.compare import values
 from tests.rows import at, csv_rows
@@ -83,11 +88,11 @@ def test_the_copies_of_one_reading_are_marked_by_several_tasks(spark):
     assert (marked.kept_seq == marked.groupby("obs_time").seq.transform("min")).all()
 
 
-def test_only_a_very_large_key_is_delivered_in_several_ordered_files(spark, tmp_path):
-    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 7, id % 20) AS request_id", "-id AS number")
-    write_csv_per(rows, str(tmp_path / "files"), "request_id", ["number"], ["number"], split_above=500)
-    split = [folder.name for folder in tmp_path.glob("files/request_id=*") if len(list(folder.iterdir())) > 1]
-    assert split == ["request_id=7"]
+def test_a_very_large_key_is_delivered_in_several_ordered_files(spark, tmp_path):
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, 7, id % 20) AS request_id", "-id AS number")
+    write_csv_per(rows, str(tmp_path / "files"), "request_id", ["number"], ["number"])
+    assert len(list(tmp_path.glob("files/request_id=7/*"))) >= 3
+    assert len(list(tmp_path.glob("files/*/*"))) < 20 + 8
     delivered = [int(row["number"]) for row in csv_rows(tmp_path, "files/request_id=7")]
     assert delivered == values(rows.where("request_id = 7"), "number")
 
@@ -101,17 +106,47 @@ def test_a_batch_looks_only_at_the_days_that_it_touches(spark, tmp_path):
     history.append(readings("2024-04-30 23:00", "2024-05-01 00:00", "2024-05-02 00:00"), 0)
     earlier = history.around(readings("2024-05-01 09:00"), 1)
     assert earlier.count() == 1
-    assert re.search(r"PartitionFilters: .*month_start#\d+ = 2024-05-01", plan_of(earlier, "formatted"))
+    assert {Path(path).parent.name for path in earlier.inputFiles()} == {"part=2024-05-01"}
 
 
-def test_a_keyed_table_reads_nothing_older_than_its_last_snapshot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "snapshot_every", 3)
+def test_the_keys_of_readings_are_never_broadcast(spark, tmp_path):
+    readings = spark.range(9).selectExpr("id AS seq", "id AS station_id", "timestamp_seconds(id) AS obs_time")
+    history = History(spark, str(tmp_path / "clean"), "seq BIGINT")
+    table = KeyedTable(spark, str(tmp_path / "keyed"), readings.schema.toDDL(), ["station_id"])
+    history.append(readings, 0)
+    table.upsert(readings, 0)
+    for rows in (history.unseen(readings, 1), history.whole_days(readings, 1), table.matching(readings)):
+        assert "SortMergeJoin" in plan_of(rows) and "Broadcast" not in plan_of(rows)
+
+
+def test_few_folders_are_read_however_many_commits_there_were(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "fan_in", 3)
     table = KeyedTable(spark, str(tmp_path / "counts [new]"), "id BIGINT, version INT", ["id"])
-    for commit in range(6):
+    folders = []
+    for commit in range(10):
         new = spark.range(commit, commit + 4).selectExpr("id", f"if(id % 2 = 0, {commit}, 0) AS version")
-        table.revise(table.read(), new, commit)
+        table.revise(table.read(), new, table.next_commit())
         assert values(table.read(), "id", "version") == values(new, "id", "version")
-    assert {Path(path).parent.name for path in table.read().inputFiles()} == {"commit=3", "commit=4", "commit=5"}
+        folders.append(len({Path(path).parent for path in table.read().inputFiles()}))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+
+
+@pytest.mark.parametrize("rollup", [lambda daily: daily, weekly_table, monthly_table])
+def test_a_rollup_shuffles_days_only_once(spark, awkward_dir, rollup):
+    days = (day_statistics(clean_readings(read_readings(spark, awkward_dir, feed), feed), feed) for feed in FEEDS)
+    assert plan_of(rollup(merge_days(*days))).count("Exchange") == 5
+
+
+def test_parsing_reports_leaves_the_session_as_it_was(spark, awkward_dir):
+    before = spark.conf.getAll
+    plans.flatten_rule_summaries(spark, awkward_dir).collect()
+    assert spark.conf.getAll == before
+
+
+def test_components_are_merged_across_tasks(spark):
+    chain = spark.range(3000).selectExpr("id AS source", "id + 1 AS target").where("source != 999")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert values(connected_components(chain).groupBy("component").count(), "count") == [1000, 2001]
 
 
 def test_output_defaults_to_a_new_folder_in_the_shared_one(spark):
