@@ -1,42 +1,47 @@
 """Daily values seen across nearby stations.
 
-Each operator first reduces the stations of one site to one row per day, or to the few that can matter, and only then
-follows the links between sites. A crowded site therefore never turns into pairs of its stations.
+No operator lists the pairs of stations within a radius. The stations of one place count as one site, sites are taken
+cell by cell wherever a whole cell is within reach, and a search for the nearest stops at the first ring that has them.
 """
 
 from pyspark.sql import DataFrame
 
 from hazeline.folders import checkpointed, set_down
-from hazeline.frames import spread_keys, union_all
+from hazeline.frames import join_summary, spread_keys, union_all
 from hazeline.functions.sql import exprs
 from hazeline.operators.components import connected_components
 from hazeline.operators.periods import join_periods
-from hazeline.operators.places import site_links, sites_within, station_sites
+from hazeline.operators.places import per_cell, site_reach, spanning_links, station_sites, within
 
 _SITE_DAY = ["site", "obs_date"]
+_CELL_DAY = ["cell", "obs_date"]
+_REQUEST_DAY = ["request_id", "obs_date"]
 
+# The rings of a search for the nearest stations, as shares of its radius.
+_RINGS = (1 / 256, 1 / 64, 1 / 16, 1 / 4, 1)
 
-def _along_links(offered: DataFrame, links: DataFrame) -> DataFrame:
-    """Hand each row of a `near_site` to every `site` linked to it.
-
-    In a crowded city few rows become many. Both sides are dealt out over all tasks first, so that this happens in
-    parallel whichever of them is small enough for Spark to broadcast.
-    """
-    return spread_keys(offered, "near_site", "obs_date").join(spread_keys(links, "site", "near_site"), "near_site")
+_METRES = "floor(distance_km * 1000 + 0.5D)"
+NEAREST_FIRST = f"ORDER BY {_METRES}, station_id"
 
 
 def neighbour_medians(days: DataFrame, stations: DataFrame, measure: str, radius_km: float) -> DataFrame:
     """Add to each located station's day the number of other stations within the radius and their values' median.
 
-    The values around a site are ranked once, its own included. Leaving one out moves the median by at most one rank,
-    so the three middle values are all that each station of the site needs.
+    The values around a site are ranked with its own included, and only once for all sites that reach the same cells.
+    Leaving one out moves the median by at most one rank, so the three middle values are all that each station needs.
     """
     # A station must recognise its own value to the last bit, which a mean computed twice wouldn't guarantee.
-    placed = checkpointed(days.join(station_sites(stations), "station_id"))
-    offered = placed.selectExpr("site AS near_site", "obs_date", f"{measure} AS value")
-    links = site_links(stations, radius_km).join(placed.select("site").distinct(), "site", "left_semi")
+    located = checkpointed(days.join(station_sites(stations), "station_id"))
+    reach = site_reach(located, radius_km).groupBy("site").agg(*exprs("sort_array(collect_list(cell)) AS cells"))
+    alike = reach.groupBy("cells").agg(*exprs("min(site) AS first_site"))
+    placed = located.join(join_summary(reach, alike, ["cells"]), "site").selectExpr(*days.columns, "first_site AS site")
+    # Few rows become many here. Dealing both sides out keeps that parallel, whichever of them Spark broadcasts.
+    offered = spread_keys(
+        per_cell(located, radius_km).selectExpr(*_CELL_DAY, f"{measure} AS value"), *_CELL_DAY, "value"
+    )
+    links = spread_keys(alike.selectExpr("first_site AS site", "explode(cells) AS cell"), "site", "cell")
     middles = (
-        _along_links(offered, links)
+        offered.join(links, "cell")
         .selectExpr(
             *_SITE_DAY,
             "value",
@@ -55,28 +60,50 @@ def neighbour_medians(days: DataFrame, stations: DataFrame, measure: str, radius
     return placed.join(middles, _SITE_DAY).selectExpr(*days.columns, "neighbours", f"{median} AS neighbour_median")
 
 
-def estimate_at_points(
-    requests: DataFrame, days: DataFrame, stations: DataFrame, measure: str, radius_km: float, nearest: int
+def nearest_reporting(
+    requests: DataFrame, days: DataFrame, stations: DataFrame, radius_km: float, nearest: int
 ) -> DataFrame:
-    """Per request and day of its period, the inverse-distance mean of the `nearest` stations within the radius.
+    """Per request and day of its period, the rows of `days` from the `nearest` stations within the radius.
 
-    Stations rank by distance in whole metres, then by id. Distances under 100 m weigh like 100 m.
+    Each has its `distance_km` and `place`, by distance in whole metres and then by id. The search goes outward in
+    rings, and only the request-days that still lack stations go on to the next.
     """
-    offered = (
+    offered = set_down(
         days.join(station_sites(stations), "station_id")
         .selectExpr("*", "row_number() OVER (PARTITION BY site, obs_date ORDER BY station_id) AS place")
         .where(f"place <= {nearest}")
-        .selectExpr("site AS near_site", "obs_date", "station_id", measure)
+        .selectExpr("obs_date", "latitude", "longitude", f"struct({', '.join(days.columns)}) AS day")
     )
-    wanted = sites_within(requests, stations, radius_km).select(
-        "request_id", "start_date", "end_date", "near_site", "distance_km"
+    dates = offered.selectExpr("0 AS calendar", "obs_date").distinct()
+    asked = requests.selectExpr("0 AS calendar", "request_id", "latitude", "longitude", "start_date", "end_date")
+    waiting = join_periods(set_down(dates), set_down(asked), ["calendar"]).select(
+        *_REQUEST_DAY, "latitude", "longitude"
     )
-    ranking = "PARTITION BY request_id, obs_date ORDER BY floor(distance_km * 1000 + 0.5D), station_id"
+    settled = []
+    for share in _RINGS:
+        # A station within a metre of the ring might tie with one just outside.
+        certain = f"{_METRES} < {radius_km * share * 1000 - 1}D" if share < 1 else "true"
+        ranked = (
+            within(waiting, offered, radius_km * share, ["obs_date"])
+            .where(certain)
+            .selectExpr("request_id", "distance_km", "near_day.*")
+            .selectExpr("*", f"row_number() OVER (PARTITION BY request_id, obs_date {NEAREST_FIRST}) AS place")
+            .where(f"place <= {nearest}")
+            .selectExpr("*", "count(*) OVER (PARTITION BY request_id, obs_date) AS found")
+        )
+        settled.append(set_down(ranked.where(f"found >= {nearest if share < 1 else 1}").drop("found")))
+        waiting = waiting.join(settled[-1].where("place = 1"), _REQUEST_DAY, "left_anti")
+    return union_all(settled)
+
+
+def estimate_at_points(
+    requests: DataFrame, days: DataFrame, stations: DataFrame, measure: str, radius_km: float, nearest: int
+) -> DataFrame:
+    """Per request and day, the inverse-distance mean of the `nearest_reporting`. Under 100 m weighs like 100 m."""
     return (
-        join_periods(checkpointed(offered), wanted, ["near_site"])
-        .selectExpr("*", f"row_number() OVER ({ranking}) AS place", "1 / greatest(distance_km, 0.1D) AS weight")
-        .where(f"place <= {nearest}")
-        .groupBy("request_id", "obs_date")
+        nearest_reporting(requests, days, stations, radius_km, nearest)
+        .selectExpr("*", "1 / greatest(distance_km, 0.1D) AS weight")
+        .groupBy(*_REQUEST_DAY)
         .agg(
             *exprs(
                 "int(count(*)) AS station_count",
@@ -94,26 +121,25 @@ def fill_from_neighbours(calendar: DataFrame, stations: DataFrame, measure: str,
     still open had no neighbour with a value before the last sweep, so each sweep reads only what that one filled.
     """
     placed = checkpointed(calendar.join(station_sites(stations), "station_id", "left"))
-    site_days = (
-        placed.where("site IS NOT NULL")
-        .groupBy(*_SITE_DAY)
-        .agg(*exprs(f"sum({measure}) AS total", f"count({measure}) AS known", f"count_if({measure} IS NULL) AS gaps"))
+    located, place = placed.where("site IS NOT NULL"), [*_SITE_DAY, "latitude", "longitude"]
+    site_days = located.groupBy(*place).agg(
+        *exprs(f"sum({measure}) AS total", f"count({measure}) AS known", f"count_if({measure} IS NULL) AS gaps")
     )
-    waiting = site_days.where("gaps > 0").select(*_SITE_DAY, "gaps")
-    offered = site_days.where("known > 0").selectExpr("site AS near_site", "obs_date", "total", "known")
-    links = set_down(site_links(stations, radius_km))
-    fills = []
+    waiting, offered = site_days.where("gaps > 0").select(*place, "gaps"), site_days.where("known > 0")
+    reach, fills = site_reach(located, radius_km), []
     while not fills or not fills[-1].isEmpty():
+        cells = per_cell(offered, radius_km).groupBy(*_CELL_DAY).agg(
+            *exprs("sum(total) AS total", "sum(known) AS known")
+        )
         attempts = set_down(
-            waiting.join(links, "site")
-            .join(offered, ["near_site", "obs_date"], "left")
-            .groupBy(*_SITE_DAY, "gaps")
+            join_summary(waiting.join(reach, "site"), cells, _CELL_DAY, "left")
+            .groupBy(*place, "gaps")
             .agg(*exprs("sum(total) / sum(known) AS filled_value", "int(sum(known)) AS donors"))
         )
         filled = attempts.where("donors IS NOT NULL")
         fills.append(filled.selectExpr(*_SITE_DAY, "filled_value", f"{len(fills) + 1} AS round_no", "donors"))
-        waiting = attempts.where("donors IS NULL").select(*_SITE_DAY, "gaps")
-        offered = filled.selectExpr("site AS near_site", "obs_date", "filled_value * gaps AS total", "gaps AS known")
+        waiting = attempts.where("donors IS NULL").select(*place, "gaps")
+        offered = filled.selectExpr(*place, "filled_value * gaps AS total", "gaps AS known")
     gaps = placed.where(f"{measure} IS NULL").join(union_all(fills), _SITE_DAY, "left")
     return gaps.select("station_id", "obs_date", "filled_value", "round_no", "donors")
 
@@ -121,8 +147,7 @@ def fill_from_neighbours(calendar: DataFrame, stations: DataFrame, measure: str,
 def label_regional_events(days: DataFrame, stations: DataFrame, radius_km: float) -> DataFrame:
     """Add an `event` shared by the days that are linked: consecutive at one station, or on one date within the radius.
 
-    The graph's nodes are each station's unbroken spells. On each date, the spells at a site link to the site's first
-    spell, and only those first spells link across sites.
+    The graph's nodes are each station's unbroken spells, joined by `spanning_links`.
     """
     in_order = "row_number() OVER (PARTITION BY station_id ORDER BY obs_date)"
     # The numbers are drawn after the last shuffle and stored at once, so a retried task can't mix them up.
@@ -130,14 +155,7 @@ def label_regional_events(days: DataFrame, stations: DataFrame, radius_km: float
         days.join(station_sites(stations), "station_id", "left")
         .selectExpr("*", f"unix_date(obs_date) - {in_order} AS spell_no")
         .selectExpr("*", "monotonically_increasing_id() AS day_id")
-        .selectExpr(*days.columns, "site", "min(day_id) OVER (PARTITION BY station_id, spell_no) AS spell")
-    )
-    leaders = placed.where("site IS NOT NULL").groupBy(*_SITE_DAY).agg(*exprs("min(spell) AS target"))
-    within_sites = placed.selectExpr(*_SITE_DAY, "spell AS source")
-    across_sites = _along_links(
-        leaders.selectExpr("site AS near_site", "obs_date", "target AS source"),
-        site_links(stations, radius_km).where("site < near_site"),
+        .selectExpr("*", "min(day_id) OVER (PARTITION BY station_id, spell_no) AS node")
     )
-    edges = union_all([within_sites, across_sites]).join(leaders, _SITE_DAY).select("source", "target")
-    labelled = placed.join(connected_components(edges).withColumnRenamed("node", "spell"), "spell", "left")
-    return labelled.selectExpr(*days.columns, "coalesce(component, spell) AS event")
+    events = connected_components(spanning_links(placed.where("site IS NOT NULL"), radius_km))
+    return placed.join(events, "node", "left").selectExpr(*days.columns, "coalesce(component, node) AS event")

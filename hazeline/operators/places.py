@@ -1,15 +1,19 @@
 """Where stations are and which places lie near each other.
 
 Distances are searched between sites, the distinct coordinates, so any number of stations at one place costs one
-point. A site goes by the lowest id of its stations.
+point. A site goes by the lowest id of its stations. Sites in turn lie in nested cells, cubes of a grid around the
+globe, and a cell that is wholly within a radius or wholly beyond it is settled without looking at its sites.
 """
 
 import math
+from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 
-from hazeline.frames import join_summary
-from hazeline.functions.sql import exprs, literal
+from hazeline.folders import set_down
+from hazeline.frames import join_summary, union_all
+from hazeline.functions.sql import array_of, exprs, literal, total
 
 EARTH_RADIUS_KM = 6371
 UNKNOWN_AREA = "unknown"
@@ -19,13 +23,25 @@ _IS_PLACED = "abs(latitude) < double('inf') AND abs(longitude) < double('inf')"
 
 # The point of the unit sphere for coordinates in degrees.
 _AXES = {
-    "cell_x": "cos(radians(latitude)) * cos(radians(longitude))",
-    "cell_y": "cos(radians(latitude)) * sin(radians(longitude))",
-    "cell_z": "sin(radians(latitude))",
+    "x": "cos(radians(latitude)) * cos(radians(longitude))",
+    "y": "cos(radians(latitude)) * sin(radians(longitude))",
+    "z": "sin(radians(latitude))",
 }
 
 _HAVERSINE = """pow(sin(radians(near_latitude - latitude) / 2), 2)
     + cos(radians(latitude)) * cos(radians(near_latitude)) * pow(sin(radians(near_longitude - longitude) / 2), 2)"""
+_DISTANCE = f"{2 * EARTH_RADIUS_KM} * asin(sqrt(least(1D, {_HAVERSINE})))"
+
+# On the unit sphere, the least and the greatest distance between the box around some sites and a box near it.
+_GAP = f"sqrt({total(f'pow(greatest(0, low_{a} - near_high_{a}, near_low_{a} - high_{a}), 2)' for a in _AXES)})"
+_SPAN = f"sqrt({total(f'pow(greatest(high_{a} - near_low_{a}, near_high_{a} - low_{a}), 2)' for a in _AXES)})"
+
+# Some micrometres on the unit sphere, which cover all rounding. Closer calls are left to single sites.
+_MARGIN = 1e-12
+
+# Each level's cells are a quarter as wide as those above. A site's reach is told in so many levels, then in sites.
+_CELL_SPLIT = 4
+_REACH_LEVELS = 3
 
 
 def with_station_details(rows: DataFrame, stations: DataFrame) -> DataFrame:
@@ -39,34 +55,115 @@ def _sites(stations: DataFrame) -> DataFrame:
 
 
 def station_sites(stations: DataFrame) -> DataFrame:
-    """The `site` of every station that has both coordinates."""
-    return join_summary(stations, _sites(stations), _COORDINATES).select("station_id", "site")
+    """The `site` and the coordinates of every station that has both."""
+    return join_summary(stations, _sites(stations), _COORDINATES).select("station_id", "site", *_COORDINATES)
+
+
+def _chord(distance_km: float) -> float:
+    return 2 * math.sin(min(distance_km / EARTH_RADIUS_KM, math.pi) / 2)
 
 
-def sites_within(origins: DataFrame, stations: DataFrame, radius_km: float) -> DataFrame:
-    """Pair each row that has coordinates with every site within the radius: `near_site` and its `distance_km`.
+def _as_near(places: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    return places.selectExpr(*(name if name in on else f"{name} AS near_{name}" for name in places.columns))
 
-    They meet in the cubes of a grid around the globe, which has no seam at the poles or the date line. A cube is as
-    wide as the search circle, so an origin looks into eight of them and is measured against nothing farther away.
+
+def within(origins: DataFrame, places: DataFrame, radius_km: float, on: Sequence[str] = ()) -> DataFrame:
+    """Pair each origin with the places within the radius that agree in the columns `on`.
+
+    A pair has its `distance_km`, and the place's other columns with the prefix `near_`. They meet in a grid that has no
+    seam at the poles or the date line. A cube is as wide as the search circle, so an origin looks into eight of them.
     """
-    chord = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2) + 1e-9
+    chord = _chord(radius_km) + 1e-9
     reach, width = literal(chord), literal(2 * chord)
-    indexed = _sites(stations).selectExpr(
-        *(f"{name} AS near_{name}" for name in ("site", *_COORDINATES)),
-        *(f"floor({position} / {width}) AS {cell}" for cell, position in _AXES.items()),
+    cubes = [f"cube_{axis}" for axis in _AXES]
+    indexed = places.selectExpr(
+        "*", *(f"floor({position} / {width}) AS cube_{axis}" for axis, position in _AXES.items())
     )
     probes = origins.where(_IS_PLACED)
-    for cell, position in _AXES.items():
+    for axis, position in _AXES.items():
         low, high = (f"floor(({position} {sign} {reach}) / {width})" for sign in "-+")
-        probes = probes.selectExpr("*", f"explode(sequence({low}, {high})) AS {cell}")
-    distance = f"{2 * EARTH_RADIUS_KM} * asin(sqrt(least(1D, {_HAVERSINE})))"
-    return (
-        probes.join(indexed, list(_AXES))
-        .selectExpr(*origins.columns, "near_site", f"{distance} AS distance_km")
-        .where(f"distance_km <= {literal(radius_km)}")
+        probes = probes.selectExpr("*", f"explode(sequence({low}, {high})) AS cube_{axis}")
+    pairs = probes.join(_as_near(indexed, [*cubes, *on]), [*cubes, *on]).drop(*cubes)
+    return pairs.selectExpr("*", f"{_DISTANCE} AS distance_km").where(f"distance_km <= {literal(radius_km)}")
+
+
+def _cell(radius_km: float, level: int) -> str:
+    """The level and place of the cell that holds a site. No two points of a top cell are beyond the radius."""
+    side = literal(max(_chord(radius_km) - _MARGIN, _MARGIN) / math.sqrt(3))
+    return array_of(
+        [f"{level}L", *(f"floor({position} / {side} * {_CELL_SPLIT**level}D)" for position in _AXES.values())]
     )
 
 
-def site_links(stations: DataFrame, radius_km: float) -> DataFrame:
-    """Each `site` with every `near_site` within the radius, itself included, in both directions."""
-    return sites_within(_sites(stations), stations, radius_km).select("site", "near_site")
+def _boxes(sites: DataFrame, radius_km: float, level: int, keys: Sequence[str] = (), *more: str) -> DataFrame:
+    """Each `cell` of a level with its `parent`, the box around its sites, and the coordinates of one of them."""
+    cells = exprs(f"{_cell(radius_km, level)} AS cell", f"{_cell(radius_km, max(level - 1, 0))} AS parent")
+    return sites.groupBy(*keys, *cells).agg(
+        *exprs(
+            *(f"min_by({name}, site) AS {name}" for name in _COORDINATES),
+            *(f"min({position}) AS low_{axis}" for axis, position in _AXES.items()),
+            *(f"max({position}) AS high_{axis}" for axis, position in _AXES.items()),
+            *more,
+        )
+    )
+
+
+_OWN_CELL = f"array({_REACH_LEVELS}L, site)"
+
+
+def per_cell(rows: DataFrame, radius_km: float) -> DataFrame:
+    """Repeat the rows of a site for each `cell` under which `site_reach` may name it."""
+    cells = [*(_cell(radius_km, level) for level in range(_REACH_LEVELS)), _OWN_CELL]
+    return rows.selectExpr("*", f"explode({array_of(cells)}) AS cell")
+
+
+def site_reach(placed: DataFrame, radius_km: float) -> DataFrame:
+    """For each `site` among the rows, the fewest cells that hold exactly the sites within the radius, itself included.
+
+    Only cells on the rim of the circle are divided, so a dense town isn't listed site by site.
+    """
+    sites = set_down(placed.select("site", *_COORDINATES).distinct())
+    corners = (f"{position} AS {side}_{axis}" for side in ("low", "high") for axis, position in _AXES.items())
+    points, chord = sites.selectExpr("*", *corners), _chord(radius_km)
+    singles = points.selectExpr("*", f"{_OWN_CELL} AS cell", f"{_cell(radius_km, _REACH_LEVELS - 1)} AS parent")
+    top, *lower = (_boxes(sites, radius_km, level) for level in range(_REACH_LEVELS))
+    pairs, reached, inside = within(points, top, 2 * radius_km), [], f"{_SPAN} < {literal(chord - _MARGIN)}"
+    for children in (*lower, singles):
+        reached.append(pairs.where(inside))
+        on_rim = pairs.where(f"NOT {inside} AND {_GAP} <= {literal(chord + _MARGIN)}")
+        pairs = on_rim.selectExpr(*points.columns, "near_cell AS near_parent").join(_as_near(children), "near_parent")
+    reached.append(pairs.where(f"{_DISTANCE} <= {literal(radius_km)}"))
+    return set_down(union_all(part.selectExpr("site", "near_cell AS cell") for part in reached))
+
+
+def spanning_links(nodes: DataFrame, radius_km: float) -> DataFrame:
+    """Links (`source`, `target`) that connect each `node` to all that lie within the radius on one `obs_date`.
+
+    The nodes of a top cell form a star, and two cells need one link. One site of each is tried; if those are too far
+    apart while the boxes aren't, the cells are divided until a pair is found or none is left.
+    """
+    top = set_down(_boxes(nodes, radius_km, 0, ["obs_date"], "min(node) AS source"))
+    members = nodes.selectExpr("obs_date", f"{_cell(radius_km, 0)} AS cell", "node AS target")
+    links = [join_summary(members, top, ["obs_date", "cell"]).select("source", "target")]
+    pairs = within(
+        top, top, 3 * radius_km, ["obs_date"]
+    ).withColumnRenamed("near_source", "target").where("source < target")
+    for level in count(1):
+        judged = set_down(
+            pairs.where(f"{_GAP} <= {literal(_chord(radius_km) + _MARGIN)}").selectExpr(
+                "obs_date",
+                "source",
+                "target",
+                "cell AS parent",
+                "near_cell AS near_parent",
+                f"{_DISTANCE} <= {literal(radius_km)} AS linked",
+                f"{_SPAN} - {_GAP} > {literal(_MARGIN)} AS divisible",
+            )
+        )
+        links.append(judged.where("linked").select("source", "target").distinct())
+        undecided = judged.where("divisible AND NOT linked").join(links[-1], ["source", "target"], "left_anti")
+        if undecided.isEmpty():
+            return union_all(links)
+        children = _boxes(nodes, radius_km, level, ["obs_date"])
+        pairs = undecided.join(children, ["obs_date", "parent"])
+        pairs = pairs.join(_as_near(children, ["obs_date"]), ["obs_date", "near_parent"])

@@ -1,19 +1,8 @@
 -- Daily temperature at requested points, from up to four stations within 35 km.
--- uses: daily_temperatures
-WITH distances AS (
-    SELECT
-        request_id, start_date, end_date, stations.station_id,
-        2 * 6371 * asin(sqrt(least(
-            1,
-            sin(radians(stations.latitude - point.latitude) / 2) ** 2
-                + cos(radians(point.latitude)) * cos(radians(stations.latitude))
-                * sin(radians(stations.longitude - point.longitude) / 2) ** 2
-        ))) AS km
-    FROM extract_requests AS point
-    JOIN stations ON isfinite(point.latitude + point.longitude + stations.latitude + stations.longitude)
-), ranked AS (
+-- uses: daily_temperatures, request_distances
+WITH ranked AS (
     SELECT *, row_number() OVER (PARTITION BY request_id, obs_date ORDER BY round(km * 1000), station_id) AS place
-    FROM distances JOIN daily_temperatures USING (station_id)
+    FROM request_distances JOIN daily_temperatures USING (station_id)
     WHERE km <= 35 AND obs_date BETWEEN start_date AND end_date
 )
 SELECT

@@ -9,7 +9,7 @@ import pytest
 
 from hazeline import plans
 from hazeline.operators.components import connected_components
-from hazeline.operators.places import sites_within
+from hazeline.operators.places import within
 from hazeline.sources.tables import read_table
 from tests.compare import assert_same, frame, stated, values
 from tests.rows import archived, station, weather
@@ -22,9 +22,9 @@ def test_the_grid_finds_what_measuring_every_pair_finds(spark, tables, radius_km
     places = [(lat + random.uniform(-0.2, 0.2), lon + random.uniform(-0.3, 0.3)) for lat, lon in centres * 25]
     data_dir = tables(stations=[station(key, lat, (lon + 180) % 360 - 180) for key, (lat, lon) in enumerate(places)])
     stations = read_table(spark, data_dir, "stations")
-    pairs = sites_within(stations, stations, radius_km).where("station_id != near_site")
+    pairs = within(stations, stations, radius_km).where("station_id != near_station_id")
     expected = stated("station_distances", data_dir).query(f"km <= {radius_km}")
-    assert_same(pairs.selectExpr("station_id", "near_site AS neighbour_id", "distance_km AS km"), expected)
+    assert_same(pairs.selectExpr("station_id", "near_station_id AS neighbour_id", "distance_km AS km"), expected)
 
 
 def test_components_span_long_chains_and_large_stars(spark):
@@ -71,3 +71,21 @@ def test_a_step_in_one_thermometer_is_dated(spark, tables):
     data_dir = tables(weather_hourly=readings, stations=[station(key, 0, key / 100) for key in range(1, 5)])
     (shift,) = plans.thermometer_shifts(spark, data_dir).collect()
     assert tuple(shift) == (1, date(2024, 5, 12), 11, 9, 0, 2, pytest.approx(1))
+
+
+@pytest.mark.parametrize(
+    "name", ["neighbour_temperature_check", "point_daily_temperature", "regional_pollution_events"]
+)
+def test_dense_towns_about_a_radius_apart_match_all_pairs(spark, tables, name):
+    random = Random(2)
+    stations = [station(key, random.uniform(0, 0.036), key % 3 * 0.12 + random.uniform(0, 0.036)) for key in range(450)]
+    shares = dict(zip(range(1, 10, 2), (1, 0.3, 0.1, 0.05, 0.01)))
+    reporting = [(day, key) for day, share in shares.items() for key in range(450) if random.random() < share]
+    period = {"start_date": date(2024, 5, 1), "end_date": date(2024, 5, 9), "latitude": 0.02}
+    data_dir = tables(
+        stations=stations,
+        weather_hourly=[weather(f"2024-05-0{day} 10:00", station_id=key, temp=key % 41) for day, key in reporting],
+        daily_archive=[archived(f"2024-05-0{day}", station_id=key, pm2_5_mean=60) for day, key in reporting],
+        extract_requests=[period | {"request_id": key, "longitude": key / 50} for key in range(30)],
+    )
+    assert_same(getattr(plans, name)(spark, data_dir), stated(name, data_dir))
