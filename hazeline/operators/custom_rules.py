@@ -4,18 +4,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hazeline.functions.flags import sorted_text
+from hazeline.folders import checkpointed
+from hazeline.frames import join_large
+from hazeline.functions.flags import pack_flags, sorted_text
 from hazeline.functions.localtime import local_hour
 from hazeline.functions.measures import nan_to_null
 from hazeline.functions.sql import array_of, exprs, literal, rows_of
-from hazeline.rules import Feed, during_hours
+from hazeline.operators.cleaning import repaired
+from hazeline.operators.repeats import keep_first
+from hazeline.rules import Feed, Rule, during_hours
+from hazeline.schema import READING_KEY
 
 
-def broken_cells(readings: DataFrame, rules: DataFrame, feed: Feed) -> DataFrame:
-    """One row per cell that breaks a rule of the table: its `rule_ids`, `old_value` and remedied `new_value`.
+def rule_hits(readings: DataFrame, rules: DataFrame, feed: Feed) -> DataFrame:
+    """One row per reading and rule of the table that it breaks, with the rule's `measure_name`, `value` and `remedy`.
 
-    Cells are joined to the rules for their measure and hour, so the table of rules may have any size. Only the cells
-    that break one are grouped.
+    Cells are joined to the rules for their measure and hour, so the table of rules may have any size.
     """
     names = array_of(map(literal, feed.measures))
     in_force = (
@@ -35,11 +39,19 @@ def broken_cells(readings: DataFrame, rules: DataFrame, feed: Feed) -> DataFrame
     rows = readings.selectExpr(
         "seq", "station_id", "obs_time", f"{local_hour(zone=feed.zone)} AS hour", f"{array_of(feed.measures)} AS cells"
     )
-    remedied = "CASE WHEN bool_or(remedy = 'zero') THEN 0D WHEN bool_or(remedy = 'blank') THEN NULL ELSE min(value) END"
     return (
         rows.selectExpr("*", "posexplode(cells) AS (measure_no, value)")
         .join(in_force, ["measure_no", "hour"])
         .where("value < min_value OR value > max_value OR value > get(cells, ceiling_no)")
+        .select("seq", *READING_KEY, "rule_id", "measure_name", "value", "remedy")
+    )
+
+
+def broken_cells(readings: DataFrame, rules: DataFrame, feed: Feed) -> DataFrame:
+    """One row per cell that breaks a rule of the table: its `rule_ids`, `old_value` and remedied `new_value`."""
+    remedied = "CASE WHEN bool_or(remedy = 'zero') THEN 0D WHEN bool_or(remedy = 'blank') THEN NULL ELSE min(value) END"
+    return (
+        rule_hits(readings, rules, feed)
         .groupBy("seq", "measure_name", "station_id", "obs_time")
         .agg(
             *exprs(
@@ -51,6 +63,40 @@ def broken_cells(readings: DataFrame, rules: DataFrame, feed: Feed) -> DataFrame
     )
 
 
+def clean_with_rules(readings: DataFrame, rules: DataFrame, feed: Feed) -> DataFrame:
+    """The first reading of each station and time, repaired by the feed's rules and the table's together.
+
+    All rules see original values, and setting to 0 prevails over blanking whichever side asks for it. The feed's flags
+    are in `flag_bits`, and the ids of the table's rules in the array `custom_flags`, which is null if none fired.
+    """
+    firsts = checkpointed(keep_first(readings.drop("received_at")))
+    wanted = (
+        f"collect_set(measure_name) FILTER (WHERE remedy = '{remedy}') AS to_{remedy}" for remedy in ("blank", "zero")
+    )
+    broken = rule_hits(firsts, rules, feed).groupBy("seq").agg(*exprs("collect_set(rule_id) AS custom_flags", *wanted))
+    remedies = [Rule("", "", f"array_contains(to_blank, '{name}')", blanks=(name,)) for name in feed.measures]
+    remedies += [Rule("", "", f"array_contains(to_zero, '{name}')", zeroes=(name,)) for name in feed.measures]
+    return join_large(firsts, broken, ["seq"], "left").selectExpr(
+        *READING_KEY,
+        *(f"{repaired(name, [*feed.rules, *remedies])} AS {name}" for name in feed.measures),
+        f"{pack_flags([rule.condition for rule in feed.row_rules()])} AS flag_bits",
+        "custom_flags",
+    )
+
+
+def described_rules(rules: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The `rule_id`, `dataset` and a `description` of each rule whose measure one of the feeds has."""
+    datasets = " ".join(
+        f"WHEN measure_name IN ({', '.join(map(literal, feed.measures))}) THEN '{feed.dataset}'" for feed in feeds
+    )
+    limits = f"""concat_ws(' or ', 'below ' || {nan_to_null("min_value")}, 'above ' || {nan_to_null("max_value")},
+        'above ' || max_measure)"""
+    hours = "' from ' || hour_from || ':00 to ' || hour_to || ':59'"
+    breach = f"coalesce(' is ' || nullif({limits}, ''), ' has no limit')"
+    description = f"concat(measure_name, {breach}, coalesce({hours}, ''), '.')"
+    return rules.selectExpr("rule_id", f"CASE {datasets} END AS dataset", f"{description} AS description").dropna()
+
+
 def unknown_measures(rules: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The names in rules that can never be checked: a measure that no feed has, or a ceiling outside its feed."""
     siblings = " ".join(

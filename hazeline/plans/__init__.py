@@ -14,6 +14,7 @@ from hazeline.plans.charts.datasets import (
     rainy_vs_polluted_days,
     wind_rose,
 )
+from hazeline.plans.ingest.completion import fill_air_from_service
 from hazeline.plans.ingest.downloads import (
     load_raw_files,
     non_numeric_cells,
@@ -21,7 +22,12 @@ from hazeline.plans.ingest.downloads import (
     raw_timezone_check,
     rejected_raw_lines,
 )
-from hazeline.plans.ingest.extracts import expand_air_responses, extract_weather_archive, invalid_air_responses
+from hazeline.plans.ingest.extracts import (
+    expand_air_responses,
+    extract_weather_archive,
+    invalid_air_responses,
+    point_hourly_weather,
+)
 from hazeline.plans.ingest.store import merge_files_into_store, upsert_air_responses
 from hazeline.plans.models.holidays import (
     holiday_calendar_effects,
@@ -51,7 +57,12 @@ from hazeline.plans.network.provinces import (
     most_polluted_stations,
     province_monthly_rollup,
 )
-from hazeline.plans.pollution.daily import health_category_days, pollution_episodes, weather_air_correlations
+from hazeline.plans.pollution.daily import (
+    health_category_days,
+    pollution_episodes,
+    rainy_season_pm,
+    weather_air_correlations,
+)
 from hazeline.plans.pollution.hourly import (
     air_with_latest_weather,
     diurnal_profile,
@@ -60,8 +71,10 @@ from hazeline.plans.pollution.hourly import (
     rain_washout,
     yearly_pm_quantiles,
 )
+from hazeline.plans.processing.delivered import analyse_delivered_days, chart_delivered_days, merge_delivered_reports
 from hazeline.plans.processing.files import process_raw_files
 from hazeline.plans.processing.stages import run_all_stages
+from hazeline.plans.processing.years import publish_yearly_outputs
 from hazeline.plans.quality.audit import (
     cleaning_bias,
     cleaning_impact_report,
@@ -77,6 +90,7 @@ from hazeline.plans.quality.coverage import (
     refetch_periods,
     station_completeness,
 )
+from hazeline.plans.quality.custom import custom_rule_summary, process_with_custom_rules
 from hazeline.plans.quality.readings import (
     apply_custom_rules,
     clean_air_readings,
@@ -114,6 +128,7 @@ from hazeline.plans.rollups.tables import (
 __all__ = [
     "adjusted_province_pm",
     "air_with_latest_weather",
+    "analyse_delivered_days",
     "apply_custom_rules",
     "approx_network_coverage",
     "approx_pm_quantiles",
@@ -122,11 +137,13 @@ __all__ = [
     "build_monthly_table",
     "build_weekly_table",
     "chart_datasets",
+    "chart_delivered_days",
     "clean_air_readings",
     "clean_weather_readings",
     "cleaning_bias",
     "cleaning_impact_report",
     "consolidate_qa_reports",
+    "custom_rule_summary",
     "daily_air_stats",
     "daily_in_report_zone",
     "daily_weather_stats",
@@ -134,6 +151,7 @@ __all__ = [
     "duplicate_conflicts",
     "expand_air_responses",
     "extract_weather_archive",
+    "fill_air_from_service",
     "fill_archive_gaps",
     "flag_air_readings",
     "flag_lineage",
@@ -150,6 +168,7 @@ __all__ = [
     "holiday_placebo_test",
     "invalid_air_responses",
     "load_raw_files",
+    "merge_delivered_reports",
     "merge_files_into_store",
     "missing_hours",
     "month_weekday_heatmap",
@@ -163,12 +182,15 @@ __all__ = [
     "pm_next_day_forecast",
     "pm_weather_model",
     "point_daily_temperature",
+    "point_hourly_weather",
     "polluted_day_classifier",
     "pollution_episodes",
     "pollution_rose",
     "pooled_pm_model",
     "process_raw_files",
+    "process_with_custom_rules",
     "province_monthly_rollup",
+    "publish_yearly_outputs",
     "qa_report_preview",
     "qa_rule_summary",
     "qa_run_changes",
@@ -176,6 +198,7 @@ __all__ = [
     "rain_pm_trend",
     "rain_pm_trend_band",
     "rain_washout",
+    "rainy_season_pm",
     "rainy_vs_polluted_days",
     "raw_file_audit",
     "raw_timezone_check",

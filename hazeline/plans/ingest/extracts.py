@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.folders import checkpointed, job_folder
-from hazeline.functions.localtime import LOCAL_ZONE, local_date, time_text
+from hazeline.functions.localtime import HOUR_MICROS, LOCAL_ZONE, local_date, time_text
+from hazeline.functions.sql import exprs
+from hazeline.operators.neighbours import NEAREST_FIRST, nearest_reporting
 from hazeline.operators.periods import join_periods
+from hazeline.operators.repeats import keep_first
 from hazeline.rules import AIR, WEATHER
-from hazeline.schema import STATION_KEY
+from hazeline.schema import DAY_KEY, STATION_KEY
 from hazeline.session import run_together
 from hazeline.sources.exports import write_csv_per, write_table
 from hazeline.sources.responses import NEWEST_FIRST, expand_responses, invalid_responses
@@ -37,6 +40,41 @@ def extract_weather_archive(
     return extracted.select("request_id", "seq", "station_id", "time_text", *WEATHER.measures)
 
 
+def point_hourly_weather(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    zone: str = LOCAL_ZONE,
+    radius_km: float = 35,
+    nearest: int = 4,
+) -> DataFrame:
+    """Deliver uncleaned hourly weather for each requested map point, farther stations standing in for gaps.
+
+    A request draws on the `nearest` stations within the radius that have a full-hour reading in its period. Each
+    measure is copied from the nearest of them that has it in that hour. Writes CSV per request to `extracts`.
+    """
+    on_the_hour = read_readings(spark, data_dir, WEATHER).where(f"unix_micros(obs_time) % {HOUR_MICROS} = 0")
+    readings = keep_first(on_the_hour).selectExpr("*", f"{local_date(zone=zone)} AS obs_date")
+    requests, stations = (read_table(spark, data_dir, name) for name in ("extract_requests", "stations"))
+    # One of the period's nearest stations is also among the nearest on any day that it reports.
+    sources = (
+        nearest_reporting(requests, readings.select(*DAY_KEY).distinct(), stations, radius_km, nearest)
+        .groupBy("request_id", "station_id", "distance_km")
+        .agg(*exprs("min(obs_date) AS start_date", "max(obs_date) AS end_date"))
+        .selectExpr("*", f"row_number() OVER (PARTITION BY request_id {NEAREST_FIRST}) AS place")
+        .where(f"place <= {nearest}")
+    )
+    measures = (f"min_by({name}, place) FILTER (WHERE {name} IS NOT NULL) AS {name}" for name in WEATHER.measures)
+    hours = checkpointed(
+        join_periods(readings, checkpointed(sources), STATION_KEY)
+        .groupBy("request_id", "obs_time")
+        .agg(*exprs("int(count(*)) AS station_count", "min_by(station_id, place) AS nearest_station", *measures))
+    )
+    path = f"{job_folder(spark, output_dir, 'point_hourly_weather')}/extracts"
+    write_csv_per(hours, path, "request_id", ["obs_time"], [f"{time_text(zone=zone)} AS time", *WEATHER.measures])
+    return hours
+
+
 def expand_air_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, zone: str = LOCAL_ZONE
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.functions.health import health_category, health_index
 from hazeline.functions.localtime import month_start
-from hazeline.functions.measures import percentage
+from hazeline.functions.measures import is_polluted, percentage
 from hazeline.functions.sql import exprs, rows_of
 from hazeline.operators.gaps import densify
 from hazeline.operators.holidays import FEATURES
@@ -92,3 +92,43 @@ def weather_air_correlations(spark: SparkSession, data_dir: str, max_lag_days: i
         )
         .selectExpr("station_id", "feature", per_pollutant)
     )
+
+
+def rainy_season_pm(spark: SparkSession, data_dir: str, min_days: int = 300) -> DataFrame:
+    """Date each station's rainy season from its own rainfall, and compare PM2.5 inside and outside it.
+
+    The season is the stretch of a calendar year over which rain most exceeds that year's daily mean (Liebmann and
+    Marengo, 2001); of equal ones the earliest to end and then the shortest. A year needs `min_days` with a rain total.
+    Totals are whole numbers, hundredths of a millimetre times the number of days, so that they compare exactly.
+    """
+    year = "PARTITION BY station_id, obs_year"
+    so_far = f"OVER ({year} ORDER BY obs_date ROWS UNBOUNDED PRECEDING)"
+    parts = {
+        "season": "obs_date BETWEEN start_date AND end_date",
+        "other": "obs_date NOT BETWEEN start_date AND end_date",
+    }
+    figures = {"days": "count(*)", "pm2_5": "avg(pm2_5_mean)", "polluted_days": f"count_if({is_polluted()})"}
+    return (
+        read_archive(spark, data_dir)
+        .where("precipitation_sum IS NOT NULL")
+        .selectExpr(
+            *DAY_KEY, "year(obs_date) AS obs_year", "pm2_5_mean", "CAST(precipitation_sum * 100 AS DECIMAL(28)) AS rain"
+        )
+        .selectExpr("*", f"rain * count(*) OVER ({year}) - sum(rain) OVER ({year}) AS excess")
+        .selectExpr("*", f"sum(excess) {so_far} AS surplus")
+        .selectExpr("*", f"max(struct(excess - surplus AS deficit, obs_date)) {so_far} AS driest")
+        .selectExpr("*", f"min(struct(-surplus - driest.deficit AS loss, obs_date, driest)) OVER ({year}) AS best")
+        .where("best.loss < 0")
+        .selectExpr("*", "best.driest.obs_date AS start_date", "best.obs_date AS end_date")
+        .groupBy("station_id", "obs_year", "start_date", "end_date")
+        .agg(
+            *exprs(
+                *(
+                    f"{aggregate} FILTER (WHERE {condition}) AS {part}_{figure}"
+                    for figure, aggregate in figures.items()
+                    for part, condition in parts.items()
+                )
+            )
+        )
+        .where(f"season_days + other_days >= {min_days}")
+    )

@@ -5,13 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.frames import join_summary
 from hazeline.functions.measures import settled
 from hazeline.functions.sql import any_of, exprs, literal, rows_of
-from hazeline.operators.cleaning import apply_rules, clean_readings, valid_values
+from hazeline.operators.cleaning import valid_values
 from hazeline.operators.repeats import keep_first
 from hazeline.operators.sequences import constant_runs, with_adjacent_values
+from hazeline.plans.ingest.completion import beside_service
 from hazeline.rules import AIR, STANDARD_LIMITS, WEATHER, Feed, Limits, negative, outside
-from hazeline.schema import READING_KEY
-from hazeline.sources.responses import NEWEST_FIRST, expand_responses
-from hazeline.sources.tables import per_feed, read_readings, read_table
+from hazeline.sources.tables import per_feed, read_readings
 
 # Measures that never stand still for long. Rain, wind and UV do, at 0.
 RESTLESS_MEASURES = {"weather": ("temp", "pres"), "air_quality": ("pm2_5", "ozone")}
@@ -63,11 +62,7 @@ def response_station_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     Both sides are cleaned, and the newest response counts. A positive `bias` means that the service reads higher.
     Worth a look before `upsert_air_responses` lets it replace the measurements.
     """
-    fetched = expand_responses(read_table(spark, data_dir, "air_responses"))
-    service = keep_first(apply_rules(fetched, AIR.rules), order=NEWEST_FIRST)
-    pairs = clean_readings(read_readings(spark, data_dir, AIR), AIR).join(
-        service.selectExpr(*READING_KEY, f"struct({', '.join(AIR.measures)}) AS service"), READING_KEY
-    )
+    pairs = beside_service(spark, data_dir, "inner")
     cells = rows_of(
         f"'{name}' AS measure_name, {name} AS measured, service.{name} - {name} AS excess" for name in AIR.measures
     )

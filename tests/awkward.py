@@ -141,6 +141,8 @@ def _archive(random: Random) -> list[dict]:
             absent = length > 3 and (random.random() < 0.15 or station_id == 1 and 60 < day_no < 130)
             row = archived(date(2024, 1, 20) + day_no * DAY, station_id=station_id, **cells | holes)
             rows += [row] * (0 if absent else random.choice([1] * 9 + [3]))
+    rain = [0, 0.3, 0.1, 0, 0.1] * 60
+    rows += [archived(date(2022, 1, 1) + n * DAY, station_id=77, precipitation_sum=mm) for n, mm in enumerate(rain)]
     return [*rows, archived("2023-02-01", station_id=9, pm2_5_mean=51)]
 
 

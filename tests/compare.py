@@ -1,5 +1,6 @@
 """Comparing a job's result with what is expected of it."""
 
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -64,5 +65,8 @@ def assert_same(actual, expected, tolerance: float = 1e-9) -> None:
 
 def values(rows: DataFrame, *columns: str) -> list:
     """The given columns of all rows, sorted by them: tuples, or plain values for one column."""
-    found = [tuple(row) for row in rows.orderBy(*columns).select(*columns).collect()]
+    found = [
+        tuple(cell.astimezone(UTC) if isinstance(cell, datetime) else cell for cell in row)
+        for row in rows.orderBy(*columns).select(*columns).collect()
+    ]
     return [row[0] for row in found] if len(columns) == 1 else found
