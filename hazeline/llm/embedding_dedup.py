@@ -13,6 +13,8 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hazeline.folders import set_down
 from hazeline.frames import join_large, spread_groups
@@ -101,7 +103,9 @@ def _audited_beam(graph: SmallWorld, queries: np.ndarray, threshold: float, min_
         beam *= 2
 
 
-def _verified_links(left: _Shard, right: _Shard, pairs: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+def _verified_links(
+    left: _Shard, right: _Shard, pairs: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, ...]]:
     """Blocks of left rows, right rows and which of them link, over the members of the given pairs of balls."""
     (left_rows, left_offsets), (right_rows, right_offsets) = (
         (np.argsort(side.graph.balls), offsets_of(np.bincount(side.graph.balls))) for side in (left, right)
@@ -149,7 +153,10 @@ def _link_shards(left: _Shard, right: _Shard, threshold: float, min_recall: floa
 def _paired(graphs: DataFrame, own: str, other: str, partners: str) -> GroupedData:
     copies = graphs.selectExpr("*", f"explode(sequence({partners})) AS partner")
     described = copies.selectExpr(
-        "dimensions + 0 AS width", f"shard AS {own}", f"partner AS {other}", "struct(vec_id, embedding, node, ball, links) AS row"
+        "dimensions AS width",
+        f"shard AS {own}",
+        f"partner AS {other}",
+        "struct(vec_id, embedding, node, ball, links) AS row",
     )
     return spread_groups(described, "width", "left_shard", "right_shard")
 
@@ -184,17 +191,24 @@ def near_duplicate_vectors(
     schema = f"{dealt.schema.toNullable().toDDL()}, node INT, ball INT, links ARRAY<INT>"
     shards = spread_groups(dealt, "dimensions", "shard")
     graphs = set_down(shards.applyInArrow(lambda shard: _build_shard(shard, threshold), schema))
+    nothing = to_arrow_schema(StructType.fromDDL(_FOUND)).empty_table()
 
     def link(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
+        if not len(left) or not len(right):
+            return nothing
         one = _Shard.read(pa.Table.from_struct_array(left["row"]))
         other = one if key[1] == key[2] else _Shard.read(pa.Table.from_struct_array(right["row"]))
         return _link_shards(one, other, threshold, min_recall)
 
     lefts = _paired(graphs, "left_shard", "right_shard", "shard, shards - 1")
-    found = set_down(lefts.cogroup(_paired(graphs, "right_shard", "left_shard", "0L, shard")).applyInArrow(link, _FOUND))
+    found = set_down(
+        lefts.cogroup(_paired(graphs, "right_shard", "left_shard", "0L, shard")).applyInArrow(link, _FOUND)
+    )
     log.info("Widest beam %s, lowest audited recall %s", *found.agg(*exprs("max(beam)", "min(recall)")).first())
     counts = found.groupBy("vec_id").agg(*exprs("sum(n_links) AS n_links"))
     components = smallest_reachable(found.selectExpr("vec_id AS source", "root AS target"), "vec_id")
     linked = join_large(rows.select("vec_id"), join_large(counts, components, ["vec_id"]), ["vec_id"], "left")
-    named = linked.selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id")
+    named = linked.selectExpr(
+        "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id"
+    )
     return named.selectExpr("*", "vec_id = component_id AS kept")

@@ -74,12 +74,16 @@ def _suffix(size: int) -> str:
 
 def _adjusted_counts(texts: DataFrame, vocabulary: Vocabulary, order: int) -> DataFrame:
     """Per n-gram `n`: how many distinct tokens precede it, or how often it occurs if it can't be made longer."""
-    counted = texts.select("text").mapInArrow(partial(_count, vocabulary=vocabulary, order=order), "gram BIGINT, n BIGINT")
+    counted = texts.select("text").mapInArrow(
+        partial(_count, vocabulary=vocabulary, order=order), "gram BIGINT, n BIGINT"
+    )
     totals = counted.where(f"gram != {BEGIN}").groupBy("gram").agg(*exprs("sum(n) AS n"))
     plain = set_down(totals.selectExpr("*", f"INT(ceil(length(bin(gram)) / {_TOKEN_BITS})) AS size"))
     levels = [plain.where(f"size = {order}")]
     for size in range(order - 1, 0, -1):
-        continued = levels[-1].groupBy(*exprs(f"{_suffix(size)} AS gram")).agg(*exprs("count(*) AS n", f"{size} AS size"))
+        continued = levels[-1].groupBy(*exprs(f"{_suffix(size)} AS gram")).agg(
+            *exprs("count(*) AS n", f"{size} AS size")
+        )
         levels.append(continued.unionByName(plain.where(f"size = {size}")))
     return set_down(union_all(levels))
 
@@ -103,26 +107,33 @@ def fit_kneser_ney(texts: DataFrame, order: int = 3, vocabulary_size: int = 1024
     by_size = (estimate_discounts([rare.get((size, n), 0) for n in (1, 2, 3, 4)]) for size in range(1, order + 1))
     discounts = ", ".join(literal(discount) for three in by_size for discount in three)
     discounted = counts.selectExpr(
-        "*", f"shiftright(gram, {_TOKEN_BITS}) AS context", f"array({discounts})[3 * size + least(n, 3) - 4] AS discount"
+        "*",
+        f"shiftright(gram, {_TOKEN_BITS}) AS context",
+        f"array({discounts})[3 * size + least(n, 3) - 4] AS discount",
+    )
+    contexts = set_down(
+        discounted.groupBy("context").agg(*exprs("sum(n) AS total", "sum(discount) / sum(n) AS backoff"))
     )
-    contexts = set_down(discounted.groupBy("context").agg(*exprs("sum(n) AS total", "sum(discount) / sum(n) AS backoff")))
     onward = contexts.selectExpr("context AS gram", "backoff AS onward")
     opening = dict(onward.where(f"gram IN ({PADDING}, {BEGIN})").collect())
     unseen = math.log(opening.get(PADDING, 1) / vocabulary.size)
 
-    uniform = ("0L AS gram", f"1 / {vocabulary.size} AS probability", f"{literal(unseen)} AS weight")
-    levels = [texts.sparkSession.range(1).selectExpr(*uniform)]
+    probability = "(n - discount) / total + backoff * lower AS probability"
+    weight = "lower_weight + ln(probability / (backoff * lower) * coalesce(onward, 1)) AS weight"
+    levels = []
     for size in range(1, order + 1):
-        own = discounted.where(f"size = {size}").selectExpr("*", f"{_suffix(size - 1)} AS suffix")
-        lower = levels[-1].selectExpr("gram AS suffix", "probability AS lower", "weight AS lower_weight")
-        joined = join_large(join_large(own, contexts, ["context"]), lower, ["suffix"])
-        joined = join_large(joined, onward, ["gram"], "left") if size < order else joined.selectExpr("*", "1 AS onward")
-        weight = "lower_weight + ln(probability / (backoff * lower) * coalesce(onward, 1)) AS weight"
-        levels.append(set_down(joined.selectExpr("gram", "(n - discount) / total + backoff * lower AS probability", weight)))
-
-    unigrams, seen = np.full(vocabulary.size, unseen), levels[1].toArrow()
+        own = join_large(discounted.where(f"size = {size}"), contexts, ["context"])
+        if levels:
+            lower = levels[-1].selectExpr("gram AS suffix", "probability AS lower", "weight AS lower_weight")
+            own = join_large(own.selectExpr("*", f"{_suffix(size - 1)} AS suffix"), lower, ["suffix"])
+        else:
+            own = own.selectExpr("*", f"1 / {vocabulary.size} AS lower", f"{literal(unseen)} AS lower_weight")
+        own = join_large(own, onward, ["gram"], "left") if size < order else own.selectExpr("*", "1 AS onward")
+        levels.append(set_down(own.selectExpr("gram", probability, weight)))
+
+    unigrams, seen = np.full(vocabulary.size, unseen), levels[0].toArrow()
     unigrams[seen["gram"].to_numpy()], unigrams[BEGIN] = seen["weight"].to_numpy(), math.log(opening.get(BEGIN, 1))
-    longer = union_all(levels[2:]).selectExpr("gram", f"BIGINT(rint(weight * {_UNITS})) AS weight")
+    longer = union_all(levels[1:]).selectExpr("gram", f"BIGINT(rint(weight * {_UNITS})) AS weight")
     return KneserNey(vocabulary, order, np.rint(unigrams * _UNITS).astype(np.int64), longer)
 
 
@@ -192,8 +203,12 @@ def perplexities(texts: DataFrame, model: KneserNey, shards: int = 13) -> DataFr
     sharded = model.grams.selectExpr("*", f"INT((gram & {_LAST_TWO}) % {shards}) AS shard").groupBy("shard")
     packed = sharded.applyInArrow(_pack_shard, "shard INT, grams BINARY, weights BINARY")
     served = packed.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
-    met = spread_keys(union_all([asked, served]), "shard", "lane").sortWithinPartitions(*exprs("shard", "weights IS NULL"))
+    met = spread_keys(union_all([asked, served]), "shard", "lane").sortWithinPartitions(
+        *exprs("shard", "weights IS NULL")
+    )
     join = partial(_join_shards, unigrams=model.unigrams, order=model.order)
     parts = met.mapInArrow(join, "doc_id BIGINT, n_grams BIGINT, weight BIGINT")
-    totals = parts.groupBy("doc_id").agg(*exprs("sum(n_grams) - 2 AS n_tokens", f"sum(weight) / {_UNITS} AS log_probability"))
+    totals = parts.groupBy("doc_id").agg(
+        *exprs("sum(n_grams) - 2 AS n_tokens", f"sum(weight) / {_UNITS} AS log_probability")
+    )
     return totals.selectExpr("*", "exp(-log_probability / (n_tokens + 1)) AS perplexity")

@@ -126,7 +126,9 @@ def fit_potentials(
         "html", f"{label} AS label", f"xxhash64(html, {label}) AS draw"
     )
     drawn = IdSet(labelled.select("draw").distinct().orderBy("draw").limit(training_pages))
-    examples = drawn.keep(labelled, "draw").distinct().mapInArrow(_examples, "draw BIGINT, nodes ARRAY<FLOAT>").toArrow()
+    examples = drawn.keep(labelled, "draw").distinct().mapInArrow(
+        _examples, "draw BIGINT, nodes ARRAY<FLOAT>"
+    ).toArrow()
     if not len(examples):
         return Potentials.prior()
     values, offsets = values_of(examples.sort_by("draw")["nodes"])
@@ -144,7 +146,9 @@ def _extract(batches: Iterator[pa.RecordBatch], model: Potentials) -> Iterator[p
             blocks = [(node.text, chance) for node, chance in zip(tree.nodes, own.tolist()) if node.text]
             texts.append("\n".join(text for text, chance in blocks if chance > 0.5))
             certainties.append(min((max(chance, 1 - chance) for _, chance in blocks), default=1.0))
-        yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "certainty": certainties})
+        yield pa.record_batch(
+            {"page_id": batch["page_id"], "url": batch["url"], "text": texts, "certainty": certainties}
+        )
 
 
 def extract_main_text(pages: DataFrame, model: Potentials) -> DataFrame:
@@ -157,5 +161,7 @@ def extract_main_text(pages: DataFrame, model: Potentials) -> DataFrame:
     """
     html = F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("html")
     given = pages.select(F.col("page_id").cast("BIGINT"), F.col("url").cast("STRING"), html)
-    extracted = given.mapInArrow(partial(_extract, model=model), "page_id BIGINT, url STRING, text STRING, certainty DOUBLE")
+    extracted = given.mapInArrow(
+        partial(_extract, model=model), "page_id BIGINT, url STRING, text STRING, certainty DOUBLE"
+    )
     return extracted.selectExpr("page_id", "url", "text", "BIGINT(length(text)) AS n_chars", "certainty")

@@ -137,7 +137,9 @@ class Network:
         """Adagrad over shuffled batches."""
         random, squares = np.random.default_rng(self.settings.seed), np.ones_like(self.parameters)
         for _ in range(self.settings.epochs):
-            for chosen in np.array_split(random.permutation(len(windows)), math.ceil(len(windows) / self.settings.batch)):
+            for chosen in np.array_split(
+                random.permutation(len(windows)), math.ceil(len(windows) / self.settings.batch)
+            ):
                 slope = self.gradient(windows[chosen])
                 squares += slope * slope
                 self.parameters -= rate * slope / np.sqrt(squares)
@@ -161,7 +163,9 @@ def _windows(texts: pa.Array, vocabulary: Vocabulary, reach: int) -> tuple[np.nd
     return sliding_window_view(padded, 2 * reach + 1)[firsts], offsets
 
 
-def _draw_windows(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, settings: Settings) -> Iterator[pa.RecordBatch]:
+def _draw_windows(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, settings: Settings
+) -> Iterator[pa.RecordBatch]:
     """Each document's masked positions, in rows of bounded length with a `key` that only the document decides."""
     for batch in slices(batches):
         windows, offsets = _windows(batch["text"], vocabulary, settings.reach)
@@ -179,7 +183,9 @@ def _average(share: DataFrame, settings: Settings, parameters: np.ndarray | None
 
     def learn(rows: pa.Table) -> pa.Table:
         packed = b"".join(rows.sort_by("key")["windows"].to_pylist())
-        windows, network = np.frombuffer(packed, np.uint16).reshape(-1, 2 * settings.reach + 1), Network(settings, parameters)
+        windows, network = np.frombuffer(packed, np.uint16).reshape(
+            -1, 2 * settings.reach + 1
+        ), Network(settings, parameters)
         if parameters is None:
             network.initialise(windows[:, settings.reach])
         network.learn(windows, rate)

@@ -172,7 +172,9 @@ def _merge_tile(tile: pa.Table, similarity: Similarity, matches: int) -> pa.Tabl
 
     A pair is left to the first list that both are in, so it is counted once.
     """
-    ids, components, sizes, blocks = (tile[name].to_numpy() for name in ("doc_id", "component_id", "n_shingles", "block"))
+    ids, components, sizes, blocks = (
+        tile[name].to_numpy() for name in ("doc_id", "component_id", "n_shingles", "block")
+    )
     list_id, left_block, right_block = (tile[name][0].as_py() for name in _TILE)
     lists, offsets = values_of(tile["lists"])
     coordinates = lists % (1 << _COORDINATE_BITS)
@@ -249,14 +251,18 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
     members = set_down(_shared_lists(followers.drop(signed), similarity.matches))
     shingle = partial(_full_sets, width=similarity.shingle_words)
-    sets = set_down(IdSet(members.select("doc_id")).keep(texts).mapInArrow(shingle, "doc_id BIGINT, shingles ARRAY<BIGINT>"))
+    sets = set_down(
+        IdSet(members.select("doc_id")).keep(texts).mapInArrow(shingle, "doc_id BIGINT, shingles ARRAY<BIGINT>")
+    )
     prefix = ("* EXCEPT (lists)", f"explode(slice(lists, 1, size(lists) - {similarity.matches} + 1)) AS list_id")
     first_links = set_down(_head_links(members.selectExpr(*prefix), members, sets, similarity))
     grouped = set_down(_in_components(members, first_links, "doc_id"))
     last_links = set_down(_remaining_links(grouped.selectExpr(*prefix), members, sets, similarity))
 
     groups = grouped.selectExpr("doc_id AS leader", "component_id AS group_id")
-    placed = join_large(classes.selectExpr("doc_id", "n_shingles", "coalesce(leader, doc_id) AS leader"), groups, ["leader"], "left")
+    placed = join_large(
+        classes.selectExpr("doc_id", "n_shingles", "coalesce(leader, doc_id) AS leader"), groups, ["leader"], "left"
+    )
     named = placed.selectExpr("doc_id", "n_shingles", "coalesce(group_id, leader) AS group_id")
     return _in_components(named, last_links, "group_id").selectExpr(
         "doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept"

@@ -9,15 +9,25 @@ from html.parser import HTMLParser
 # Elements that hold running text, and elements that hold other blocks. Any other element is inline.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | frozenset(
-    "p pre blockquote ul ol li dl dt dd tr td th thead tbody tfoot table caption figure figcaption hgroup summary".split()
+    """p pre blockquote ul ol li dl dt dd tr td th thead tbody tfoot table caption figure figcaption hgroup
+    summary""".split()
 )
 _FURNITURE_TAGS = frozenset("nav aside header footer form menu dialog search".split())
 _BLOCKS = _PARAGRAPHS | _FURNITURE_TAGS | frozenset("div section article main center details fieldset address".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("script style title noscript template iframe object svg canvas audio video button select textarea".split())
+_UNSEEN = frozenset(
+    "script style title noscript template iframe object svg canvas audio video button select textarea".split()
+)
 
 # The open elements that a start tag closes.
-_CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+_CLOSES = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # Words in a class, id or role that name a page's furniture, and words that name its content.
 _FURNITURE_WORDS = frozenset(
@@ -104,7 +114,9 @@ class _TreeBuilder(HTMLParser):
         unseen = unseen or tag in _UNSEEN or "hidden" in given or bool(_HIDING_STYLE.search(given.get("style") or ""))
         if tag in _BLOCKS and not self._stack[-1][2]:
             self.end_block()
-            self.nodes.append(Node(block, self.nodes[block].depth + 1, tag, names, landmarks=tag in ("h1", "main", "article")))
+            self.nodes.append(
+                Node(block, self.nodes[block].depth + 1, tag, names, landmarks=tag in ("h1", "main", "article"))
+            )
             block = len(self.nodes) - 1
         self._stack.append((tag, block, unseen, linked or tag == "a" and "href" in given))
         self._open[tag] += 1
@@ -195,11 +207,16 @@ class PageTree:
         """
         nodes, nothing = self.nodes, [False] * len(self.nodes)
         furniture, article = (nothing, nothing) if blind else self.declared()
-        named = nothing if blind else self._below([node.tag == "main" or bool(node.names & _CONTENT_WORDS) for node in nodes])
+        named = nothing if blind else self._below(
+            [node.tag == "main" or bool(node.names & _CONTENT_WORDS) for node in nodes]
+        )
         has_article, free = any(article), [not marked for marked in furniture]
         named_text = [bool(node.text) and inside and own for node, inside, own in zip(nodes, named, free)]
         core = self._core(article if has_article else named_text if any(named_text) else free, article)
-        kin = [(node.parent, node.tag, node.names) if node.names or node.tag == "section" else no for no, node in enumerate(nodes)]
+        kin = [
+            (node.parent, node.tag, node.names) if node.names or node.tag == "section" else no
+            for no, node in enumerate(nodes)
+        ]
         in_core = self._below([no == core for no in range(len(nodes))])
         in_twin = self._below([core is not None and no != core and kin[no] == kin[core] for no in range(len(nodes))])
         rows, no_text = [], (0,) * (len(PRIOR_WEIGHTS) - 3)
@@ -210,6 +227,6 @@ class PageTree:
                 rows.append((node.parent, node.depth, edge, no == core, furniture[no], link_share, *no_text))
             else:
                 own = (1, math.log(node.characters), link_share, node.text[-1] in ".!?…。", self._is_headline(node))
-                place = (in_core[no], in_twin[no], article[no], has_article and not article[no], named[no], furniture[no])
-                rows.append((node.parent, node.depth, 0, 0, 0, 0, *own, *place))
+                declared = (has_article and in_core[no], has_article and not in_core[no], named[no], furniture[no])
+                rows.append((node.parent, node.depth, 0, 0, 0, 0, *own, in_core[no], in_twin[no], *declared))
         return rows

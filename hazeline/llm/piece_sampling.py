@@ -145,7 +145,9 @@ class PieceModel:
         data, offsets = bytes_of(texts)
         filled = np.diff(offsets) > 0
         data, offsets = np.insert(data, offsets[:-1][filled], 0x20), offsets + offsets_of(filled)
-        distinct, words, borders = distinct_segments(data, offsets, self._parts[data[:-1].astype(np.uint16) << 8 | data[1:]])
+        distinct, words, borders = distinct_segments(
+            data, offsets, self._parts[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        )
         lattice, chosen = self._filter_forward(distinct), np.full(len(data), -1, np.int32)
         streams = (seeds - offsets[:-1])[rows_of(np.searchsorted(borders, offsets))]
         nodes, positions = lattice.word_ends[words], borders[1:] - 1

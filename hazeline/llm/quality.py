@@ -48,7 +48,9 @@ def classify_quality(
     without a `doc_id` are left out, and rows that share one count as one document, with the greatest text.
     """
     texts = one_per_id(texts_of(docs, "CAST(lang AS STRING) AS lang"))
-    trusted = join_large(texts.select("doc_id"), trusted_ids.selectExpr("BIGINT(doc_id) AS doc_id"), ["doc_id"], "left_semi")
+    trusted = join_large(
+        texts.select("doc_id"), trusted_ids.selectExpr("BIGINT(doc_id) AS doc_id"), ["doc_id"], "left_semi"
+    )
     drawn = trusted.where("pmod(xxhash64(doc_id), 2) = 0").orderBy(F.xxhash64("doc_id")).limit(training_documents)
     training = IdSet(drawn)
     model = fit_kneser_ney(set_down(training.keep(texts).select("text").distinct()))

@@ -15,6 +15,17 @@ from hazeline.llm.quality import classify_quality
 from hazeline.llm.secret_scan import BASE_DETECTORS, find_secrets
 from hazeline.llm.sharding import assign_shards, keyed_records
 
+# The result of `exact_duplicate_groups` in DuckDB's dialect, with no regard for size.
+EXACT_DUPLICATE_GROUPS_SQL = r"""
+SELECT
+    doc_id,
+    first_value(doc_id) OVER (PARTITION BY content ORDER BY length(coalesce(text, '')) DESC, doc_id) AS keep_id,
+    count(*) OVER (PARTITION BY content) AS group_size,
+    doc_id = keep_id AS kept,
+    sha256(content) AS text_sha256
+FROM (SELECT doc_id, text, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content FROM documents)
+"""
+
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pieces, of at most 2,048 tokens, into which all documents are packed. Each fills its own sequence."""

@@ -43,7 +43,9 @@ OWNED_DETECTORS = (
     Detector("vendor", r"(?<![\w-])(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[\w-]{16,}"),
     Detector("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}"),
     Detector("url_password", r"[^\s/@]{6,}+(?=@)", r"://[^\s/:@]++:"),
-    Detector("private_key", r"[A-Za-z0-9+/][A-Za-z0-9+/=\s]{30,}[A-Za-z0-9+/=]", r"BEGIN [A-Z ]{0,12}PRIVATE KEY-----\s*+"),
+    Detector(
+        "private_key", r"[A-Za-z0-9+/][A-Za-z0-9+/=\s]{30,}[A-Za-z0-9+/=]", r"BEGIN [A-Z ]{0,12}PRIVATE KEY-----\s*+"
+    ),
 )
 
 DETECTORS = (*BASE_DETECTORS, *OWNED_DETECTORS)
