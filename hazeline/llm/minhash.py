@@ -203,7 +203,7 @@ def _confirm_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Links between components, from the candidates whose full sets are similar. Joined ones aren't compared again."""
     shingles, offsets = values_of(tile["shingles"])
     partners, partner_offsets = values_of(tile["partners"])
-    sets, components = np.split(shingles, offsets[1:-1]), tile["component_id"].to_numpy().copy()
+    sets, components = np.split(shingles.view(np.uint64), offsets[1:-1]), tile["component_id"].to_numpy().copy()
     others = pc.index_in(partners, tile["doc_id"].combine_chunks()).to_numpy()
     links = []
     for one, other in zip(rows_of(partner_offsets), others):

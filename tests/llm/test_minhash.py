@@ -50,6 +50,8 @@ def test_families_around_the_limit_chains_and_odd_rows(spark, monkeypatch, block
     texts += [" ".join(line[start : start + 100]) for start in range(0, 300, 8)]
     texts += [f"{prose(3, 60)} {prose(seed, 25)}" for seed in range(20, 60)]
     texts += [" ".join(numbers), " ".join(numbers[:84]), " ".join(numbers[21:]), "ONE", "É", "é", LONG_TEXT + " more"]
+    # These link only to their original, which has the highest id and so heads no list.
+    texts += [*(edited(prose(4, 200), 4, seed) for seed in range(200, 240)), prose(4, 200)]
     rows = [*ODD_ROWS, *enumerate(texts, 100)]
     assert values(near_duplicates(documents(spark, rows)), *COLUMNS) == compared(rows, 5)
 
