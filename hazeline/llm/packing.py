@@ -5,17 +5,20 @@ and sequences of equal length form a bucket. So no sequence crosses documents an
 """
 
 import json
+import string
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from hazeline.llm.arrays import (
     as_binaries,
+    as_lists,
     bytes_of,
     distinct_segments,
     is_blank,
@@ -23,6 +26,7 @@ from hazeline.llm.arrays import (
     rows_of,
     slices,
     spans,
+    values_of,
 )
 from hazeline.llm.corpus import texts_of, tokenizer_file
 
@@ -31,27 +35,50 @@ _PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BI
 # The first bytes, in UTF-8, of all white space beyond ASCII.
 _WIDE_BLANK_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
-# A task forgets the words that it has tokenised once they are so many, about 100 MB.
+# A worker forgets the words that it has tokenised once they are so many, about 100 MB.
 _REMEMBERED_WORDS = 690_000
 
+# A call of the tokenizer costs as much as a word does, so words go to it in phrases of so many.
+_PHRASE_WORDS = 64
+
 
 class _WordEncoder:
     """Gives the ids of a byte-level BPE tokenizer, but asks the tokenizer only once for each distinct word.
 
-    Such a tokenizer always splits before a space that precedes a visible character, so cutting there changes no id.
+    Such a tokenizer always splits before a space that precedes a visible character, and between a letter and anything
+    that isn't one, so cutting there changes no id.
     """
 
-    def __init__(self, definition: bytes) -> None:
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.encode_special_tokens = True
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        # Each character of a byte-level token stands for one byte.
+        self._sizes = np.array([len(tokenizer.id_to_token(no)) for no in range(tokenizer.get_vocab_size())])
         every_byte = np.arange(256)
+        is_letter = np.isin(every_byte, list(string.ascii_letters.encode()))
         self._is_visible = ~is_blank(every_byte) & ~np.isin(every_byte, _WIDE_BLANK_LEADS)
+        self._ends_letters = (is_letter[:, None] & ~is_letter & (every_byte < 0x80)).ravel()
         self._forget()
 
     def _forget(self) -> None:
         self._numbers: dict[bytes, int] = {}
         self._ids, self._offsets = np.empty(0, "<u4"), np.zeros(1, np.int64)
 
+    def _opens_word(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        opens = data == 0x20
+        opens[:-1] &= self._is_visible.take(data[1:])
+        opens[offsets[offsets > 0] - 1] = False
+        return opens
+
+    def _learn(self, words: pa.BinaryArray) -> None:
+        """Append the words' ids. Words are joined only where a text would have been cut, and told apart by size."""
+        data, offsets = bytes_of(words)
+        joined = self._opens_word(data, offsets)[offsets[:-1]] & (np.arange(len(words)) % _PHRASE_WORDS > 0)
+        phrases = as_binaries(data, offsets[np.append(~joined, True)]).cast(pa.string()).to_pylist()
+        encoded = (self._tokenizer.encode_batch_fast([phrase], add_special_tokens=False)[0].ids for phrase in phrases)
+        ids = np.fromiter(chain.from_iterable(encoded), "<u4")
+        ends = len(self._ids) + np.searchsorted(offsets_of(self._sizes[ids]), offsets[1:])
+        self._ids, self._offsets = np.concatenate([self._ids, ids]), np.concatenate([self._offsets, ends])
+
     def _number(self, distinct: pa.BinaryArray) -> np.ndarray:
         """Each word's row among the remembered ones, after tokenising those that are new."""
         if len(self._numbers) + len(distinct) > _REMEMBERED_WORDS:
@@ -59,42 +86,41 @@ class _WordEncoder:
         words = distinct.to_numpy(zero_copy_only=False)
         numbers = np.fromiter(map(self._numbers.get, words, repeat(-1)), np.int64, len(words))
         new = np.flatnonzero(numbers < 0)
-        numbers[new] = len(self._numbers) + np.arange(len(new))
+        numbers[new] = len(self._offsets) - 1 + np.arange(len(new))
+        self._learn(distinct.take(new))
         self._numbers.update(zip(words[new], numbers[new].tolist()))
-        ids = [self._tokenizer.encode(word.decode(), add_special_tokens=False).ids for word in words[new]]
-        ends = len(self._ids) + np.cumsum(np.fromiter(map(len, ids), np.int64))
-        self._offsets = np.concatenate([self._offsets, ends])
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), "<u4")])
         return numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The texts' ids as a ragged array."""
         data, offsets = bytes_of(texts)
-        opens_word = data == 0x20
-        opens_word[:-1] &= self._is_visible[data[1:]]
-        opens_word[offsets[offsets > 0] - 1] = False
-        distinct, words, bounds = distinct_segments(data, offsets, opens_word[1:])
+        cuts = self._opens_word(data, offsets)[1:] | self._ends_letters.take(
+            data[:-1].astype(np.uint16) << 8 | data[1:]
+        )
+        distinct, words, bounds = distinct_segments(data, offsets, cuts)
         numbers = self._number(distinct)
         starts = self._offsets[numbers]
-        lengths = (self._offsets[numbers + 1] - starts)[words]
-        return self._ids[spans(starts[words], lengths)], offsets_of(lengths)[np.searchsorted(bounds, offsets)]
+        lengths = self._offsets[numbers + 1] - starts
+        ids, firsts = values_of(as_lists(self._ids[spans(starts, lengths)], offsets_of(lengths)).take(words))
+        return ids, firsts[np.searchsorted(bounds, offsets)]
 
 
-def _check_byte_level(definition: bytes) -> None:
+def _byte_level_tokenizer(definition: bytes) -> Tokenizer:
+    """The tokenizer without its special tokens, so that their spellings are ordinary text."""
     settings = json.loads(definition)
     splitter = settings.get("pre_tokenizer") or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     if not plain or settings.get("normalizer") or not all(token["special"] for token in settings["added_tokens"]):
         raise ValueError("Packing needs a byte-level BPE tokenizer without normaliser, prefix space or added words")
+    return Tokenizer.from_str(json.dumps(settings | {"added_tokens": [], "truncation": None, "padding": None}))
 
 
 def _decompose(
-    batches: Iterator[pa.RecordBatch], definition: bytes, max_length: int, end_id: int
+    batches: Iterator[pa.RecordBatch], encoder: Broadcast, max_length: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = _WordEncoder(definition)
     powers = max_length >> np.arange(max_length.bit_length())
     for batch in slices(batches, limit=2 << 20):
-        ids, offsets = encoder.encode(batch["text"])
+        ids, offsets = encoder.value.encode(batch["text"])
         ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         digits = totals[:, None] // powers
         digits[:, 1:] &= 1
@@ -126,9 +152,10 @@ def pack_sequences(
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"max_length must be a power of two, not {max_length}")
-    definition = tokenizer_file("byte_bpe_50k.json", tokenizer_path)
-    _check_byte_level(definition)
-    decompose = partial(_decompose, definition=definition, max_length=max_length, end_id=end_id)
+    tokenizer = _byte_level_tokenizer(tokenizer_file("byte_bpe_50k.json", tokenizer_path))
+    # A worker keeps a broadcast value between tasks, and with it the words that it has tokenised.
+    encoder = docs.sparkSession.sparkContext.broadcast(_WordEncoder(tokenizer))
+    decompose = partial(_decompose, encoder=encoder, max_length=max_length, end_id=end_id)
     pieces = texts_of(docs).mapInArrow(decompose, _PIECES).selectExpr("*", "crc32(ids) AS ids_crc32")
     dealt = pieces.selectExpr(
         "*", "bit_count(length - 1) AS bucket", f"pmod(xxhash64(doc_id, start, ids_crc32), {lanes}) AS lane"
