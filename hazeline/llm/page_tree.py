@@ -29,16 +29,18 @@ _CLOSES = {
     "tr": ("td", "th", "tr"),
 }
 
-# Words in a class, id or role that name a page's furniture, and words that name its content.
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr header legal
-    login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related
-    replies reply respond responses share sharing side sidebar signup social sponsor sponsored subscribe teaser toolbar
-    topbar widget""".split()
+# Words in a class, id or role that name adverts, all of a page's furniture, and its content.
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright
+    dialog discussion disqus foot footer gdpr header legal login masthead menu modal nav navbar navigation newsletter
+    notice pager pagination popup promo recommended related replies reply respond responses share sharing side sidebar
+    signup social subscribe teaser toolbar topbar widget""".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post prose story".split())
 
+# A name like `has-sidebar` or `tag-legal` tells what goes with an element, not what it is.
+_ATTRIBUTIVE_NAME = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -73,10 +75,16 @@ class Node:
     tag: str = ""
     names: frozenset[str] = frozenset()
     text: str = ""
+    blocks: int = 0
     characters: int = 0
     linked: int = 0
     landmarks: int = 0
 
+    @property
+    def kind(self) -> tuple:
+        """What siblings made from the same template have in common."""
+        return self.parent, self.tag, self.names
+
 
 class _TreeBuilder(HTMLParser):
     """Builds the nodes in page order. Like a browser, it closes what was left open and ignores stray end tags."""
@@ -92,7 +100,7 @@ class _TreeBuilder(HTMLParser):
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
                 parent = self._stack[-1][1]
-                counts = {"characters": len(text), "linked": min(self._linked, len(text))}
+                counts = {"blocks": 1, "characters": len(text), "linked": min(self._linked, len(text))}
                 self.nodes.append(Node(parent, self.nodes[parent].depth + 1, text=text, **counts))
             self._parts, self._linked = [], 0
 
@@ -110,8 +118,10 @@ class _TreeBuilder(HTMLParser):
         given, names = dict(attrs), frozenset()
         if labels := " ".join(filter(None, map(given.get, ("class", "id", "role", "itemprop")))):
             # A heading's id is made of its own words.
-            names = frozenset() if tag in _HEADINGS else frozenset(map(str.lower, _NAME_WORD.findall(labels)))
-        unseen = unseen or tag in _UNSEEN or "hidden" in given or bool(_HIDING_STYLE.search(given.get("style") or ""))
+            words = [] if tag in _HEADINGS else _NAME_WORD.findall(_ATTRIBUTIVE_NAME.sub("", labels))
+            names = frozenset(map(str.lower, words))
+        hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style") or "")
+        unseen = bool(unseen or hidden or tag in _UNSEEN or tag not in _BLOCKS and names & _ADVERT_WORDS)
         if tag in _BLOCKS and not self._stack[-1][2]:
             self.end_block()
             self.nodes.append(
@@ -151,6 +161,7 @@ class PageTree:
         self.nodes, self._title = builder.nodes, builder.title
         for node in reversed(self.nodes[1:]):
             parent = self.nodes[node.parent]
+            parent.blocks += node.blocks
             parent.characters += node.characters
             parent.linked += node.linked
             parent.landmarks += node.landmarks
@@ -182,20 +193,33 @@ class PageTree:
         titled = self._title.startswith(node.text) and 2 * len(node.text) >= len(self._title)
         return titled and (tag in _HEADINGS or not node.linked) or tag == "h1" and not node.linked
 
-    def _core(self, eligible: list[bool], article: list[bool]) -> int | None:
+    def _holders(self) -> list[int]:
+        """The container whose paragraph each node is. Divisions of one block each, side by side, are paragraphs."""
+        singles = Counter(node.kind for node in self.nodes if node.blocks == 1 and node.tag == "div")
+        holders = [0]
+        for no, node in enumerate(self.nodes[1:], 1):
+            lays_out = node.tag == "td" and node.blocks > 1
+            holds = node.tag and (lays_out or node.tag not in _PARAGRAPHS) and (
+                node.blocks > 1 or singles[node.kind] < 2
+            )
+            holders.append(no if holds else holders[node.parent])
+        return holders
+
+    def _core(self, furniture: list[bool], article: list[bool], named: list[bool]) -> int | None:
         """The container whose own paragraphs hold the most unlinked text, or the article around it.
 
-        Text counts fourfold under a headline, so that a short article wins against a long comment.
+        Text weighs more under a content name, in an article, and in the container that follows a headline, so that a
+        short article wins against long comments.
         """
-        holders, mass, headed = [0], Counter(), set()
-        for no, node in enumerate(self.nodes[1:], 1):
-            holds = node.tag not in _PARAGRAPHS or node.tag == "td" and 2 * node.characters > self.nodes[0].characters
-            holders.append(no if node.tag and holds else holders[node.parent])
-            if node.text and eligible[no]:
-                mass[holders[no]] += node.characters - node.linked
-                if self._is_headline(node):
+        holders, mass, headed, after_headline = self._holders(), Counter(), set(), False
+        for no, node in enumerate(self.nodes):
+            if node.text and not furniture[no] and node.linked < node.characters:
+                if after_headline:
                     headed.add(holders[no])
-        core = max(+mass, key=lambda no: mass[no] * (4 if no in headed else 1), default=None)
+                after_headline = not after_headline and self._is_headline(node)
+                mass[holders[no]] += 1 if after_headline and not article[no] else node.characters - node.linked
+        weights = {no: size * 2 ** named[no] * 4 ** article[no] * 16 ** (no in headed) for no, size in mass.items()}
+        core = max(weights, key=weights.get, default=None)
         while core and article[self.nodes[core].parent]:
             core = self.nodes[core].parent
         return core
@@ -207,18 +231,15 @@ class PageTree:
         """
         nodes, nothing = self.nodes, [False] * len(self.nodes)
         furniture, article = (nothing, nothing) if blind else self.declared()
-        named = nothing if blind else self._below(
-            [node.tag == "main" or bool(node.names & _CONTENT_WORDS) for node in nodes]
-        )
-        has_article, free = any(article), [not marked for marked in furniture]
-        named_text = [bool(node.text) and inside and own for node, inside, own in zip(nodes, named, free)]
-        core = self._core(article if has_article else named_text if any(named_text) else free, article)
-        kin = [
-            (node.parent, node.tag, node.names) if node.names or node.tag == "section" else no
+        names_content = [not blind and (node.tag == "main" or bool(node.names & _CONTENT_WORDS)) for node in nodes]
+        named = self._below(names_content)
+        core = self._core(furniture, article, named)
+        has_article, kind = (article[core], nodes[core].kind) if core else (False, None)
+        twins = [
+            no != core and node.kind == kind and bool(node.names or node.tag == "section")
             for no, node in enumerate(nodes)
         ]
-        in_core = self._below([no == core for no in range(len(nodes))])
-        in_twin = self._below([core is not None and no != core and kin[no] == kin[core] for no in range(len(nodes))])
+        in_core, in_twin = self._below([no == core for no in range(len(nodes))]), self._below(twins)
         rows, no_text = [], (0,) * (len(PRIOR_WEIGHTS) - 3)
         for no, node in enumerate(nodes):
             link_share = node.linked / max(node.characters, 1)

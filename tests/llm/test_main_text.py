@@ -35,6 +35,9 @@ LAYOUTS = {
     f"<p hidden>No.</p><p>{TWO}<script>'</p>'</script></p><form><label>Mail</label></form><footer>Tags</footer>"
     f"<article><p>{OTHER}</p></article></article>",
     "siblings": f"<article>{BODY}</article><section><article><p>{OTHER}</p></article></section>",
+    "teasers": f"<div>{BODY}</div><div><article><p>{OTHER}</p></article></div>",
+    "classes": f"<h1><a href='/'>Site</a></h1><main><article class='post tag-legal'>{BODY}<span class='ad'>Buy</span>",
+    "divisions": f"<div>{MENU}</div><div>{BODY.replace('p>', 'div>')}</div><div>{OTHER}</div><div>Legal.</div>",
     "plain": f"<body>{MENU}{BODY}",
 }
 
