@@ -17,6 +17,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from hazeline.folders import set_down
@@ -152,6 +153,8 @@ def _send_grams(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, order: int, shards: int, lanes: int
 ) -> Iterator[pa.RecordBatch]:
     """For each slice of documents and each shard, one parcel with their n-grams and how many each document has."""
+    # A retried task must send each document where it went before, even if its rows come in another order.
+    lane = TaskContext.get().partitionId() % lanes
     for batch in slices(batches):
         grams, offsets = _grams(batch["text"], vocabulary, order)
         doc_ids, homes = batch["doc_id"].to_numpy(), ((grams & _LAST_TWO) % shards).astype(np.uint16)
@@ -160,7 +163,7 @@ def _send_grams(
         yield pa.record_batch(
             {
                 "shard": np.arange(shards, dtype=np.int32),
-                "lane": np.full(shards, batch["spread"][0].as_py() % lanes, np.int32),
+                "lane": np.full(shards, lane, np.int32),
                 "grams": [_pack(part) for part in parts],
                 "weights": pa.nulls(shards, pa.binary()),
                 "doc_ids": [_pack(doc_ids[own > 0]) for own in lengths],
@@ -199,7 +202,7 @@ def perplexities(texts: DataFrame, model: KneserNey, shards: int = 13) -> DataFr
     """
     lanes = texts.count() // _LANE_DOCUMENTS + 1
     send = partial(_send_grams, vocabulary=model.vocabulary, order=model.order, shards=shards, lanes=lanes)
-    asked = texts.selectExpr("doc_id", "text", "xxhash64(doc_id) AS spread").mapInArrow(send, _PARCELS)
+    asked = texts.select("doc_id", "text").mapInArrow(send, _PARCELS)
     sharded = model.grams.selectExpr("*", f"INT((gram & {_LAST_TWO}) % {shards}) AS shard").groupBy("shard")
     packed = sharded.applyInArrow(_pack_shard, "shard INT, grams BINARY, weights BINARY")
     served = packed.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")

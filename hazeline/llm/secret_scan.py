@@ -146,21 +146,23 @@ def redact_secrets(docs: DataFrame, found: DataFrame, marker: str = "<SECRET>")
     Secrets that overlap or touch become one marker, and an `n_chars` column follows the new text. Examples and
     placeholders stay, and so does a null text. Only rows that change are joined to their spans.
     """
-    live = found.selectExpr("row_key", "inline(secrets)").where("live").select("row_key", "start", "end").distinct()
-    order = "PARTITION BY row_key ORDER BY start, end"
+    keys, number = ("row_key", "row_no"), "coalesce(BIGINT(doc_id), 0) AS row_no"
+    live = found.selectExpr("*", number, "inline(secrets)").where("live").select(*keys, "start", "end").distinct()
+    order = "PARTITION BY row_key, row_no ORDER BY start, end"
     reached = f"max(end) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     holes = set_down(
         live.selectExpr("*", f"start > {reached} AS opens")
         .selectExpr("*", f"count_if(opens) OVER ({order}) AS hole_no")
-        .groupBy("row_key", "hole_no")
+        .groupBy(*keys, "hole_no")
         .agg(*exprs("struct(min(start) AS start, max(end) AS end) AS hole"))
-        .groupBy("row_key")
+        .groupBy(*keys)
         .agg(*exprs("sort_array(collect_list(hole)) AS holes"))
     )
-    affected, rows = IdSet(holes.select("row_key")), docs.selectExpr("struct(*) AS row", f"{_ROW_KEY} AS row_key")
-    cleaned = join_large(affected.keep(rows, "row_key"), holes, ["row_key"])
-    changed = cleaned.select(F.col("row").withField("text", F.expr(_redacted("row.text", marker))).alias("row"))
-    changed = changed.select("row.*")
+    affected = IdSet(holes.select("row_key"))
+    rows = docs.selectExpr("struct(*) AS row", f"{_ROW_KEY} AS row_key", number)
+    text = F.expr(f"IF(holes IS NULL, row.text, {_redacted('row.text', marker)})")
+    cleaned = join_large(affected.keep(rows, "row_key"), holes, keys, "left")
+    changed = cleaned.select(F.col("row").withField("text", text).alias("row")).select("row.*")
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return affected.drop(rows, "row_key").select("row.*").union(changed)
