@@ -19,7 +19,7 @@ from hazeline.rules import AIR, FEEDS, Feed
 from hazeline.schema import READING_KEY
 from hazeline.session import run_each
 from hazeline.sources.exports import write_csv_per, write_json_reports
-from hazeline.sources.json_reports import impact_documents, summary_documents
+from hazeline.sources.json_reports import impact_documents, impact_rows, summary_documents
 from hazeline.sources.tables import per_feed, read_readings
 
 
