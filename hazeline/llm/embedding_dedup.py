@@ -185,8 +185,11 @@ def near_duplicate_vectors(
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
     usable = rows.where(finite).selectExpr("*", "size(embedding) AS dimensions", "xxhash64(vec_id, 1) AS draw")
     # A node's links weigh as much as so many numbers, however short the vectors are.
-    needed = f"greatest(ceil(count(*) * greatest(dimensions, {WIDTH}) / {shard_values}), {min_shards}) AS shards"
-    dealt = join_large(usable, usable.groupBy("dimensions").agg(*exprs(needed)), ["dimensions"])
+    needed = f"greatest(ceil(count(*) * greatest(dimensions, {WIDTH}) / {shard_values}), {min_shards})"
+    # There are no more distinct lengths than the longest vector has components.
+    shard_counts = dict(usable.groupBy("dimensions").agg(*exprs(needed)).collect()) or {0: 1}
+    by_length = ", ".join(f"{length}, {count}L" for length, count in shard_counts.items())
+    dealt = usable.selectExpr("*", f"map({by_length})[dimensions] AS shards")
     dealt = dealt.selectExpr("*", "pmod(xxhash64(vec_id), shards) AS shard")
     schema = f"{dealt.schema.toNullable().toDDL()}, node INT, ball INT, links ARRAY<INT>"
     shards = spread_groups(dealt, "dimensions", "shard")
