@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hazeline.frames import union_all
+from hazeline.frames import shuffle_tasks, union_all
 from hazeline.functions.flags import combine_flags, flag_text, union_flags
 from hazeline.functions.localtime import local_date, month_start, week_end
 from hazeline.functions.measures import is_polluted, is_rainy, null_cells, percentage, quantile
@@ -70,19 +70,22 @@ def merge_days(weather_days: DataFrame, air_days: DataFrame) -> DataFrame:
         days.selectExpr(*DAY_KEY, *sides[side], f"qa_flags AS {side}_flags")
         for side, days in zip(sides, (weather_days, air_days))
     )
-    paired = stacked.repartition("station_id").groupBy(*DAY_KEY)
+    paired = stacked.repartition(shuffle_tasks(stacked), "station_id").groupBy(*DAY_KEY)
     both = paired.agg(*exprs(*(f"max({name}) AS {name}" for name in stacked.columns[len(DAY_KEY) :])))
-    # Null outside a side's span, and within it the number of its cells that are missing before filling.
-    gaps = []
+    marks, filled = [], []
     for side, measures in sides.items():
         edge = f"(if({side}_flags IS NULL, NULL, obs_date)) OVER (PARTITION BY station_id)"
-        gaps.append(f"if(obs_date >= min{edge} AND obs_date <= max{edge}, {null_cells(measures)}, NULL) AS {side}_gaps")
-    calendar = densify(both).fillna({"precipitation_sum": 0}).selectExpr("*", *gaps)
-    return interpolate(calendar.where("coalesce(weather_gaps, air_gaps) IS NOT NULL"), DAILY_MEASURES).selectExpr(
+        marks += [
+            f"obs_date >= min{edge} AND obs_date <= max{edge} AS in_{side}",
+            f"{null_cells(measures)} AS {side}_gaps",
+        ]
+        filled.append(f"if(in_{side}, {side}_gaps - {null_cells(measures)}, NULL) AS {side}_filled")
+    calendar = densify(both).fillna({"precipitation_sum": 0}).selectExpr("*", *marks)
+    return interpolate(calendar.where("in_weather OR in_air"), DAILY_MEASURES).selectExpr(
         *DAY_KEY,
-        *(f"if({side}_gaps IS NULL, NULL, {name}) AS {name}" for side, measures in sides.items() for name in measures),
+        *(f"if(in_{side}, {name}, NULL) AS {name}" for side, measures in sides.items() for name in measures),
         f"{combine_flags('weather_flags', 'air_flags')} AS qa_flags",
-        *(f"{side}_gaps - {null_cells(measures)} AS {side}_filled" for side, measures in sides.items()),
+        *filled,
     )
 
 
