@@ -46,7 +46,9 @@ _BLOCK_MEMBERS = 1024
 _BLOCK_SHINGLES = 2_000_000
 _TILE = ("list_id", "left_block", "right_block")
 
+# Arrays over so many shingles or pairs, times the coordinates, stay in the processor's cache.
 _SHINGLES_AT_ONCE = 1024
+_PAIRS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -132,11 +134,17 @@ def _with_both_ends(pairs: DataFrame, table: DataFrame, column: str) -> DataFram
     return pairs
 
 
+def _prefix_postings(members: DataFrame, matches: int) -> DataFrame:
+    """The members of the lists that are merged, each with its list's `head`. The heads themselves are left out."""
+    prefix = f"explode(slice(lists, 1, size(lists) - {matches} + 1)) AS list_id"
+    postings = members.selectExpr("doc_id", "n_shingles", prefix)
+    heads = postings.groupBy("list_id").agg(*exprs("min(doc_id) AS head"))
+    return join_large(postings, heads, ["list_id"]).where("doc_id != head")
+
+
 def _head_links(postings: DataFrame, members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The confirmed links between the members of each list and its head."""
-    heads = postings.groupBy("list_id").agg(*exprs("min(doc_id) AS target"))
-    tried = join_large(postings.selectExpr("list_id", "doc_id AS source"), heads, ["list_id"])
-    pairs = tried.where("source != target").select("source", "target").distinct()
+    pairs = postings.selectExpr("doc_id AS source", "head AS target").distinct()
     collide = f"size(array_intersect(source_lists, target_lists)) >= {similarity.matches}"
     candidates = _with_both_ends(pairs, members, "lists").where(collide).select("source", "target")
     similar = f"""{100 + similarity.percent}L * size(array_intersect(source_shingles, target_shingles))
@@ -177,26 +185,23 @@ def _merge_tile(tile: pa.Table, similarity: Similarity, matches: int) -> pa.Tabl
     )
     list_id, left_block, right_block = (tile[name][0].as_py() for name in _TILE)
     lists, offsets = values_of(tile["lists"])
-    coordinates = lists % (1 << _COORDINATE_BITS)
-    # An unshared coordinate holds the name of a list of the next coordinate, and so collides with nothing.
-    signatures = np.repeat(np.arange(1, similarity.coordinates + 1)[:, None], len(ids), axis=1)
-    signatures[coordinates, rows_of(offsets)] = lists
-    ranks = np.flatnonzero(lists == list_id)
-    partners, paired = [ids[:0]] * len(ids), np.zeros(len(ids), bool)
-    for row in np.flatnonzero(blocks == left_block):
-        fits = 100 * np.minimum(sizes, sizes[row]) >= similarity.percent * np.maximum(sizes, sizes[row])
-        opposite = ids > ids[row] if left_block == right_block else blocks == right_block
-        others = np.flatnonzero(opposite & fits & (components != components[row]))
-        for earlier in range(offsets[row], ranks[row]):
-            if not len(others):
-                break
-            others = others[signatures[coordinates[earlier], others] != lists[earlier]]
-        own = slice(offsets[row], offsets[row + 1])
-        collisions = (signatures[coordinates[own, None], others] == lists[own, None]).sum(axis=0)
-        if len(retained := others[collisions >= matches]):
-            partners[row], paired[row], paired[retained] = ids[retained], True, True
-    described = tile.select([*_TILE, "doc_id", "component_id"])
-    return described.append_column("partners", pa.array(partners, pa.list_(pa.int64()))).filter(paired)
+    cells, shape = (rows_of(offsets), lists % (1 << _COORDINATE_BITS)), (len(ids), similarity.coordinates)
+    signatures, ranks = np.zeros(shape, np.int64), np.full(shape, similarity.coordinates)
+    signatures[cells], ranks[cells] = lists, np.arange(len(lists)) - offsets[cells[0]]
+    posted, earlier = ranks < similarity.coordinates, ranks < ranks[:, [list_id % (1 << _COORDINATE_BITS)]]
+
+    tried = ids[:, None] < ids if left_block == right_block else blocks[:, None] < blocks
+    fits = 100 * sizes[:, None] >= similarity.percent * sizes
+    ones, others = np.nonzero(tried & fits & fits.T & (components[:, None] != components))
+    retained = np.zeros(len(ones), bool)
+    for first in range(0, len(ones), _PAIRS_AT_ONCE):
+        some = slice(first, first + _PAIRS_AT_ONCE)
+        collide = (signatures[ones[some]] == signatures[others[some]]) & posted[ones[some]]
+        retained[some] = (collide.sum(axis=1) >= matches) & ~(collide & earlier[ones[some]]).any(axis=1)
+    counts = np.bincount(ones[retained], minlength=len(ids))
+    partners = as_lists(ids[others[retained]], offsets_of(counts))
+    paired = counts + np.bincount(others[retained], minlength=len(ids)) > 0
+    return tile.select([*_TILE, "doc_id", "component_id"]).append_column("partners", partners).filter(paired)
 
 
 def _confirm_tile(tile: pa.Table, percent: int) -> pa.Table:
@@ -226,9 +231,9 @@ def _remaining_links(postings: DataFrame, members: DataFrame, sets: DataFrame, s
     )
 
 
-def _in_components(rows: DataFrame, links: DataFrame, column: str) -> DataFrame:
-    """The rows with the smallest id that `column` reaches, itself included, as `component_id`."""
-    reached = join_large(rows, smallest_reachable(links, column), [column], "left")
+def _in_components(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:
+    """The rows with the `component_id` of the `member` that `column` names, or that id itself if it is in none."""
+    reached = join_large(rows, components.withColumnRenamed("member", column), [column], "left")
     return reached.selectExpr(*rows.columns, f"coalesce(component_id, {column}) AS component_id")
 
 
@@ -254,16 +259,12 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     sets = set_down(
         IdSet(members.select("doc_id")).keep(texts).mapInArrow(shingle, "doc_id BIGINT, shingles ARRAY<BIGINT>")
     )
-    prefix = ("* EXCEPT (lists)", f"explode(slice(lists, 1, size(lists) - {similarity.matches} + 1)) AS list_id")
-    first_links = set_down(_head_links(members.selectExpr(*prefix), members, sets, similarity))
-    grouped = set_down(_in_components(members, first_links, "doc_id"))
-    last_links = set_down(_remaining_links(grouped.selectExpr(*prefix), members, sets, similarity))
-
-    groups = grouped.selectExpr("doc_id AS leader", "component_id AS group_id")
-    placed = join_large(
-        classes.selectExpr("doc_id", "n_shingles", "coalesce(leader, doc_id) AS leader"), groups, ["leader"], "left"
-    )
-    named = placed.selectExpr("doc_id", "n_shingles", "coalesce(group_id, leader) AS group_id")
-    return _in_components(named, last_links, "group_id").selectExpr(
+    postings = set_down(_prefix_postings(members, similarity.matches))
+    groups = set_down(smallest_reachable(set_down(_head_links(postings, members, sets, similarity)), "member"))
+    last_links = set_down(_remaining_links(_in_components(postings, groups, "doc_id"), members, sets, similarity))
+
+    led = classes.selectExpr("doc_id", "n_shingles", "coalesce(leader, doc_id) AS leader")
+    grouped = _in_components(led, groups, "leader").withColumnRenamed("component_id", "group_id")
+    return _in_components(grouped, smallest_reachable(last_links, "member"), "group_id").selectExpr(
         "doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept"
     )
