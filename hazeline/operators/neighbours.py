@@ -24,6 +24,45 @@ _METRES = "floor(distance_km * 1000 + 0.5D)"
 NEAREST_FIRST = f"ORDER BY {_METRES}, station_id"
 
 
+def _middle_values(offered: DataFrame, reach: DataFrame) -> DataFrame:
+    """Per site and day, the sorted `middle` values of its cells, and `neighbours`: how many there are in all, less one.
+
+    A cell's values are sorted once and cut into blocks as long as the root of their number. The blocks' ends and sizes
+    bracket the middle, so a site counts the blocks below it and opens only those within the bracket.
+    """
+    of_cell, of_site = "PARTITION BY cell, obs_date", "PARTITION BY site, obs_date"
+    block = f"(row_number() OVER ({of_cell} ORDER BY value) - 1) DIV ceil(sqrt(count(*) OVER ({of_cell}))) AS block"
+    ends = exprs("min(value) AS low", "max(value) AS high", "count(*) AS size", "collect_list(value) AS values")
+    blocks = set_down(offered.selectExpr("*", block).groupBy(*_CELL_DAY, "block").agg(*ends))
+    first, last = "(neighbours - 1) DIV 2", "least(neighbours DIV 2 + 1, neighbours)"
+    # Few rows become many here. Dealing both sides out keeps that parallel, whichever of them Spark broadcasts.
+    opened = (
+        spread_keys(blocks.drop("values"), *_CELL_DAY, "block")
+        .join(spread_keys(reach, "site", "cell"), "cell")
+        .selectExpr(
+            "*",
+            f"sum(size) OVER ({of_site}) - 1 AS neighbours",
+            f"sum(size) OVER ({of_site} ORDER BY low ROWS UNBOUNDED PRECEDING) - size AS at_most_before",
+            f"sum(size) OVER ({of_site} ORDER BY high ROWS UNBOUNDED PRECEDING) AS at_least_up_to",
+        )
+        .selectExpr(
+            "*",
+            f"high < max(if(at_most_before <= {first}, low, NULL)) OVER ({of_site}) AS is_below",
+            f"low > min(if(at_least_up_to > {last}, high, NULL)) OVER ({of_site}) AS is_above",
+        )
+        .selectExpr("*", f"sum(if(is_below, size, 0)) OVER ({of_site}) AS below")
+        .where("NOT is_below AND NOT is_above")
+    )
+    return (
+        join_summary(opened, blocks, [*_CELL_DAY, "block"])
+        .selectExpr(*_SITE_DAY, "neighbours", "below", "explode(values) AS value")
+        .selectExpr("*", f"below + row_number() OVER ({of_site} ORDER BY value) - 1 AS position")
+        .where(f"position BETWEEN {first} AND {last}")
+        .groupBy(*_SITE_DAY, "neighbours")
+        .agg(*exprs("sort_array(collect_list(value)) AS middle"))
+    )
+
+
 def neighbour_medians(days: DataFrame, stations: DataFrame, measure: str, radius_km: float) -> DataFrame:
     """Add to each located station's day the number of other stations within the radius and their values' median.
 
@@ -35,23 +74,8 @@ def neighbour_medians(days: DataFrame, stations: DataFrame, measure: str, radius
     reach = site_reach(located, radius_km).groupBy("site").agg(*exprs("sort_array(collect_list(cell)) AS cells"))
     alike = reach.groupBy("cells").agg(*exprs("min(site) AS first_site"))
     placed = located.join(join_summary(reach, alike, ["cells"]), "site").selectExpr(*days.columns, "first_site AS site")
-    # Few rows become many here. Dealing both sides out keeps that parallel, whichever of them Spark broadcasts.
-    offered = spread_keys(
-        per_cell(located, radius_km).selectExpr(*_CELL_DAY, f"{measure} AS value"), *_CELL_DAY, "value"
-    )
-    links = spread_keys(alike.selectExpr("first_site AS site", "explode(cells) AS cell"), "site", "cell")
-    middles = (
-        offered.join(links, "cell")
-        .selectExpr(
-            *_SITE_DAY,
-            "value",
-            "row_number() OVER (PARTITION BY site, obs_date ORDER BY value) - 1 AS position",
-            "count(*) OVER (PARTITION BY site, obs_date) - 1 AS neighbours",
-        )
-        .where("position BETWEEN (neighbours - 1) DIV 2 AND neighbours DIV 2 + 1")
-        .groupBy(*_SITE_DAY, "neighbours")
-        .agg(*exprs("sort_array(collect_list(value)) AS middle"))
-    )
+    offered = per_cell(located, radius_km).selectExpr(*_CELL_DAY, f"{measure} AS value")
+    middles = _middle_values(offered, alike.selectExpr("first_site AS site", "explode(cells) AS cell"))
 
     def among_others(position: str) -> str:
         return f"if(get(middle, {position}) < {measure}, get(middle, {position}), get(middle, {position} + 1))"

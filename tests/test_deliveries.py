@@ -2,14 +2,17 @@
 
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from hazeline import plans
 from hazeline.folders import MissingInput
 from hazeline.schema import DAILY_MEASURES
+from hazeline.sources.exports import ROLLUP_FILES
 from hazeline.sources.files import read_files
-from tests.compare import assert_same, stated, values
-from tests.rows import air, csv_rows, json_report, weather
+from tests.awkward import awkward_tables
+from tests.compare import assert_same, frame, stated, values
+from tests.rows import air, at, csv_rows, json_report, weather
 
 
 def deliver(folder: Path, files: dict[str, str]) -> str:
@@ -89,5 +92,26 @@ def test_years_stand_alone_and_a_rerun_replaces_only_its_own(spark, tables, outp
     assert json_report(folder / "year=2023/reports", 1, "qa_impact_report")["final_state"]["total_rows"] == 3
 
 
+def test_the_catalogue_equals_that_of_each_year_alone(spark, tables):
+    feeds = {name: awkward_tables()[name] for name in ("weather_hourly", "air_hourly")}
+    catalogue = frame(plans.publish_yearly_outputs(spark, tables(**feeds)))
+    assert catalogue.obs_year.nunique() > 1
+    for year, found in catalogue.groupby("obs_year"):
+        start, end = (at(f"{number}-01-01 00:00") for number in (year, year + 1))
+        alone = tables(
+            **{name: [row for row in rows if start <= row["obs_time"] < end] for name, rows in feeds.items()}
+        )
+        rollups = {grain: stated(f"build_{grain}_table", alone).groupby("station_id") for grain in ROLLUP_FILES}
+        gaps = stated("qa_rule_summary", alone).query("rule_id == 'GEN-GAP-1'").groupby("station_id")
+        impact = stated("cleaning_impact_report", alone).set_index("station_id")
+        expected = {f"{grain}_rows": periods.size() for grain, periods in rollups.items()} | {
+            "gap_hours": gaps.hit_count.sum().astype(int),
+            "filled_cells": (impact.weather_interpolated + impact.air_interpolated).astype(int),
+            "polluted_days": rollups["monthly"].polluted_days_count.sum().astype(int),
+            "pm2_5_baseline": rollups["monthly"].pm2_5_mean.mean(),
+        }
+        assert_same(found.drop(columns="obs_year"), pd.DataFrame(expected).reset_index())
+
+
 def test_without_readings_no_year_is_published(spark, tables):
     assert plans.publish_yearly_outputs(spark, tables(air_hourly=[], weather_hourly=[])).isEmpty()
