@@ -12,7 +12,7 @@ from hazeline.sources.exports import ROLLUP_FILES
 from hazeline.sources.files import read_files
 from tests.awkward import awkward_tables
 from tests.compare import assert_same, frame, stated, values
-from tests.rows import air, at, csv_rows, json_report, weather
+from tests.rows import HOUR, air, at, csv_rows, json_report, weather
 
 
 def deliver(folder: Path, files: dict[str, str]) -> str:
@@ -102,10 +102,12 @@ def test_the_catalogue_equals_that_of_each_year_alone(spark, tables):
             **{name: [row for row in rows if start <= row["obs_time"] < end] for name, rows in feeds.items()}
         )
         rollups = {grain: stated(f"build_{grain}_table", alone).groupby("station_id") for grain in ROLLUP_FILES}
-        gaps = stated("qa_rule_summary", alone).query("rule_id == 'GEN-GAP-1'").groupby("station_id")
+        cells = stated("hourly_cells", alone)
+        full_hours = cells.obs_time.where(cells.obs_time == cells.obs_time.dt.floor("h"))
+        gaps = (end - start) // HOUR - full_hours.groupby([cells.station_id, cells.dataset]).nunique()
         impact = stated("cleaning_impact_report", alone).set_index("station_id")
         expected = {f"{grain}_rows": periods.size() for grain, periods in rollups.items()} | {
-            "gap_hours": gaps.hit_count.sum().astype(int),
+            "gap_hours": gaps.groupby("station_id").sum(),
             "filled_cells": (impact.weather_interpolated + impact.air_interpolated).astype(int),
             "polluted_days": rollups["monthly"].polluted_days_count.sum().astype(int),
             "pm2_5_baseline": rollups["monthly"].pm2_5_mean.mean(),
