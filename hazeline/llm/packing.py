@@ -116,11 +116,14 @@ def _byte_level_tokenizer(definition: bytes) -> Tokenizer:
 
 
 def _decompose(
-    batches: Iterator[pa.RecordBatch], encoder: Broadcast, max_length: int, end_id: int
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, max_length: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
+    # A worker keeps a broadcast value between tasks, and with it the words that it has tokenised.
+    kept = shared.value
+    encoder = kept["encoder"] = kept.get("encoder") or _WordEncoder(kept["tokenizer"])
     powers = max_length >> np.arange(max_length.bit_length())
     for batch in slices(batches, limit=2 << 20):
-        ids, offsets = encoder.value.encode(batch["text"])
+        ids, offsets = encoder.encode(batch["text"])
         ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         digits = totals[:, None] // powers
         digits[:, 1:] &= 1
@@ -153,9 +156,8 @@ def pack_sequences(
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"max_length must be a power of two, not {max_length}")
     tokenizer = _byte_level_tokenizer(tokenizer_file("byte_bpe_50k.json", tokenizer_path))
-    # A worker keeps a broadcast value between tasks, and with it the words that it has tokenised.
-    encoder = docs.sparkSession.sparkContext.broadcast(_WordEncoder(tokenizer))
-    decompose = partial(_decompose, encoder=encoder, max_length=max_length, end_id=end_id)
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
+    decompose = partial(_decompose, shared=shared, max_length=max_length, end_id=end_id)
     pieces = texts_of(docs).mapInArrow(decompose, _PIECES).selectExpr("*", "crc32(ids) AS ids_crc32")
     dealt = pieces.selectExpr(
         "*", "bit_count(length - 1) AS bucket", f"pmod(xxhash64(doc_id, start, ids_crc32), {lanes}) AS lane"
