@@ -49,14 +49,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         slices = edges.where("source != target").distinct().selectExpr(both_ways).hint("rebalance", "source")
         contract = partial(_contract, salt=len(renamings))
-        roots = set_down(slices.sortWithinPartitions("source").mapInPandas(contract, "node BIGINT, root BIGINT"))
-        if roots.isEmpty():
+        roots = slices.sortWithinPartitions("source").mapInPandas(contract, "node BIGINT, root BIGINT")
+        # A node has one root per slice at most, however many edges it has.
+        gathered = roots.groupBy("node").agg(*exprs("min(root) AS component", "collect_set(root) AS roots"))
+        renamings.append(set_down(gathered))
+        edges = renamings[-1].where("size(roots) > 1").selectExpr("explode(roots) AS source", "component AS target")
+        if edges.isEmpty():
             break
-        renamings.append(roots.groupBy("node").agg(*exprs("min(root) AS component")))
-        edges = join_large(roots, renamings[-1], ["node"]).selectExpr("root AS source", "component AS target")
 
     # A name that drops out of the graph is a whole component. Any other is followed to its later name.
-    final = roots.selectExpr("node", "root AS component").limit(0)
+    final = renamings.pop().select("node", "component")
     for names in reversed(renamings):
         later = final.selectExpr("node AS component", "component AS final")
         followed = join_large(names, later, ["component"], "left")
