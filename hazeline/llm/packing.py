@@ -12,7 +12,6 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -35,7 +34,7 @@ _PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BI
 # The first bytes, in UTF-8, of all white space beyond ASCII.
 _WIDE_BLANK_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
-# A worker forgets the words that it has tokenised once they are so many, about 100 MB.
+# A task forgets the words that it has tokenised once they are so many, about 100 MB.
 _REMEMBERED_WORDS = 690_000
 
 # A call of the tokenizer costs as much as a word does, so words go to it in phrases of so many.
@@ -116,11 +115,9 @@ def _byte_level_tokenizer(definition: bytes) -> Tokenizer:
 
 
 def _decompose(
-    batches: Iterator[pa.RecordBatch], shared: Broadcast, max_length: int, end_id: int
+    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, max_length: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    # A worker keeps a broadcast value between tasks, and with it the words that it has tokenised.
-    kept = shared.value
-    encoder = kept["encoder"] = kept.get("encoder") or _WordEncoder(kept["tokenizer"])
+    encoder = _WordEncoder(tokenizer)
     powers = max_length >> np.arange(max_length.bit_length())
     for batch in slices(batches, limit=2 << 20):
         ids, offsets = encoder.encode(batch["text"])
@@ -156,8 +153,7 @@ def pack_sequences(
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"max_length must be a power of two, not {max_length}")
     tokenizer = _byte_level_tokenizer(tokenizer_file("byte_bpe_50k.json", tokenizer_path))
-    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
-    decompose = partial(_decompose, shared=shared, max_length=max_length, end_id=end_id)
+    decompose = partial(_decompose, tokenizer=tokenizer, max_length=max_length, end_id=end_id)
     pieces = texts_of(docs).mapInArrow(decompose, _PIECES).selectExpr("*", "crc32(ids) AS ids_crc32")
     dealt = pieces.selectExpr(
         "*", "bit_count(length - 1) AS bucket", f"pmod(xxhash64(doc_id, start, ids_crc32), {lanes}) AS lane"
