@@ -11,7 +11,6 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -59,6 +58,19 @@ def _repeated_fingerprints(prints: DataFrame, fingerprint_bits: int) -> DataFram
     return filters.groupBy("range_no").applyInArrow(merge, "fingerprint BIGINT")
 
 
+def _fingerprinted(docs: DataFrame, fingerprint_bits: int, *more: str) -> DataFrame:
+    """The stored `doc_id` and `fingerprint` of every row that has an id, and further expressions of its `content`."""
+    contents = texts_of(docs).where("doc_id IS NOT NULL").selectExpr("doc_id", _CONTENT)
+    fingerprint = f"shiftrightunsigned(xxhash64(content), {64 - fingerprint_bits}) AS fingerprint"
+    return set_down(contents.selectExpr("doc_id", fingerprint, *more))
+
+
+def _suspects(prints: DataFrame, fingerprint_bits: int) -> IdSet:
+    """The ids whose texts have to be compared."""
+    repeated = _repeated_fingerprints(prints, fingerprint_bits)
+    return IdSet(join_large(prints, repeated, ["fingerprint"], "left_semi").select("doc_id"))
+
+
 def exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     """Group the documents whose texts are identical once spaces, tabs and line breaks are deleted.
 
@@ -70,14 +82,11 @@ def exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     Null, empty and blank texts form one group. Rows without a `doc_id` are left out. Repeated rows each count in
     `group_size` and each get the verdict of their id.
     """
-    texts = texts_of(docs).where("doc_id IS NOT NULL")
-    fingerprint = f"shiftrightunsigned(xxhash64(content), {64 - fingerprint_bits}) AS fingerprint"
     digest = "sha2(content, 256) AS text_sha256"
-    prints = set_down(texts.selectExpr("doc_id", _CONTENT).selectExpr("doc_id", fingerprint, digest))
-    repeated = _repeated_fingerprints(prints, fingerprint_bits)
-    suspects = IdSet(join_large(prints, repeated, ["fingerprint"], "left_semi").select("doc_id"))
+    prints = _fingerprinted(docs, fingerprint_bits, digest)
+    suspects = _suspects(prints, fingerprint_bits)
 
-    compared = suspects.keep(texts).selectExpr("doc_id", "-length(text) AS shortness", _CONTENT)
+    compared = suspects.keep(texts_of(docs)).selectExpr("doc_id", "-length(text) AS shortness", _CONTENT)
     groups = compared.groupBy("content").agg(
         *exprs("min(struct(shortness, doc_id)).doc_id AS keep_id", "count(*) AS group_size")
     )
@@ -88,9 +97,14 @@ def exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     )
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows that `exact_duplicates` keeps, with all their columns and each once. Rows without an id stay."""
-    copies = set_down(exact_duplicates(docs).where("group_size > 1").select("doc_id", "kept"))
-    keepers = IdSet(copies.where("kept").select("doc_id")).keep(docs)
-    once = keepers.groupBy("doc_id", "text").agg(F.first(F.struct("*")).alias("row")).select("row.*")
-    return IdSet(copies.select("doc_id")).drop(docs).union(once)
+def drop_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
+    """One row, with all its columns, of each group of `exact_duplicates`: the longest text, then the smallest id.
+
+    Each task keeps only its best row of a group before the shuffle. Rows that share an id are judged by their own
+    texts, and of rows equal in id and text any one stays. Rows without an id all stay.
+    """
+    suspects = _suspects(_fingerprinted(docs, fingerprint_bits), fingerprint_bits)
+    rank = "struct(-length(text), doc_id, xxhash64(text)) AS rank"
+    compared = texts_of(suspects.keep(docs), "struct(*) AS row").selectExpr("row", rank, _CONTENT)
+    best = compared.groupBy("content").agg(*exprs("min_by(row, rank) AS row"))
+    return suspects.drop(docs).union(best.select("row.*"))

@@ -62,3 +62,10 @@ def test_dropping_keeps_all_columns_and_one_of_repeated_rows(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_rows_that_share_an_id_are_dropped_by_their_own_texts(spark):
+    rows = [(1, "a"), (2, "a"), (2, "only here"), (3, "a"), (3, "b"), (4, "b"), (5, "cd"), (5, "c d"), (None, "a")]
+    left = drop_exact_duplicates(documents(spark, rows))
+    assert values(left.where("doc_id > 0"), "doc_id", "text") == [(1, "a"), (2, "only here"), (3, "b"), (5, "c d")]
+    assert values(left.where("doc_id IS NULL"), "text") == ["a"]
