@@ -148,13 +148,14 @@ def pack_sequences(
     holds a whole bucket. Ids have gaps, don't depend on partitioning, and put a bucket into a shuffled order.
 
     A null or empty text gives one sequence that holds only `end_id`. The spelling of a special token is ordinary
-    text. Rows with a null or repeated `doc_id` are packed like any other.
+    text, and bytes that aren't UTF-8 become U+FFFD. Rows with a null or repeated `doc_id` are packed like any other.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"max_length must be a power of two, not {max_length}")
     tokenizer = _byte_level_tokenizer(tokenizer_file("byte_bpe_50k.json", tokenizer_path))
     decompose = partial(_decompose, tokenizer=tokenizer, max_length=max_length, end_id=end_id)
-    pieces = texts_of(docs).mapInArrow(decompose, _PIECES).selectExpr("*", "crc32(ids) AS ids_crc32")
+    texts = texts_of(docs).selectExpr("doc_id", "make_valid_utf8(text) AS text")
+    pieces = texts.mapInArrow(decompose, _PIECES).selectExpr("*", "crc32(ids) AS ids_crc32")
     dealt = pieces.selectExpr(
         "*", "bit_count(length - 1) AS bucket", f"pmod(xxhash64(doc_id, start, ids_crc32), {lanes}) AS lane"
     )

@@ -75,6 +75,13 @@ def test_sequence_ids_do_not_depend_on_partitioning(spark):
     assert one == other
 
 
+def test_stray_bytes_are_packed_as_replacement_characters(spark):
+    # The broken encoding is made up for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, CAST(X'6F6E6520FF74776F20C3' AS STRING) AS text")
+    packed = b"".join(row.ids for row in pack_sequences(docs).orderBy("start").collect())
+    assert np.frombuffer(packed, "<u4").tolist() == [*ids_of("one \ufffdtwo \ufffd"), 1]
+
+
 def test_an_empty_table_has_no_sequences(spark):
     assert pack_sequences(documents(spark, [])).isEmpty()
 
