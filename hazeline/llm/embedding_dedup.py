@@ -2,7 +2,8 @@
 
 Vectors are dealt into shards of bounded size by the hash of their id, so a large group of copies is spread evenly.
 Each pair of shards meets in one task, where each side queries the other's graph. The task counts every link for both
-of its ends and reports only those counts and a spanning forest, never the pairs themselves.
+of its ends and reports only those counts and a spanning forest, never the pairs themselves. In a crowd, each vector's
+cosine to the centre proves most links at once, so a tight group of copies costs its size and not the square of it.
 """
 
 import logging
@@ -35,6 +36,12 @@ _AUDIT_PROBES = 300
 # Cosines are computed in blocks of about so many, and so many links are held before they are contracted.
 _BLOCK_CELLS = 1 << 20
 
+# A ball with so many members is worth the search for its core.
+_CROWD = 32
+
+# Far more than the rounding error of a cosine in double precision.
+_CORE_MARGIN = 1e-9
+
 _FOUND = "vec_id BIGINT, n_links BIGINT, root BIGINT, beam BIGINT, recall DOUBLE"
 
 
@@ -103,21 +110,83 @@ def _audited_beam(graph: SmallWorld, queries: np.ndarray, threshold: float, min_
         beam *= 2
 
 
-def _verified_links(
-    left: _Shard, right: _Shard, pairs: np.ndarray, threshold: float
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """Blocks of left rows, right rows and which of them link, over the members of the given pairs of balls."""
+class _Tally:
+    """The number of each vector's links, and what they connect. A link counts only from its lower to its higher end."""
+
+    def __init__(self, size: int) -> None:
+        self.counts, self._roots = np.zeros(size, np.int64), np.arange(size)
+        self._pending, self._held = [], 0
+
+    def contract(self) -> np.ndarray:
+        """The lowest vector that each one reaches."""
+        if self._pending:
+            ends = self._roots[np.concatenate(self._pending, axis=1)]
+            self._roots, self._pending, self._held = lowest_reachable(len(self._roots), *ends)[self._roots], [], 0
+        return self._roots
+
+    def _connect(self, sources: np.ndarray, targets: np.ndarray) -> None:
+        self._pending.append(np.stack([sources, targets]))
+        self._held += len(sources)
+        if self._held > _BLOCK_CELLS:
+            self.contract()
+
+    def add(self, own: np.ndarray, others: np.ndarray, similar: np.ndarray) -> None:
+        """Link the pairs that the matrix `similar` marks."""
+        linked = similar & (own[:, None] < others)
+        self.counts[own] += linked.sum(axis=1)
+        self.counts[others] += linked.sum(axis=0)
+        rows, columns = np.nonzero(linked & (self._roots[own, None] != self._roots[others]))
+        self._connect(own[rows], others[columns])
+
+    def add_all(self, own: np.ndarray, others: np.ndarray) -> None:
+        """Link each of `own` with each of `others`, without forming the pairs."""
+        own, others = np.sort(own), np.sort(others)
+        above, below = len(others) - others.searchsorted(own, "right"), own.searchsorted(others)
+        self.counts[own] += above
+        self.counts[others] += below
+        ends = np.concatenate([own[above > 0], others[below > 0]])
+        self._connect(ends, ends[:1].repeat(len(ends)))
+
+
+def _candidates(left: _Shard, right: _Shard, pairs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of each left ball, with the rows of all right balls that it is paired with."""
     (left_rows, left_offsets), (right_rows, right_offsets) = (
         (np.argsort(side.graph.balls), offsets_of(np.bincount(side.graph.balls))) for side in (left, right)
     )
     balls, firsts = np.unique(pairs[:, 0], return_index=True)
     for ball, partners in zip(balls, np.split(pairs[:, 1], firsts[1:])):
         others = right_rows[spans(right_offsets[partners], right_offsets[partners + 1] - right_offsets[partners])]
-        members, opposite = left_rows[left_offsets[ball] : left_offsets[ball + 1]], right.exact[others].T
-        for first in range(0, len(members), step := _BLOCK_CELLS // len(others) + 1):
+        yield left_rows[left_offsets[ball] : left_offsets[ball + 1]], others
+
+
+def _verify(left: _Shard, right: _Shard, pairs: np.ndarray, threshold: float) -> _Tally:
+    """All links among the members of the given pairs of balls. Another shard's rows are numbered after the left ones.
+
+    The vectors within half the link angle of a crowd's centre are its core. Any two of them link, by the triangle
+    inequality, so only pairs with an end outside the core need a cosine of their own.
+    """
+    shift = 0 if left is right else len(left.ids)
+    tally, core_cosine = _Tally(shift + len(right.ids)), math.sqrt((1 + threshold) / 2) + _CORE_MARGIN
+
+    def compare(members: np.ndarray, others: np.ndarray) -> None:
+        opposite, step = right.exact[others].T, _BLOCK_CELLS // max(len(others), 1) + 1
+        for first in range(0, len(members), step):
             own = members[first : first + step]
-            linked = left.exact[own] @ opposite / (left.lengths[own, None] * right.lengths[others]) >= threshold
-            yield own, others, linked & (own[:, None] < others) if left is right else linked
+            cosines = left.exact[own] @ opposite / (left.lengths[own, None] * right.lengths[others])
+            tally.add(own, shift + others, cosines >= threshold)
+
+    for members, others in _candidates(left, right, pairs):
+        if len(members) >= _CROWD:
+            centre = left.graph.vectors[members].sum(axis=0, dtype=np.float64)
+            own_core, other_core = (
+                side.exact[rows] @ centre >= core_cosine * np.linalg.norm(centre) * side.lengths[rows]
+                for side, rows in ((left, members), (right, others))
+            )
+            tally.add_all(members[own_core], shift + others[other_core])
+            compare(members[own_core], others[~other_core])
+            members = members[~own_core]
+        compare(members, others)
+    return tally
 
 
 def _link_shards(left: _Shard, right: _Shard, threshold: float, min_recall: float) -> pa.Table:
@@ -132,22 +201,12 @@ def _link_shards(left: _Shard, right: _Shard, threshold: float, min_recall: floa
         filled = np.flatnonzero(np.bincount(left.graph.balls) > 1)
         pairs = np.concatenate([pairs[pairs[:, 0] != pairs[:, 1]], np.column_stack([filled, filled])])
 
-    ids, shift = (left.ids, 0) if left is right else (np.concatenate([left.ids, right.ids]), len(left.ids))
-    counts, roots, pending, held = np.zeros(len(ids), np.int64), np.arange(len(ids)), [], 0
-
-    def contracted() -> np.ndarray:
-        return lowest_reachable(len(ids), *roots[np.concatenate(pending, axis=1)])[roots] if pending else roots
-
-    for own, others, linked in _verified_links(left, right, np.unique(pairs, axis=0), threshold):
-        counts[own] += linked.sum(axis=1)
-        counts[shift + others] += linked.sum(axis=0)
-        rows, columns = np.nonzero(linked & (roots[own, None] != roots[shift + others]))
-        pending.append(np.stack([own[rows], shift + others[columns]]))
-        if (held := held + len(rows)) > _BLOCK_CELLS:
-            roots, pending, held = contracted(), [], 0
+    tally = _verify(left, right, np.unique(pairs, axis=0), threshold)
+    ids = left.ids if left is right else np.concatenate([left.ids, right.ids])
     beams, recalls = zip(*audits)
     audit = {"beam": np.full(len(ids), max(beams)), "recall": np.full(len(ids), min(recalls))}
-    return pa.table({"vec_id": ids, "n_links": counts, "root": ids[contracted()]} | audit).filter(counts > 0)
+    linked = pa.table({"vec_id": ids, "n_links": tally.counts, "root": ids[tally.contract()]} | audit)
+    return linked.filter(tally.counts > 0)
 
 
 def _paired(graphs: DataFrame, own: str, other: str, partners: str) -> GroupedData:

@@ -1,10 +1,18 @@
 """Links between embeddings against all cosines."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hazeline.folders import set_down
-from hazeline.llm.embedding_dedup import _audited_beam, near_duplicate_vectors
+from hazeline.llm.embedding_dedup import (
+    _audited_beam,
+    _build_shard,
+    _link_shards,
+    _Shard,
+    _Tally,
+    near_duplicate_vectors,
+)
 from hazeline.llm.small_world import SmallWorld
 from tests.compare import values
 from tests.llm.samples import smallest_linked, with_clashes
@@ -18,6 +26,11 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def shard(vectors: np.ndarray, first_id: int = 0) -> _Shard:
+    ids = first_id + np.arange(len(vectors))
+    return _Shard.read(_build_shard(pa.table({"vec_id": ids, "embedding": list(vectors), "draw": ids}), 0.9))
+
+
 @pytest.mark.parametrize("shard_values", [1 << 22, 20_000])
 def test_pairs_crowds_and_chains_are_found(spark, shard_values):
     random = np.random.default_rng(0)
@@ -41,6 +54,27 @@ def test_pairs_crowds_and_chains_are_found(spark, shard_values):
     assert counts.sum() >= 0.999 * linked.sum() and (components == roots).mean() >= 0.995
 
 
+@pytest.mark.parametrize("dimensions", [2, 3, 32])
+def test_a_crowd_with_a_fringe_has_exactly_the_links_of_all_cosines(dimensions):
+    random = np.random.default_rng(2)
+    vectors = 1 + random.normal(size=(1200, dimensions)) * random.uniform(0, 0.45, (1200, 1))
+    left, right = shard(vectors[:700]), shard(vectors[700:], 700)
+    counts = np.zeros(len(vectors), np.int64)
+    for one, other in ((left, left), (left, right), (right, right)):
+        found = _link_shards(one, other, 0.9, 1)
+        counts[found["vec_id"].to_numpy()] += found["n_links"].to_numpy()
+    assert counts.tolist() == ((unit(vectors) @ unit(vectors).T >= 0.9).sum(axis=1) - 1).tolist()
+
+
+def test_a_tight_crowd_is_linked_without_forming_its_pairs(monkeypatch):
+    cells = []
+    monkeypatch.setattr(_Tally, "add", lambda self, own, others, similar: cells.append(similar.size))
+    vectors = 1 + np.random.default_rng(3).normal(size=(4000, 32)) * 0.05
+    found = _link_shards(shard(vectors[:2000]), shard(vectors[2000:], 2000), 0.9, 0.98)
+    assert found["n_links"].to_pylist() == [2000] * 4000 and set(found["root"].to_pylist()) == {0}
+    assert sum(cells) == 0
+
+
 def test_an_audit_widens_the_beam_until_it_passes():
     vectors = unit(np.random.default_rng(1).normal(size=(4000, 96))).astype(np.float32)
     graph = SmallWorld.build(vectors, 0.6)
