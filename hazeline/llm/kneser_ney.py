@@ -1,33 +1,41 @@
-"""An interpolated, modified Kneser-Ney n-gram model (Chen and Goodman, 1998), estimated and applied by joins.
+"""An interpolated, modified Kneser-Ney n-gram model (Chen and Goodman, 1998), estimated in parts and applied by joins.
 
-An n-gram is one integer with 16 bits per token and the last token lowest. The table of n-grams is sharded by the last
-two tokens (Brants et al., 2007), so that an n-gram lies with all its suffixes but the unigram.
+An n-gram is its tokens in turn, four bytes each. The table of n-grams is sharded by the last two tokens (Brants et al.,
+2007), so that an n-gram lies with all its suffixes but the unigram. Every word that recurs in the training text is a
+token. Any other word is predicted as its shape, and then pays for its spelling.
 
 A token that backs off pays the backoff weights of its history, which lie in the shard of the token before it. So each
-n-gram's `weight` is its log-probability plus the backoff weights that it hands on, less those handed to it that it
-didn't need. A text's log-probability is then exactly the sum of the weights of the longest known n-gram ending at each
-token, and every shard can add up its part alone.
+n-gram's weight is what it gains over backing off, plus the backoff weight that it hands on. A text's log-probability is
+then exactly the sum of the weights of all known n-grams in it, and every shard can add up its part alone.
+
+For estimation the n-grams are parted by their last token but one, which also brings together all that share a context.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from hazeline.folders import set_down
-from hazeline.frames import join_large, spread_keys, union_all
-from hazeline.functions.sql import exprs, literal
+from hazeline.frames import spread_groups, spread_keys, union_all
+from hazeline.functions.sql import exprs
 from hazeline.llm.arrays import offsets_of, row_sums, rows_of, slices
-from hazeline.llm.vocabulary import BEGIN, END, PADDING, Vocabulary
+from hazeline.llm.spelling import Spelling
+from hazeline.llm.vocabulary import BEGIN, END, PADDING, Vocabulary, Words
+
+_TOKEN_BYTES = 4
+
+# The model is estimated in one part for each so many bytes of training text.
+_PART_BYTES = 1 << 21
 
-_TOKEN_BITS = 16
-_LAST_TWO = (1 << 2 * _TOKEN_BITS) - 1
+# A prime number of bits, set for the model's n-grams. N-grams that share a bit cost traffic but change no result.
+_MARK_BITS = 67_108_859
+_MARK_BLOCKS = 16
 
 # Weights are whole numbers of these parts of a nat, so that sums don't depend on their order.
 _UNITS = 1 << 24
@@ -38,55 +46,145 @@ _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 # Every shard is served once for each so many documents, which splits even the shard of the commonest word pair.
 _LANE_DOCUMENTS = 100_000
 
-_PARCELS = "shard INT, lane INT, grams BINARY, weights BINARY, doc_ids BINARY, lengths BINARY"
+_PARCELS = "shard INT, lane INT, grams BINARY, weights BINARY, doc_ids BINARY, lengths BINARY, spelled BINARY"
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A fitted model: the weight of every token alone, and a table of longer n-grams (`gram`, `weight`)."""
+    """A fitted model: the weight of every token alone, and a table of longer n-grams.
+
+    Each of its rows packs many `grams` and their `weights`, and an n-gram that is listed twice weighs the sum.
+    An n-gram whose bit in `marks` is clear isn't in the table, so no shard need be asked for it.
+    """
 
     vocabulary: Vocabulary
     order: int
     unigrams: np.ndarray
     grams: DataFrame
+    marks: np.ndarray
+    spelling: Spelling
 
 
-def _grams(texts: pa.Array, vocabulary: Vocabulary, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """As a ragged array, the n-gram that ends at each text's begin mark, at each token and at its end mark."""
-    tokens, offsets = vocabulary.encode(texts, mark_runs=True)
-    lead = [PADDING] * (order - 1) + [BEGIN]
+def _grams(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """As a ragged array of rows, the padded n-gram that ends at each text's begin mark, tokens and end mark."""
+    offsets, lead = words.offsets, [PADDING] * (order - 1) + [BEGIN]
     places = np.column_stack([*[offsets[:-1]] * order, offsets[1:]]).ravel()
-    marked = np.insert(tokens, places, np.tile([*lead, END], len(texts)))
-    grams = marked.copy()
-    for back in range(1, order):
-        grams[back:] |= marked[:-back] << _TOKEN_BITS * back
-    return grams[marked != PADDING], offsets + 2 * np.arange(len(offsets))
+    marked = np.insert(words.tokens.astype(np.int32), places, np.tile([*lead, END], len(offsets) - 1))
+    lasts = np.flatnonzero(marked != PADDING)
+    grams = np.column_stack([marked[lasts - back] for back in reversed(range(order))])
+    return grams, offsets + 2 * np.arange(len(offsets))
 
 
-def _count(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, order: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        grams, counts = np.unique(_grams(batch["text"], vocabulary, order)[0], return_counts=True)
-        yield pa.record_batch({"gram": grams, "n": counts})
+def _by_home(homes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct values of a non-empty array, and the positions of each."""
+    places = np.argsort(homes, kind="stable")
+    distinct, firsts = np.unique(homes[places], return_index=True)
+    return distinct.astype(np.int32), np.split(places, firsts[1:])
 
 
-def _suffix(size: int) -> str:
-    return f"gram & {(1 << _TOKEN_BITS * size) - 1}L"
+def _last_two(grams: np.ndarray) -> np.ndarray:
+    """The last two tokens of each column as one integer."""
+    return grams[-2].astype(np.int64) << 32 | grams[-1]
 
 
-def _adjusted_counts(texts: DataFrame, vocabulary: Vocabulary, order: int) -> DataFrame:
-    """Per n-gram `n`: how many distinct tokens precede it, or how often it occurs if it can't be made longer."""
-    counted = texts.select("text").mapInArrow(
-        partial(_count, vocabulary=vocabulary, order=order), "gram BIGINT, n BIGINT"
-    )
-    totals = counted.where(f"gram != {BEGIN}").groupBy("gram").agg(*exprs("sum(n) AS n"))
-    plain = set_down(totals.selectExpr("*", f"INT(ceil(length(bin(gram)) / {_TOKEN_BITS})) AS size"))
-    levels = [plain.where(f"size = {order}")]
-    for size in range(order - 1, 0, -1):
-        continued = levels[-1].groupBy(*exprs(f"{_suffix(size)} AS gram")).agg(
-            *exprs("count(*) AS n", f"{size} AS size")
-        )
-        levels.append(continued.unionByName(plain.where(f"size = {size}")))
-    return set_down(union_all(levels))
+def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns, and each column's place among them."""
+    places = np.zeros(grams.shape[1], np.int64)
+    for tokens in grams[::-1]:
+        keys, places = np.unique(places << 32 | tokens, return_inverse=True)
+    distinct = np.empty((len(grams), len(keys)), grams.dtype)
+    distinct[:, places] = grams
+    return distinct, places
+
+
+def _deal_grams(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, order: int, parts: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        grams, _ = _grams(vocabulary.read(batch["text"], mark_runs=True), order)
+        predicted = grams[grams[:, -1] != BEGIN]
+        homes, members = _by_home(predicted[:, -2] % parts)
+        yield pa.record_batch({"part": homes, "grams": [_pack(predicted[own].T, _TOKEN_BYTES) for own in members]})
+
+
+def _adjusted_counts(part: pa.Table, order: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per size from one up: a part's distinct n-grams, their counts, and which of them each longer n-gram ends in.
+
+    A count tells how many distinct tokens precede an n-gram, or how often it occurs if it can't be made longer.
+    """
+    grams = _unpack_grams(part["grams"].to_pylist(), order)
+    sizes, levels, longer = np.count_nonzero(grams != PADDING, axis=0), [], grams[:, :0]
+    for size in range(order, 0, -1):
+        distinct, places = _distinct(np.hstack([longer[-size:], grams[-size:, sizes == size]]))
+        levels.append((distinct, np.bincount(places), places[: longer.shape[1]]))
+        longer = distinct
+    return levels[::-1]
+
+
+def _tally(parts: GroupedData, order: int, tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """The count of every token alone, and per size from one up the discounts of the counts 0, 1, 2 and more."""
+
+    def tally(part: pa.Table) -> pa.Table:
+        (alone, counts, _), *longer = _adjusted_counts(part, order)
+        rare = [np.count_nonzero(own == n) for _, own, _ in longer for n in (1, 2, 3, 4)]
+        return pa.table({"place": np.append(alone, tokens + np.arange(len(rare))), "n": np.append(counts, rare)})
+
+    totals = parts.applyInArrow(tally, "place BIGINT, n BIGINT").groupBy("place").agg(*exprs("sum(n) AS n")).toArrow()
+    tallies = np.zeros(tokens + 4 * (order - 1), np.int64)
+    tallies[totals["place"].to_numpy()] = totals["n"].to_numpy()
+    counts = tallies[:tokens]
+    rare = [[np.count_nonzero(counts == n) for n in (1, 2, 3, 4)], *tallies[tokens:].reshape(-1, 4).tolist()]
+    return counts, np.array([(0, *estimate_discounts(frequencies)) for frequencies in rare])
+
+
+def _weigh(parts: GroupedData, order: int, alone: np.ndarray, discounts: np.ndarray) -> DataFrame:
+    """Each n-gram's gain and each context's backoff weight, packed by `size`, given the tokens' probabilities alone."""
+
+    def weigh(part: pa.Table) -> pa.Table:
+        (tokens, _, suffixes), *longer = _adjusted_counts(part, order)
+        probabilities, rows = alone[tokens[0]], []
+        for grams, counts, places in longer:
+            if not len(counts):
+                break
+            contexts, own = _distinct(grams[:-1])
+            taken, totals = discounts[len(grams) - 1].take(counts, mode="clip"), np.bincount(own, counts)
+            backoffs = np.bincount(own, taken) / totals
+            backed_off = backoffs[own] * probabilities[suffixes]
+            probabilities, suffixes = (counts - taken) / totals[own] + backed_off, places
+            for listed, factors in ((grams, probabilities / backed_off), (contexts, backoffs)):
+                padded = np.pad(listed, ((order - len(listed), 0), (0, 0)), constant_values=PADDING)
+                weights = _pack(np.rint(np.log(factors) * _UNITS))
+                rows.append({"size": len(listed), "grams": _pack(padded, _TOKEN_BYTES), "weights": weights})
+        return pa.Table.from_pylist(rows)
+
+    return set_down(parts.applyInArrow(weigh, "size BIGINT, grams BINARY, weights BINARY"))
+
+
+def _slots(grams: np.ndarray) -> np.ndarray:
+    """The bit that marks each column, which holds no padding."""
+    return reduce(lambda slots, tokens: (slots * 2_654_435_761 + tokens) % _MARK_BITS, grams, np.int64(0))
+
+
+def _mark(weighed: DataFrame, order: int) -> np.ndarray:
+    """Bytes in which the bit of every n-gram is set."""
+    shape, schema = (_MARK_BLOCKS, _MARK_BITS // 8 // _MARK_BLOCKS + 1), "block BIGINT, bits BINARY"
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(shape, np.uint8)
+        for row in (row for batch in slices(batches, "grams") for row in batch.to_pylist()):
+            slots = _slots(_unpack_grams([row["grams"]], order)[-row["size"] :])
+            np.bitwise_or.at(bits.ravel(), slots >> 3, (1 << (slots & 7)).astype(np.uint8))
+        yield pa.record_batch({"block": np.arange(_MARK_BLOCKS), "bits": [_pack(block, 1) for block in bits]})
+
+    def unite(block: pa.Table) -> pa.Table:
+        bits = reduce(np.bitwise_or, (_unpack(packed, 1) for packed in block["bits"].to_pylist()))
+        return pa.table({"block": block["block"][:1], "bits": [_pack(bits, 1)]})
+
+    united = weighed.select("size", "grams").mapInArrow(mark, schema).groupBy("block").applyInArrow(unite, schema)
+    marks = np.zeros(shape, np.uint8)
+    for row in united.toArrow().to_pylist():
+        marks[row["block"]] = _unpack(row["bits"], 1)
+    return marks.ravel()
 
 
 def estimate_discounts(frequencies: list[int]) -> tuple[float, ...]:
@@ -98,120 +196,171 @@ def estimate_discounts(frequencies: list[int]) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else _DEFAULT_DISCOUNTS
 
 
-def fit_kneser_ney(texts: DataFrame, order: int = 3, vocabulary_size: int = 1024) -> KneserNey:
+def fit_kneser_ney(texts: DataFrame, order: int = 3, vocabulary_size: int | None = None) -> KneserNey:
     """Estimate a model from the non-null column `text`. Without any text, all tokens are equally likely."""
     if not 2 <= order <= 4:
         raise ValueError(f"The order must be 2, 3 or 4, not {order}")
     vocabulary = Vocabulary.count(texts, vocabulary_size)
-    counts = _adjusted_counts(texts, vocabulary, order)
-    rare = {(size, n): count for size, n, count in counts.where("n <= 4").groupBy("size", "n").count().collect()}
-    by_size = (estimate_discounts([rare.get((size, n), 0) for n in (1, 2, 3, 4)]) for size in range(1, order + 1))
-    discounts = ", ".join(literal(discount) for three in by_size for discount in three)
-    discounted = counts.selectExpr(
-        "*",
-        f"shiftright(gram, {_TOKEN_BITS}) AS context",
-        f"array({discounts})[3 * size + least(n, 3) - 4] AS discount",
-    )
-    contexts = set_down(
-        discounted.groupBy("context").agg(*exprs("sum(n) AS total", "sum(discount) / sum(n) AS backoff"))
-    )
-    onward = contexts.selectExpr("context AS gram", "backoff AS onward")
-    opening = dict(onward.where(f"gram IN ({PADDING}, {BEGIN})").collect())
-    unseen = math.log(opening.get(PADDING, 1) / vocabulary.size)
-
-    probability = "(n - discount) / total + backoff * lower AS probability"
-    weight = "lower_weight + ln(probability / (backoff * lower) * coalesce(onward, 1)) AS weight"
-    levels = []
-    for size in range(1, order + 1):
-        own = join_large(discounted.where(f"size = {size}"), contexts, ["context"])
-        if levels:
-            lower = levels[-1].selectExpr("gram AS suffix", "probability AS lower", "weight AS lower_weight")
-            own = join_large(own.selectExpr("*", f"{_suffix(size - 1)} AS suffix"), lower, ["suffix"])
-        else:
-            own = own.selectExpr("*", f"1 / {vocabulary.size} AS lower", f"{literal(unseen)} AS lower_weight")
-        own = join_large(own, onward, ["gram"], "left") if size < order else own.selectExpr("*", "1 AS onward")
-        levels.append(set_down(own.selectExpr("gram", probability, weight)))
-
-    unigrams, seen = np.full(vocabulary.size, unseen), levels[0].toArrow()
-    unigrams[seen["gram"].to_numpy()], unigrams[BEGIN] = seen["weight"].to_numpy(), math.log(opening.get(BEGIN, 1))
-    longer = union_all(levels[1:]).selectExpr("gram", f"BIGINT(rint(weight * {_UNITS})) AS weight")
-    return KneserNey(vocabulary, order, np.rint(unigrams * _UNITS).astype(np.int64), longer)
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """64-bit integers, compressed byte plane by byte plane, since their high bytes are nearly constant."""
-    planes = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
+    parts = (texts.agg(*exprs("sum(octet_length(text))")).first()[0] or 0) // _PART_BYTES + 1
+    deal = partial(_deal_grams, vocabulary=vocabulary, order=order, parts=parts)
+    dealt = spread_groups(texts.select("text").mapInArrow(deal, "part INT, grams BINARY"), "part")
+    counts, discounts = _tally(dealt, order, vocabulary.size)
+    taken = discounts[0].take(counts, mode="clip")
+    alone = (counts - taken + taken.mean()) / counts.sum() if counts.any() else np.full(len(counts), 1 / len(counts))
+
+    weighed, unigrams = _weigh(dealt, order, alone, discounts), np.rint(np.log(alone) * _UNITS).astype(np.int64)
+    # The begin mark is given, not predicted, and only hands on its backoff weight.
+    unigrams[BEGIN] = 0
+    for row in weighed.where("size = 1").toArrow().to_pylist():
+        unigrams[_unpack_grams([row["grams"]], order)[-1]] += _unpack(row["weights"])
+    longer = weighed.where("size > 1")
+    return KneserNey(vocabulary, order, unigrams, longer.drop("size"), _mark(longer, order), Spelling.count(texts))
+
+
+def _pack(numbers: np.ndarray, width: int = 8) -> bytes:
+    """Integers of `width` bytes, compressed byte plane by byte plane, since their high bytes are nearly constant."""
+    planes = np.ascontiguousarray(numbers, f"<i{width}").ravel().view(np.uint8).reshape(-1, width).T
+    return planes.size.to_bytes(8) + b"".join(pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes)
+
+
+def _unpack(packed: bytes, width: int = 8) -> np.ndarray:
     planes = np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd"), np.uint8)
-    return planes.reshape(8, -1).T.copy().view("<i8").ravel()
+    return planes.reshape(width, -1).T.copy().view(f"<i{width}").ravel()
+
+
+def _unpack_grams(parcels: list[bytes], order: int) -> np.ndarray:
+    """The padded n-grams of all parcels, one per column."""
+    return np.hstack([_unpack(parcel, _TOKEN_BYTES).reshape(order, -1) for parcel in parcels])
 
 
 def _send_grams(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, order: int, shards: int, lanes: int
+    batches: Iterator[pa.RecordBatch],
+    vocabulary: Vocabulary,
+    spelling: Spelling,
+    marks: np.ndarray,
+    order: int,
+    shards: int,
+    lanes: int,
 ) -> Iterator[pa.RecordBatch]:
-    """For each slice of documents and each shard, one parcel with their n-grams and how many each document has."""
+    """For each slice of documents and each shard, one parcel with their n-grams and how many each document has.
+
+    A document's bytes and the weight of its spellings, `spelled`, travel with its begin mark.
+    """
     # A retried task must send each document where it went before, even if its rows come in another order.
     lane = TaskContext.get().partitionId() % lanes
     for batch in slices(batches):
-        grams, offsets = _grams(batch["text"], vocabulary, order)
-        doc_ids, homes = batch["doc_id"].to_numpy(), ((grams & _LAST_TWO) % shards).astype(np.uint16)
+        words = vocabulary.read(batch["text"], mark_runs=True)
+        sizes = row_sums(words.ends - words.starts + 1, words.offsets)
+        spelled = _pack(np.concatenate([sizes, np.rint(spelling.log_probabilities(words) * _UNITS).astype(np.int64)]))
+        grams, offsets = _grams(words, order)
+        doc_ids, homes = batch["doc_id"].to_numpy(), (_last_two(grams.T) % shards).astype(np.uint16)
+        for size in range(order, 1, -1):
+            slots = _slots(grams.T[-size:])
+            grams[marks[slots >> 3] >> (slots & 7) & 1 == 0, : 1 - size] = PADDING
         lengths = np.bincount(rows_of(offsets) * shards + homes, minlength=len(doc_ids) * shards).reshape(-1, shards).T
         parts = np.split(grams[np.argsort(homes, kind="stable")], np.cumsum(lengths.sum(axis=1))[:-1])
         yield pa.record_batch(
             {
                 "shard": np.arange(shards, dtype=np.int32),
                 "lane": np.full(shards, lane, np.int32),
-                "grams": [_pack(part) for part in parts],
+                "grams": [_pack(part.T, _TOKEN_BYTES) for part in parts],
                 "weights": pa.nulls(shards, pa.binary()),
                 "doc_ids": [_pack(doc_ids[own > 0]) for own in lengths],
                 "lengths": [_pack(own[own > 0]) for own in lengths],
+                "spelled": [spelled if shard == BEGIN % shards else None for shard in range(shards)],
             }
         )
 
 
-def _pack_shard(shard: pa.Table) -> pa.Table:
-    packed = {f"{name}s": [_pack(shard[name].to_numpy())] for name in ("gram", "weight")}
-    return pa.table({"shard": shard["shard"][:1]} | packed)
+def _shard_model(model: KneserNey, shards: int) -> DataFrame:
+    """One row per `shard`, with its distinct `grams` and their whole `weights`."""
+    order, schema = model.order, "shard INT, grams BINARY, weights BINARY"
+
+    def unpack(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        weights = np.concatenate([_unpack(packed) for packed in rows["weights"].to_pylist()])
+        return _unpack_grams(rows["grams"].to_pylist(), order), weights
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for grams, weights in map(unpack, slices(batches, "grams")):
+            homes, members = _by_home(_last_two(grams) % shards)
+            packed = [_pack(grams[:, own], _TOKEN_BYTES) for own in members]
+            yield pa.record_batch(
+                {"shard": homes, "grams": packed, "weights": [_pack(weights[own]) for own in members]}
+            )
+
+    def merge(shard: pa.Table) -> pa.Table:
+        grams, weights = unpack(shard)
+        distinct, places = _distinct(grams)
+        packed = {"grams": [_pack(distinct, _TOKEN_BYTES)], "weights": [_pack(np.bincount(places, weights))]}
+        return pa.table({"shard": shard["shard"][:1]} | packed)
+
+    return spread_groups(model.grams.mapInArrow(deal, schema), "shard").applyInArrow(merge, schema)
+
+
+def _index_shard(grams: np.ndarray, weights: np.ndarray) -> list[tuple[pd.Index, np.ndarray]]:
+    """Per size from two up the n-grams and their weights, each known by its suffix's place and its first token."""
+    levels, places = [], grams[-1].astype(np.int64)
+    sizes = np.count_nonzero(grams != PADDING, axis=0)
+    for size in range(2, len(grams) + 1):
+        keys = places << 32 | grams[-size]
+        known = pd.Index(keys[sizes == size])
+        levels.append((known, weights[sizes == size]))
+        places = known.get_indexer(keys)
+    return levels
 
 
 def _join_shards(batches: Iterator[pa.RecordBatch], unigrams: np.ndarray, order: int) -> Iterator[pa.RecordBatch]:
     """Join parcels to their shard of the model, which comes before them, and sum each document's weights."""
-    held, known, weights = None, None, None
+    held, levels = None, []
     for parcel in (row for batch in slices(batches, "grams") for row in batch.to_pylist()):
-        grams = _unpack(parcel["grams"])
+        grams = _unpack_grams([parcel["grams"]], order)
         if parcel["weights"] is not None:
-            held, known, weights = parcel["shard"], pd.Index(grams), _unpack(parcel["weights"])
+            held, levels = parcel["shard"], _index_shard(grams, _unpack(parcel["weights"]))
             continue
-        found, missing = unigrams[grams & (1 << _TOKEN_BITS) - 1], np.arange(len(grams))
-        for size in range(order, 1, -1) if parcel["shard"] == held else ():
-            rows = known.get_indexer(grams[missing] & (1 << _TOKEN_BITS * size - 1) - 1)
-            found[missing[rows >= 0]], missing = weights[rows[rows >= 0]], missing[rows < 0]
+        places = grams[-1].astype(np.int64)
+        found, matched = unigrams[places], np.arange(len(places))
+        for size, (known, weights) in enumerate(levels if parcel["shard"] == held else (), 2):
+            places = known.get_indexer(places << 32 | grams[-size, matched])
+            matched, places = matched[places >= 0], places[places >= 0]
+            found[matched] += weights[places]
         lengths = _unpack(parcel["lengths"])
         sums = row_sums(found, offsets_of(lengths))
-        yield pa.record_batch({"doc_id": _unpack(parcel["doc_ids"]), "n_grams": lengths, "weight": sums})
+        spelled = _unpack(parcel["spelled"]) if parcel["spelled"] else np.zeros(2 * len(lengths), np.int64)
+        totals = {"doc_id": _unpack(parcel["doc_ids"]), "n_grams": lengths, "weight": sums}
+        yield pa.record_batch(totals | dict(zip(("n_bytes", "spelling"), spelled.reshape(2, -1))))
 
 
 def perplexities(texts: DataFrame, model: KneserNey, shards: int = 13) -> DataFrame:
     """Each document's `n_tokens`, `log_probability` in nats and `perplexity`. The last two include its end.
 
+    They judge the sequence of tokens. `byte_perplexity` judges the whole text: it adds the spelling of every word that
+    is no token, and is taken per byte of the words and their ends.
+
     `texts` has a unique `doc_id` and a non-null `text`. A task holds one of the model's `shards` at a time, and the
     documents' n-grams stream past it. A prime number of shards spreads them best.
     """
     lanes = texts.count() // _LANE_DOCUMENTS + 1
-    send = partial(_send_grams, vocabulary=model.vocabulary, order=model.order, shards=shards, lanes=lanes)
+    send = partial(
+        _send_grams,
+        vocabulary=model.vocabulary,
+        spelling=model.spelling,
+        marks=model.marks,
+        order=model.order,
+        shards=shards,
+        lanes=lanes,
+    )
     asked = texts.select("doc_id", "text").mapInArrow(send, _PARCELS)
-    sharded = model.grams.selectExpr("*", f"INT((gram & {_LAST_TWO}) % {shards}) AS shard").groupBy("shard")
-    packed = sharded.applyInArrow(_pack_shard, "shard INT, grams BINARY, weights BINARY")
-    served = packed.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+    served = _shard_model(model, shards).selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
     met = spread_keys(union_all([asked, served]), "shard", "lane").sortWithinPartitions(
         *exprs("shard", "weights IS NULL")
     )
     join = partial(_join_shards, unigrams=model.unigrams, order=model.order)
-    parts = met.mapInArrow(join, "doc_id BIGINT, n_grams BIGINT, weight BIGINT")
+    parts = met.mapInArrow(join, "doc_id BIGINT, n_grams BIGINT, weight BIGINT, n_bytes BIGINT, spelling BIGINT")
     totals = parts.groupBy("doc_id").agg(
-        *exprs("sum(n_grams) - 2 AS n_tokens", f"sum(weight) / {_UNITS} AS log_probability")
+        *exprs(
+            "sum(n_grams) - 2 AS n_tokens",
+            f"sum(weight) / {_UNITS} AS log_probability",
+            f"exp(-sum(weight + spelling) / {_UNITS} / (sum(n_bytes) + 1)) AS byte_perplexity",
+        )
     )
     return totals.selectExpr("*", "exp(-log_probability / (n_tokens + 1)) AS perplexity")

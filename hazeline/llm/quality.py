@@ -1,5 +1,7 @@
 """A quality filter: documents go if a model of trusted text finds them far stranger than their language's usual."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,19 @@ def _quantiles(scored: DataFrame, level: float, name: str) -> DataFrame:
     return reached.agg(*exprs(f"exp(min(bin) / {_BINS_PER_NAT}) AS {name}", f"max(total) AS {name}_count"))
 
 
+def _cutoffs(worded: DataFrame, held_out: DataFrame, score: str, level: float, margin: float) -> DataFrame:
+    """Per `language` the `cutoff` for the perplexity in the column `score`."""
+    worded, held_out = (rows.selectExpr("language", f"{score} AS perplexity") for rows in (worded, held_out))
+    pooled = _quantiles(held_out.withColumn("language", F.lit("")), level, "upper").first()
+    known = _quantiles(held_out, level, "upper")
+    fallback = f"IF(upper_count >= {_ENOUGH_DOCUMENTS}, NULL, {pooled['upper'] if pooled else 0}D)"
+    return (
+        _quantiles(worded, 0.5, "median")
+        .join(known, "language", "left")
+        .selectExpr("language", f"{margin}D * greatest(coalesce(upper, median), {fallback}) AS cutoff")
+    )
+
+
 def classify_quality(
     docs: DataFrame,
     trusted_ids: DataFrame,
@@ -35,7 +50,7 @@ def classify_quality(
     level: float = 0.99,
     margin: float = 1.5,
 ) -> DataFrame:
-    """Score every document by Kneser-Ney perplexity, and keep those within their language's cutoff.
+    """Score every document by Kneser-Ney perplexity, and keep those within their language's cutoffs.
 
     The model learns from about half of the documents whose `doc_id` is in `trusted_ids`, but from no more than
     `training_documents`, chosen by hash. All other trusted documents are held out, and a language's `cutoff` is
@@ -43,9 +58,14 @@ def classify_quality(
     whole. A language with few trusted documents has at least the cutoff of all languages together, and one that the
     model doesn't know is also allowed `margin` times its own median.
 
-    Returns `doc_id`, `lang`, `n_tokens`, `perplexity`, `cutoff` and `kept`. A null or blank text has no perplexity and
-    is not kept. A null `lang` is a language of its own. Without trusted text, every other document is kept. Rows
-    without a `doc_id` are left out, and rows that share one count as one document, with the greatest text.
+    A document has to pass twice. `perplexity` judges its sequence of words, in which those that don't recur in the
+    training text stand as shapes. `byte_perplexity` also charges these for their spelling, which shows gibberish in
+    common shapes. Its `byte_cutoff` is found in the same way.
+
+    Returns `doc_id`, `lang`, `n_tokens`, `perplexity`, `cutoff`, `byte_perplexity`, `byte_cutoff` and `kept`. A null or
+    blank text has no perplexities and is not kept. A null `lang` is a language of its own. Without trusted text, every
+    other document is kept. Rows without a `doc_id` are left out, and rows that share one count as one document, with
+    the greatest text.
     """
     texts = one_per_id(texts_of(docs, "CAST(lang AS STRING) AS lang"))
     trusted = join_large(
@@ -59,19 +79,18 @@ def classify_quality(
     scored = set_down(join_large(perplexities(texts, model), languages, ["doc_id"]))
     worded = scored.where("n_tokens > 0")
     held_out = join_large(training.drop(worded), trusted, ["doc_id"], "left_semi")
-    pooled = _quantiles(held_out.withColumn("language", F.lit("")), level, "upper").first()
-    known = _quantiles(held_out, level, "upper")
-    fallback = f"IF(upper_count >= {_ENOUGH_DOCUMENTS}, NULL, {pooled['upper'] if pooled else 0}D)"
-    cutoffs = (
-        _quantiles(worded, 0.5, "median")
-        .join(known, "language", "left")
-        .selectExpr("language", f"{margin}D * greatest(coalesce(upper, median), {fallback}) AS cutoff")
-    )
+    by_bytes = _cutoffs(worded, held_out, "byte_perplexity", level, margin).toDF("language", "byte_cutoff")
+    if not model.spelling.weights.any():
+        # Without words to learn from, perplexity per byte would only tell how long a text's words are.
+        by_bytes = by_bytes.withColumn("byte_cutoff", F.lit(math.inf))
+    cutoffs = _cutoffs(worded, held_out, "perplexity", level, margin).join(by_bytes, "language")
     return join_large(scored, cutoffs, ["language"], "left").selectExpr(
         "doc_id",
         "lang",
         "n_tokens",
         "IF(n_tokens > 0, perplexity, NULL) AS perplexity",
         "cutoff",
-        "n_tokens > 0 AND perplexity <= cutoff AS kept",
+        "IF(n_tokens > 0, byte_perplexity, NULL) AS byte_perplexity",
+        "byte_cutoff",
+        "n_tokens > 0 AND perplexity <= cutoff AND byte_perplexity <= byte_cutoff AS kept",
     )

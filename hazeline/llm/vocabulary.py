@@ -1,12 +1,12 @@
 """The word tokens of the language models: a frequent word stands for itself, and any other word for its shape.
 
 Shapes keep what tells prose from junk, such as capitals, digits and trailing symbols, where one token for all unknown
-words would make junk the easiest text to predict.
+words would make junk the easiest text to predict. What a shape leaves unsaid is priced by `spelling`.
 """
 
 from collections.abc import Iterator
 from itertools import batched
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
@@ -58,6 +58,20 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words, "count": counts})
 
 
+class Words(NamedTuple):
+    """Some texts' `tokens` as a ragged array, and where each one's word starts and ends among the bytes in `data`."""
+
+    tokens: np.ndarray
+    offsets: np.ndarray
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def shaped(self) -> np.ndarray:
+        """The positions of the tokens that tell only their word's shape."""
+        return np.flatnonzero((self.tokens >= _FIRST_SHAPE) & (self.tokens < _FIRST_WORD))
+
+
 class Vocabulary:
     """Turns texts into tokens below `size`, one per run without white space. Words are known by their hashes."""
 
@@ -65,17 +79,27 @@ class Vocabulary:
         self._words, self.size = pd.Index(words), size
 
     @classmethod
-    def count(cls, texts: DataFrame, size: int) -> Self:
-        """The vocabulary of the most frequent words in all of `text`. A word that occurs once is left to its shape."""
-        if not _FIRST_WORD < size <= 1 << 15:
+    def count(cls, texts: DataFrame, size: int | None = None) -> Self:
+        """The vocabulary of all words that recur in all of `text`, or of the most frequent that fit in `size` tokens.
+
+        A word that occurs once is left to its shape, from which a model learns where to expect new words.
+        """
+        if size is not None and not _FIRST_WORD < size <= 1 << 15:
             raise ValueError(f"A vocabulary has more than {_FIRST_WORD} tokens and at most {1 << 15}, not {size}")
         counts = texts.select("text").mapInArrow(_count_words, "word BIGINT, count BIGINT")
         totals = counts.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1")
+        if size is None:
+            recurring = totals.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+            return cls(recurring["word"].to_numpy(), _FIRST_WORD + len(recurring))
         frequent = totals.orderBy(F.desc("count"), "word").limit(size - _FIRST_WORD).toArrow()
         return cls(frequent["word"].to_numpy(), size)
 
     def encode(self, texts: pa.Array, mark_runs: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """The texts' tokens as a ragged array.
+        """The texts' tokens as a ragged array, as `read` finds them."""
+        return self.read(texts, mark_runs)[:2]
+
+    def read(self, texts: pa.Array, mark_runs: bool = False) -> Words:
+        """The texts' words with their tokens.
 
         With `mark_runs`, the third and later of equal words in a row stand for their place in that run, which a short
         context could not otherwise see.
@@ -92,4 +116,4 @@ class Vocabulary:
             positions = np.arange(len(tokens))
             beyond_second = positions - np.maximum.accumulate(positions * opens[:-1]) - 2
             tokens = np.where(beyond_second >= 0, np.minimum(_FIRST_RUN + beyond_second, _FIRST_SHAPE - 1), tokens)
-        return tokens, firsts
+        return Words(tokens, firsts, data, starts, ends)

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from functools import cache
 from itertools import accumulate
 from random import Random
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,12 @@ def prose(seed: int, words: int = 120, letters: str = "aeioubdgklmnprst") -> str
     return " ".join(Random(seed).choices(lexicon, cum_weights=weights, k=words))
 
 
+def gibberish(seed: int) -> str:
+    """Random lower-case letters, in words as long as those of `prose`."""
+    random = Random(seed)
+    return " ".join("".join(random.choices(ascii_lowercase, k=len(word))) for word in prose(seed).split())
+
+
 LONG_TEXT = prose(0, 400_000)
 
 ODD_ROWS = [

@@ -10,9 +10,10 @@ import pytest
 from hazeline.llm.corpus import read_corpus, read_trusted_ids, texts_of
 from hazeline.llm.kneser_ney import estimate_discounts, fit_kneser_ney, perplexities
 from hazeline.llm.quality import classify_quality
-from hazeline.llm.vocabulary import BEGIN, END
+from hazeline.llm.spelling import Spelling
+from hazeline.llm.vocabulary import BEGIN, END, Vocabulary
 from tests.compare import frame, values
-from tests.llm.samples import ODD_ROWS, documents, prose
+from tests.llm.samples import ODD_ROWS, documents, gibberish, prose
 
 
 def textbook_scorer(training: list[str], vocabulary, order: int):
@@ -56,6 +57,44 @@ def test_sharded_joins_give_the_textbook_probabilities(spark, order, monkeypatch
     np.testing.assert_allclose([value for _, value in found], [score(text) for text in scored], atol=1e-4)
 
 
+def test_every_recurring_word_is_a_token_of_its_own(spark):
+    words = [f"w{number}" for number in range(70_000)]
+    model = fit_kneser_ney(texts_of(documents(spark, [(1, " ".join(words * 2))])))
+    assert len(set(model.vocabulary.encode(pa.array(words))[0])) == len(words)
+    scored = texts_of(documents(spark, [(1, " ".join(words)), (2, " ".join(reversed(words)))]))
+    (_, in_order), (_, backwards) = values(perplexities(scored, model), "doc_id", "perplexity")
+    assert in_order < 2 and backwards > len(words)
+
+
+def test_spellings_have_the_textbook_probabilities(spark):
+    def grams(text: str) -> list[bytes]:
+        return [(b"  " + word + b" ")[at : at + 3] for word in text.encode().split() for at in range(len(word) + 1)]
+
+    def probability(gram: bytes) -> float:
+        lower = probability(gram[1:]) if len(gram) > 1 else 1 / 256
+        seen = followers[gram[:-1]]
+        return (seen[gram[-1]] + len(seen) * lower) / (seen.total() + len(seen)) if seen else lower
+
+    training, followers = [prose(seed) for seed in range(20)], defaultdict(Counter)
+    for gram in grams(" ".join(training)):
+        for first in range(3):
+            followers[gram[first:2]][gram[2]] += 1
+    # The gibberish is made up for the test.
+    scored = ["", prose(30), gibberish(30), " ", "ünï\t語\n", "a"]
+    words = Vocabulary(np.array([], np.int64), 400).read(pa.array(scored))
+    found = Spelling.count(documents(spark, enumerate(training))).log_probabilities(words)
+    expected = [sum(math.log(probability(gram)) for gram in grams(text)) for text in scored]
+    np.testing.assert_allclose(found, expected, atol=1e-3)
+
+
+def test_lower_case_gibberish_goes(spark):
+    trusted = [(100 + seed, prose(seed), "en") for seed in range(200)]
+    # The gibberish is made up for the test.
+    unseen = [(seed, (gibberish if seed < 5 else prose)(500 + seed), "en") for seed in range(10)]
+    verdicts = classify_quality(documents(spark, [*trusted, *unseen]), documents(spark, trusted))
+    assert values(verdicts.where("NOT kept"), "doc_id") == [0, 1, 2, 3, 4]
+
+
 def test_held_out_labels_are_met(spark, sample_dir):
     verdicts = classify_quality(
         read_corpus(spark, sample_dir), read_trusted_ids(spark, sample_dir).where("doc_id < 500")
