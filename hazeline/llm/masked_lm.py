@@ -3,6 +3,9 @@
 The network predicts a token from its neighbours on both sides: their embeddings, one tanh layer, and a softmax in two
 levels, first over classes of 64 tokens and then within the class. It learns from all documents by local steps and
 model averaging, so the number of workers grows with the corpus while each one's share and the model stay the same.
+
+A word outside the network's vocabulary is predicted in pieces: its shape by the network, and then each of its bytes and
+its end by a spelling model counted on all documents. As a neighbour, such a word shows its shape.
 """
 
 import math
@@ -21,6 +24,7 @@ from hazeline.frames import spread_groups
 from hazeline.functions.sql import exprs
 from hazeline.llm.arrays import as_binaries, mix, rows_of, slices
 from hazeline.llm.corpus import texts_of
+from hazeline.llm.spelling import Spelling
 from hazeline.llm.vocabulary import PADDING, Vocabulary
 
 _CLASS_TOKENS = 64
@@ -147,20 +151,20 @@ class Network:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A fitted network with its vocabulary. It takes about a megabyte, whatever the corpus."""
+    """A fitted network with its vocabulary and spelling. Their size follows the alphabet, not the corpus."""
 
     vocabulary: Vocabulary
     settings: Settings
     parameters: np.ndarray | None
+    spelling: Spelling
 
 
-def _windows(texts: pa.Array, vocabulary: Vocabulary, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """The window around every token, padded at the ends of its text, and the texts' offsets among them."""
-    tokens, offsets = vocabulary.encode(texts)
+def _windows(tokens: np.ndarray, offsets: np.ndarray, reach: int) -> np.ndarray:
+    """The window around every token, padded at the ends of its text."""
     firsts = np.arange(len(tokens)) + reach * rows_of(offsets)
     padded = np.full(len(tokens) + reach * len(offsets) + 1, PADDING, np.uint16)
     padded[firsts + reach] = tokens
-    return sliding_window_view(padded, 2 * reach + 1)[firsts], offsets
+    return sliding_window_view(padded, 2 * reach + 1)[firsts]
 
 
 def _draw_windows(
@@ -168,8 +172,8 @@ def _draw_windows(
 ) -> Iterator[pa.RecordBatch]:
     """Each document's masked positions, in rows of bounded length with a `key` that only the document decides."""
     for batch in slices(batches):
-        windows, offsets = _windows(batch["text"], vocabulary, settings.reach)
-        docs = rows_of(offsets)
+        tokens, offsets = vocabulary.encode(batch["text"])
+        windows, docs = _windows(tokens, offsets, settings.reach), rows_of(offsets)
         draws = mix((batch["seed"].to_numpy()[docs] + np.arange(len(docs)) - offsets[docs]).view(np.uint64))
         masked = np.flatnonzero(draws >> 32 < settings.mask_rate * (1 << 32))
         turns = np.arange(len(masked)) - np.searchsorted(masked, offsets)[docs[masked]]
@@ -198,9 +202,9 @@ def _average(share: DataFrame, settings: Settings, parameters: np.ndarray | None
 
 
 def fit_masked_model(docs: DataFrame, settings: Settings = Settings()) -> MaskedModel:
-    """Count the vocabulary and train the network on all documents. The model doesn't depend on their partitioning.
+    """Count words and spellings and train the network on all documents. Their partitioning doesn't matter.
 
-    Without any words to learn from, all tokens are equally likely.
+    Without any words to learn from, all tokens are equally likely and spelling is free.
     """
     texts = texts_of(docs, f"xxhash64(doc_id, text, {settings.seed}) AS seed")
     vocabulary = Vocabulary.count(texts, settings.vocabulary_size)
@@ -213,22 +217,25 @@ def fit_masked_model(docs: DataFrame, settings: Settings = Settings()) -> Masked
         share = drawn.where(f"key % {settings.averagings} = {step}").select("key", "windows").distinct()
         dealt = share.selectExpr("*", f"key DIV {settings.averagings} % {workers} AS worker")
         parameters = _average(dealt, settings, parameters, settings.learning_rate / math.sqrt(step + 1))
-    return MaskedModel(vocabulary, settings, parameters)
+    return MaskedModel(vocabulary, settings, parameters, Spelling.count(texts))
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: MaskedModel) -> Iterator[pa.RecordBatch]:
     network = Network(model.settings, model.parameters)
     for batch in slices(batches):
-        windows, offsets = _windows(batch["text"], model.vocabulary, model.settings.reach)
-        sums = np.bincount(rows_of(offsets), network.log_probabilities(windows), len(batch)).astype(np.float64)
+        words = model.vocabulary.read(batch["text"])
+        windows, offsets = _windows(words.tokens, words.offsets, model.settings.reach), words.offsets
+        of_tokens = np.bincount(rows_of(offsets), network.log_probabilities(windows), len(batch))
+        sums = of_tokens + model.spelling.log_probabilities(words)
         yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "pseudo_log_likelihood": sums})
 
 
 def pseudo_likelihoods(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Predict every token of every text from both sides, and sum the log-probabilities. Nothing is shuffled.
+    """Predict every token from both sides, spell the rare words, and sum the log-probabilities. Nothing is shuffled.
 
     Returns per row `doc_id`, `n_tokens`, `pseudo_log_likelihood` in nats, and `pseudo_perplexity`. A null or blank
     text has 0 tokens, the sum 0 and no perplexity. Rows with a null or repeated `doc_id` are scored like any other.
+    The sum is always finite, but the perplexity overflows to infinity where words average over 709 nats, as blobs can.
     """
     schema = "doc_id BIGINT, n_tokens BIGINT, pseudo_log_likelihood DOUBLE"
     scored = texts_of(docs).mapInArrow(partial(_score, model=model), schema)

@@ -7,7 +7,7 @@ import pytest
 
 from hazeline.llm.masked_lm import Network, Settings, fit_masked_model, pseudo_likelihoods
 from tests.compare import frame, values
-from tests.llm.samples import ODD_ROWS, documents
+from tests.llm.samples import ODD_ROWS, documents, gibberish, prose
 
 SMALL = Settings(vocabulary_size=384, mask_rate=1, worker_windows=4000, epochs=3, batch=128)
 
@@ -46,6 +46,15 @@ def test_held_out_words_are_predicted_from_both_sides_whatever_the_partitioning(
     assert in_order < 1.5 and shuffled > 40
 
 
+def test_words_outside_the_vocabulary_pay_for_their_spelling(spark):
+    model = fit_masked_model(documents(spark, [(seed, prose(seed)) for seed in range(200)]), SMALL)
+    # The gibberish is made up for the test. The last two words are both new and have one shape.
+    unseen = documents(spark, enumerate([prose(999), gibberish(999), "salomike", "qzxwjvfq"]))
+    scores = values(pseudo_likelihoods(unseen, model), "doc_id", "pseudo_perplexity")
+    clean, junk, likely, unlikely = (score for _, score in scores)
+    assert junk > 10 * clean and unlikely > 10 * likely
+
+
 def test_odd_rows_are_all_scored(spark):
     docs = documents(spark, ODD_ROWS)
     found = frame(pseudo_likelihoods(docs, fit_masked_model(docs)))
