@@ -46,6 +46,14 @@ def test_held_out_words_are_predicted_from_both_sides_whatever_the_partitioning(
     assert in_order < 1.5 and shuffled > 40
 
 
+def test_the_default_settings_learn_from_context(spark):
+    model = fit_masked_model(documents(spark, [(seed, " ".join(pairs(seed))) for seed in range(1000, 6000)]))
+    unseen = documents(spark, [(1, " ".join(pairs(999))), (2, " ".join(Random(0).sample(pairs(999), 100)))])
+    (_, in_order), (_, shuffled) = values(pseudo_likelihoods(unseen, model), "doc_id", "pseudo_perplexity")
+    # Guessing among the 40 words without context would give 40 in both orders.
+    assert in_order < 4 and shuffled > 40
+
+
 def test_words_outside_the_vocabulary_pay_for_their_spelling(spark):
     model = fit_masked_model(documents(spark, [(seed, prose(seed)) for seed in range(200)]), SMALL)
     # The gibberish is made up for the test. The last two words are both new and have one shape.
