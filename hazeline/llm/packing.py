@@ -5,9 +5,8 @@ and sequences of equal length form a bucket. So no sequence crosses documents an
 """
 
 import json
-import string
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import chain, repeat
 
 import numpy as np
@@ -21,6 +20,7 @@ from hazeline.llm.arrays import (
     bytes_of,
     distinct_segments,
     is_blank,
+    mix,
     offsets_of,
     rows_of,
     slices,
@@ -31,76 +31,86 @@ from hazeline.llm.corpus import texts_of, tokenizer_file
 
 _PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
 
-# The first bytes, in UTF-8, of all white space beyond ASCII.
-_WIDE_BLANK_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-
-# A task forgets the words that it has tokenised once they are so many, about 100 MB.
-_REMEMBERED_WORDS = 690_000
+# A task remembers words in 2**20 slots, about 50 MB. A slot holds a word of fewer than so many bytes and ids.
+_SLOT_BITS, _SLOT_BYTES, _SLOT_IDS = 20, 24, 12
 
 # A call of the tokenizer costs as much as a word does, so words go to it in phrases of so many.
 _PHRASE_WORDS = 64
 
 
+def _opens_word(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which bytes are a space before a visible character of the same text."""
+    following = data[1:]
+    # All white space beyond ASCII begins with one of these bytes in UTF-8.
+    may_be_blank = is_blank(following) | (following == 0xC2) | (following >= 0xE1) & (following <= 0xE3)
+    opens = data == 0x20
+    opens[:-1] &= ~may_be_blank
+    opens[offsets[offsets > 0] - 1] = False
+    return opens
+
+
+def _slot_keys(words: pa.BinaryArray) -> np.ndarray:
+    """Per word, its first bytes and its size as one row of 64-bit numbers. No two words that fit a slot share a row."""
+    data, offsets = bytes_of(words)
+    sizes = np.minimum(np.diff(offsets), _SLOT_BYTES)
+    windows = np.ndarray(len(data), f"V{_SLOT_BYTES}", np.pad(data, (0, _SLOT_BYTES)), strides=(1,))
+    keys = windows[offsets[:-1]].view(np.uint8).reshape(-1, _SLOT_BYTES)
+    keys *= np.tri(_SLOT_BYTES + 1, _SLOT_BYTES, -1, np.uint8).take(sizes, axis=0)
+    keys[:, -1] = sizes
+    return keys.view(np.uint64)
+
+
 class _WordEncoder:
-    """Gives the ids of a byte-level BPE tokenizer, but asks the tokenizer only once for each distinct word.
+    """Gives the ids of a byte-level BPE tokenizer, but asks the tokenizer only for words that it doesn't remember.
 
     Such a tokenizer always splits before a space that precedes a visible character, and between a letter and anything
-    that isn't one, so cutting there changes no id.
+    that isn't one, so cutting there changes no id. A new word displaces only the one in its slot, so the common words
+    stay known however many rare ones pass.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
         # Each character of a byte-level token stands for one byte.
         self._sizes = np.array([len(tokenizer.id_to_token(no)) for no in range(tokenizer.get_vocab_size())])
-        every_byte = np.arange(256)
-        is_letter = np.isin(every_byte, list(string.ascii_letters.encode()))
-        self._is_visible = ~is_blank(every_byte) & ~np.isin(every_byte, _WIDE_BLANK_LEADS)
-        self._ends_letters = (is_letter[:, None] & ~is_letter & (every_byte < 0x80)).ravel()
-        self._forget()
-
-    def _forget(self) -> None:
-        self._numbers: dict[bytes, int] = {}
-        self._ids, self._offsets = np.empty(0, "<u4"), np.zeros(1, np.int64)
-
-    def _opens_word(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        opens = data == 0x20
-        opens[:-1] &= self._is_visible.take(data[1:])
-        opens[offsets[offsets > 0] - 1] = False
-        return opens
-
-    def _learn(self, words: pa.BinaryArray) -> None:
-        """Append the words' ids. Words are joined only where a text would have been cut, and told apart by size."""
+        self._keys = np.zeros((1 << _SLOT_BITS, _SLOT_BYTES // 8), np.uint64)
+        # The last number of a row tells how many of the others are ids.
+        self._ids = np.zeros((1 << _SLOT_BITS, _SLOT_IDS), np.min_scalar_type(len(self._sizes)))
+
+    def _learn(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids as a ragged array. Words are joined only where a text would be cut, and told apart by size."""
         data, offsets = bytes_of(words)
-        joined = self._opens_word(data, offsets)[offsets[:-1]] & (np.arange(len(words)) % _PHRASE_WORDS > 0)
+        joined = _opens_word(data, offsets)[offsets[:-1]] & (np.arange(len(words)) % _PHRASE_WORDS > 0)
         phrases = as_binaries(data, offsets[np.append(~joined, True)]).cast(pa.string()).to_pylist()
         encoded = (self._tokenizer.encode_batch_fast([phrase], add_special_tokens=False)[0].ids for phrase in phrases)
         ids = np.fromiter(chain.from_iterable(encoded), "<u4")
-        ends = len(self._ids) + np.searchsorted(offsets_of(self._sizes[ids]), offsets[1:])
-        self._ids, self._offsets = np.concatenate([self._ids, ids]), np.concatenate([self._offsets, ends])
-
-    def _number(self, distinct: pa.BinaryArray) -> np.ndarray:
-        """Each word's row among the remembered ones, after tokenising those that are new."""
-        if len(self._numbers) + len(distinct) > _REMEMBERED_WORDS:
-            self._forget()
-        words = distinct.to_numpy(zero_copy_only=False)
-        numbers = np.fromiter(map(self._numbers.get, words, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(numbers < 0)
-        numbers[new] = len(self._offsets) - 1 + np.arange(len(new))
-        self._learn(distinct.take(new))
-        self._numbers.update(zip(words[new], numbers[new].tolist()))
-        return numbers
+        return ids, np.searchsorted(offsets_of(self._sizes[ids]), offsets)
+
+    def _look_up(self, distinct: pa.BinaryArray) -> pa.ListArray:
+        """Each word's ids, after tokenising and remembering the words that aren't in their slots."""
+        keys = _slot_keys(distinct)
+        slots = (reduce(lambda mixed, part: mix(mixed + part), keys.T, 0) >> 64 - _SLOT_BITS).view(np.int64)
+        held = self._ids.take(slots, axis=0)
+        new = np.flatnonzero(reduce(np.bitwise_or, (self._keys.take(slots, axis=0) ^ keys).T))
+        ids, offsets = self._learn(distinct.take(new))
+        starts, lengths = np.arange(len(held)) * _SLOT_IDS, held[:, -1].astype(np.int64)
+        starts[new], lengths[new] = held.size + offsets[:-1], np.diff(offsets)
+        ids = np.concatenate([held.ravel(), ids])
+
+        fitting = new[(lengths[new] < _SLOT_IDS) & (keys.view(np.uint8)[new, -1] < _SLOT_BYTES)]
+        taken, firsts = np.unique(slots[fitting], return_index=True)
+        kept = fitting[firsts]
+        rows = ids.take(starts[kept, None] + np.arange(_SLOT_IDS), mode="clip")
+        rows[:, -1] = lengths[kept]
+        self._keys[taken], self._ids[taken] = keys[kept], rows
+        return as_lists(ids[spans(starts, lengths)], offsets_of(lengths))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The texts' ids as a ragged array."""
         data, offsets = bytes_of(texts)
-        cuts = self._opens_word(data, offsets)[1:] | self._ends_letters.take(
-            data[:-1].astype(np.uint16) << 8 | data[1:]
-        )
+        is_letter = (data | 0x20) - ord("a") < 26
+        cuts = _opens_word(data, offsets)[1:] | is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
         distinct, words, bounds = distinct_segments(data, offsets, cuts)
-        numbers = self._number(distinct)
-        starts = self._offsets[numbers]
-        lengths = self._offsets[numbers + 1] - starts
-        ids, firsts = values_of(as_lists(self._ids[spans(starts, lengths)], offsets_of(lengths)).take(words))
+        ids, firsts = values_of(self._look_up(distinct).take(words))
         return ids, firsts[np.searchsorted(bounds, offsets)]
 
 

@@ -50,6 +50,27 @@ def test_encoding_word_by_word_changes_no_id(texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [ids_of(text) for text in texts]
 
 
+def test_a_flood_of_rare_words_leaves_many_known_ones_remembered(monkeypatch):
+    def words(numbers: range) -> pa.Array:
+        letters = str.maketrans("0123456789", "etaoinshrd")
+        return pa.array(["".join(f" {number}" for number in numbers).translate(letters)])
+
+    encoder, known, asked = _WordEncoder(ENCODER._tokenizer), words(range(1000)), []
+    expected, _ = encoder.encode(known)
+    encoder.encode(words(range(1000, 701_000)))
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda new: asked.append(len(new)) or learn(new))
+    assert encoder.encode(known)[0].tolist() == expected.tolist()
+    assert sum(asked) < 600
+
+
+def test_words_that_share_or_overflow_a_slot_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr("hazeline.llm.packing._SLOT_BITS", 3)
+    encoder = _WordEncoder(ENCODER._tokenizer)
+    for text in (unit * size + end for unit in "a\0語" for size in range(30) for end in ("", "", "b", "c", "c")):
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
 def test_every_id_lies_in_one_sequence_whose_length_is_a_power_of_two(spark):
     expected = Counter()
     for doc_id, text in ODD_ROWS:
