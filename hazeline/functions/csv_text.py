@@ -46,7 +46,8 @@ def split_fields(line: str) -> str:
 def parse_number(cell: str) -> str:
     """A finite decimal or exponent number, else null. A plain cast would also take `1d` and `inf`."""
     value = f"if({cell} RLIKE {_NUMBER}, try_cast({cell} AS DOUBLE), NULL)"
-    return f"nullif(nullif({value}, double('inf')), double('-inf'))"
+    # The remainder leaves a finite number as it is and turns an infinite one into NaN, so the cell is parsed once.
+    return f"nanvl({value} % double('inf'), double(NULL))"
 
 
 def is_missing_token(cell: str) -> str:

@@ -43,29 +43,30 @@ def read_delivered_days(spark: SparkSession, folder: str, station_id: int = 0) -
     Columns are found by their header, in any order. A row has its `obs_date` as written, whatever offset follows, and
     the daily measures, or else the `reason` why it can't be used.
     """
-
-    def cell(name: str) -> str:
-        return f"trim(get(fields, int(array_position(header, '{name}')) - 1))"
-
     lines = rf"split(replace(trim(LEADING {literal('\N{BYTE ORDER MARK}')} FROM text), '\r\n', '\n'), '\n')"
     required = array_of(map(literal, ("time", *DAILY_MEASURES)))
-    unreadable = any_of(f"{name} IS NULL AND NOT {is_missing_token(cell(name))}" for name in DAILY_MEASURES)
-    file_reason = f"""CASE WHEN text = '' THEN 'empty'
-        WHEN size(array_except({required}, header)) > 0 THEN 'missing_column' END"""
-    line_reason = f"""CASE WHEN size(fields) != size(header) THEN 'wrong_width' WHEN obs_date IS NULL THEN 'bad_time'
+    places = f"transform({required}, name -> int(array_position(header, name)) - 1) AS places"
+    cells = f"transform(slice(places, 2, {len(DAILY_MEASURES)}), place -> trim(get(fields, place))) AS cells"
+    unreadable = f"size(filter(cells, (cell, no) -> numbers[no] IS NULL AND NOT {is_missing_token('cell')})) > 0"
+    file_reason = "CASE WHEN text = '' THEN 'empty' WHEN array_min(places) < 0 THEN 'missing_column' END"
+    line_reason = f"""CASE WHEN size(fields) != width THEN 'wrong_width' WHEN obs_date IS NULL THEN 'bad_time'
         WHEN {unreadable} THEN 'not_a_number' END"""
     return (
         _station_files(spark, folder, station_id)
         .selectExpr("*", evaluated_once(f"{lines} AS lines"))
         .selectExpr("*", evaluated_once(f"{split_fields('lines[0]')} AS header"))
+        .selectExpr("*", evaluated_once(places, "size(header) AS width"))
         .selectExpr("*", f"{file_reason} AS reason")
         .selectExpr("* EXCEPT (text, lines)", "posexplode(if(reason IS NULL, lines, array(''))) AS (position, line)")
         .where("reason IS NOT NULL OR position > 0 AND line != ''")
         .selectExpr("*", evaluated_once(f"{split_fields('line')} AS fields"))
+        .selectExpr("*", evaluated_once("trim(get(fields, places[0])) AS time", cells))
         .selectExpr(
             "*",
-            f"if({cell('time')} RLIKE {_DATE}, {written_date(cell('time'))}, NULL) AS obs_date",
-            *(f"{parse_number(cell(name))} AS {name}" for name in DAILY_MEASURES),
+            evaluated_once(
+                f"if(time RLIKE {_DATE}, {written_date('time')}, NULL) AS obs_date",
+                f"transform(cells, cell -> {parse_number('cell')}) AS numbers",
+            ),
         )
         .selectExpr(
             "file_id",
@@ -73,7 +74,7 @@ def read_delivered_days(spark: SparkSession, folder: str, station_id: int = 0) -
             "if(reason IS NULL, position + 1, NULL) AS line_no",
             "station_id",
             "obs_date",
-            *DAILY_MEASURES,
+            *(f"numbers[{no}] AS {name}" for no, name in enumerate(DAILY_MEASURES)),
             f"coalesce(reason, {line_reason}) AS reason",
         )
     )

@@ -3,21 +3,31 @@
 Spark keeps the listing of whatever it reads in one process. So a folder is read in slices of its top-level entries,
 one slice after the other, and the listing never holds more than the files of so many stations. As everywhere in Spark,
 names that begin with `_` or `.` are bookkeeping and no data.
+
+Whole files on a mounted disk need no such listing: tasks find and read them there.
 """
 
+import math
+import os
 from collections.abc import Callable, Iterator
-from itertools import batched
+from functools import partial
+from itertools import accumulate, batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.folders import entries, escape_glob, set_down_all
+from hazeline.folders import entries, escape_glob, mounted_path, set_down, set_down_all
+from hazeline.frames import cores
+from hazeline.functions.sql import array_of, exprs, literal
 
 SLICE_ENTRIES = 2000
 
 # A listing of so many paths takes some tens of megabytes.
 _BROADCAST_PATHS = 100_000
 
+# A task hands on the files that it has read once they hold so many bytes.
+_BATCH_BYTES = 8 << 20
+
 
 def _slices(spark: SparkSession, folder: str) -> Iterator[list[str]]:
     """Patterns that together cover the folder. An empty one stands for itself."""
@@ -36,12 +46,82 @@ def _load(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
 
 
+def _list_mounted(spark: SparkSession, root: str) -> DataFrame:
+    """The `place` of every file below a mounted folder, and the `millis` of its writing unless it is empty."""
+
+    def descend(batches: Iterator[pa.RecordBatch], levels: float, is_top: bool = False) -> Iterator[pa.RecordBatch]:
+        def is_data(name: bytes) -> bool:
+            is_marker = name.startswith(b"_") and (is_top or b"=" not in name)
+            return not (is_marker or name.startswith(b".") or name.endswith(b"._COPYING_"))
+
+        def below(place: bytes, left: float) -> Iterator[bytes]:
+            if not left or not os.path.isdir(place):
+                yield place
+                return
+            with os.scandir(place) as children:
+                for child in children:
+                    if is_data(child.name) and (child.is_file() or child.is_dir()):
+                        yield from below(child.path, left - 1)
+
+        found = (path for batch in batches for place in batch["place"].to_pylist() for path in below(place, levels))
+        for places in batched(found, SLICE_ENTRIES):
+            millis = [status.st_mtime_ns // 1_000_000 if status.st_size else None for status in map(os.stat, places)]
+            yield pa.record_batch({"place": pa.array(places, pa.binary()), "millis": pa.array(millis, pa.int64())})
+
+    schema = "place BINARY, millis BIGINT"
+    top = spark.range(1, numPartitions=1).selectExpr(f"binary({literal(root)}) AS place")
+    listing = top.mapInArrow(partial(descend, levels=1, is_top=True), schema)
+    # The second level is dealt out too, so that one station with very many runs is shared by all tasks.
+    for levels in (1, math.inf):
+        listing = listing.repartition(cores(top), "place").mapInArrow(partial(descend, levels=levels), schema)
+    return set_down(listing)
+
+
+def _numbered(listing: DataFrame) -> DataFrame:
+    """The listing with a `file_id` from 1, by time and place. Each task numbers a range, after those before it."""
+    ordered = listing.orderBy("millis", "place")
+    stored = set_down(ordered.selectExpr("*", "spark_partition_id() AS task", "monotonically_increasing_id() AS turn"))
+    ranges = stored.groupBy("task").agg(*exprs("min(turn) AS first", "count(*) AS files")).orderBy("task").collect()
+    starts = accumulate((own.files for own in ranges), initial=1)
+    shifts = {own.task: start - own.first for own, start in zip(ranges, starts)}
+    by_task = array_of(f"{shifts.get(task, 0)}L" for task in range(max(shifts, default=0) + 1))
+    return stored.selectExpr("place", "millis", f"turn + {by_task}[task] AS file_id")
+
+
+def _read_mounted(spark: SparkSession, root: str) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, size = [], 0
+            for end, place in enumerate(batch["place"].to_pylist(), 1):
+                with open(place, "rb", buffering=0) as file:
+                    contents.append(file.read())
+                size += len(contents[-1])
+                if size >= _BATCH_BYTES or end == len(batch):
+                    yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
+
+    listing = _numbered(_list_mounted(spark, root))
+    files = listing.repartition(cores(listing), "place").mapInArrow(
+        read, "place BINARY, millis BIGINT, file_id BIGINT, content BINARY"
+    )
+    return set_down(
+        files.selectExpr(
+            "'file:' || make_valid_utf8(string(place)) AS path",
+            "make_valid_utf8(string(content)) AS text",
+            "timestamp_millis(millis) AS written_at",
+            "file_id",
+        )
+    )
+
+
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a folder: `file_id`, `path`, `written_at` and the whole `text`.
 
     Within a top-level entry, `file_id` follows the time of writing and then the path. Spark's readers pass over files
     of no bytes, so those are taken from the listing; they have an empty text and no time.
     """
+    if root := mounted_path(spark, folder):
+        return _read_mounted(spark, root)
     numbered = 0
 
     def read(paths: list[str]) -> DataFrame:

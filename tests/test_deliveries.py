@@ -30,6 +30,17 @@ def test_slices_together_cover_every_file(spark, tmp_path, monkeypatch):
     assert values(found, "file_id") == [1, 2, 3, 4, 5]
 
 
+def test_tasks_find_the_files_of_a_mounted_folder_as_spark_lists_them(spark, tmp_path, monkeypatch):
+    files = {f"{number % 3}/run={number % 5}/{number}.json": "é" * (number % 4) for number in range(30)}
+    folder = deliver(tmp_path, files | {"top": "1", "_a=1/x": "2", "0/_a=1/x": "3", "0/_log/x": "4", "1/.x": "5"})
+    with monkeypatch.context() as remote:
+        remote.setattr("hazeline.sources.files.mounted_path", lambda *_: None)
+        listed = read_files(spark, folder)
+    monkeypatch.setattr("hazeline.sources.files.entries", lambda *_: pytest.fail("One process lists the folder"))
+    assert listed.count() == 32
+    assert_same(read_files(spark, folder), listed)
+
+
 def test_every_plain_download_is_audited(spark, tmp_path):
     deliver(
         tmp_path / "raw_files/1/weather", {"X.CSV": "time,temp,prcp,wspd,wdir,pres", "none.csv": "", "page.html": "<p>"}
