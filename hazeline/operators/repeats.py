@@ -1,24 +1,32 @@
 """Readings that were delivered more than once.
 
-Copies are reduced by aggregation, not ranked in a window: each task collapses its own copies before the shuffle, so
-one reading repeated a billion times is no heavier than any other.
+Most readings come once, so collapsing all of them before a shuffle would save nothing and hold a task's whole input in
+memory. They are shuffled as they are, by station and day, to as many tasks as their number needs. Only the most
+repeated ones collapse beforehand, so one reading repeated a billion times is no heavier than any other.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hazeline.frames import join_summary
+from hazeline.frames import cores, join_summary, union_all
 from hazeline.functions.flags import SEPARATOR
+from hazeline.functions.localtime import LOCAL_ZONE, local_date
 from hazeline.functions.sql import exprs, total
 from hazeline.schema import READING_KEY
 
+# A task holds so many readings, in a few hundred megabytes.
+TASK_READINGS = 400_000
 
-def keep_first(
-    rows: DataFrame, keys: Sequence[str] = READING_KEY, order: Sequence[str] = ("seq",), tallies: Sequence[str] = ()
-) -> DataFrame:
-    """Per key, the row that is first by `order`. `tallies` are aliased aggregates over all of the key's rows."""
-    values = [name for name in rows.columns if name not in (*keys, *order)]
+# So many readings are drawn per task to find the most repeated ones. The draw changes no result.
+_TASK_DRAWS = 1000
+
+_STATION_DAY = ["station_id", "local_day"]
+
+
+def _collapse(rows: DataFrame, keys: Sequence[str], order: Sequence[str], tallies: Sequence[str]) -> DataFrame:
+    values = [name for name in rows.columns if name not in (*keys, *order, *map(_alias, tallies))]
     groups = rows.groupBy(*keys)
     if len(order) > 1:
         first = f"min(struct({', '.join([*order, *values])})) AS first_row"
@@ -29,6 +37,54 @@ def keep_first(
     return groups.agg(*exprs(f"min({rank}) AS {rank}", *firsts, *tallies))
 
 
+def _alias(tally: str) -> str:
+    return tally.rpartition(" AS ")[2].strip("`")
+
+
+def _most_repeated(rows: DataFrame, key: str, share: float, most: int) -> list[int]:
+    """The `most` commonest of the keys that turn up more than twice in a random share of the rows."""
+    drawn = rows.selectExpr(f"{key} AS key").sample(share, seed=0).groupBy("key").count()
+    return [row.key for row in drawn.where("count > 2").orderBy(F.desc("count"), "key").take(most)]
+
+
+def keep_first_by_day(
+    readings: DataFrame,
+    zone: str = LOCAL_ZONE,
+    keys: Sequence[str] = READING_KEY,
+    order: Sequence[str] = ("seq",),
+    tallies: Sequence[str] = (),
+    days: DataFrame | None = None,
+) -> DataFrame:
+    """`keep_first` with each reading's `local_day`. Grouping the result by station and that day needs no shuffle.
+
+    `keys` include the station and time. `days`, if given, lists the distinct stations and dates that are wanted. The
+    keys are counted and sampled at once, so pass a scan of a table rather than something costly to compute.
+    """
+    count, key = readings.count(), f"xxhash64({', '.join(keys)})"
+    tasks = max(cores(readings), count // TASK_READINGS + 1)
+    rows, keys = readings.selectExpr("*", f"{local_date(zone=zone)} AS local_day"), [*keys, "local_day"]
+    # A reading that isn't among the `tasks` commonest has fewer copies than a task's share of the rows.
+    if crowded := _most_repeated(readings, key, min(1.0, tasks * _TASK_DRAWS / max(count, 1)), tasks):
+        is_crowded = f"{key} IN ({', '.join(f'{number}L' for number in crowded)})"
+        rows = union_all([rows.where(f"NOT {is_crowded}"), _collapse(rows.where(is_crowded), keys, order, tallies)])
+        parts = (tally.rpartition(" AS ") for tally in tallies)
+        tallies = [f"coalesce(max({name}), {aggregate}) AS {name}" for aggregate, _, name in parts]
+    rows = rows.repartition(tasks, *_STATION_DAY)
+    if days is not None:
+        # Spark would move a semi join in front of the shuffle, and give it one of its own.
+        rows = rows.join(days.toDF(*_STATION_DAY).hint("merge"), _STATION_DAY)
+    return _collapse(rows, keys, order, tallies)
+
+
+def keep_first(
+    rows: DataFrame, keys: Sequence[str] = READING_KEY, order: Sequence[str] = ("seq",), tallies: Sequence[str] = ()
+) -> DataFrame:
+    """Per key, the row that is first by `order`. `tallies` are aliased aggregates over all of the key's rows."""
+    if len(order) > 1 or not set(READING_KEY) <= set(keys):
+        return _collapse(rows, keys, order, tallies)
+    return keep_first_by_day(rows, keys=keys, order=order, tallies=tallies).drop("local_day")
+
+
 def mark_repeats(readings: DataFrame) -> DataFrame:
     """All readings with `kept_seq`: the lowest `seq` of their station and time if that has several rows, else null."""
     instants = readings.groupBy(*READING_KEY).agg(*exprs("min(seq) AS kept_seq", "count(*) AS copies"))

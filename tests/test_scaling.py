@@ -12,9 +12,10 @@ from hazeline import plans
 from hazeline.folders import CHECKPOINT_SETTING, job_folder, shared_folder
 from hazeline.operators.cleaning import clean_readings
 from hazeline.operators.components import connected_components
-from hazeline.operators.repeats import mark_repeats
+from hazeline.operators.coverage import monthly_completeness
+from hazeline.operators.repeats import keep_first, mark_repeats
 from hazeline.operators.rollups import day_statistics, merge_days, monthly_table, weekly_table
-from hazeline.rules import FEEDS
+from hazeline.rules import FEEDS, WEATHER, Feed
 from hazeline.sources.commits import KeyedTable
 from hazeline.sources.exports import write_csv_per
 from hazeline.sources.tables import read_readings
@@ -43,6 +44,22 @@ def plan_of(rows, mode: str = "simple") -> str:
     return shown.getvalue()
 
 
+def shuffle_keys(rows) -> list[str]:
+    """The columns of each shuffle in the plan, the last shuffle first."""
+    return [re.sub(r"#\w+", "", keys) for keys in re.findall(r"Exchange \w+\((.+), \d+\)", plan_of(rows))]
+
+
+def single_readings(spark, feed: Feed = WEATHER):
+    """Ten days of twenty stations, in which no reading comes twice."""
+    return spark.range(4800).selectExpr(
+        "id AS seq",
+        "id % 20 AS station_id",
+        f"timestamp_seconds({int(at('2024-05-01 00:00').timestamp())} + id DIV 20 * 3600) AS obs_time",
+        "obs_time AS received_at",
+        *(f"double(id % 7) AS {name}" for name in feed.measures),
+    )
+
+
 @contextmanager
 def settings(spark, changed: dict[str, str]):
     usual = {name: spark.conf.get(name) for name in changed}
@@ -158,3 +175,18 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
         shared_folder(cluster)
+
+
+def test_completeness_shuffles_the_readings_only_once(spark):
+    months = monthly_completeness(single_readings(spark), WEATHER)
+    assert shuffle_keys(months) == ["station_id", "station_id, month_start", "station_id, local_day"]
+
+
+def test_a_much_repeated_reading_collapses_early_and_keeps_its_tallies(spark):
+    readings = spark.range(90_000).selectExpr(
+        "id AS seq", "id % 3 AS station_id", "timestamp_seconds(if(id % 3 = 0, 0, id)) AS obs_time", "id + 5 AS value"
+    )
+    firsts = keep_first(readings, tallies=["count(*) AS copies", "max(seq) AS `last seq`"])
+    assert shuffle_keys(firsts) == ["station_id, local_day", "station_id, obs_time, local_day"]
+    assert values(firsts.where("copies > 1"), "seq", "value", "copies", "last seq") == [(0, 5, 30_000, 89_997)]
+    assert firsts.where("copies = 1 AND `last seq` = seq").count() == 60_000
