@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from hazeline.functions.flags import flag_text, pack_flags
 from hazeline.functions.sql import any_of
-from hazeline.operators.repeats import keep_first, mark_repeats
+from hazeline.operators.repeats import keep_first, keep_first_by_day, mark_repeats
 from hazeline.rules import GENERAL_RULES, REPEATED, Feed, Rule
+from hazeline.schema import READING_KEY
 
 
 def rule_ids(rules: Sequence[Rule]) -> list[str]:
@@ -46,14 +47,20 @@ def flag_readings(readings: DataFrame, feed: Feed) -> DataFrame:
     return marked.drop("kept_seq").selectExpr("*", f"{flag_text('flag_bits', rule_ids(rules))} AS qa_flags")
 
 
-def clean_readings(readings: DataFrame, feed: Feed, tallies: Sequence[str] = ()) -> DataFrame:
-    """The first reading of each station and time, repaired, with `flag_bits` and `qa_flags`.
+def clean_readings(
+    readings: DataFrame,
+    feed: Feed,
+    tallies: Sequence[str] = (),
+    keys: Sequence[str] = READING_KEY,
+    days: DataFrame | None = None,
+) -> DataFrame:
+    """The first reading of each station and time, repaired, with its `local_day`, `flag_bits` and `qa_flags`.
 
     Repair comes before the shuffle, so a job that wants one clean measure moves only that one. `tallies` are aliased
-    aggregates over all repaired copies of a reading.
+    aggregates over all repaired copies of a reading. `keys` and `days` are those of `keep_first_by_day`.
     """
     rules = rules_for(readings, feed)
-    first = keep_first(apply_rules(readings, rules), order=arrival_order(readings), tallies=tallies)
+    first = keep_first_by_day(apply_rules(readings, rules), feed.zone, keys, arrival_order(readings), tallies, days)
     return first.selectExpr("*", f"{flag_text('flag_bits', rule_ids(rules))} AS qa_flags")
 
 

@@ -45,12 +45,15 @@ def day_statistics(clean: DataFrame, feed: Feed, tallies: Sequence[str] = ()) ->
 
     Without repeats the clock bounds a station's day, to 86,400 rows if it logs every second, so even the busiest
     station spreads over the calendar. Exact quantiles need every value, so the plain rows are shuffled: partial
-    aggregates would only be larger.
+    aggregates would only be larger. Readings that have their `local_day` from cleaning lie together by it already.
     """
-    dated = clean.selectExpr("*", f"{local_date(zone=feed.zone)} AS obs_date")
+    if "local_day" in clean.columns:
+        dated = clean.withColumnRenamed("local_day", "obs_date")
+    else:
+        dated = clean.selectExpr("*", f"{local_date(zone=feed.zone)} AS obs_date").repartition(*DAY_KEY)
     flags = flag_text("bit_or(flag_bits)", rule_ids(rules_for(clean, feed)), sort=True)
     statistics = (f"{aggregate} AS {name}" for name, aggregate in feed.daily.items())
-    days = dated.repartition(*DAY_KEY).groupBy(*DAY_KEY)
+    days = dated.groupBy(*DAY_KEY)
     return days.agg(*exprs("count(*) AS readings", *statistics, f"{flags} AS qa_flags", *tallies))
 
 

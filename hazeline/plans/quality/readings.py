@@ -85,7 +85,7 @@ def reprocess_with_new_limits(
     compared = ("temp", "pres")
     old_values = (f"{repaired(name, old_feed.rules)} AS {name}_old" for name in compared)
     clean = clean_readings(read_readings(spark, data_dir, feed).selectExpr("*", *old_values), feed)
-    reprocessed = clean.drop("received_at", "flag_bits")
+    reprocessed = clean.drop("received_at", "local_day", "flag_bits")
 
     versions = AppendTable(spark, f"{folder}/readings", reprocessed.schema)
     version = versions.next_commit()

@@ -10,6 +10,7 @@ import pytest
 
 from hazeline import plans
 from hazeline.folders import CHECKPOINT_SETTING, job_folder, shared_folder
+from hazeline.operators.audit import audited_days
 from hazeline.operators.cleaning import clean_readings
 from hazeline.operators.components import connected_components
 from hazeline.operators.coverage import monthly_completeness
@@ -190,3 +191,8 @@ def test_a_much_repeated_reading_collapses_early_and_keeps_its_tallies(spark):
     assert shuffle_keys(firsts) == ["station_id, local_day", "station_id, obs_time, local_day"]
     assert values(firsts.where("copies > 1"), "seq", "value", "copies", "last seq") == [(0, 5, 30_000, 89_997)]
     assert firsts.where("copies = 1 AND `last seq` = seq").count() == 60_000
+
+
+def test_an_audit_holds_no_single_readings_before_their_shuffle(spark):
+    plan = plan_of(audited_days(single_readings(spark), WEATHER))
+    assert "Aggregate" not in plan[plan.index("Exchange") :]
