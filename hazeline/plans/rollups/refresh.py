@@ -19,9 +19,9 @@ from hazeline.sources.tables import read_readings
 _SMALLEST_CHANGE = "1e-6"
 
 
-def _day_statistics(readings: DataFrame, feed: Feed) -> DataFrame:
+def _day_statistics(readings: DataFrame, feed: Feed, days: DataFrame | None = None) -> DataFrame:
     """Each day's statistics with what they were made from: the number of rows `received`, and their `last_seq`."""
-    clean = clean_readings(readings, feed, ["count(*) AS received", "max(seq) AS last_seq"])
+    clean = clean_readings(readings, feed, ["count(*) AS received", "max(seq) AS last_seq"], days=days)
     return day_statistics(clean, feed, ["sum(received) AS received", "max(last_seq) AS last_seq"])
 
 
@@ -67,8 +67,8 @@ class PublishedDays:
             days, dated = self.unfilled[feed.dataset], readings(feed).selectExpr("*", f"{local_date()} AS obs_date")
             present = dated.groupBy(*DAY_KEY).agg(*exprs("count(*) AS received", "max(seq) AS last_seq"))
             touched = join_large(present, days.read(before=commit), present.columns, "left_anti")
-            affected = join_large(dated, touched, DAY_KEY, "left_semi").drop("obs_date")
-            return days.upsert(_day_statistics(affected, feed), commit).select("station_id")
+            revised = _day_statistics(dated.drop("obs_date"), feed, touched.select(*DAY_KEY))
+            return days.upsert(revised, commit).select("station_id")
 
         stations = union_all(run_each(self.spark, roll_up, FEEDS)).distinct()
 

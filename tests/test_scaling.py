@@ -196,3 +196,10 @@ def test_a_much_repeated_reading_collapses_early_and_keeps_its_tallies(spark):
 def test_an_audit_holds_no_single_readings_before_their_shuffle(spark):
     plan = plan_of(audited_days(single_readings(spark), WEATHER))
     assert "Aggregate" not in plan[plan.index("Exchange") :]
+
+
+def test_choosing_days_costs_the_readings_no_further_shuffle(spark):
+    touched = spark.range(2).selectExpr("id AS station_id", "date_add(DATE '2024-05-03', int(id)) AS obs_date")
+    days = day_statistics(clean_readings(single_readings(spark), WEATHER, days=touched), WEATHER)
+    assert shuffle_keys(days) == ["station_id, local_day"] * 2
+    assert values(days, "station_id", "readings") == [(0, 24), (1, 24)]
