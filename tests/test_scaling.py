@@ -61,6 +61,13 @@ def single_readings(spark, feed: Feed = WEATHER):
     )
 
 
+@pytest.fixture
+def single_dir(spark, tmp_path) -> str:
+    for feed in FEEDS:
+        single_readings(spark, feed).write.parquet(str(tmp_path / f"{feed.table}.parquet"))
+    return str(tmp_path)
+
+
 @contextmanager
 def settings(spark, changed: dict[str, str]):
     usual = {name: spark.conf.get(name) for name in changed}
@@ -203,3 +210,12 @@ def test_choosing_days_costs_the_readings_no_further_shuffle(spark):
     days = day_statistics(clean_readings(single_readings(spark), WEATHER, days=touched), WEATHER)
     assert shuffle_keys(days) == ["station_id, local_day"] * 2
     assert values(days, "station_id", "readings") == [(0, 24), (1, 24)]
+
+
+def test_a_new_version_is_written_by_tasks_of_bounded_size(spark, single_dir, output_dir, monkeypatch):
+    monkeypatch.setattr("hazeline.operators.repeats.TASK_READINGS", 200)
+    plans.reprocess_with_new_limits(spark, single_dir, output_dir)
+    stored = spark.read.parquet(f"{output_dir}/reprocess_with_new_limits/readings")
+    sizes = values(stored.groupBy("_metadata.file_path").count(), "count")
+    assert sum(sizes) == 4800 and max(sizes) < 600
+    assert "local_day" not in stored.columns
