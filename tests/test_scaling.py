@@ -219,3 +219,10 @@ def test_a_new_version_is_written_by_tasks_of_bounded_size(spark, single_dir, ou
     sizes = values(stored.groupBy("_metadata.file_path").count(), "count")
     assert sum(sizes) == 4800 and max(sizes) < 600
     assert "local_day" not in stored.columns
+
+
+def test_more_readings_are_cleaned_by_more_tasks(spark, single_dir, monkeypatch):
+    monkeypatch.setattr("hazeline.operators.repeats.TASK_READINGS", 200)
+    tasks = plans.clean_weather_readings(spark, single_dir).selectExpr("spark_partition_id() AS task")
+    sizes = values(tasks.groupBy("task").count(), "count")
+    assert sum(sizes) == 4800 and max(sizes) < 600
