@@ -226,3 +226,7 @@ def test_more_readings_are_cleaned_by_more_tasks(spark, single_dir, monkeypatch)
     tasks = plans.clean_weather_readings(spark, single_dir).selectExpr("spark_partition_id() AS task")
     sizes = values(tasks.groupBy("task").count(), "count")
     assert sum(sizes) == 4800 and max(sizes) < 600
+
+
+def test_days_are_rolled_up_where_their_readings_were_cleaned(spark, single_dir):
+    assert shuffle_keys(plans.daily_weather_stats(spark, single_dir)) == ["station_id", "station_id, local_day"]
