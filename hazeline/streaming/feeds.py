@@ -1,8 +1,10 @@
 """Loading, cleaning and pairing readings as they arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.folders import checkpointed, job_folder
+from hazeline.folders import checkpointed, job_folder, set_down
 from hazeline.frames import join_large, spread_scan, union_all
 from hazeline.functions.localtime import hours_between, local_date, month_start
 from hazeline.functions.sql import exprs, literal
@@ -77,6 +79,25 @@ def stream_clean_weather(
     return clean.read()
 
 
+def _half(feed: Feed) -> list[str]:
+    """The columns that a feed gives to a pair."""
+    return [f"{feed.dataset}_at", *feed.measures]
+
+
+def _side_by_side(arrivals: DataFrame) -> DataFrame:
+    """One row per station and time with each feed's clean `_half` and its `<dataset>_seq`, from a single shuffle."""
+    # A row has only its own feed's measures, so the other feed's rules don't fire on it.
+    either = replace(WEATHER, measures=HOURLY_MEASURES, rules=(*WEATHER.rules, *AIR.rules))
+    clean = clean_readings(arrivals, either, keys=[*READING_KEY, "dataset"])
+    arrived = (
+        f"max({column}) FILTER (WHERE dataset = {literal(feed.dataset)}) AS {feed.dataset}_{name}"
+        for feed in FEEDS
+        for column, name in (("seq", "seq"), ("received_at", "at"))
+    )
+    measures = (f"max({name}) AS {name}" for name in HOURLY_MEASURES)
+    return clean.groupBy(*READING_KEY, "local_day").agg(*exprs(*arrived, *measures)).drop("local_day")
+
+
 def stream_weather_air_pairs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP, wait_hours: int = 72
 ) -> DataFrame:
@@ -99,16 +120,21 @@ def stream_weather_air_pairs(
         return History(spark, f"{folder}/{feed.dataset}", columns)
 
     def pair(batch: DataFrame, batch_no: int) -> None:
-        def admit(feed: Feed) -> DataFrame:
-            clean = clean_readings(batch.where(f"dataset = {literal(feed.dataset)} AND NOT {is_too_late}"), feed)
-            return waiting(feed).admit(clean.withColumnRenamed("received_at", f"{feed.dataset}_at"), batch_no)
-
-        new_weather, new_air = run_each(spark, admit, FEEDS)
+        new = set_down(_side_by_side(batch.where(f"NOT {is_too_late}")))
+
+        def admit(feed: Feed) -> None:
+            own = new.selectExpr(*READING_KEY, f"{feed.dataset}_seq AS seq", *_half(feed))
+            waiting(feed).admit(own.where(f"{feed.dataset}_at IS NOT NULL"), batch_no)
+
+        run_each(spark, admit, FEEDS)
+        met, halves = new.dropna(subset=READING_KEY), []
+        for feed in FEEDS:
+            earlier = waiting(feed).around(new, batch_no).selectExpr(*READING_KEY, f"struct(*) AS old_{feed.dataset}")
+            met = join_large(met, earlier, READING_KEY, "left")
+            halves += (f"nvl2(old_{feed.dataset}, old_{feed.dataset}.{name}, {name}) AS {name}" for name in _half(feed))
         # A pair arises in the batch that brings its second half, or both halves.
-        all_air = waiting(AIR).around(new_weather, batch_no).unionByName(new_air)
-        earlier_weather = waiting(WEATHER).around(new_air, batch_no)
-        halves = (new_weather, all_air), (earlier_weather, new_air)
-        joined = union_all(join_large(weather, air.drop("seq"), READING_KEY) for weather, air in halves)
+        unpaired = met.where("old_weather IS NULL OR old_air_quality IS NULL").selectExpr(*READING_KEY, *halves)
+        joined = unpaired.dropna(subset=["weather_at", "air_quality_at"])
         pairs.append(joined.selectExpr("*", "greatest(weather_at, air_quality_at) AS paired_at"), batch_no)
 
     def take_batch(batch: DataFrame, batch_no: int) -> None:

@@ -10,6 +10,7 @@ import pytest
 
 from hazeline import plans
 from hazeline.folders import CHECKPOINT_SETTING, job_folder, shared_folder
+from hazeline.frames import union_all
 from hazeline.operators.audit import audited_days
 from hazeline.operators.cleaning import clean_readings
 from hazeline.operators.components import connected_components
@@ -20,6 +21,7 @@ from hazeline.rules import FEEDS, WEATHER, Feed
 from hazeline.sources.commits import KeyedTable
 from hazeline.sources.exports import write_csv_per
 from hazeline.sources.tables import read_readings
+from hazeline.streaming.feeds import _side_by_side
 from hazeline.streaming.history import History
 from tests.compare import values
 from tests.rows import at, csv_rows
@@ -230,3 +232,10 @@ def test_more_readings_are_cleaned_by_more_tasks(spark, single_dir, monkeypatch)
 
 def test_days_are_rolled_up_where_their_readings_were_cleaned(spark, single_dir):
     assert shuffle_keys(plans.daily_weather_stats(spark, single_dir)) == ["station_id", "station_id, local_day"]
+
+
+def test_both_feeds_are_cleaned_and_paired_in_one_shuffle(spark):
+    arrivals = (single_readings(spark, feed).selectExpr("*", f"'{feed.dataset}' AS dataset") for feed in FEEDS)
+    instants = _side_by_side(union_all(arrivals))
+    assert shuffle_keys(instants) == ["station_id, local_day"]
+    assert instants.where("weather_seq = air_quality_seq AND temp = ozone").count() == 4800
