@@ -4,14 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hazeline.folders import checkpointed
-from hazeline.frames import join_large
+from hazeline.folders import set_down
+from hazeline.frames import union_all
 from hazeline.functions.flags import pack_flags, sorted_text
 from hazeline.functions.localtime import local_hour
 from hazeline.functions.measures import nan_to_null
 from hazeline.functions.sql import array_of, exprs, literal, rows_of
 from hazeline.operators.cleaning import repaired
-from hazeline.operators.repeats import keep_first
+from hazeline.operators.repeats import keep_first_by_day
 from hazeline.rules import Feed, Rule, during_hours
 from hazeline.schema import READING_KEY
 
@@ -69,15 +69,22 @@ def clean_with_rules(readings: DataFrame, rules: DataFrame, feed: Feed) -> DataF
     All rules see original values, and setting to 0 prevails over blanking whichever side asks for it. The feed's flags
     are in `flag_bits`, and the ids of the table's rules in the array `custom_flags`, which is null if none fired.
     """
-    firsts = checkpointed(keep_first(readings.drop("received_at")))
     wanted = (
         f"collect_set(measure_name) FILTER (WHERE remedy = '{remedy}') AS to_{remedy}" for remedy in ("blank", "zero")
     )
-    broken = rule_hits(firsts, rules, feed).groupBy("seq").agg(*exprs("collect_set(rule_id) AS custom_flags", *wanted))
+    hits = rule_hits(readings.dropna(subset="seq"), rules, feed).groupBy("seq", *READING_KEY)
+    broken = hits.agg(*exprs("collect_set(rule_id) AS custom_flags", *wanted))
+    fields = ("custom_flags", "to_blank", "to_zero")
+    verdicts = set_down(broken.selectExpr(*READING_KEY, f"struct(seq, {', '.join(fields)}) AS verdict"))
+    # Verdicts meet their readings in the shuffle that drops repeats. Without a `seq` they are never the first row.
+    both = union_all([readings.drop("received_at"), verdicts])
+    firsts = keep_first_by_day(both, feed.zone, tallies=["min(verdict) AS earliest"])
+    own = (f"if(earliest.seq = seq, earliest.{name}, NULL) AS {name}" for name in fields)
     remedies = [Rule("", "", f"array_contains(to_blank, '{name}')", blanks=(name,)) for name in feed.measures]
     remedies += [Rule("", "", f"array_contains(to_zero, '{name}')", zeroes=(name,)) for name in feed.measures]
-    return join_large(firsts, broken, ["seq"], "left").selectExpr(
+    return firsts.selectExpr("*", *own).selectExpr(
         *READING_KEY,
+        "local_day",
         *(f"{repaired(name, [*feed.rules, *remedies])} AS {name}" for name in feed.measures),
         f"{pack_flags([rule.condition for rule in feed.row_rules()])} AS flag_bits",
         "custom_flags",

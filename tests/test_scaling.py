@@ -15,9 +15,11 @@ from hazeline.operators.audit import audited_days
 from hazeline.operators.cleaning import clean_readings
 from hazeline.operators.components import connected_components
 from hazeline.operators.coverage import monthly_completeness
+from hazeline.operators.custom_rules import clean_with_rules
 from hazeline.operators.repeats import keep_first, mark_repeats
 from hazeline.operators.rollups import day_statistics, merge_days, monthly_table, weekly_table
 from hazeline.rules import FEEDS, WEATHER, Feed
+from hazeline.schema import TABLE_SCHEMAS
 from hazeline.sources.commits import KeyedTable
 from hazeline.sources.exports import write_csv_per
 from hazeline.sources.tables import read_readings
@@ -239,3 +241,11 @@ def test_both_feeds_are_cleaned_and_paired_in_one_shuffle(spark):
     instants = _side_by_side(union_all(arrivals))
     assert shuffle_keys(instants) == ["station_id, local_day"]
     assert instants.where("weather_seq = air_quality_seq AND temp = ozone").count() == 4800
+
+
+def test_custom_rules_cost_the_readings_no_further_shuffle(spark):
+    rule = ("WARM", "temp", None, 5.0, None, None, None, "blank")
+    rules = spark.createDataFrame([rule], TABLE_SCHEMAS["custom_rules"])
+    clean = clean_with_rules(single_readings(spark), rules, WEATHER)
+    assert shuffle_keys(day_statistics(clean, WEATHER)) == ["station_id, local_day"]
+    assert clean.where("temp IS NULL AND custom_flags = array('WARM')").count() == 4800 // 7
