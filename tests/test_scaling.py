@@ -4,12 +4,13 @@ import io
 import re
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from threading import Lock
 from types import SimpleNamespace
 
 import pytest
 
 from hazeline import plans
-from hazeline.folders import CHECKPOINT_SETTING, job_folder, shared_folder
+from hazeline.folders import CHECKPOINT_SETTING, checkpointed, job_folder, shared_folder
 from hazeline.frames import union_all
 from hazeline.operators.audit import audited_days
 from hazeline.operators.cleaning import clean_readings
@@ -54,6 +55,19 @@ def shuffle_keys(rows) -> list[str]:
     return [re.sub(r"#\w+", "", keys) for keys in re.findall(r"Exchange \w+\((.+), \d+\)", plan_of(rows))]
 
 
+def watch_checkpoints(monkeypatch, module: str) -> list[list[str]]:
+    """A list that gains the `shuffle_keys` of everything that a module checkpoints."""
+    seen, printing = [], Lock()
+
+    def watched(rows):
+        with printing:
+            seen.append(shuffle_keys(rows))
+        return checkpointed(rows)
+
+    monkeypatch.setattr(f"{module}.checkpointed", watched)
+    return seen
+
+
 def single_readings(spark, feed: Feed = WEATHER):
     """Ten days of twenty stations, in which no reading comes twice."""
     return spark.range(4800).selectExpr(
@@ -249,3 +263,9 @@ def test_custom_rules_cost_the_readings_no_further_shuffle(spark):
     clean = clean_with_rules(single_readings(spark), rules, WEATHER)
     assert shuffle_keys(day_statistics(clean, WEATHER)) == ["station_id, local_day"]
     assert clean.where("temp IS NULL AND custom_flags = array('WARM')").count() == 4800 // 7
+
+
+def test_a_year_shuffles_each_feed_once(spark, single_dir, monkeypatch):
+    seen = watch_checkpoints(monkeypatch, "hazeline.plans.processing.files")
+    assert values(plans.publish_yearly_outputs(spark, single_dir), "daily_rows") == [10] * 20
+    assert seen[:2] == [["station_id, local_day"]] * 2
