@@ -269,3 +269,9 @@ def test_a_year_shuffles_each_feed_once(spark, single_dir, monkeypatch):
     seen = watch_checkpoints(monkeypatch, "hazeline.plans.processing.files")
     assert values(plans.publish_yearly_outputs(spark, single_dir), "daily_rows") == [10] * 20
     assert seen[:2] == [["station_id, local_day"]] * 2
+
+
+def test_an_impact_report_shuffles_each_feed_once(spark, single_dir, monkeypatch):
+    seen = watch_checkpoints(monkeypatch, "hazeline.plans.quality.audit")
+    assert values(plans.cleaning_impact_report(spark, single_dir), "weather_rows", "air_rows") == [(240, 240)] * 20
+    assert seen[:2] == [["station_id, local_day"]] * 2
