@@ -27,9 +27,10 @@ def slices(
     for batch in batches:
         for first, last in weight_ranges(pc.binary_length(batch[column]).to_numpy(), limit):
             yield batch.slice(first, last - first)
-    # A worker outlives its task, and Arrow's allocator would hold on to the task's peak.
+    # A worker outlives its task, and both Arrow's allocator and the system's would hold on to the task's peak.
     batch = None
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

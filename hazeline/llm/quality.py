@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from hazeline.folders import set_down
 from hazeline.frames import join_large
 from hazeline.functions.sql import exprs
+from hazeline.llm.arrays import SLICE_BYTES
 from hazeline.llm.corpus import IdSet, one_per_id, texts_of
 from hazeline.llm.kneser_ney import fit_kneser_ney, perplexities
+from hazeline.session import setting
+
+_BATCH_BYTES = 4 * SLICE_BYTES
 
 # Quantiles come from counts of all documents in so many bins per nat, so they are at most 1% too high.
 _BINS_PER_NAT = 100
@@ -73,10 +77,12 @@ def classify_quality(
     )
     drawn = trusted.where("pmod(xxhash64(doc_id), 2) = 0").orderBy(F.xxhash64("doc_id")).limit(training_documents)
     training = IdSet(drawn)
-    model = fit_kneser_ney(set_down(training.keep(texts).select("text").distinct()))
-
     languages = texts.selectExpr("doc_id", "lang", "to_json(array(lang)) AS language")
-    scored = set_down(join_large(perplexities(texts, model), languages, ["doc_id"]))
+    # Tasks work slice by slice, so a larger batch only takes memory, in the worker and outside the executor's heap.
+    with setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES)):
+        model = fit_kneser_ney(set_down(training.keep(texts).select("text").distinct()))
+        scored = set_down(join_large(perplexities(texts, model), languages, ["doc_id"]))
+
     worded = scored.where("n_tokens > 0")
     held_out = join_large(training.drop(worded), trusted, ["doc_id"], "left_semi")
     by_bytes = _cutoffs(worded, held_out, "byte_perplexity", level, margin).toDF("language", "byte_cutoff")

@@ -1,7 +1,10 @@
 """Each stage's decisions take effect. The junk and the credential are made up for the test."""
 
+import pyarrow as pa
+
 import corpus_pipeline
 from hazeline.folders import set_down
+from hazeline.llm.kneser_ney import perplexities
 from tests.compare import values
 from tests.llm.samples import ODD_ROWS, documents, prose
 
@@ -30,6 +33,23 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert values(tables[5].where("start = 0"), "doc_id") == values(tables[4], "doc_id")
 
 
+def test_the_quality_stage_hands_texts_to_workers_in_small_batches(spark, tmp_path, monkeypatch):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def watched(texts, model):
+        seen.extend(values(texts.mapInArrow(sizes, "size BIGINT"), "size"))
+        return perplexities(texts, model)
+
+    docs = spark.range(200, numPartitions=1).selectExpr("id AS doc_id", "rpad(id, 80000) AS text", "'en' AS lang")
+    spark.range(4).selectExpr("id AS doc_id", "1 AS quality").write.parquet(str(tmp_path / "labels.parquet"))
+    seen, before = [], spark.conf.getAll
+    monkeypatch.setattr("hazeline.llm.quality.perplexities", watched)
+    corpus_pipeline.filter_quality(spark, docs, str(tmp_path))
+    assert sum(seen) > 16_000_000 and max(seen) < 5_000_000
+    assert spark.conf.getAll == before
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, None)], "doc_id BIGINT, quality INT").write.parquet(str(tmp_path / "labels.parquet"))
