@@ -6,7 +6,8 @@ token. Any other word is predicted as its shape, and then pays for its spelling.
 
 A token that backs off pays the backoff weights of its history, which lie in the shard of the token before it. So each
 n-gram's weight is what it gains over backing off, plus the backoff weight that it hands on. A text's log-probability is
-then exactly the sum of the weights of all known n-grams in it, and every shard can add up its part alone.
+then exactly the sum of the weights of all known n-grams in it, and every shard can add up its part alone. The
+task that reads the text adds up the unigrams.
 
 For estimation the n-grams are parted by their last token but one, which also brings together all that share a context.
 """
@@ -46,7 +47,8 @@ _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 # Every shard is served once for each so many documents, which splits even the shard of the commonest word pair.
 _LANE_DOCUMENTS = 100_000
 
-_PARCELS = "shard INT, lane INT, grams BINARY, weights BINARY, doc_ids BINARY, lengths BINARY, spelled BINARY"
+_PARCELS = "shard INT, lane INT, grams BINARY, weights BINARY, pairs BINARY, doc_ids BINARY, totals BINARY"
+_TOTALS = ("weight", "n_grams", "n_bytes", "spelling")
 
 
 @dataclass(frozen=True)
@@ -82,9 +84,14 @@ def _by_home(homes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     return distinct.astype(np.int32), np.split(places, firsts[1:])
 
 
-def _last_two(grams: np.ndarray) -> np.ndarray:
+def _pair_base(vocabulary: Vocabulary, shards: int) -> int:
+    """A number above all tokens that is no multiple of `shards`, so that both tokens of a pair decide its shard."""
+    return vocabulary.size + (vocabulary.size % shards == 0)
+
+
+def _last_two(grams: np.ndarray, base: int) -> np.ndarray:
     """The last two tokens of each column as one integer."""
-    return grams[-2].astype(np.int64) << 32 | grams[-1]
+    return grams[-2].astype(np.int64) * base + grams[-1]
 
 
 def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -237,44 +244,49 @@ def _send_grams(
     batches: Iterator[pa.RecordBatch],
     vocabulary: Vocabulary,
     spelling: Spelling,
+    unigrams: np.ndarray,
     marks: np.ndarray,
     order: int,
     shards: int,
     lanes: int,
 ) -> Iterator[pa.RecordBatch]:
-    """For each slice of documents and each shard, one parcel with their n-grams and how many each document has.
+    """For each slice of documents, one parcel per shard with their n-grams that it may know, and one with `totals`.
 
-    A document's bytes and the weight of its spellings, `spelled`, travel with its begin mark.
+    A parcel is sorted by the last two tokens, so `pairs` need only hold the steps between them. `grams` holds the
+    earlier tokens, and the steps between the n-grams' places in `doc_ids`. `totals` are the sums that need no shard.
     """
     # A retried task must send each document where it went before, even if its rows come in another order.
-    lane = TaskContext.get().partitionId() % lanes
+    lane, base = TaskContext.get().partitionId() % lanes, _pair_base(vocabulary, shards)
     for batch in slices(batches):
         words = vocabulary.read(batch["text"], mark_runs=True)
         sizes = row_sums(words.ends - words.starts + 1, words.offsets)
-        spelled = _pack(np.concatenate([sizes, np.rint(spelling.log_probabilities(words) * _UNITS).astype(np.int64)]))
+        spelled = np.rint(spelling.log_probabilities(words) * _UNITS).astype(np.int64)
         grams, offsets = _grams(words, order)
-        doc_ids, homes = batch["doc_id"].to_numpy(), (_last_two(grams.T) % shards).astype(np.uint16)
+        totals = np.stack([row_sums(unigrams[grams[:, -1]], offsets), np.diff(offsets), sizes, spelled])
         for size in range(order, 1, -1):
             slots = _slots(grams.T[-size:])
             grams[marks[slots >> 3] >> (slots & 7) & 1 == 0, : 1 - size] = PADDING
-        lengths = np.bincount(rows_of(offsets) * shards + homes, minlength=len(doc_ids) * shards).reshape(-1, shards).T
-        parts = np.split(grams[np.argsort(homes, kind="stable")], np.cumsum(lengths.sum(axis=1))[:-1])
+        asked, docs = np.flatnonzero(grams[:, -2] != PADDING), rows_of(offsets)
+        pairs, homes = np.divmod(_last_two(grams.T, base), shards)
+        asked = asked[np.lexsort([pairs[asked], homes[asked].astype(np.uint16)])]
+        parts = np.split(asked, np.searchsorted(homes[asked], np.arange(1, shards)))
+        rests = (np.vstack([grams[own, :-2].T, np.diff(docs[own], prepend=0) % len(batch)]) for own in parts)
         yield pa.record_batch(
             {
-                "shard": np.arange(shards, dtype=np.int32),
-                "lane": np.full(shards, lane, np.int32),
-                "grams": [_pack(part.T, _TOKEN_BYTES) for part in parts],
-                "weights": pa.nulls(shards, pa.binary()),
-                "doc_ids": [_pack(doc_ids[own > 0]) for own in lengths],
-                "lengths": [_pack(own[own > 0]) for own in lengths],
-                "spelled": [spelled if shard == BEGIN % shards else None for shard in range(shards)],
+                "shard": np.arange(shards + 1, dtype=np.int32),
+                "lane": np.full(shards + 1, lane, np.int32),
+                "grams": [*(_pack(rest, _TOKEN_BYTES) for rest in rests), b""],
+                "weights": pa.nulls(shards + 1, pa.binary()),
+                "pairs": [*(_pack(np.diff(pairs[own], prepend=0)) for own in parts), None],
+                "doc_ids": [_pack(batch["doc_id"].to_numpy())] * (shards + 1),
+                "totals": [None] * shards + [_pack(totals)],
             }
         )
 
 
 def _shard_model(model: KneserNey, shards: int) -> DataFrame:
     """One row per `shard`, with its distinct `grams` and their whole `weights`."""
-    order, schema = model.order, "shard INT, grams BINARY, weights BINARY"
+    order, base, schema = model.order, _pair_base(model.vocabulary, shards), "shard INT, grams BINARY, weights BINARY"
 
     def unpack(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         weights = np.concatenate([_unpack(packed) for packed in rows["weights"].to_pylist()])
@@ -282,7 +294,7 @@ def _shard_model(model: KneserNey, shards: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for grams, weights in map(unpack, slices(batches, "grams")):
-            homes, members = _by_home(_last_two(grams) % shards)
+            homes, members = _by_home(_last_two(grams, base) % shards)
             packed = [_pack(grams[:, own], _TOKEN_BYTES) for own in members]
             yield pa.record_batch(
                 {"shard": homes, "grams": packed, "weights": [_pack(weights[own]) for own in members]}
@@ -309,25 +321,28 @@ def _index_shard(grams: np.ndarray, weights: np.ndarray) -> list[tuple[pd.Index,
     return levels
 
 
-def _join_shards(batches: Iterator[pa.RecordBatch], unigrams: np.ndarray, order: int) -> Iterator[pa.RecordBatch]:
+def _join_shards(batches: Iterator[pa.RecordBatch], order: int, shards: int, base: int) -> Iterator[pa.RecordBatch]:
     """Join parcels to their shard of the model, which comes before them, and sum each document's weights."""
     held, levels = None, []
     for parcel in (row for batch in slices(batches, "grams") for row in batch.to_pylist()):
-        grams = _unpack_grams([parcel["grams"]], order)
         if parcel["weights"] is not None:
-            held, levels = parcel["shard"], _index_shard(grams, _unpack(parcel["weights"]))
+            levels.clear()
+            levels += _index_shard(_unpack_grams([parcel["grams"]], order), _unpack(parcel["weights"]))
+            held = parcel["shard"]
             continue
-        places = grams[-1].astype(np.int64)
-        found, matched = unigrams[places], np.arange(len(places))
-        for size, (known, weights) in enumerate(levels if parcel["shard"] == held else (), 2):
-            places = known.get_indexer(places << 32 | grams[-size, matched])
-            matched, places = matched[places >= 0], places[places >= 0]
-            found[matched] += weights[places]
-        lengths = _unpack(parcel["lengths"])
-        sums = row_sums(found, offsets_of(lengths))
-        spelled = _unpack(parcel["spelled"]) if parcel["spelled"] else np.zeros(2 * len(lengths), np.int64)
-        totals = {"doc_id": _unpack(parcel["doc_ids"]), "n_grams": lengths, "weight": sums}
-        yield pa.record_batch(totals | dict(zip(("n_bytes", "spelling"), spelled.reshape(2, -1))))
+        doc_ids = _unpack(parcel["doc_ids"])
+        totals = np.zeros((len(_TOTALS), len(doc_ids)), np.int64)
+        if parcel["totals"] is not None:
+            totals = _unpack(parcel["totals"]).reshape(totals.shape)
+        elif parcel["shard"] == held:
+            *earlier, steps = _unpack_grams([parcel["grams"]], order - 1)
+            before, places = np.divmod(np.cumsum(_unpack(parcel["pairs"])) * shards + held, base)
+            docs, matched = np.cumsum(steps) % len(doc_ids), np.arange(len(places))
+            for tokens, (known, weights) in zip([before, *earlier[::-1]], levels):
+                places = known.get_indexer(places << 32 | tokens[matched])
+                matched, places = matched[places >= 0], places[places >= 0]
+                np.add.at(totals[0], docs[matched], weights[places])
+        yield pa.record_batch({"doc_id": doc_ids} | dict(zip(_TOTALS, totals))).filter(totals.any(axis=0))
 
 
 def perplexities(texts: DataFrame, model: KneserNey, shards: int = 13) -> DataFrame:
@@ -344,6 +359,7 @@ def perplexities(texts: DataFrame, model: KneserNey, shards: int = 13) -> DataFr
         _send_grams,
         vocabulary=model.vocabulary,
         spelling=model.spelling,
+        unigrams=model.unigrams,
         marks=model.marks,
         order=model.order,
         shards=shards,
@@ -354,8 +370,8 @@ def perplexities(texts: DataFrame, model: KneserNey, shards: int = 13) -> DataFr
     met = spread_keys(union_all([asked, served]), "shard", "lane").sortWithinPartitions(
         *exprs("shard", "weights IS NULL")
     )
-    join = partial(_join_shards, unigrams=model.unigrams, order=model.order)
-    parts = met.mapInArrow(join, "doc_id BIGINT, n_grams BIGINT, weight BIGINT, n_bytes BIGINT, spelling BIGINT")
+    join = partial(_join_shards, order=model.order, shards=shards, base=_pair_base(model.vocabulary, shards))
+    parts = met.mapInArrow(join, ", ".join(f"{name} BIGINT" for name in ("doc_id", *_TOTALS)))
     totals = parts.groupBy("doc_id").agg(
         *exprs(
             "sum(n_grams) - 2 AS n_tokens",

@@ -2,13 +2,14 @@
 
 import math
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from hazeline.llm.corpus import read_corpus, read_trusted_ids, texts_of
-from hazeline.llm.kneser_ney import estimate_discounts, fit_kneser_ney, perplexities
+from hazeline.llm.kneser_ney import _send_grams, _unpack, estimate_discounts, fit_kneser_ney, perplexities
 from hazeline.llm.quality import classify_quality
 from hazeline.llm.spelling import Spelling
 from hazeline.llm.vocabulary import BEGIN, END, Vocabulary
@@ -57,6 +58,14 @@ def test_sharded_joins_give_the_textbook_probabilities(spark, order, monkeypatch
     np.testing.assert_allclose([value for _, value in found], [score(text) for text in scored], atol=1e-4)
 
 
+def test_shards_are_asked_only_for_word_pairs_that_they_may_know(spark, monkeypatch):
+    model = fit_kneser_ney(texts_of(documents(spark, [(1, "a b c a b c")])))
+    monkeypatch.setattr("pyspark.TaskContext.get", lambda: SimpleNamespace(partitionId=int))
+    batch = pa.record_batch({"doc_id": [1, 2], "text": ["c b a " * 500, "a b c"]})
+    (parcels,) = _send_grams([batch], model.vocabulary, model.spelling, model.unigrams, model.marks, model.order, 13, 1)
+    assert sum(len(_unpack(pairs)) for pairs in parcels["pairs"].drop_null().to_pylist()) == 4
+
+
 def test_every_recurring_word_is_a_token_of_its_own(spark):
     words = [f"w{number}" for number in range(70_000)]
     model = fit_kneser_ney(texts_of(documents(spark, [(1, " ".join(words * 2))])))
