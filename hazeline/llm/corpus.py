@@ -1,20 +1,29 @@
-"""Reading corpus tables and tokenizer files, and choosing rows by id without shuffling more text than needed."""
+"""Reading corpus tables and tokenizer files, handing texts to tasks, and choosing rows by id with little shuffling."""
 
 import os
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.folders import set_down
 from hazeline.frames import join_large
 from hazeline.functions.sql import exprs
+from hazeline.llm.arrays import as_binaries, bytes_of
 from hazeline.operators.components import connected_components
 from hazeline.sources.tables import table_path
 
 # So many ids make a hash table of some 50 MB at most.
 BROADCAST_IDS = 1_000_000
 
+# An Arrow batch, by default 10,000 rows, holds 2 MB of strips of this size.
+_STRIP_BYTES = 200
+
+Batches = Iterator[pa.RecordBatch]
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table with all the columns that its files have."""
@@ -36,6 +45,33 @@ def texts_of(docs: DataFrame, *more: str) -> DataFrame:
     return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(CAST(text AS STRING), '') AS text", *more)
 
 
+def _whole_texts(batches: Batches) -> Batches:
+    """Join consecutive strips into their texts. One that runs on into the next batch is held back until it ends."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if batch["is_last"].true_count:
+            strips = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            ends = np.flatnonzero(strips["is_last"].to_numpy(zero_copy_only=False)) + 1
+            data, offsets = bytes_of(strips["strip"])
+            texts = as_binaries(data, offsets[np.append(0, ends)]).view(pa.string())
+            held = [strips.slice(ends[-1])]
+            yield pa.record_batch({"doc_id": strips["doc_id"].take(ends - 1), "text": texts})
+
+
+def map_texts(texts: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`mapInArrow` over `doc_id` and the whole, non-null `text`, in batches of a few megabytes beyond their first text.
+
+    Spark would send up to 64 MB of text at a time, with several copies in the worker and outside the executor's heap.
+    Its setting for that counts only when the caller computes the rows, so texts travel as short strips instead.
+    """
+    starts = f"explode(sequence(1, greatest(length(data), 1), {_STRIP_BYTES})) AS start"
+    placed = texts.selectExpr("doc_id", "CAST(text AS BINARY) AS data").selectExpr("*", starts)
+    is_last = f"length(data) - start < {_STRIP_BYTES} AS is_last"
+    strips = placed.selectExpr("doc_id", f"substring(data, start, {_STRIP_BYTES}) AS strip", is_last)
+    return strips.mapInArrow(lambda batches: compute(_whole_texts(batches)), schema)
+
+
 class IdSet:
     """The distinct, non-null values of a table's one integer column, stored and counted.
 

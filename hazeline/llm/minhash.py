@@ -36,7 +36,7 @@ from hazeline.llm.arrays import (
     slices,
     values_of,
 )
-from hazeline.llm.corpus import IdSet, one_per_id, smallest_reachable, texts_of
+from hazeline.llm.corpus import IdSet, map_texts, one_per_id, smallest_reachable, texts_of
 
 # A list is named by its value with the coordinate in these low bits.
 _COORDINATE_BITS = 7
@@ -249,7 +249,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     """
     texts = one_per_id(texts_of(docs))
     schema = "doc_id BIGINT, n_shingles BIGINT, set_digest BINARY, lists ARRAY<BIGINT>"
-    signed = set_down(texts.mapInArrow(partial(_sign, similarity=similarity), schema))
+    signed = set_down(map_texts(texts, partial(_sign, similarity=similarity), schema))
     leaders = signed.where("n_shingles > 0").groupBy("set_digest").agg(*exprs("min(doc_id) AS leader"))
     classes = set_down(join_large(signed.drop("lists"), leaders, ["set_digest"], "left").drop("set_digest"))
     followers = IdSet(classes.where("leader IS DISTINCT FROM doc_id").select("doc_id"))
@@ -257,7 +257,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     members = set_down(_shared_lists(followers.drop(signed), similarity.matches))
     shingle = partial(_full_sets, width=similarity.shingle_words)
     sets = set_down(
-        IdSet(members.select("doc_id")).keep(texts).mapInArrow(shingle, "doc_id BIGINT, shingles ARRAY<BIGINT>")
+        map_texts(IdSet(members.select("doc_id")).keep(texts), shingle, "doc_id BIGINT, shingles ARRAY<BIGINT>")
     )
     postings = set_down(_prefix_postings(members, similarity.matches))
     groups = set_down(smallest_reachable(set_down(_head_links(postings, members, sets, similarity)), "member"))

@@ -11,6 +11,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -27,7 +28,7 @@ from hazeline.llm.arrays import (
     spans,
     values_of,
 )
-from hazeline.llm.corpus import texts_of, tokenizer_file
+from hazeline.llm.corpus import map_texts, texts_of, tokenizer_file
 
 _PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
 
@@ -125,9 +126,9 @@ def _byte_level_tokenizer(definition: bytes) -> Tokenizer:
 
 
 def _decompose(
-    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, max_length: int, end_id: int
+    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, max_length: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = _WordEncoder(tokenizer)
+    encoder = _WordEncoder(tokenizer.value)
     powers = max_length >> np.arange(max_length.bit_length())
     for batch in slices(batches, limit=2 << 20):
         ids, offsets = encoder.encode(batch["text"])
@@ -163,9 +164,11 @@ def pack_sequences(
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"max_length must be a power of two, not {max_length}")
     tokenizer = _byte_level_tokenizer(tokenizer_file("byte_bpe_50k.json", tokenizer_path))
-    decompose = partial(_decompose, tokenizer=tokenizer, max_length=max_length, end_id=end_id)
+    # A tokenizer never gives all its memory back, so a worker must load one for the job and not one for every task.
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    decompose = partial(_decompose, tokenizer=shared, max_length=max_length, end_id=end_id)
     texts = texts_of(docs).selectExpr("doc_id", "make_valid_utf8(text) AS text")
-    pieces = texts.mapInArrow(decompose, _PIECES).selectExpr("*", "crc32(ids) AS ids_crc32")
+    pieces = map_texts(texts, decompose, _PIECES).selectExpr("*", "crc32(ids) AS ids_crc32")
     dealt = pieces.selectExpr(
         "*", "bit_count(length - 1) AS bucket", f"pmod(xxhash64(doc_id, start, ids_crc32), {lanes}) AS lane"
     )

@@ -1,9 +1,11 @@
 """Each stage's decisions take effect. The junk and the credential are made up for the test."""
 
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from hazeline.folders import set_down
+from hazeline.llm.arrays import slices
 from hazeline.llm.kneser_ney import perplexities
 from tests.compare import values
 from tests.llm.samples import ODD_ROWS, documents, prose
@@ -50,6 +52,21 @@ def test_the_quality_stage_hands_texts_to_workers_in_small_batches(spark, tmp_pa
     assert spark.conf.getAll == before
 
 
+@pytest.mark.parametrize(("stage", "module"), [("minhash_near_dedup", "minhash"), ("packing", "packing")])
+def test_the_later_stages_hand_texts_to_workers_in_small_batches(spark, tmp_path, monkeypatch, stage, module):
+    def watched(batches, **limits):
+        for batch in batches:
+            (tmp_path / str(batch.nbytes)).touch()
+            yield from slices([batch], **limits)
+
+    docs = spark.range(200, numPartitions=1).selectExpr("id AS doc_id", "rpad(id, 80000, ' word') AS text")
+    before = spark.conf.getAll
+    monkeypatch.setattr(f"hazeline.llm.{module}.slices", watched)
+    set_down(dict(corpus_pipeline.STAGES)[stage](spark, docs, str(tmp_path)))
+    assert max(int(note.name) for note in tmp_path.iterdir()) < 3_000_000
+    assert spark.conf.getAll == before
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, None)], "doc_id BIGINT, quality INT").write.parquet(str(tmp_path / "labels.parquet"))

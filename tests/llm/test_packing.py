@@ -1,5 +1,7 @@
 """Packed sequences hold exactly the tokenizer's ids."""
 
+import os
+import uuid
 import zlib
 from collections import Counter
 
@@ -96,6 +98,17 @@ def test_sequence_ids_do_not_depend_on_partitioning(spark):
     assert one == other
 
 
+def test_a_worker_loads_one_tokenizer_for_all_its_tasks(spark, tmp_path, monkeypatch):
+    def watched(tokenizer):
+        (tmp_path / f"{os.getpid()}.{vars(tokenizer).setdefault('mark', uuid.uuid4().hex)}").touch()
+        return _WordEncoder(tokenizer)
+
+    monkeypatch.setattr("hazeline.llm.packing._WordEncoder", watched)
+    docs = spark.range(48, numPartitions=48).selectExpr("id AS doc_id", "'a' AS text")
+    assert pack_sequences(docs).count() == 48
+    assert set(Counter(note.stem for note in tmp_path.iterdir()).values()) == {1}
+
+
 def test_stray_bytes_are_packed_as_replacement_characters(spark):
     # The broken encoding is made up for the test.
     docs = spark.sql("SELECT 1L AS doc_id, CAST(X'6F6E6520FF74776F20C3' AS STRING) AS text")
